@@ -1,0 +1,54 @@
+"""Totals over per-key states that can change, move to another group or be withdrawn."""
+
+from __future__ import annotations
+
+from abc import abstractmethod
+from typing import ClassVar
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from closeout.operators.edits import Edit
+from closeout.operators.frames import conform
+from closeout.schema import Table
+from closeout.streaming.feed_job import FeedJob
+
+
+class RollupJob(FeedJob):
+    """A job whose stream yields rows of `states`, and which keeps their sums in `totals`.
+
+    A micro-batch adds what its states contribute and takes back what the same keys contributed
+    before, so no group is ever recounted. A group goes when the first of its sums reaches 0.
+    """
+
+    states: ClassVar[Table]
+    totals: ClassVar[Table]
+
+    @abstractmethod
+    def contributions(self, states: DataFrame) -> DataFrame:
+        """What each state adds to its group, in the columns of `totals`."""
+
+    def commit(self, updates: DataFrame) -> None:
+        draft = self.store.draft(self.name)
+        new = draft.upsert(self.states, updates)
+        if not new.count:
+            return
+        old = draft.base.read_kept(self.states).join(new.rows, list(self.states.key), "left_semi")
+        added, withdrawn = (conform(self.contributions(rows), self.totals.schema) for rows in (new.rows, old))
+        shifts = self._sum(added, withdrawn.withColumns({name: -F.col(name) for name in self._measures()}))
+
+        def shifted(stored: DataFrame) -> DataFrame:
+            return self._sum(stored, shifts).where(F.col(self._measures()[0]) > 0)
+
+        draft.apply(Edit(self.totals, shifts.select(*self.totals.key), shifted))
+        draft.publish()
+
+    def result(self) -> DataFrame:
+        return self.store.current().read_kept(self.totals)
+
+    def _measures(self) -> list[str]:
+        return self.totals.columns[len(self.totals.key) :]
+
+    def _sum(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in self._measures()]
+        return left.unionByName(right).groupBy(*self.totals.key).agg(*sums)
