@@ -50,6 +50,10 @@ class Message:
         """Whether the whole of the column `message` is of this kind."""
         return self.may_occur_in("message") & F.col("message").rlike(self._pattern())
 
+    def begins(self) -> Column:
+        """Whether the column `message` starts like this kind, whatever its fields hold."""
+        return F.col("message").startswith(self._parts()[0][0])
+
     def field(self, name: str) -> Column:
         """The value of a field in the column `message`; null for a message of another kind."""
         fields = [(field, kind) for _, field, kind in self._parts() if field]

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closeout.errors import CloseoutError
 from closeout.jobs.runner import run
 from closeout.operators.edits import Edit, insert_rows
 from closeout.plans.finalization import PlaceholderRule
@@ -41,7 +42,7 @@ def work_off_backlog(store: Store, batches: int = 5) -> Snapshot:
     `BATCHED_LINES` of the returned version says which batch took each line.
     """
     if batches < 1:
-        raise ValueError(f"There has to be at least one batch: {batches}")
+        raise CloseoutError(f"There has to be at least one batch: {batches}")
     progress = store.current().properties.get(PROGRESS) or _begin(store, batches)
     batch_no = progress["done"] + 1
     while run(store, Batch(limit=progress["limit"], batch_no=batch_no)).published:

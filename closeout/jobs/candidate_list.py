@@ -20,8 +20,8 @@ def update_candidate_list(snapshot: Snapshot, since: datetime, list_dir: str) ->
 
     Returns every line that was or is a candidate, with its `movement`: 'added', 'removed' or 'kept'.
     """
-    present = Tables(snapshot.orders, _brought_forward(snapshot, LINES, since), _brought_forward(snapshot, INVENTORY, since))
-    now = write_table(_listed(present), list_dir).rows
+    lines, inventory = (_brought_forward(snapshot, table, since) for table in (LINES, INVENTORY))
+    now = write_table(_listed(Tables(snapshot.orders, lines, inventory)), list_dir).rows
     then = _listed(snapshot).toDF(LINE_ID, "former_order", "former_item")
     movement = F.when(F.isnull("former_item"), "added").when(F.isnull(ITEM_ID), "removed").otherwise("kept")
     return now.join(then, LINE_ID, "full").select(

@@ -20,7 +20,7 @@ from closeout.sources.store import Store, VersionConflictError
 class ApprovedLines(PlaceholderRule):
     """Finalize the lines of an earlier plan, such as a dry run's, that still qualify as they did then.
 
-    Every line is judged afresh, and counted on the order that it belongs to now. The others are
+    Every line is checked afresh, and counted on the order that it belongs to now. The others are
     skipped, with the change that overtook them as the reason.
     """
 
@@ -32,7 +32,7 @@ class ApprovedLines(PlaceholderRule):
         lines = lookup(lines, state.orders.select(ORDER_ID, "ponumber"), ORDER_ID, found="has_order")
         return selection.mark_placeholder(lines, state.inventory)
 
-    def judge(self, selected: DataFrame, state: selection.State) -> DataFrame:
+    def assess(self, selected: DataFrame, state: selection.State) -> DataFrame:
         reason = (
             F.when(~F.col("has_line"), "Line was deleted")
             .when(~line.is_open(), "Line was closed by another writer")
@@ -41,7 +41,7 @@ class ApprovedLines(PlaceholderRule):
             .when(~F.col("has_placeholder"), NOT_FOUND)
             .when(F.expr("NOT inventory_quantity <=> 0"), "Placeholder is no longer at zero")
         )
-        return super().judge(selected, state).withColumn("skip_reason", reason)
+        return super().assess(selected, state).withColumn("skip_reason", reason)
 
     def resume_key(self) -> None:
         return None

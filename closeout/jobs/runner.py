@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
+from closeout.errors import CloseoutError
 from closeout.functions import messages as say
 from closeout.operators.frames import stack
 from closeout.plans.change import Change, takes_effect
@@ -55,7 +56,7 @@ class Outcome:
         ]
 
 
-class VerificationError(RuntimeError):
+class VerificationError(CloseoutError):
     """The written tables were not what the plan called for. They were discarded, and stay in `rejected`."""
 
     def __init__(self, outcome: Outcome, rejected: Snapshot):
@@ -70,6 +71,8 @@ def run(store: Store, change: Change, confirm: Callable[[Outcome], bool] | None
     Nothing is published for a dry run, for a plan without work, if `confirm` declines the plan, or
     after any error. A run that was stopped can simply be started again.
     """
+    if not store.latest_version():
+        raise CloseoutError(f"{store.root} is not a store yet; create one from a data folder, database or backup")
     log = RunLog(store.spark, f"{store.root}/logs", change.name)
     log.write(str(change), f"MODE: {'DRY RUN' if change.dry_run else 'LIVE'}")
     ending: list[str] = []

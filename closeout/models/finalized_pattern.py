@@ -70,7 +70,9 @@ def learn(state: State) -> FinalizedPattern:
     )
     examples = stack([counted.rows, prior]).withColumns({"features": features, "label": F.expr("double(is_finalized)")})
     leaf_share = min(0.25, LINES_PER_LEAF / (counted.measures["lines"] or 1))
-    learner = DecisionTreeClassifier(maxDepth=TREE_DEPTH, weightCol="count", minWeightFractionPerNode=leaf_share, seed=0)
+    learner = DecisionTreeClassifier(
+        maxDepth=TREE_DEPTH, weightCol="count", minWeightFractionPerNode=leaf_share, seed=0
+    )
     fits = [partial(learner.copy().fit, examples.where(F.col("fold") != fold)) for fold in range(FOLDS)]
     trees = side_by_side(lines.sparkSession, fits)
 

@@ -42,9 +42,9 @@ def predict_remainder_arrival(
     snapshot = open_snapshot(spark, data_dir)
     cases = materialize(partial_receipt_cases(snapshot.read(LINE_LOG), snapshot.lines)).rows
     is_past = F.col("partial_at") < feeds.moment(training_end)
-    model = train(cases.where(is_past))
-    model.save(model_dir or new_folder(spark, "remainder-model"))
-    return score(model, cases.where(~is_past))
+    model_dir = model_dir or new_folder(spark, "remainder-model")
+    train(cases.where(is_past), model_dir)
+    return score(cases.where(~is_past), model_dir)
 
 
 def partial_receipt_cases(line_log: DataFrame, lines: DataFrame) -> DataFrame:
@@ -73,19 +73,23 @@ def partial_receipt_cases(line_log: DataFrame, lines: DataFrame) -> DataFrame:
     return cases.join(lines, LINE_ID, "left").select(LINE_ID, "partial_at", "arrived", *MEASURES, *CODES)
 
 
-def train(cases: DataFrame) -> PipelineModel:
-    """Fit a logistic regression on the cases whose outcome is known. Codes are hashed, so new ones need no refit."""
+def train(cases: DataFrame, model_dir: str) -> None:
+    """Fit a logistic regression on the cases whose outcome is known, and save it to the new folder `model_dir`.
+
+    Codes are hashed into a fixed number of features, so the model does not grow with the data.
+    """
     # One blank case of each outcome keeps the fit defined on a short or one-sided history.
     prior = cases.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS arrived")
     examples = stack([cases.where("arrived IS NOT NULL"), prior]).withColumn("label", F.expr("double(arrived)"))
     hasher = FeatureHasher(
         inputCols=[*MEASURES, *CODES], categoricalCols=list(CODES), numFeatures=HASHED_FEATURES, outputCol="features"
     )
-    learner = LogisticRegression(regParam=PRIOR_STRENGTH / examples.count(), standardization=False, maxIter=50, tol=1e-4)
-    return PipelineModel([hasher, learner.fit(hasher.transform(examples))])
+    penalty = PRIOR_STRENGTH / examples.count()
+    learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=50, tol=1e-4)
+    PipelineModel([hasher, learner.fit(hasher.transform(examples))]).save(model_dir)
 
 
-def score(model: PipelineModel, cases: DataFrame) -> DataFrame:
-    """The probability of arrival for `partial_receipt_cases`, by a fresh model or one from `PipelineModel.load`."""
+def score(cases: DataFrame, model_dir: str) -> DataFrame:
+    """The probability of arrival for `partial_receipt_cases`, by a saved model."""
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(cases).select(LINE_ID, "partial_at", "arrived", probability)
+    return PipelineModel.load(model_dir).transform(cases).select(LINE_ID, "partial_at", "arrived", probability)

@@ -31,9 +31,9 @@ def discover_unusual_line_states(spark: SparkSession, data_dir: str, as_of: date
     traits = list(_traits())
     described = materialize(line_traits(open_snapshot(spark, data_dir), as_of))
     states = _scored_states(described.rows.groupBy(*traits).agg(F.count("*").alias("lines_alike")), traits)
-    scores = {"rarity": F.log2(described.count / F.col("lines_alike"))}
-    scored = require(described.rows, states.withColumns(scores), traits).withColumn("score", F.expr("rarity + surprise"))
-    ranked = number_rows(scored, [F.desc("score"), LINE_ID], "place")
+    rarity = F.log2(described.count / F.col("lines_alike"))
+    scored = states.withColumns({"rarity": rarity, "score": rarity + F.col("surprise")})
+    ranked = number_rows(require(described.rows, scored, traits), [F.desc("score"), LINE_ID], "place")
     return ranked.select("place", LINE_ID, "score", "rarity", "surprise", "oddest_pair", "lines_alike", *traits)
 
 
@@ -107,8 +107,9 @@ def _scored_states(states: DataFrame, traits: list[str]) -> DataFrame:
     def lines_with(*values: str) -> Column:
         return F.sum("lines_alike").over(Window.partitionBy("pair", *values)).cast("double")
 
-    surprise = F.log2(lines_with("a") * lines_with("b") / lines_with() / lines_with("a", "b"))
-    oddest = F.struct(F.greatest(surprise, F.lit(0.0)).alias("surprise"), F.concat_ws(" & ", "a", "b").alias("oddest_pair"))
+    expected = lines_with("a") * lines_with("b") / lines_with()
+    surprise = F.greatest(F.log2(expected / lines_with("a", "b")), F.lit(0.0))
+    oddest = F.struct(surprise.alias("surprise"), F.concat_ws(" & ", "a", "b").alias("oddest_pair"))
     return (
         states.selectExpr("*", f"inline(array({', '.join(pairs)}))")
         .withColumn("oddest", oddest)

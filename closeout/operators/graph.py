@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closeout.operators.frames import stack
-from closeout.operators.joins import lookup, require, unmatched
+from closeout.operators.joins import lookup, needed, require, unmatched
 from closeout.operators.ordering import first_per_key
 from closeout.sources.scratch import materialize
 
@@ -19,13 +19,13 @@ from closeout.sources.scratch import materialize
 def connected_groups(edges: DataFrame) -> DataFrame:
     """One row per `node` with a `label` that it shares with exactly the nodes connected to it.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node joins the
-    neighbour with the lowest hash, and the graph of what was joined is contracted in turn. The
-    edge list never grows.
+    Every node joins the lowest-ranked node near it, and the graph of what was joined is contracted
+    in turn, so the edge list never grows. Ranking by hash keeps chains of rising ids from being
+    slow, as in randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
     """
     levels: list[DataFrame] = []
     while True:
-        levels.append(materialize(_lowest_neighbours(edges, seed=len(levels))).rows)
+        levels.append(materialize(_leaders(edges)).rows)
         contracted = materialize(_contract(edges, levels[-1]))
         if not contracted.count:
             break
@@ -33,15 +33,21 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 
     labels = levels.pop()
     for level in reversed(levels):
-        relabelled = lookup(level, labels.toDF("label", "final"), "label")
-        labels = relabelled.select("node", F.coalesce("final", "label").alias("label"))
+        labels = _relabel(level, labels)
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.when(F.xxhash64(F.lit(seed), "src") < F.xxhash64(F.lit(seed), "dst"), F.col("src"))
-    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.coalesce(lower_end, "dst").alias("label"))
-    return offers.groupBy("node").agg(F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label"))
+def _leaders(edges: DataFrame) -> DataFrame:
+    """Label each node with the lowest among itself and its neighbours, and then with that node's own label."""
+    lower_end = "IF(xxhash64(src) < xxhash64(dst), src, dst)"
+    offers = edges.selectExpr("explode(array(src, dst)) AS node", f"{lower_end} AS label")
+    lowest = offers.groupBy("node").agg(F.min_by("label", F.xxhash64("label")).alias("label"))
+    return _relabel(lowest, lowest)
+
+
+def _relabel(labels: DataFrame, labels_of_labels: DataFrame) -> DataFrame:
+    followed = lookup(labels, labels_of_labels.toDF("label", "next_label"), "label")
+    return followed.selectExpr("node", "coalesce(next_label, label) AS label")
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -60,11 +66,12 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     steps = unmatched(edges.select("src", "dst").where("src != dst"), sources.toDF("dst"), "dst")
     chains = _chains(steps)
 
-    from_junction = lookup(unmatched(steps, chains.select(F.col("node").alias("dst")), "dst"), _by(chains, "src"), "src")
-    shortcuts = from_junction.groupBy(F.coalesce("anchor", "src").alias("anchor"), F.col("dst").alias("node")).agg(
+    into_junctions = lookup(unmatched(steps, _by(chains, "dst"), "dst"), _by(chains, "src"), "src")
+    shortcuts = into_junctions.groupBy(F.coalesce("anchor", "src").alias("anchor"), F.col("dst").alias("node")).agg(
         F.min(F.coalesce("distance", F.lit(0)) + 1).alias("distance")
     )
-    junctions = _relax(materialize(shortcuts).rows, sources.selectExpr("node", "0L AS hops", "node AS source"))
+    start = sources.selectExpr("node", "0L AS hops", "node AS source")
+    junctions = start.unionByName(_relax(materialize(shortcuts).rows, start))
     return junctions.unionByName(_follow(chains, junctions))
 
 
@@ -74,35 +81,34 @@ def _chains(steps: DataFrame) -> DataFrame:
     Nodes on or behind a cycle that no junction enters never settle. Nothing reaches them.
     """
     predecessors = steps.groupBy("dst").agg(F.min("src").alias("least"), F.max("src").alias("greatest"))
-    single = predecessors.where("least = greatest")
-    pointers = materialize(single.selectExpr("dst AS node", "least AS anchor", "1L AS distance", "false AS settled"))
-    settled = 0
-    while settled < pointers.count:
-        onward = pointers.rows.toDF("anchor", "next_anchor", "next_distance", "next_settled")
-        jumped = lookup(pointers.rows.where("NOT settled"), onward, "anchor").selectExpr(
+    single = predecessors.where("least = greatest").selectExpr("dst AS node", "least AS anchor", "1L AS distance")
+    pending = materialize(single.withColumn("settled", F.lit(False))).rows
+    settled: list[DataFrame] = []
+    while True:
+        onward = stack([*settled, pending]).toDF("anchor", "next_anchor", "next_distance", "next_settled")
+        jumped = lookup(pending, needed(onward, pending, "anchor"), "anchor").selectExpr(
             "node",
             "coalesce(next_anchor, anchor) AS anchor",
             "distance + coalesce(next_distance, 0) AS distance",
             "coalesce(next_settled, true) AS settled",
         )
-        pointers = materialize(pointers.rows.where("settled").unionByName(jumped), settled=F.count_if("settled"))
-        if pointers.measures["settled"] == settled:
-            break
-        settled = pointers.measures["settled"]
-    return pointers.rows.where("settled").drop("settled")
+        written = materialize(jumped, settled=F.count_if("settled"))
+        settled.append(written.rows.where("settled"))
+        pending = written.rows.where("NOT settled")
+        if written.measures["settled"] in (0, written.count):
+            return stack(settled).drop("settled")
 
 
 def _relax(shortcuts: DataFrame, start: DataFrame) -> DataFrame:
-    """Pass improved (hops, source) pairs along `shortcuts` until no node improves."""
-    best = start.withColumn("improved", F.lit(True))
+    """The best (hops, source) of the nodes beyond `start`: pass on improvements until there are none."""
+    improved, known = start, start.limit(0)
     while True:
-        offers = _follow(shortcuts, best.where("improved")).withColumn("improved", F.lit(True))
-        known = best.withColumn("improved", F.lit(False))
-        winners = first_per_key(stack([known, offers]), ["node"], ["hops", "source", "improved"])
-        written = materialize(winners, improved=F.count_if("improved"))
-        best = written.rows
-        if not written.measures["improved"]:
-            return best.drop("improved")
+        offers = _follow(shortcuts, improved).withColumn("is_new", F.lit(True))
+        contest = offers.unionByName(known.withColumn("is_new", F.lit(False)))
+        best = materialize(first_per_key(contest, ["node"], ["hops", "source", "is_new"]), new=F.count_if("is_new"))
+        improved, known = best.rows.where("is_new"), best.rows.drop("is_new")
+        if not best.measures["new"]:
+            return known
 
 
 def _follow(paths: DataFrame, reached: DataFrame) -> DataFrame:

@@ -47,6 +47,16 @@ def unmatched(rows: DataFrame, entries: DataFrame, on: Key) -> DataFrame:
     return _routed_join(rows, entries.select(*_names(on)), on, "left_anti")
 
 
+def needed(entries: DataFrame, rows: DataFrame, on: Key) -> DataFrame:
+    """The entries that some row has the key of; use it to narrow a large table before a lookup from few rows.
+
+    An outer join cannot broadcast its outer side. This can, and the table is then filtered where it
+    is scanned instead of being shuffled.
+    """
+    names = list(_names(on))
+    return entries.join(rows.select(*names).distinct(), names, "left_semi")
+
+
 def _names(on: Key) -> Sequence[str]:
     return [on] if isinstance(on, str) else on
 

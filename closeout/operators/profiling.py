@@ -59,7 +59,8 @@ class ColumnSet:
         return joined.drop("column_no")
 
     def _stacked(self, table: str, cells: list[str]) -> DataFrame:
-        return self._frames[table].selectExpr(*self._by, f"stack({len(cells)}, {', '.join(cells)}) AS (column_no, value)")
+        one_row_per_cell = f"stack({len(cells)}, {', '.join(cells)}) AS (column_no, value)"
+        return self._frames[table].selectExpr(*self._by, one_row_per_cell)
 
     def _summarize(self, kind: T.DataType, counts: DataFrame) -> DataFrame:
         rows_with_value = F.when(F.isnotnull("value"), F.col("rows"))

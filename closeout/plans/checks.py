@@ -1,17 +1,19 @@
 """Checks of written tables that several changes share.
 
 A check returns one row per `problem`. Its `row_id` names the plan row at fault, if there is one.
+Comparisons of whole tables pass over the files that the two versions share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closeout.operators.frames import stack
-from closeout.schema import BIGINT, COUNTER, LINE_ID, ORDER_ID, Table
+from closeout.schema import BIGINT, COUNTER, LINE_ID, ORDER_ID, ORDERS, Table
 from closeout.sources.snapshot import Snapshot
 
 OK = "OK"
@@ -30,11 +32,13 @@ def table_failures(rows: DataFrame, problem: Column) -> DataFrame:
 
 def counter_failures(before: Snapshot, after: Snapshot, shifts: DataFrame) -> DataFrame:
     """Orders whose counter did not move by exactly their `shift`, which is 0 for those not listed."""
-    expected = before.orders.join(shifts, ORDER_ID, "left").select(
-        ORDER_ID, (F.col(COUNTER) + F.coalesce("shift", F.lit(0))).alias("expected")
-    )
-    wrong = expected.join(after.orders, ORDER_ID, "left").where(f"NOT {COUNTER} <=> expected")
-    return table_failures(wrong, F.format_string("PO %d - Counter is %s, expected %s", ORDER_ID, COUNTER, "expected"))
+    counters = [
+        before.read_unshared(ORDERS, after).select(ORDER_ID, F.struct(COUNTER).alias("old")),
+        after.read_unshared(ORDERS, before).select(ORDER_ID, F.struct(COUNTER).alias("new")),
+    ]
+    compared = reduce(lambda left, right: left.join(right, ORDER_ID, "full"), counters, shifts)
+    wrong = compared.where(f"new IS NULL OR NOT new.{COUNTER} <=> old.{COUNTER} + coalesce(shift, 0)")
+    return table_failures(wrong, F.format_string("PO %d - Counter did not move by %d", ORDER_ID, F.zeroifnull("shift")))
 
 
 def row_count_failures(
@@ -47,8 +51,8 @@ def row_count_failures(
 ) -> DataFrame:
     """Tables that gained or lost other rows than the `added` and `removed` ones account for."""
     weighted = [
-        *[(table, after.read(table), 1) for table in tables],
-        *[(table, before.read(table), -1) for table in tables],
+        *[(table, after.read_unshared(table, before), 1) for table in tables],
+        *[(table, before.read_unshared(table, after), -1) for table in tables],
         *[(table, rows, -1) for table, rows in (added or {}).items()],
         *[(table, rows, 1) for table, rows in (removed or {}).items()],
     ]

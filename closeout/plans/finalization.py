@@ -13,10 +13,11 @@ from typing import Any, ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closeout.errors import CloseoutError
 from closeout.functions import lines as line
 from closeout.functions import messages as say
 from closeout.operators.edits import Edit, delete_rows, update_rows
-from closeout.operators.joins import lookup
+from closeout.operators.joins import lookup, needed
 from closeout.operators.ordering import first_rows
 from closeout.plans import checks, selection
 from closeout.plans.change import Change, none_skipped, takes_effect
@@ -35,11 +36,11 @@ NOT_FINALIZED = "Not properly finalized"
 STILL_EXISTS = "Inventory item still exists"
 
 
-def verdicts(claims: DataFrame, state: selection.State) -> DataFrame:
-    """Judge claims that a line was finalized and that its placeholder `itemid` was deleted."""
-    closed = state.lines.where(line.is_properly_finalized()).select(LINE_ID)
+def verdicts(claims: DataFrame, lines: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Test claims that a line was finalized and that its placeholder `itemid` was deleted."""
+    closed = lines.where(line.is_properly_finalized()).select(LINE_ID)
     checked = lookup(claims, closed, LINE_ID, found="_closed")
-    checked = lookup(checked, state.inventory.select(ITEM_ID), ITEM_ID, found="_present")
+    checked = lookup(checked, inventory.select(ITEM_ID), ITEM_ID, found="_present")
     verdict = F.when(~F.col("_closed"), NOT_FINALIZED).when(F.col("_present"), STILL_EXISTS).otherwise(checks.OK)
     return checked.select(*claims.columns, verdict.alias("verdict"))
 
@@ -67,14 +68,14 @@ class Finalization(Change):
 
     def __post_init__(self) -> None:
         if self.limit is not None and self.limit < 0:
-            raise ValueError(f"The limit cannot be negative: {self.limit}")
+            raise CloseoutError(f"The limit cannot be negative: {self.limit}")
 
     @abstractmethod
     def eligible(self, state: selection.State) -> DataFrame:
         """All lines that the rule would take."""
 
     @abstractmethod
-    def judge(self, selected: DataFrame, state: selection.State) -> DataFrame:
+    def assess(self, selected: DataFrame, state: selection.State) -> DataFrame:
         """The selected lines with their placeholder's values and a `skip_reason`."""
 
     @abstractmethod
@@ -86,7 +87,7 @@ class Finalization(Change):
         return lines if self.limit is None else first_rows(lines, self.line_order, self.limit)
 
     def plan(self, before: selection.State) -> DataFrame:
-        return self.judge(self.select(before), before).withColumnRenamed(LINK, ITEM_ID)
+        return self.assess(self.select(before), before).withColumnRenamed(LINK, ITEM_ID)
 
     def edits(self, plan: DataFrame) -> list[Edit]:
         closing = plan.where(takes_effect())
@@ -98,8 +99,9 @@ class Finalization(Change):
 
     def failures(self, plan: DataFrame, before: Snapshot, after: Snapshot) -> list[DataFrame]:
         closing = plan.where(takes_effect())
+        lines, inventory = needed(after.lines, closing, LINE_ID), needed(after.inventory, closing, ITEM_ID)
         return [
-            checks.line_failures(verdicts(closing, after)),
+            checks.line_failures(verdicts(closing, lines, inventory)),
             checks.counter_failures(before, after, counter_shifts(closing, +1)),
             checks.row_count_failures(before, after, CORE_TABLES, removed={INVENTORY: _deleted_ids(closing)}),
         ]
@@ -141,7 +143,7 @@ class PlaceholderRule(Finalization):
     def eligible(self, state: selection.State) -> DataFrame:
         return selection.candidates(state)
 
-    def judge(self, selected: DataFrame, state: selection.State) -> DataFrame:
+    def assess(self, selected: DataFrame, state: selection.State) -> DataFrame:
         return none_skipped(selected).withColumn("on_order_note", _not_on_order())
 
     def line_messages(self) -> list[Column]:
@@ -166,7 +168,7 @@ class AnyReceiptRule(Finalization):
     def eligible(self, state: selection.State) -> DataFrame:
         return selection.received_open_lines(state)
 
-    def judge(self, selected: DataFrame, state: selection.State) -> DataFrame:
+    def assess(self, selected: DataFrame, state: selection.State) -> DataFrame:
         """Check each line's placeholder.
 
         Lines take effect in `line_order`, so of those that share a deletable placeholder only the

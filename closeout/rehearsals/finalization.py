@@ -9,7 +9,6 @@ from closeout.functions import lines as line
 from closeout.jobs.batches import BATCHED_LINES, work_off_backlog
 from closeout.jobs.concurrent import finalize_approved
 from closeout.jobs.runner import run
-from closeout.operators.joins import lookup
 from closeout.plans import selection
 from closeout.plans.catch_up import ChangeLogMerge
 from closeout.plans.change import takes_effect
@@ -124,6 +123,6 @@ def finalize_beside_live_writers(spark: SparkSession, data_dir: str) -> DataFram
     planned = outcome.plan.rows.select(
         LINE_ID, F.col("approved_itemid").alias(ITEM_ID), takes_effect().alias("finalized_now"), "skip_reason"
     )
-    return mark_present(with_line_values(planned, outcome.after), outcome.after).select(
+    return mark_present(with_line_values(planned, outcome.after, "left"), outcome.after).select(
         *planned.columns, ORDER_ID, "finalized", LINK, "placeholder_present", COUNTER
     )

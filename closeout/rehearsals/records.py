@@ -16,7 +16,7 @@ from closeout.schema import BIGINT, INT, LINE_LOG, RUN_LOG_LINES
 from closeout.sources.run_log import SECTION_SUFFIX
 from closeout.sources.scratch import new_folder
 from closeout.sources.store import Store, open_snapshot
-from closeout.sources.text_files import number_lines, scan_lines
+from closeout.sources.text_files import read_lines
 
 _ITEM_MESSAGES = (say.PLACEHOLDER_START, say.DELETING, say.UPDATING, say.INCREMENTING, say.PLACEHOLDER_SUCCESS)
 
@@ -37,10 +37,8 @@ def finalize_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finalize, and show the five steps of each line, numbered by where they stand in the written log."""
     log = run(Store.scratch(spark, data_dir), PlaceholderRule()).log
-    written = scan_lines(spark, log.path).withColumn("message", say.message_of("text"))
-    steps = written.where(say.is_any(*_ITEM_MESSAGES)).selectExpr("file", "split", "message AS text")
     per_item = len(_ITEM_MESSAGES)
-    return number_lines(steps, SECTION_SUFFIX).select(
+    return read_lines(spark, log.path, SECTION_SUFFIX, _item_messages).select(
         F.expr(f"(lineno - 1) DIV {per_item} + 1").alias("item_no"),
         F.expr(f"(lineno - 1) % {per_item} + 1").cast(INT).alias("message_no"),
         F.col("text").alias("message"),
@@ -56,3 +54,8 @@ def backfill_line_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete a copy of the change log from the run logs, and show the entries that were added."""
     source = open_snapshot(spark, data_dir)
     return backfill(Store.scratch(spark), source.read(LINE_LOG), source.read(RUN_LOG_LINES)).rows
+
+
+def _item_messages(lines: DataFrame) -> DataFrame:
+    messages = lines.withColumn("message", say.message_of("text"))
+    return messages.where(F.greatest(*[kind.begins() for kind in _ITEM_MESSAGES])).withColumn("text", F.col("message"))

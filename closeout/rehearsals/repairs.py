@@ -51,7 +51,8 @@ def repair_order_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recount the orders, and show each with its counter before and after."""
     outcome = run(Store.scratch(spark, data_dir), CounterRepair())
     former = outcome.before.orders.select(ORDER_ID, F.col(COUNTER).alias("counter_before"))
-    return outcome.after.orders.join(former, ORDER_ID).withColumn("repaired", F.expr(f"NOT {COUNTER} <=> counter_before"))
+    orders = outcome.after.orders.join(former, ORDER_ID)
+    return orders.withColumn("repaired", F.expr(f"NOT {COUNTER} <=> counter_before"))
 
 
 def maintenance_cycle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ reopened AS (
     FROM closed)
 SELECT purchaseorderitemid, was_finalized, was_reopened, (NOT was_reopened)::INT AS finalized,
        CASE WHEN was_reopened THEN (quantity - quantityreceived)::DECIMAL(18, 4) END AS placeholder_quantity,
-       (numberoffinalizeditems + sum(was_finalized::INT - was_reopened::INT) OVER (PARTITION BY purchaseorderid))::BIGINT
+       (numberoffinalizeditems
+        + sum(was_finalized::INT - was_reopened::INT) OVER (PARTITION BY purchaseorderid))::BIGINT
            AS numberoffinalizeditems
 FROM reopened
 WHERE was_finalized OR was_reopened

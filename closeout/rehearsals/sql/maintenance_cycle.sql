@@ -1,5 +1,5 @@
 WITH size AS ({{table_sizes}}),
-closed AS (SELECT * FROM ({{lines_after_finalization}}) JOIN purchaseorders USING (purchaseorderid) WHERE finalized = 1),
+closed AS (FROM ({{lines_after_finalization}}) JOIN purchaseorders USING (purchaseorderid) WHERE finalized = 1),
 short AS (FROM closed WHERE onorderinventoryitemid IS NULL AND quantityreceived > 0 AND quantityreceived < quantity),
 remediated AS (
     SELECT finalized_lines - (SELECT count(*) FROM short) AS finalized_lines,

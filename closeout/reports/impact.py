@@ -15,19 +15,20 @@ from closeout.sources.scratch import materialize
 from closeout.sources.snapshot import Snapshot
 from closeout.sources.store import open_snapshot
 
+ITEM_ID_COLUMNS = {LINES: [LINK], INVENTORY: [ITEM_ID], INVENTORY_LINKS: [ITEM_ID, "linkeditemid"], LEDGER: [ITEM_ID]}
+
 
 def deletion_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each inventory id that a committed run deleted, how many lines, links and transactions still name it."""
     snapshot = open_snapshot(spark, data_dir)
     deleted = materialize(logged_deletions(snapshot.read(RUN_LOG_LINES)).select(ITEM_ID).distinct()).rows
-    naming_columns = {LINES: [LINK], INVENTORY: [ITEM_ID], INVENTORY_LINKS: [ITEM_ID, "linkeditemid"], LEDGER: [ITEM_ID]}
     mentions = stack(
         snapshot.read(table).select(
             F.col(table.id_column).alias("row_id"),
             F.lit(table.name).alias("table_name"),
             F.explode(F.array(*columns)).alias(ITEM_ID),
         )
-        for table, columns in naming_columns.items()
+        for table, columns in ITEM_ID_COLUMNS.items()
     )
 
     def rows_in(table: Table) -> Column:

@@ -37,8 +37,9 @@ def summarize_runs(log_lines: DataFrame) -> DataFrame:
     the first aggregation; all others of a file collapse before the shuffle.
     """
     ending = F.coalesce(*[F.when(say.is_any(*kinds), rank) for rank, kinds in enumerate(_ENDINGS.values())])
+    counted = {name: say.is_any(*kinds) for name, kinds in _COUNTED.items()}
     parsed = logged_runs.messages(log_lines).withColumns(
-        {"found": say.FOUND.field("count"), "ending": ending, **{name: say.is_any(*_COUNTED[name]) for name in _COUNTED}}
+        {"found": say.FOUND.field("count"), "ending": ending, **counted}
     )
     found_on = F.when(F.isnotnull("found"), F.col("lineno"))
     distinct = parsed.groupBy("logfile", *_COUNTED, F.when(F.greatest(*_COUNTED), F.col("lineno"))).agg(
@@ -94,7 +95,8 @@ def logged_nonzero_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by(name, F.when(F.isnotnull(name), F.col("lineno"))).alias(name)
         for name in (LINE_ID, ITEM_ID, "lost_quantity")
     ]
-    blocks = carry_forward(facts, "logfile", "lineno", {"block": "start"}).groupBy("logfile", "block").agg(*first_values)
+    in_blocks = carry_forward(facts, "logfile", "lineno", {"block": "start"})
+    blocks = in_blocks.groupBy("logfile", "block").agg(*first_values)
     return blocks.dropna().where("lost_quantity > 0").withColumnRenamed("block", "lineno")
 
 
@@ -113,7 +115,8 @@ def verify_logged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.isnotnull(LINE_ID))
         .select("lineno", "logfile", LINE_ID, F.coalesce("named", "deleted_before").alias(ITEM_ID))
     )
-    return verdicts(claims, snapshot).select("logfile", "lineno", LINE_ID, ITEM_ID, "verdict")
+    tested = verdicts(claims, snapshot.lines, snapshot.inventory)
+    return tested.select("logfile", "lineno", LINE_ID, ITEM_ID, "verdict")
 
 
 def preview_versus_live(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ state AS (
     SELECT monday, entry.*, changetype <> 'D' AS counts
     FROM calendar JOIN entry ON changedat < monday + INTERVAL 7 DAY
     QUALIFY row_number() OVER (PARTITION BY monday, purchaseorderitemid ORDER BY changedat DESC, logid DESC) = 1),
-judged AS (SELECT *, counts AND coalesce(finalized, 0) = 0 AND quantityreceived > 0 AS waits FROM state)
+flagged AS (SELECT *, counts AND coalesce(finalized, 0) = 0 AND quantityreceived > 0 AS waits FROM state)
 SELECT monday::DATE AS week_start, count(*) FILTER (counts AND finalized = 1) AS finalized_lines,
        count(*) FILTER (waits AND quantityreceived >= quantity) AS ready_lines,
        count(*) FILTER (waits AND quantityreceived < quantity) AS partial_lines
-FROM judged
+FROM flagged
 GROUP BY monday

@@ -83,14 +83,14 @@ def one_to_one_check(spark: SparkSession, data_dir: str) -> DataFrame:
     per_link = (
         snapshot.lines.where(line.awaits_finalization())
         .groupBy(LINK)
-        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("ordered"), F.sum("quantityreceived").alias("received"))
+        .agg(F.count("*").alias("lines"), *[F.sum(name).alias(name) for name in ("quantity", "quantityreceived")])
         .join(selection.placeholders(snapshot.inventory).withColumn("resolves", F.lit(True)), LINK, "left")
     )
     linked = F.when(F.col("resolves"), F.col("lines"))
     totals = per_link.agg(
         F.sum("lines").alias("line_count"),
-        line.total("ordered").alias("total_quantity"),
-        line.total("received").alias("total_received"),
+        line.total("quantity").alias("total_quantity"),
+        line.total("quantityreceived").alias("total_received"),
         F.sum(linked).alias("linked_lines"),
         F.count(linked).alias("placeholders"),
         F.max(linked).alias("max_lines_per_placeholder"),

@@ -12,6 +12,8 @@ from datetime import datetime
 
 from pyspark.sql import types as T
 
+from closeout.errors import CloseoutError
+
 ORDER_ID = "purchaseorderid"
 LINE_ID = "purchaseorderitemid"
 ITEM_ID = "itemid"
@@ -34,7 +36,7 @@ QUANTITY_DIFFERENCE = T.DecimalType(19, 4)
 QUANTITY_TOTAL = T.DecimalType(38, 4)
 
 
-class SchemaError(ValueError):
+class SchemaError(CloseoutError):
     """A stored table lacks a declared column, holds it in another type or breaks its key."""
 
 

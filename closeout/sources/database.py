@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from closeout.errors import CloseoutError
 from closeout.operators.frames import conform
 from closeout.schema import SchemaError, Table
 
@@ -16,6 +17,9 @@ SETTINGS_PREFIX = "spark.closeout.jdbc."
 # The most connections that one read or write opens, unless `numPartitions` is set.
 CONNECTIONS = 8
 
+# java.sql.Connection.TRANSACTION_SERIALIZABLE
+_SERIALIZABLE = 8
+
 
 class Connection:
     """One connection, for the few statements that have to share a session or a transaction."""
@@ -38,11 +42,22 @@ class Connection:
         finally:
             result.close()
 
+    def primary_key(self, table_name: str) -> tuple[str, ...]:
+        """The columns of a table's primary key, in lower case; none if it has no such key."""
+        catalog = self._jdbc.getMetaData()
+        stored_name = table_name.upper() if catalog.storesUpperCaseIdentifiers() else table_name
+        result, columns = catalog.getPrimaryKeys(self._jdbc.getCatalog(), None, stored_name), []
+        try:
+            while result.next():
+                columns.append(result.getString("COLUMN_NAME").lower())
+        finally:
+            result.close()
+        return tuple(columns)
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Commit when the block ends, or roll back if it raises. What it has read stays locked until then."""
-        serializable = 8
-        self._jdbc.setTransactionIsolation(serializable)
+        self._jdbc.setTransactionIsolation(_SERIALIZABLE)
         self._jdbc.setAutoCommit(False)
         try:
             yield
@@ -65,10 +80,13 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database:
         """The database named by the session's `spark.closeout.jdbc.*` settings."""
-        settings = spark.conf.getAll.items()
-        options = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings if key.startswith(SETTINGS_PREFIX)}
+        options = {
+            key.removeprefix(SETTINGS_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTINGS_PREFIX)
+        }
         if "url" not in options:
-            raise LookupError(f"Set {SETTINGS_PREFIX}url to the JDBC address of the database")
+            raise CloseoutError(f"Set {SETTINGS_PREFIX}url to the JDBC address of the database")
         return cls(spark, options)
 
     def read(self, table: Table) -> DataFrame:
@@ -77,7 +95,8 @@ class Database:
         if missing := [name for name in table.columns if name not in stored]:
             raise SchemaError(f"{table.name}: the database lacks the columns {', '.join(missing)}")
         with self.connect() as connection:
-            low, high = (connection.number(f"SELECT {end}({table.id_column}) FROM {table.name}") for end in ("MIN", "MAX"))
+            low = connection.number(f"SELECT MIN({table.id_column}) FROM {table.name}")
+            high = connection.number(f"SELECT MAX({table.id_column}) FROM {table.name}")
         ranges = self._reader(table.name).options(partitionColumn=table.id_column, lowerBound=low, upperBound=high)
         return conform(ranges.load(), table.schema)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from closeout.functions.messages import STAMP_FORMAT
 from closeout.schema import RUN_LOG_LINES
 from closeout.sources.files import Files
-from closeout.sources.text_files import number_lines, scan_lines
+from closeout.sources.text_files import read_lines
 
 SECTION_SUFFIX = r"(\A|/)section-\d+(\.txt|/[^/]+)\z"
 
@@ -54,7 +54,7 @@ def log_section(rows: DataFrame, order: Sequence[str], heading: Column, *details
 
 def read_run_logs(spark: SparkSession, folder: str) -> DataFrame:
     """All logs below `folder`, sectioned or single files, in the shape of the `runloglines` table."""
-    return number_lines(scan_lines(spark, folder), SECTION_SUFFIX).toDF(*RUN_LOG_LINES.columns)
+    return read_lines(spark, folder, SECTION_SUFFIX).toDF(*RUN_LOG_LINES.columns)
 
 
 def _stamp() -> str:

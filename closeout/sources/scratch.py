@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from closeout.errors import CloseoutError
 from closeout.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -41,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        raise CloseoutError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="closeout-"))
     return context.getCheckpointDir()
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, partial
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closeout.operators.frames import empty_frame
 from closeout.schema import INVENTORY, LINES, ORDERS, Table
 from closeout.session import side_by_side
+from closeout.sources.files import Files
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -37,16 +38,17 @@ class Snapshot:
     locations: Mapping[str, Sequence[str]] = field(default_factory=dict)
     properties: Mapping[str, Any] = field(default_factory=dict)
     version: int = 0
+    _frames: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
-    @cached_property
+    @property
     def orders(self) -> DataFrame:
         return self.read(ORDERS)
 
-    @cached_property
+    @property
     def lines(self) -> DataFrame:
         return self.read(LINES)
 
-    @cached_property
+    @property
     def inventory(self) -> DataFrame:
         return self.read(INVENTORY)
 
@@ -60,12 +62,21 @@ class Snapshot:
     def keeps(self, table: Table) -> bool:
         return table.name in self.locations
 
+    def has(self, table: Table) -> bool:
+        """Whether the table can be read, from the store or from the data folder."""
+        if self.keeps(table) or self.data_dir is None:
+            return self.keeps(table)
+        return Files(self.spark, self.data_dir).exists(table_path(self.data_dir, table))
+
     def read(self, table: Table) -> DataFrame:
-        return read_paths(self.spark, table, self.paths(table))
+        """The table's rows. Its files are listed once, so all reads of one snapshot agree."""
+        if table.name not in self._frames:
+            self._frames[table.name] = read_paths(self.spark, table, self.paths(table))
+        return self._frames[table.name]
 
     def read_kept(self, table: Table) -> DataFrame:
         """A table that a job keeps in the store; it is empty until the job first publishes it."""
-        return read_paths(self.spark, table, self.locations.get(table.name, []))
+        return self.read(table) if self.keeps(table) else empty_frame(self.spark, table.schema)
 
     def read_as_stored(self, tables: Sequence[Table]) -> dict[Table, DataFrame]:
         """The tables with whatever columns their files hold, in place of the declared ones."""
@@ -74,10 +85,10 @@ class Snapshot:
 
     def read_unshared(self, table: Table, other: Snapshot) -> DataFrame:
         """The rows in files that `other` does not use. Files never change, so no other row differs."""
-        return read_paths(self.spark, table, sorted(set(self.files(table)) - set(other.files(table))))
-
-    def files(self, table: Table) -> list[str]:
-        return [unquote(uri) for uri in self.read(table).inputFiles()]
+        files, other_files = set(self.read(table).inputFiles()), set(other.read(table).inputFiles())
+        if files.isdisjoint(other_files):
+            return self.read(table)
+        return read_paths(self.spark, table, [unquote(uri) for uri in sorted(files - other_files)])
 
     def check_schemas(self, tables: Sequence[Table]) -> None:
         """Raise on a missing or mistyped column, which a declared schema alone would not reveal."""

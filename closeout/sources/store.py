@@ -20,6 +20,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closeout.errors import CloseoutError
 from closeout.operators.edits import Edit, delete_rows
 from closeout.operators.frames import conform
 from closeout.operators.joins import lookup
@@ -32,11 +33,11 @@ from closeout.sources.snapshot import Snapshot, read_paths
 FEW_FILES = 32
 
 
-class UnknownVersionError(LookupError):
+class UnknownVersionError(CloseoutError):
     """The store has no version with that number."""
 
 
-class VersionConflictError(RuntimeError):
+class VersionConflictError(CloseoutError):
     """Another writer published first, so this draft was built on tables that are out of date."""
 
 

@@ -2,47 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closeout.sources.files import Files
 from closeout.sources.scratch import materialize
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the file at `path`, or of all files below it.
+def read_lines(
+    spark: SparkSession,
+    path: str,
+    piece_suffix: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The lines of the file at `path`, or of all files below it, as `file` (relative), `lineno` and `text`.
 
-    The columns are `text`, `file` (relative to `path`) and `split`, the offset of the block it was in.
+    Files whose names differ only in an ending that matches `piece_suffix` count as pieces of one
+    file. `prepare` may drop lines or rewrite `text`, without a shuffle, before they are numbered.
+    A task reads a split from start to end, so only the sizes of the splits have to be summed.
     """
     files = Files(spark, path)
     if not files.exists(path):
         raise FileNotFoundError(f"No such file or folder: {path}")
-    folder = urlparse(files.absolute(path)).path + "/"
-    full_name = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    below = F.when(full_name.contains(folder), F.substr(full_name, F.instr(full_name, folder) + len(folder)))
-    return spark.read.text(path, recursiveFileLookup=True).select(
-        F.coalesce(below, "_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("text"),
+    scanned = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS uri", "_metadata.file_block_start AS split", "value AS text"
     )
+    prepared = scanned if prepare is None else prepare(scanned).select(*scanned.columns)
+    placed = materialize(prepared.withColumn("serial", F.monotonically_increasing_id())).rows
 
-
-def number_lines(lines: DataFrame, piece_suffix: str | None = None) -> DataFrame:
-    """Give the rows of `scan_lines`, which may have been filtered, a `lineno` from 1 per `file`.
-
-    Files whose names differ only in an ending that matches `piece_suffix` count as pieces of one
-    file. A task reads a split from start to end, so only the sizes of the splits have to be summed.
-    """
-    placed = materialize(lines.withColumn("_serial", F.monotonically_increasing_id())).rows
-    whole = F.col("file") if piece_suffix is None else F.regexp_replace("file", piece_suffix, "")
+    piece = _relative_name("uri", urlparse(files.absolute(path)).path + "/")
     # Shorter names first, so that part-99999 comes before part-100000.
-    reading_order = [F.regexp_replace("file", r"/part-[^/]*\z", ""), F.length("file"), "file", "split"]
-    lines_so_far = F.sum("_size").over(Window.partitionBy(whole).orderBy(*reading_order))
+    reading_order = [F.regexp_replace("uri", r"/part-[^/]*\z", ""), F.length("uri"), "uri", "split"]
     shifts = (
-        placed.groupBy("file", "split")
-        .agg(F.max("_serial").alias("_last"), F.count("*").alias("_size"))
-        .select("file", "split", whole.alias("_whole"), (lines_so_far - F.col("_last")).alias("_shift"))
+        placed.groupBy("uri", "split")
+        .agg(F.max("serial").alias("last"), F.count("*").alias("size"))
+        .withColumn("file", piece if piece_suffix is None else F.regexp_replace(piece, piece_suffix, ""))
+        .withColumn("shift", F.sum("size").over(Window.partitionBy("file").orderBy(*reading_order)) - F.col("last"))
     )
-    return placed.join(shifts, ["file", "split"]).selectExpr("_whole AS file", "_serial + _shift AS lineno", "text")
+    return placed.join(shifts, ["uri", "split"]).selectExpr("file", "serial + shift AS lineno", "text")
+
+
+def _relative_name(uri: str, folder: str) -> Column:
+    """The path below `folder`, or just the file's name if it is not below it."""
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    below = F.substr(path, F.instr(path, folder) + len(folder))
+    return F.when(path.contains(folder), below).otherwise(F.substring_index(path, "/", -1))

@@ -69,7 +69,7 @@ class ContinuousFinalization(FeedJob):
     since: datetime = SNAPSHOT_TIME
 
     def updates(self, feed: DataFrame) -> DataFrame:
-        emptied = feed.where(F.expr("changetype = 'U' AND quantity = 0") & (F.col("changedat") >= feeds.moment(self.since)))
+        emptied = feed.where("changetype = 'U' AND quantity = 0").where(F.col("changedat") >= feeds.moment(self.since))
         return emptied.groupBy(ITEM_ID).agg(F.min("changedat").alias("zero_at"))
 
     def commit(self, updates: DataFrame) -> None:
@@ -91,7 +91,7 @@ class OverduePlaceholders(FeedJob):
     """Placeholders that reached zero and were not deleted within `RUN_INTERVAL`, by the feed's own clock.
 
     A late entry can move the time of reaching zero before a deletion that did not count so far, so
-    every time of deletion is kept, as a row of its own. A micro-batch judges the items that it
+    every time of deletion is kept, as a row of its own. A micro-batch rechecks the items that it
     mentions and those whose deadline its clock has just passed.
     """
 
