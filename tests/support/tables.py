@@ -70,9 +70,9 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order of rows."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert found.column_names == expected.column_names, f"{found.column_names} != {expected.column_names}"
     assert found.schema.types == expected.schema.types, f"{found.schema.types} != {expected.schema.types}"
     got, wanted = Counter(tuples(found)), Counter(tuples(expected))

@@ -1,27 +1,35 @@
 """Every query that has plain SQL returns what that SQL returns in DuckDB."""
 
+from itertools import product
+
 import pytest
 
 from closeout import rehearsals, reports, streaming
 from closeout.plain_sql import sql_for
+from tests.support.background import started
 from tests.support.tables import assert_same_table, duck
 
 QUERIES = {name: getattr(package, name) for package in (reports, rehearsals, streaming) for name in package.__all__}
 SQL = {name: sql for name, query in QUERIES.items() if (sql := sql_for(query))}
+CASES = [
+    *product(["awkward", "empty"], SQL),
+    *product(["generated"], ["finalize_run", "restore_from_backup", "run_history", "stream_receiving_sessions"]),
+]
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    expected = duck(awkward_dir, SQL[name])
-    assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, awkward_dir), expected)
+@pytest.fixture(scope="module")
+def folders(awkward_dir, empty_dir, generated_dir):
+    return {"awkward": awkward_dir, "empty": empty_dir, "generated": generated_dir}
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same_table(QUERIES[name](spark, empty_dir), duck(empty_dir, SQL[name]))
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    with started(request, test_query, lambda folder, name: QUERIES[name](spark, folders[folder]).toArrow()) as futures:
+        yield futures
 
 
-@pytest.mark.parametrize("name", ["finalize_run", "restore_from_backup", "run_history", "stream_receiving_sessions"])
-def test_on_generated_tables(spark, generated_dir, name):
-    assert_same_table(QUERIES[name](spark, generated_dir), duck(generated_dir, SQL[name]))
+@pytest.mark.parametrize(("folder", "name"), CASES)
+def test_query(results, folders, folder, name):
+    expected = duck(folders[folder], SQL[name])
+    assert expected.num_rows > 0 or folder == "empty"
+    assert_same_table(results[folder, name].result(), expected)

@@ -145,7 +145,8 @@ def test_a_long_chain_takes_few_passes(spark, passes):
 
 def test_a_hot_key_is_split_even_between_two_aggregations(spark):
     rows = spark.range(90_000, numPartitions=16).selectExpr("xxhash64(id) AS value", "IF(id % 3 = 0, 0, id) AS key")
-    entries = spark.range(90_000).groupBy(F.col("id").alias("key")).count()
+    # Some keys have no entry, or `unmatched` would leave no rows and Spark would drop its plan.
+    entries = spark.range(80_000).groupBy(F.col("id").alias("key")).count()
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "64",
