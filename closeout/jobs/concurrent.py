@@ -13,7 +13,7 @@ from closeout.operators.joins import lookup
 from closeout.plans import selection
 from closeout.plans.finalization import NOT_FOUND, PlaceholderRule
 from closeout.schema import ITEM_ID, LINE_ID, LINK, ORDER_ID
-from closeout.sources.store import Store, VersionConflictError
+from closeout.sources.store import Store, retry_on_conflict
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -47,11 +47,6 @@ class ApprovedLines(PlaceholderRule):
         return None
 
 
-def finalize_approved(store: Store, approved: DataFrame, attempts: int = 5) -> Outcome:
+def finalize_approved(store: Store, approved: DataFrame) -> Outcome:
     """Run `ApprovedLines`. If another writer publishes first, recheck against its version and try again."""
-    for _ in range(attempts - 1):
-        try:
-            return run(store, ApprovedLines(approved=approved))
-        except VersionConflictError:
-            continue
-    return run(store, ApprovedLines(approved=approved))
+    return retry_on_conflict(lambda: run(store, ApprovedLines(approved=approved)))

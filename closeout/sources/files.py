@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -28,25 +29,35 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> bool:
-        """Create a file in one step, or return False if it exists. Nobody sees it half written."""
-        pending = self._path(f"{posixpath.dirname(path)}/_pending-{uuid.uuid4().hex}")
-        stream = self._system.create(pending, False)
+    def write_text(self, path: str, text: str) -> None:
+        """Write a new file. Raises if it exists."""
+        stream = self._system.create(self._path(path), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        created = not self.exists(path) and self._system.rename(pending, self._path(path))
-        if not created:
-            self._system.delete(pending, False)
-        return created
+
+    def claim(self, path: str, text: str = "") -> bool:
+        """Create the file `path` and its folder in one step, or return False if the folder is taken.
+
+        Of several writers exactly one succeeds, and nobody sees the file half written. Renaming a
+        file can overwrite another. Renaming a folder cannot: it fails, or nests it in the winner's.
+        """
+        folder, name = posixpath.split(path)
+        if self.exists(folder):
+            return False
+        attempt = f"_pending-{uuid.uuid4().hex}"
+        pending, nested = f"{posixpath.dirname(folder)}/{attempt}", f"{folder}/{attempt}"
+        self.write_text(f"{pending}/{name}", text)
+        self._system.rename(self._path(pending), self._path(folder))
+        left_over = [own for own in (pending, nested) if self.exists(own)]
+        for own in left_over:
+            self._system.delete(self._path(own), True)
+        return not left_over
 
     def claim_numbered_folder(self, stem: str) -> int:
         """Create the first folder of `stem`1, `stem`2, ... that is free, and return its number."""
-        number = 1
-        while self.exists(f"{stem}{number}") or not self.create_text(f"{stem}{number}/_claimed", ""):
-            number += 1
-        return number
+        return next(number for number in count(1) if self.claim(f"{stem}{number}/_claimed"))
 
     def temporary_folder(self, parent: str) -> str:
         """Create a uniquely named folder under `parent` that lasts until the application ends."""

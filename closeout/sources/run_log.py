@@ -38,7 +38,7 @@ class RunLog:
     def write(self, *messages: str) -> None:
         """Add a few messages, each on a stamped line of its own."""
         lines = [re.sub(r"[\r\n]", " ", f"{_stamp()} {message}") + "\n" for message in messages]
-        self._files.create_text(f"{next(self._section_paths)}.txt", "".join(lines))
+        self._files.write_text(f"{next(self._section_paths)}.txt", "".join(lines))
 
     def reserve(self, section: DataFrame) -> Callable[[], None]:
         """Keep the next place in the log for a `log_section`, and return the action that writes it."""

@@ -12,9 +12,10 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import replace
 from itertools import count
-from typing import Any
+from typing import Any, TypeVar
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,11 @@ from closeout.sources.snapshot import Snapshot, read_paths
 # Up to this many files, rewriting a table costs less than finding the files that an edit touches.
 FEW_FILES = 32
 
+# How often a job starts over when other writers keep publishing first.
+CONFLICT_ATTEMPTS = 5
+
+Result = TypeVar("Result")
+
 
 class UnknownVersionError(CloseoutError):
     """The store has no version with that number."""
@@ -93,7 +99,7 @@ class Store:
             "properties": snapshot.properties,
             "tables": snapshot.locations,
         }
-        if not self.files.create_text(self._manifest_path(snapshot.version), json.dumps(manifest, indent=1)):
+        if not self.files.claim(self._manifest_path(snapshot.version), json.dumps(manifest, indent=1)):
             raise VersionConflictError(f"Version {snapshot.version} of {self.root} has already been published")
         return snapshot
 
@@ -118,7 +124,7 @@ class Store:
         return json.loads(self.files.read_text(self._manifest_path(number)))
 
     def _manifest_path(self, number: int) -> str:
-        return f"{self.root}/versions/{number:08d}.json"
+        return f"{self.root}/versions/{number:08d}/manifest.json"
 
 
 class Draft:
@@ -180,13 +186,13 @@ class Draft:
 
     def discard(self) -> None:
         """Make sure that no later run resumes from these files. They stay for inspection."""
-        self.store.files.create_text(f"{self._folder}/_discarded", "")
+        self.store.files.claim(f"{self._folder}/_discarded/_claimed")
 
     def _once(self, step: str, write: Callable[[str], Any]) -> Any:
         """Call `write` with an unused path and record its result, unless an earlier attempt has."""
-        files, marker = self.store.files, f"{self._folder}/{step}.json"
+        files, marker = self.store.files, f"{self._folder}/{step}/written.json"
         if not files.exists(marker):
-            files.create_text(marker, json.dumps(write(f"{self._folder}/{step}-{uuid.uuid4().hex}")))
+            files.claim(marker, json.dumps(write(f"{self._folder}/{step}-{uuid.uuid4().hex}")))
         return json.loads(files.read_text(marker))
 
     def _rewrite(self, edit: Edit, path: str) -> list[str]:
@@ -208,6 +214,14 @@ def _touched_by_file(stored: DataFrame, keys: DataFrame) -> dict[str, bool]:
     return {unquote(row.file): row.hit for row in per_file.collect()}
 
 
+def retry_on_conflict(job: Callable[[], Result], attempts: int = CONFLICT_ATTEMPTS) -> Result:
+    """Call `job`, which has to begin a draft of its own, again whenever another writer published first."""
+    for _ in range(attempts - 1):
+        with suppress(VersionConflictError):
+            return job()
+    return job()
+
+
 def open_snapshot(spark: SparkSession, data_dir: str) -> Snapshot:
     """The tables at `data_dir`: a store's current version, or a folder with one `NAME.parquet` each."""
     store = Store(spark, data_dir)

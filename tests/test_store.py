@@ -1,5 +1,7 @@
 """Versions, drafts and the checks made when tables are taken in."""
 
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -16,7 +18,7 @@ from closeout.schema import BIGINT, INVENTORY, LINES, ORDERS, TEXT, SchemaError,
 from closeout.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from closeout.sources.store import Store, UnknownVersionError, VersionConflictError, open_snapshot
 from tests.support import shop
-from tests.support.tables import contents, deliver, frame, mapping, to_arrow, values, write_tables
+from tests.support.tables import contents, deliver, frame, local, mapping, to_arrow, values, write_tables
 
 NOTES = declare("notes", id=BIGINT, note=TEXT)
 
@@ -37,6 +39,25 @@ def test_the_second_of_two_drafts_on_one_version_is_refused(store):
     assert store.history() == [(1, "create"), (2, "first")]
 
 
+def test_exactly_one_of_many_racing_writers_claims_a_path(store):
+    writers = 8
+    start = Barrier(writers)
+
+    def claim_all(writer):
+        won = []
+        for race in range(10):
+            start.wait()
+            won.append(store.files.claim(f"{store.root}/races/{race}/winner", str(writer)))
+        return won
+
+    with ThreadPoolExecutor(writers) as pool:
+        races = list(zip(*pool.map(claim_all, range(writers))))
+    for race, won in enumerate(races):
+        assert won.count(True) == 1
+        assert store.files.read_text(f"{store.root}/races/{race}/winner") == str(won.index(True))
+    assert not list(local(store.root).rglob("_pending-*"))
+
+
 def test_a_store_is_not_created_over_another(spark, store, shop_dir):
     with pytest.raises(VersionConflictError):
         Store.create(spark, store.root, shop_dir)
