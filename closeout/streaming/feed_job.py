@@ -1,31 +1,24 @@
 """The frame of a job that follows one feed and keeps tables in a store.
 
-The feeds deliver rows weeks late and more than once, and every row has to count exactly once. So
-there is no watermark. State is one small row per key and lives in RocksDB, off the executors' heap.
+The feeds deliver rows weeks late and more than once, and every row has to count exactly once. No
+watermark could ever release such state, so it is not held on the executors. Structured Streaming
+tracks which files have been read, and each micro-batch is merged into tables of the store, which are
+published together with the job's result. See `streaming.state`.
 """
 
 from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from closeout.schema import Table
-from closeout.sources.store import Store, open_snapshot
-
-# Used unless the session says otherwise.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from closeout.sources.snapshot import Snapshot
+from closeout.sources.store import Store, open_snapshot, retry_on_conflict
 
 
 @dataclass(frozen=True)
@@ -39,32 +32,33 @@ class FeedJob(ABC):
     data_dir: str
 
     @abstractmethod
-    def updates(self, feed: DataFrame) -> DataFrame:
-        """The streaming query, which is run in update mode."""
+    def select(self, feed: DataFrame) -> DataFrame:
+        """The rows and columns of the stream that the job needs."""
 
     @abstractmethod
-    def commit(self, updates: DataFrame) -> None:
+    def commit(self, batch: DataFrame) -> None:
         """Publish one micro-batch. Spark replays a batch after a stop, so a repeat must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as published so far."""
 
+    def source(self) -> Snapshot:
+        """The tables beside the feed, as they are now."""
+        return open_snapshot(self.store.spark, self.data_dir)
+
     def start(self, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
         """Go on from the checkpoint: once through what has arrived, or at the interval `every` until stopped."""
-        spark = self.store.spark
-        (path,) = open_snapshot(spark, self.data_dir).paths(self.feed)
-        reader = spark.readStream.schema(self.feed.schema)
+        (path,) = self.source().paths(self.feed)
+        reader = self.store.spark.readStream.schema(self.feed.schema)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         writer = (
-            self.updates(reader.parquet(_as_pattern(path)))
-            .writeStream.outputMode("update")
-            .foreachBatch(lambda updates, _: self.commit(updates))
+            self.select(reader.parquet(_as_pattern(path)))
+            .writeStream.foreachBatch(lambda batch, _: retry_on_conflict(lambda: self.commit(batch)))
             .option("checkpointLocation", f"{self.store.root}/checkpoints/{self.name}")
         )
-        with _defaults(spark, STATE_SETTINGS):
-            return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, max_files: int | None = None) -> DataFrame:
         """Process everything that has arrived, and return the result."""
@@ -75,16 +69,3 @@ class FeedJob(ABC):
 def _as_pattern(path: str) -> str:
     """A glob that matches `path` alone. The file source takes a single file only in this form."""
     return re.sub(r"(\w)$", r"[\1]", path)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A query copies the session's settings when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -29,6 +29,7 @@ from closeout.schema import (
 )
 from closeout.sources.store import Store
 from closeout.streaming.feed_job import FeedJob
+from closeout.streaming.state import fold
 
 RUN_INTERVAL = timedelta(days=7)
 FEED_CLOCK = "inventory_feed_clock"
@@ -68,13 +69,13 @@ class ContinuousFinalization(FeedJob):
 
     since: datetime = SNAPSHOT_TIME
 
-    def updates(self, feed: DataFrame) -> DataFrame:
+    def select(self, feed: DataFrame) -> DataFrame:
         emptied = feed.where("changetype = 'U' AND quantity = 0").where(F.col("changedat") >= feeds.moment(self.since))
-        return emptied.groupBy(ITEM_ID).agg(F.min("changedat").alias("zero_at"))
+        return emptied.selectExpr(ITEM_ID, "changedat AS zero_at")
 
-    def commit(self, updates: DataFrame) -> None:
+    def commit(self, batch: DataFrame) -> None:
         draft = self.store.draft(self.name)
-        emptied = draft.upsert(EMPTIED_ITEMS, updates)
+        emptied = fold(draft, EMPTIED_ITEMS, batch, _earliest_zero).new
         if emptied.count:
             draft.publish()
             run(self.store, EmptiedPlaceholders(emptied=emptied.rows))
@@ -98,17 +99,21 @@ class OverduePlaceholders(FeedJob):
     name = "overdue-placeholders"
     feed = INVENTORY_LOG
 
-    def updates(self, feed: DataFrame) -> DataFrame:
+    def select(self, feed: DataFrame) -> DataFrame:
         reaches_zero, time = feeds.is_write() & F.expr("onorder = 1 AND quantity = 0"), F.col("changedat")
-        # Other entries only move the clock, and share the one row of state without an item.
-        item = F.when(reaches_zero | feeds.is_delete(), F.col(ITEM_ID)).alias(ITEM_ID)
-        return feed.groupBy(item, F.when(feeds.is_delete(), time).alias("deleted_at")).agg(
-            F.min(F.when(reaches_zero, time)).alias("zero_at"), F.max(time).alias("seen_at")
+        # Other entries only move the clock, and collapse into one row without an item.
+        return feed.select(
+            F.when(reaches_zero | feeds.is_delete(), F.col(ITEM_ID)).alias(ITEM_ID),
+            F.when(reaches_zero, time).alias("zero_at"),
+            F.when(feeds.is_delete(), time).alias("deleted_at"),
+            time.alias("seen_at"),
         )
 
-    def commit(self, updates: DataFrame) -> None:
+    def commit(self, batch: DataFrame) -> None:
         draft = self.store.draft(self.name)
-        new = draft.append(MILESTONES, updates, clock=F.max("seen_at").cast("string"))
+        times = [F.min("zero_at").alias("zero_at"), F.max("seen_at").alias("seen_at")]
+        reached = batch.groupBy(ITEM_ID, "deleted_at").agg(*times)
+        new = draft.append(MILESTONES, reached, clock=F.max("seen_at").cast("string"))
         if not new.count:
             return
         clock, history, affected = new.measures["clock"], new.rows, None
@@ -125,6 +130,10 @@ class OverduePlaceholders(FeedJob):
         return self.store.current().read_kept(OVERDUE)
 
 
+def _earliest_zero(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(ITEM_ID).agg(F.min("zero_at").alias("zero_at"))
+
+
 def _deadline() -> Column:
     return F.col("zero_at") + F.lit(RUN_INTERVAL)
 
@@ -134,7 +143,7 @@ def _is_due(clock: str) -> Column:
 
 
 def _overdue(milestones: DataFrame, clock: str) -> DataFrame:
-    due = milestones.groupBy(ITEM_ID).agg(F.min("zero_at").alias("zero_at")).where(_is_due(clock))
+    due = _earliest_zero(milestones).where(_is_due(clock))
     return (
         require(milestones.select(ITEM_ID, "deleted_at"), due, ITEM_ID)
         .groupBy(ITEM_ID, "zero_at")

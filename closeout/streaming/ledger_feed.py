@@ -12,11 +12,15 @@ from closeout.functions import lines as line
 from closeout.operators.joins import matching
 from closeout.operators.sessions import slot_of, with_session_start
 from closeout.schema import BIGINT, LEDGER, LINE_ID, ORDER_ID, QUANTITY, QUANTITY_TOTAL, TEXT, TIME, declare
-from closeout.sources.store import Store, open_snapshot
+from closeout.sources.store import Store
 from closeout.streaming.feed_job import FeedJob
+from closeout.streaming.state import append_unseen
 
 SESSION_GAP = timedelta(minutes=30)
 
+LINE_MOVEMENTS = declare(
+    "line_movements", transactionid=BIGINT, purchaseorderitemid=BIGINT, quantity=QUANTITY, transactedat=TIME
+)
 RECEIPT_STATUS = declare(
     "receipt_status",
     purchaseorderitemid=BIGINT,
@@ -51,26 +55,23 @@ class ReceiptStatus(FeedJob):
     name = "receipt-status"
     feed = LEDGER
 
-    def updates(self, feed: DataFrame) -> DataFrame:
-        return (
-            feed.where(feeds.is_receipt_or_return() & F.isnotnull(LINE_ID))
-            .select("transactionid", LINE_ID, "quantity", "transactedat")
-            .dropDuplicates(["transactionid"])
-            .groupBy(LINE_ID)
-            .agg(
-                F.count("*").alias("movement_count"),
-                line.total("quantity").alias("net_received"),
-                F.max("transactedat").alias("last_movement_at"),
-            )
-        )
+    def select(self, feed: DataFrame) -> DataFrame:
+        return feed.where(feeds.is_receipt_or_return() & F.isnotnull(LINE_ID)).select(*LINE_MOVEMENTS.columns)
 
-    def commit(self, updates: DataFrame) -> None:
+    def commit(self, batch: DataFrame) -> None:
         draft = self.store.draft(self.name)
-        moved = draft.stage("updates", updates)
-        if moved.count:
-            lines = moved.rows.join(open_snapshot(self.store.spark, self.data_dir).lines, LINE_ID)
-            draft.upsert(RECEIPT_STATUS, lines.withColumn("receive_status", line.receive_status("net_received")))
-            draft.publish()
+        new = append_unseen(draft, LINE_MOVEMENTS, batch)
+        if not new.count:
+            return
+        earlier = matching(draft.base.read_kept(LINE_MOVEMENTS), new.rows.select(LINE_ID).distinct(), LINE_ID)
+        totals = new.rows.unionByName(earlier).groupBy(LINE_ID).agg(
+            F.count("*").alias("movement_count"),
+            line.total("quantity").alias("net_received"),
+            F.max("transactedat").alias("last_movement_at"),
+        )
+        lines = totals.join(self.source().lines, LINE_ID)
+        draft.upsert(RECEIPT_STATUS, lines.withColumn("receive_status", line.receive_status("net_received")))
+        draft.publish()
 
     def result(self) -> DataFrame:
         return self.store.current().read_kept(RECEIPT_STATUS)
@@ -86,13 +87,13 @@ class ReceivingSessions(FeedJob):
     name = "receiving-sessions"
     feed = LEDGER
 
-    def updates(self, feed: DataFrame) -> DataFrame:
+    def select(self, feed: DataFrame) -> DataFrame:
         receipts = feed.where(feeds.is_receipt() & F.isnotnull(ORDER_ID) & F.isnotnull("transactedat"))
         return receipts.select(*SESSION_RECEIPTS.columns)
 
-    def commit(self, updates: DataFrame) -> None:
+    def commit(self, batch: DataFrame) -> None:
         draft = self.store.draft(self.name)
-        new = draft.upsert(SESSION_RECEIPTS, updates.distinct())
+        new = append_unseen(draft, SESSION_RECEIPTS, batch)
         if not new.count:
             return
         receipts, outdated = new.rows, None

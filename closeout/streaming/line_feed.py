@@ -10,12 +10,18 @@ from closeout.functions import lines as line
 from closeout.operators.joins import lookup
 from closeout.operators.ordering import first_per_key, last_per_key
 from closeout.schema import BIGINT, BOOLEAN, LINE_ID, LINE_LOG, ORDER_ID, QUANTITY_DIFFERENCE, TEXT, TIME, declare
-from closeout.sources.store import Store, open_snapshot
+from closeout.sources.store import Store
 from closeout.streaming.feed_job import FeedJob
-from closeout.streaming.rollup import RollupJob
+from closeout.streaming.state import fold, roll_up
 
 LINE_STATES = declare(
-    "line_states", purchaseorderitemid=BIGINT, purchaseorderid=BIGINT, is_finalized=BOOLEAN, is_ready=BOOLEAN
+    "line_states",
+    purchaseorderitemid=BIGINT,
+    changedat=TIME,
+    logid=BIGINT,
+    purchaseorderid=BIGINT,
+    is_finalized=BOOLEAN,
+    is_ready=BOOLEAN,
 )
 ORDER_COUNTS = declare(
     "order_counts", purchaseorderid=BIGINT, line_count=BIGINT, finalized_lines=BIGINT, ready_lines=BIGINT
@@ -31,25 +37,33 @@ ALERTS = declare(
 )
 
 
-class OrderCounters(RollupJob):
+class OrderCounters(FeedJob):
     """True counts of all, finalized and ready lines per order, each line counted by its latest entry."""
 
     name = "order-counters"
     feed = LINE_LOG
-    states = LINE_STATES
-    totals = ORDER_COUNTS
 
-    def updates(self, feed: DataFrame) -> DataFrame:
-        entries = feed.where(feeds.is_change()).select(
+    def select(self, feed: DataFrame) -> DataFrame:
+        return feed.where(feeds.is_change()).select(
             LINE_ID,
             *feeds.ENTRY_ORDER,
             F.when(feeds.is_write(), F.col(ORDER_ID)).alias(ORDER_ID),
             line.holds(line.is_finalized()).alias("is_finalized"),
             line.holds(line.is_open() & line.is_fully_received()).alias("is_ready"),
         )
-        return last_per_key(entries, [LINE_ID], feeds.ENTRY_ORDER)
 
-    def contributions(self, states: DataFrame) -> DataFrame:
+    def commit(self, batch: DataFrame) -> None:
+        draft = self.store.draft(self.name)
+        states = fold(draft, LINE_STATES, batch, lambda entries: last_per_key(entries, [LINE_ID], feeds.ENTRY_ORDER))
+        if states.new.count:
+            roll_up(draft, ORDER_COUNTS, states, self._contributions)
+            draft.publish()
+
+    def result(self) -> DataFrame:
+        return self.store.current().read_kept(ORDER_COUNTS)
+
+    @staticmethod
+    def _contributions(states: DataFrame) -> DataFrame:
         return states.where(F.isnotnull(ORDER_ID)).selectExpr(
             ORDER_ID, "1 AS line_count", "is_finalized AS finalized_lines", "is_ready AS ready_lines"
         )
@@ -61,16 +75,15 @@ class PrematureFinalizationAlerts(FeedJob):
     name = "premature-finalization-alerts"
     feed = LINE_LOG
 
-    def updates(self, feed: DataFrame) -> DataFrame:
+    def select(self, feed: DataFrame) -> DataFrame:
         premature = feed.where(feeds.is_write() & line.is_finalized() & line.is_partly_received())
-        entries = premature.select(LINE_ID, *feeds.ENTRY_ORDER, ORDER_ID, line.remaining().alias("remaining"))
-        return first_per_key(entries, [LINE_ID], feeds.ENTRY_ORDER)
+        return premature.select(LINE_ID, *feeds.ENTRY_ORDER, ORDER_ID, line.remaining().alias("remaining"))
 
-    def commit(self, updates: DataFrame) -> None:
+    def commit(self, batch: DataFrame) -> None:
         draft = self.store.draft(self.name)
-        alerts = draft.stage("updates", updates)
-        if alerts.count:
-            draft.upsert(ALERTS, lookup(alerts.rows, open_snapshot(self.store.spark, self.data_dir).orders, ORDER_ID))
+        numbered = lookup(batch, self.source().orders, ORDER_ID)
+        alerts = fold(draft, ALERTS, numbered, lambda entries: first_per_key(entries, [LINE_ID], feeds.ENTRY_ORDER))
+        if alerts.new.count:
             draft.publish()
 
     def result(self) -> DataFrame:

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeout.functions import messages as say
+from closeout.operators.frames import stack
 from closeout.schema import BIGINT, BOOLEAN, DATE, RUN_LOG_LINES, TEXT, declare
 from closeout.sources.logged_runs import messages
 from closeout.sources.store import Store
-from closeout.streaming.rollup import RollupJob
+from closeout.streaming.feed_job import FeedJob
+from closeout.streaming.state import append_unseen, fold, roll_up
 
+COUNTED_MESSAGES = declare("counted_messages", 2, logfile=TEXT, lineno=BIGINT)
 RUN_STATES = declare("run_states", logfile=TEXT, run_date=DATE, committed=BOOLEAN, lines=BIGINT)
 DAILY_ACTIVITY = declare(
     "daily_run_activity",
@@ -22,7 +25,7 @@ DAILY_ACTIVITY = declare(
 )
 
 
-class RunActivity(RollupJob):
+class RunActivity(FeedJob):
     """Runs, commits and finalized lines per day.
 
     A run's lines count as discarded until its commit message arrives, and a late line with an
@@ -31,29 +34,40 @@ class RunActivity(RollupJob):
 
     name = "run-activity"
     feed = RUN_LOG_LINES
-    states = RUN_STATES
-    totals = DAILY_ACTIVITY
 
-    def updates(self, feed: DataFrame) -> DataFrame:
+    def select(self, feed: DataFrame) -> DataFrame:
         finalized = say.is_any(*say.SUCCESSES) & ~F.col("message").endswith("remediated")
-        # Only counted lines keep their number, so the others of a file share a few rows of state.
-        facts = messages(feed).select(
+        # Only counted messages keep their number, so the others of a file collapse into a few rows.
+        return messages(feed).select(
             "logfile",
-            F.col("stamp").cast(DATE).alias("day"),
-            say.is_any(*say.COMMITS).alias("commits"),
-            F.when(finalized, F.col("lineno")).alias("counted_lineno"),
+            F.col("stamp").cast(DATE).alias("run_date"),
+            say.is_any(*say.COMMITS).alias("committed"),
+            F.when(finalized, F.col("lineno")).alias("lineno"),
         )
-        return (
-            facts.dropDuplicates()
-            .groupBy("logfile")
-            .agg(
-                F.min("day").alias("run_date"),
-                F.bool_or("commits").alias("committed"),
-                F.count("counted_lineno").alias("lines"),
-            )
+
+    def commit(self, batch: DataFrame) -> None:
+        draft = self.store.draft(self.name)
+        facts = draft.stage("facts", batch.distinct())
+        if not facts.count:
+            return
+        counted = append_unseen(draft, COUNTED_MESSAGES, facts.rows.where("lineno IS NOT NULL"))
+        evidence = stack([facts.rows.selectExpr("*", "0 AS lines"), counted.rows.selectExpr("logfile", "1 AS lines")])
+        roll_up(draft, DAILY_ACTIVITY, fold(draft, RUN_STATES, evidence, self._per_run), self._contributions)
+        draft.publish()
+
+    def result(self) -> DataFrame:
+        return self.store.current().read_kept(DAILY_ACTIVITY)
+
+    @staticmethod
+    def _per_run(states: DataFrame) -> DataFrame:
+        return states.groupBy("logfile").agg(
+            F.min("run_date").alias("run_date"),
+            F.bool_or("committed").alias("committed"),
+            F.sum("lines").alias("lines"),
         )
 
-    def contributions(self, states: DataFrame) -> DataFrame:
+    @staticmethod
+    def _contributions(states: DataFrame) -> DataFrame:
         return states.where("run_date IS NOT NULL").selectExpr(
             "run_date",
             "1 AS run_count",

@@ -30,8 +30,8 @@ START = datetime(2025, 6, 2, 8)
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.name)
 def test_shuffled_batches_with_a_stop_and_a_replay_give_the_batch_result(spark, tmp_path, job):
     class StopsBeforeSparkRecordsTheBatch(job):
-        def commit(self, updates):
-            super().commit(updates)
+        def commit(self, batch):
+            super().commit(batch)
             raise ConnectionError("the cluster went away")
 
     tables = awkward.tables(seed=11)
