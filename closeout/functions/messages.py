@@ -31,6 +31,17 @@ class Message:
 
     template: str
 
+    @property
+    def pattern(self) -> str:
+        """A regular expression for the whole message, with one group per field."""
+        parts = [re.escape(text) + (f"({_FIELD_KINDS[kind][0]})" if name else "") for text, name, kind in self._parts()]
+        return rf"(?s)\A{''.join(parts)}\z"
+
+    @property
+    def opening(self) -> Message:
+        """The kind of all messages that start like this one, whatever its fields hold."""
+        return Message(self._parts()[0][0] + "{rest}")
+
     def format(self, **values: object) -> str:
         """The message for single values."""
         return "".join(text + (str(values[name]) if name else "") for text, name, _ in self._parts())
@@ -48,17 +59,13 @@ class Message:
 
     def matches(self) -> Column:
         """Whether the whole of the column `message` is of this kind."""
-        return self.may_occur_in("message") & F.col("message").rlike(self._pattern())
-
-    def begins(self) -> Column:
-        """Whether the column `message` starts like this kind, whatever its fields hold."""
-        return F.col("message").startswith(self._parts()[0][0])
+        return self.may_occur_in("message") & F.col("message").rlike(self.pattern)
 
     def field(self, name: str) -> Column:
         """The value of a field in the column `message`; null for a message of another kind."""
         fields = [(field, kind) for _, field, kind in self._parts() if field]
         index = [field for field, _ in fields].index(name)
-        text = F.regexp_extract("message", self._pattern(), index + 1)
+        text = F.regexp_extract("message", self.pattern, index + 1)
         return F.when(self.matches(), text.cast(_FIELD_KINDS[fields[index][1]][1]))
 
     def may_occur_in(self, column: str) -> Column:
@@ -68,10 +75,6 @@ class Message:
     def _parts(self) -> list[tuple[str, str | None, str | None]]:
         return [(text, name, kind) for text, name, kind, _ in Formatter().parse(self.template)]
 
-    def _pattern(self) -> str:
-        parts = [re.escape(text) + (f"({_FIELD_KINDS[kind][0]})" if name else "") for text, name, kind in self._parts()]
-        return rf"(?s)\A{''.join(parts)}\z"
-
 
 # The messages that the workstation tools write. Jobs here use the same words, so that one set of
 # reports reads old and new logs alike.
@@ -125,6 +128,11 @@ def is_any(*kinds: Message) -> Column:
     return reduce(or_, [kind.matches() for kind in kinds])
 
 
+def pattern_of_any(*kinds: Message) -> str:
+    """One expression for `is_any`. A filter works out `message` anew for every test, so it should make just one."""
+    return rf"\A(?:{'|'.join(kind.pattern for kind in kinds)})"
+
+
 def field_of_any(name: str, *kinds: Message) -> Column:
     return F.coalesce(*[kind.field(name) for kind in kinds])
 

@@ -25,7 +25,7 @@ PARSED_LOG_LINES = declare(
     message=TEXT,
 )
 
-_RUN_FOLDER = r"(?:\A|/)(\d{4}-\d\d-\d\d)_run(\d{1,9})/[^/]*\z"
+_RUN_FOLDER = r"\A(\d{4}-\d\d-\d\d_run\d{1,9})/"
 
 
 def ingest_logs(store: Store, log_lines: DataFrame) -> DataFrame:
@@ -51,12 +51,15 @@ def ingest_logs(store: Store, log_lines: DataFrame) -> DataFrame:
 
 def _dated(parsed: DataFrame) -> DataFrame:
     """Give every line the time of the nearest stamp at or before it, and what its path says about the run."""
-    run_date = real_date(F.regexp_extract("logfile", _RUN_FOLDER, 1))
-    return carry_forward(parsed, "logfile", "lineno", {"logged_at": "stamp"}).withColumns(
-        {
-            "workstation": F.when(F.col("logfile").contains("/"), F.substring_index("logfile", "/", 1)),
-            "run_date": run_date,
-            "run_no": F.when(run_date.isNotNull(), F.regexp_extract("logfile", _RUN_FOLDER, 2).try_cast(INT)),
-            "has_own_time": F.isnotnull("stamp"),
-        }
+    run_folder = F.regexp_extract(F.substring_index("logfile", "/", -2), _RUN_FOLDER, 1)
+    return (
+        carry_forward(parsed, "logfile", "lineno", {"logged_at": "stamp"})
+        .withColumn("run_folder", run_folder)
+        .withColumn("run_date", F.when(F.col("run_folder") != "", real_date(F.substring_index("run_folder", "_", 1))))
+        .selectExpr(
+            "*",
+            "IF(contains(logfile, '/'), substring_index(logfile, '/', 1), NULL) AS workstation",
+            "IF(run_date IS NOT NULL, int(substring_index(run_folder, '_run', -1)), NULL) AS run_no",
+            "stamp IS NOT NULL AS has_own_time",
+        )
     )

@@ -57,5 +57,5 @@ def backfill_line_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _item_messages(lines: DataFrame) -> DataFrame:
-    messages = lines.withColumn("message", say.message_of("text"))
-    return messages.where(F.greatest(*[kind.begins() for kind in _ITEM_MESSAGES])).withColumn("text", F.col("message"))
+    openings = say.pattern_of_any(*[kind.opening for kind in _ITEM_MESSAGES])
+    return lines.withColumn("text", say.message_of("text")).where(F.col("text").rlike(openings))

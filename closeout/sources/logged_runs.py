@@ -9,6 +9,7 @@ from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closeout.functions import messages as say
 from closeout.operators.joins import matching
@@ -23,7 +24,7 @@ def messages(log_lines: DataFrame) -> DataFrame:
 
 def messages_of_kind(log_lines: DataFrame, *kinds: say.Message) -> DataFrame:
     likely = log_lines.where(reduce(or_, [kind.may_occur_in("linetext") for kind in kinds]))
-    return messages(likely).where(say.is_any(*kinds))
+    return messages(likely).where(F.col("message").rlike(say.pattern_of_any(*kinds)))
 
 
 def committed_messages(log_lines: DataFrame, *kinds: say.Message) -> DataFrame:
