@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closeout.errors import CloseoutError
@@ -46,6 +48,10 @@ class Outcome:
     def published(self) -> bool:
         return self.after is not self.before
 
+    def skip_reasons(self) -> DataFrame:
+        """Each `skip_reason` with its `count` of items."""
+        return self.plan.rows.where(~takes_effect()).groupBy("skip_reason").count()
+
     def summary(self) -> list[str]:
         return [
             f"Total items found: {self.found}",
@@ -101,36 +107,36 @@ def stage_plan(store: Store, change: Change) -> tuple[Draft, Written]:
 
 def _carry_out(change: Change, draft: Draft, outcome: Outcome, confirm: Callable[[Outcome], bool] | None) -> str:
     """Take a planned run to its end, and return the message that says how it ended."""
-    live = not change.dry_run and change.has_work(outcome.plan)
-    if live and confirm is not None and not confirm(outcome):
+    spark = draft.store.spark
+    if change.dry_run or not change.has_work(outcome.plan):
+        side_by_side(spark, _log_writes(change, outcome))
+        return say.DRY_RUN.format(rest=" No changes were made.") if change.dry_run else "Nothing to commit."
+    if confirm is not None and not confirm(outcome):
         return say.ABORTED.format()
 
-    table_writes = [partial(draft.apply, edit) for edit in change.edits(outcome.plan.rows)] if live else []
-    side_by_side(draft.store.spark, [*table_writes, *_log_writes(change, outcome)])
-    if not live:
-        return say.DRY_RUN.format(rest=" No changes were made.") if change.dry_run else "Nothing to commit."
+    table_work = partial(_write_and_verify, change, draft, outcome)
+    failures, *_ = side_by_side(spark, chain([table_work], _log_writes(change, outcome)))
+    outcome.log.write(say.VERIFIED.format(succeeded=outcome.verified, failed=outcome.failed))
+    if outcome.failed:
+        draft.discard()
+        outcome.log.reserve(log_section(failures, ["row_id", "problem"], say.FAILURE.render()))()
+        raise VerificationError(outcome, draft.written())
 
-    _verify(change, draft, outcome)
     outcome.after = draft.publish(**change.properties(outcome.plan, outcome.before))
     return say.COMMITTED.format()
 
 
-def _log_writes(change: Change, outcome: Outcome) -> list[Callable[[], None]]:
-    sections = change.log_sections(outcome.plan, outcome.before)
-    if outcome.skipped:
-        reasons = outcome.plan.rows.where(~takes_effect()).groupBy("skip_reason").count()
-        sections.append(log_section(reasons, ["skip_reason"], say.SKIP_TALLY.render()))
-    return [outcome.log.reserve(section) for section in sections]
+def _write_and_verify(change: Change, draft: Draft, outcome: Outcome) -> DataFrame:
+    """Write the draft's tables and check them as they lie on disk. Counts the failures and returns them."""
+    side_by_side(draft.store.spark, [partial(draft.apply, edit) for edit in change.edits(outcome.plan.rows)])
+    failures = stack(change.failures(outcome.plan.rows, outcome.before, draft.written()))
+    outcome.failed, failed_items = failures.selectExpr("count(*)", "count(row_id)").first()
+    outcome.verified = outcome.processed - failed_items
+    return failures
 
 
-def _verify(change: Change, draft: Draft, outcome: Outcome) -> None:
-    written = draft.written()
-    failures = stack(change.failures(outcome.plan.rows, outcome.before, written))
-    outcome.failed, failed_items = failures.agg(F.count("*"), F.count("row_id")).first()
-    outcome.verified = outcome.processed - failed_items
-    if outcome.failed:
-        draft.discard()
-        outcome.log.reserve(log_section(failures, ["row_id", "problem"], say.FAILURE.render()))()
-    outcome.log.write(say.VERIFIED.format(succeeded=outcome.verified, failed=outcome.failed))
-    if outcome.failed:
-        raise VerificationError(outcome, written)
+def _log_writes(change: Change, outcome: Outcome) -> Iterator[Callable[[], None]]:
+    for section in change.log_sections(outcome.plan, outcome.before):
+        yield outcome.log.reserve(section)
+    if outcome.skipped:
+        yield outcome.log.reserve(log_section(outcome.skip_reasons(), ["skip_reason"], say.SKIP_TALLY.render()))

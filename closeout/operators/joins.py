@@ -1,7 +1,7 @@
 """Many-to-one joins that hold up when one key, or null, covers much of the larger side.
 
-One blanket order can own a third of all lines, and half of all links are null. These joins match
-on the key and on a second term, a hash that routes the row, which does two things:
+One blanket order can own a third of all lines, and half of all links are null. These joins shuffle
+by a *route* that is derived from the key, in place of the key itself, which does two things:
 
 * Rows with a null key are routed by their first column, so they spread over all partitions.
 * Both sides get a shuffle of their own, which no aggregation before or after the join shares. Only
@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closeout.schema import BIGINT
+
 Key = str | Sequence[str]
 
 
@@ -28,8 +30,8 @@ def lookup(rows: DataFrame, entries: DataFrame, on: Key, found: str | None = Non
     """
     if found is None:
         return _routed_join(rows, entries, on, "left")
-    joined = _routed_join(rows, entries.withColumn(found, F.lit(True)), on, "left")
-    return joined.withColumn(found, F.col(found).isNotNull())
+    joined = _routed_join(rows, entries.selectExpr("*", f"true AS {found}"), on, "left")
+    return joined.withColumn(found, F.expr(f"{found} IS NOT NULL"))
 
 
 def require(rows: DataFrame, entries: DataFrame, on: Key) -> DataFrame:
@@ -62,13 +64,16 @@ def _names(on: Key) -> Sequence[str]:
 
 
 def _routed_join(rows: DataFrame, entries: DataFrame, on: Key, how: str) -> DataFrame:
-    entry_key = {name: f"_entry_{name}" for name in _names(on)}
-    route = list(entry_key)
+    entry_names = {name: f"_entry_{name}" for name in _names(on)}
+    key, entry_key = ", ".join(entry_names), ", ".join(entry_names.values())
+    has_key = " AND ".join(f"{name} IS NOT NULL" for name in entry_names)
+    if [rows.schema[name].dataType for name in entry_names] == [BIGINT]:
+        # An id's complement is as unique as the id, which keeps this a fast join on one integer.
+        route, entry_route, same_key = f"~{key}", f"~{entry_key}", has_key
+    else:
+        route, entry_route = f"xxhash64({key})", f"xxhash64({entry_key})"
+        same_key = " AND ".join(f"{name} = {entry_name}" for name, entry_name in entry_names.items())
     if how in ("left", "left_anti"):
-        # The hash skips nulls, so this term changes the route of rows without a key only.
-        keyless = " OR ".join(f"{name} IS NULL" for name in entry_key)
-        route.append(f"IF({keyless}, {rows.columns[0]}, NULL)")
-    terms = [f"{name} = {entry_name}" for name, entry_name in entry_key.items()]
-    terms.append(f"xxhash64({', '.join(route)}) = xxhash64({', '.join(entry_key.values())})")
-    joined = rows.join(entries.withColumnsRenamed(entry_key), F.expr(" AND ".join(terms)), how)
-    return joined.drop(*entry_key.values())
+        route = f"IF({has_key}, {route}, xxhash64({rows.columns[0]}))"
+    joined = rows.join(entries.withColumnsRenamed(entry_names), F.expr(f"{route} = {entry_route} AND {same_key}"), how)
+    return joined.drop(*entry_names.values())

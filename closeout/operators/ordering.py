@@ -12,8 +12,8 @@ from closeout.sources.scratch import materialize
 
 Order = Sequence[str | Column]
 
-# The most rows that a top-k may gather in its final task.
-SMALL_LIMIT = 50_000
+# The largest top-k. Its final task receives up to this many rows from every partition.
+SMALL_LIMIT = 1_000
 
 # How many consecutive positions of a group one task sorts when values are carried forward.
 STRETCH = 65_536
@@ -55,7 +55,7 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row in `order`. Like `last_per_key`, it also works on a stream."""
+    """Each key's first row in `order`, found like that of `last_per_key`."""
     return _pick_per_key(rows, key, F.min(_ordered_values(rows, key, order)))
 
 

@@ -7,7 +7,6 @@ Comparisons of whole tables pass over the files that the two versions share.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,15 +29,18 @@ def table_failures(rows: DataFrame, problem: Column) -> DataFrame:
     return rows.select(F.lit(None).cast(BIGINT).alias("row_id"), problem.alias("problem"))
 
 
-def counter_failures(before: Snapshot, after: Snapshot, shifts: DataFrame) -> DataFrame:
-    """Orders whose counter did not move by exactly their `shift`, which is 0 for those not listed."""
-    counters = [
-        before.read_unshared(ORDERS, after).select(ORDER_ID, F.struct(COUNTER).alias("old")),
-        after.read_unshared(ORDERS, before).select(ORDER_ID, F.struct(COUNTER).alias("new")),
+def counter_failures(before: Snapshot, after: Snapshot, lines: DataFrame, step: int) -> DataFrame:
+    """Orders that were lost, added or doubled, or whose counter did not move by `step` for each of `lines`."""
+    evidence = [
+        before.read_unshared(ORDERS, after).selectExpr(ORDER_ID, f"{COUNTER} AS old", "1 AS old_rows"),
+        after.read_unshared(ORDERS, before).selectExpr(ORDER_ID, f"{COUNTER} AS new", "1 AS new_rows"),
+        lines.selectExpr(ORDER_ID, f"{step} AS step"),
     ]
-    compared = reduce(lambda left, right: left.join(right, ORDER_ID, "full"), counters, shifts)
-    wrong = compared.where(f"new IS NULL OR NOT new.{COUNTER} <=> old.{COUNTER} + coalesce(shift, 0)")
-    return table_failures(wrong, F.format_string("PO %d - Counter did not move by %d", ORDER_ID, F.zeroifnull("shift")))
+    shift = "coalesce(sum(step), 0)"
+    is_right = f"count(old_rows) = 1 AND count(new_rows) = 1 AND max(new) <=> max(old) + {shift}"
+    compared = stack(evidence).groupBy(ORDER_ID).agg(F.expr(f"{is_right} AS is_right"), F.expr(f"{shift} AS shift"))
+    problem = F.format_string("PO %d - Counter did not move by %d", ORDER_ID, "shift")
+    return table_failures(compared.where("NOT is_right"), problem)
 
 
 def row_count_failures(

@@ -17,13 +17,13 @@ from closeout.errors import CloseoutError
 from closeout.functions import lines as line
 from closeout.functions import messages as say
 from closeout.operators.edits import Edit, delete_rows, update_rows
-from closeout.operators.joins import lookup, needed
+from closeout.operators.joins import lookup
 from closeout.operators.ordering import first_rows
 from closeout.plans import checks, selection
 from closeout.plans.change import Change, none_skipped, takes_effect
 from closeout.plans.counters import counter_shifts, shift_counters
 from closeout.plans.item_ids import record_item_id
-from closeout.schema import CORE_TABLES, INVENTORY, ITEM_ID, LINE_ID, LINES, LINK, ORDER_ID
+from closeout.schema import INVENTORY, ITEM_ID, LINE_ID, LINES, LINK, ORDER_ID
 from closeout.sources.run_log import log_section
 from closeout.sources.scratch import Written
 from closeout.sources.snapshot import Snapshot
@@ -83,7 +83,7 @@ class Finalization(Change):
         """What the log says about a plan row; null messages are left out."""
 
     def select(self, state: selection.State) -> DataFrame:
-        lines = self._within_order(self.eligible(state)).drop(*_UNPLANNED_COLUMNS)
+        lines = self.eligible(selection.within_order(state, self.order_id)).drop(*_UNPLANNED_COLUMNS)
         return lines if self.limit is None else first_rows(lines, self.line_order, self.limit)
 
     def plan(self, before: selection.State) -> DataFrame:
@@ -99,11 +99,12 @@ class Finalization(Change):
 
     def failures(self, plan: DataFrame, before: Snapshot, after: Snapshot) -> list[DataFrame]:
         closing = plan.where(takes_effect())
-        lines, inventory = needed(after.lines, closing, LINE_ID), needed(after.inventory, closing, ITEM_ID)
+        deleted = _deleted_ids(closing)
+        survivors = after.inventory.join(deleted, ITEM_ID, "left_semi")
         return [
-            checks.line_failures(verdicts(closing, lines, inventory)),
-            checks.counter_failures(before, after, counter_shifts(closing, +1)),
-            checks.row_count_failures(before, after, CORE_TABLES, removed={INVENTORY: _deleted_ids(closing)}),
+            checks.line_failures(verdicts(closing, after.read_unshared(LINES, before), survivors)),
+            checks.counter_failures(before, after, closing, +1),
+            checks.row_count_failures(before, after, [LINES, INVENTORY], removed={INVENTORY: deleted}),
         ]
 
     def measures(self) -> dict[str, Column]:
@@ -113,6 +114,8 @@ class Finalization(Change):
         return record_item_id(before, plan.measures["highest_deleted"])
 
     def log_sections(self, plan: Written, before: Snapshot) -> list[DataFrame]:
+        if not plan.count:
+            return []
         return [
             log_section(lines_per_order_number(plan.rows), ["ponumber"], say.ORDER_NUMBER_TALLY.render()),
             log_section(plan.rows, self.line_order, *self.line_messages()),
@@ -121,9 +124,6 @@ class Finalization(Change):
     def resume_key(self) -> str | None:
         return f"{self.rule} {super().resume_key()}"
 
-    def _within_order(self, lines: DataFrame) -> DataFrame:
-        return lines if self.order_id is None else lines.where(F.col(ORDER_ID) == self.order_id)
-
     def _step_messages(self, success: say.Message) -> list[Column]:
         if self.dry_run:
             closing = say.WOULD_FINALIZE.render(rest=F.lit(", OnOrderInventoryItemID=NULL"))
@@ -225,8 +225,8 @@ class FullReceiptRule(AnyReceiptRule):
 
     def left_out(self, state: selection.State) -> DataFrame:
         """The partly received lines that only `include_partial` would take, with what is `remaining`."""
-        partial = self._within_order(selection.received_open_lines(state)).where(line.is_partly_received())
-        return partial.withColumn("remaining", line.remaining())
+        received = selection.received_open_lines(selection.within_order(state, self.order_id))
+        return received.where(line.is_partly_received()).withColumn("remaining", line.remaining())
 
     def log_sections(self, plan: Written, before: Snapshot) -> list[DataFrame]:
         sections = super().log_sections(plan, before)

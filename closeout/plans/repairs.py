@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closeout.operators.edits import Edit, delete_rows, update_rows
-from closeout.operators.joins import lookup, matching, needed
+from closeout.operators.joins import lookup, matching
 from closeout.plans import checks, selection
 from closeout.plans.change import Change, none_skipped
 from closeout.plans.counters import with_line_counts
@@ -38,12 +38,14 @@ class LinkCleanup(Change):
 
     def failures(self, plan: DataFrame, before: Snapshot, after: Snapshot) -> list[DataFrame]:
         claims = plan.select(LINE_ID, F.when(~F.col("still_needed"), F.col(ITEM_ID)).alias(ITEM_ID))
-        stranded = matching(after.lines, _freed(plan).toDF(LINK), LINK)
-        lines, inventory = needed(after.lines, claims, LINE_ID), needed(after.inventory, claims, ITEM_ID)
+        freed = _freed(plan)
+        stranded = matching(after.lines, freed.toDF(LINK), LINK)
+        lines = after.lines.join(plan, LINE_ID, "left_semi")
+        survivors = after.inventory.join(freed, ITEM_ID, "left_semi")
         return [
-            checks.line_failures(verdicts(claims, lines, inventory)),
+            checks.line_failures(verdicts(claims, lines, survivors)),
             checks.table_failures(stranded, F.format_string("PO Item %d - Lost its placeholder", LINE_ID)),
-            checks.row_count_failures(before, after, [LINES, INVENTORY], removed={INVENTORY: _freed(plan)}),
+            checks.row_count_failures(before, after, [LINES, INVENTORY], removed={INVENTORY: freed}),
         ]
 
     def measures(self) -> dict[str, Column]:

@@ -28,6 +28,14 @@ class Tables(NamedTuple):
 State = Snapshot | Tables
 
 
+def within_order(state: State, order_id: int | None) -> State:
+    """Only the order with this id and its lines, filtered where they are scanned; all of them for None."""
+    if order_id is None:
+        return state
+    is_wanted = F.col(ORDER_ID) == order_id
+    return Tables(state.orders.where(is_wanted), state.lines.where(is_wanted), state.inventory)
+
+
 def placeholders(inventory: DataFrame) -> DataFrame:
     """Inventory rows under the names that they have beside a line."""
     return inventory.select(F.col(ITEM_ID).alias(LINK), F.col("quantity").alias("inventory_quantity"), "onorder")

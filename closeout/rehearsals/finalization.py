@@ -14,7 +14,7 @@ from closeout.plans.catch_up import ChangeLogMerge
 from closeout.plans.change import takes_effect
 from closeout.plans.counters import with_line_counts
 from closeout.plans.finalization import NOT_FOUND, AnyReceiptRule, FullReceiptRule, PlaceholderRule
-from closeout.rehearsals.published import mark_present, with_line_values
+from closeout.rehearsals.published import mark_present, with_counter, with_line_values
 from closeout.schema import COUNTER, INVENTORY, ITEM_ID, LINE_ID, LINES, LINK, ORDER_ID, ORDERS
 from closeout.sources.store import Store
 
@@ -22,9 +22,11 @@ from closeout.sources.store import Store
 def finalize_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finalize every line whose placeholder is at zero, and show all lines as published."""
     outcome = run(Store.scratch(spark, data_dir), PlaceholderRule())
-    taken = outcome.plan.rows.select(LINE_ID, F.lit(True).alias("finalized_now"))
-    former = outcome.before.lines.select(LINE_ID, F.col(LINK).alias(ITEM_ID)).join(taken, LINE_ID, "left").fillna(False)
-    return mark_present(with_line_values(former, outcome.after), outcome.after).select(
+    taken = outcome.plan.rows.selectExpr(LINE_ID, f"{ITEM_ID} AS cleared_link")
+    lines = outcome.after.lines.join(taken, LINE_ID, "left").selectExpr(
+        "*", "cleared_link IS NOT NULL AS finalized_now", f"coalesce(cleared_link, {LINK}) AS {ITEM_ID}"
+    )
+    return mark_present(with_counter(lines, outcome.after), outcome.after).select(
         LINE_ID, ORDER_ID, "finalized", LINK, "finalized_now", "placeholder_present", COUNTER
     )
 

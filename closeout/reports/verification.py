@@ -17,10 +17,10 @@ def verify_lines(
     spark: SparkSession, data_dir: str, line_id: int | None = None, order_id: int | None = None
 ) -> DataFrame:
     """The finalization state of each line on an order, and whether its placeholder still exists."""
-    snapshot = open_snapshot(spark, data_dir)
-    lines = _only(_only(snapshot.lines, LINE_ID, line_id), ORDER_ID, order_id)
+    state = selection.within_order(open_snapshot(spark, data_dir), order_id)
+    lines = state.lines if line_id is None else state.lines.where(F.col(LINE_ID) == line_id)
     link_state = F.when(F.isnull(LINK), "NONE").when(F.col("has_placeholder"), "EXISTS").otherwise("DELETED")
-    return selection.mark_placeholder(selection.with_order(lines, snapshot.orders), snapshot.inventory).select(
+    return selection.mark_placeholder(selection.with_order(lines, state.orders), state.inventory).select(
         LINE_ID,
         ORDER_ID,
         "ponumber",
@@ -36,10 +36,10 @@ def verify_lines(
 
 def verify_orders(spark: SparkSession, data_dir: str, order_id: int | None = None) -> DataFrame:
     """Each order's counter against its lines, and how many of their links resolve. A null counter never matches."""
-    snapshot = open_snapshot(spark, data_dir)
+    state = selection.within_order(open_snapshot(spark, data_dir), order_id)
     orders = with_line_counts(
-        _only(snapshot.orders, ORDER_ID, order_id),
-        selection.mark_placeholder(_only(snapshot.lines, ORDER_ID, order_id), snapshot.inventory),
+        state.orders,
+        selection.mark_placeholder(state.lines, state.inventory),
         existing_links=F.col("has_placeholder"),
         missing_links=line.is_linked() & ~F.col("has_placeholder"),
     )
@@ -96,7 +96,3 @@ def one_to_one_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(linked).alias("max_lines_per_placeholder"),
     ).fillna(0, ["line_count", "linked_lines", "max_lines_per_placeholder"])
     return totals.withColumn("one_to_one", F.expr("line_count = linked_lines AND linked_lines = placeholders"))
-
-
-def _only(rows: DataFrame, column: str, value: int | None) -> DataFrame:
-    return rows if value is None else rows.where(F.col(column) == value)
