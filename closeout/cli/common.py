@@ -9,10 +9,17 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closeout.sources.locations import LIVE_DATABASE
+from closeout.sources.store import Store
+
 Commands = _SubParsersAction
 Handler = Callable[[SparkSession, Namespace], None]
 
-_PLACES = {"store": "folder of the store", "data": "data folder or store to read"}
+_PLACES = {
+    "store": "folder of the store",
+    "data": "data folder or store to read",
+    "source": f"data folder or store to read, or {LIVE_DATABASE} for the source database",
+}
 
 
 def add_command(commands: Commands, name: str, handler: Handler, *places: str) -> ArgumentParser:
@@ -35,6 +42,10 @@ def add_output_options(parser: ArgumentParser) -> None:
     parser.add_argument("--rows", type=int, default=50, help="rows to print without --out (default: 50)")
 
 
+def open_store(spark: SparkSession, args: Namespace) -> Store:
+    return Store(spark, args.store, brief_logs=args.brief_logs)
+
+
 def confirmed(args: Namespace, question: str) -> bool:
     return args.no_confirm or input(f"{question} Type YES to go on: ") == "YES"
 

@@ -8,25 +8,24 @@ from types import ModuleType
 from pyspark.sql import SparkSession
 
 from closeout import models, rehearsals, reports
-from closeout.cli.common import Commands, Handler, add_command, add_output_options, output, typed_assignment
+from closeout.cli.common import Commands, Handler, add_command, add_output_options, open_store, output, typed_assignment
 from closeout.errors import CloseoutError
 from closeout.reports.run_logs import summarize_runs
 from closeout.schema import LINE_ID
 from closeout.sources.run_log import read_run_logs
-from closeout.sources.store import Store
 
 
 def add_commands(commands: Commands) -> None:
-    _add_catalog(commands, "report", report, reports)
-    _add_catalog(commands, "rehearse", rehearse, rehearsals)
-    _add_catalog(commands, "model", model, models)
+    _add_catalog(commands, "report", report, reports, "source")
+    _add_catalog(commands, "rehearse", rehearse, rehearsals, "data")
+    _add_catalog(commands, "model", model, models, "source")
 
-    parser = add_command(commands, "verify", verify, "data")
+    parser = add_command(commands, "verify", verify, "source")
     parser.add_argument("--line", type=int, help="only the line with this id")
     parser.add_argument("--order", type=int, help="only the lines of the order with this id")
     add_output_options(parser)
 
-    parser = add_command(commands, "sql", sql, "data")
+    parser = add_command(commands, "sql", sql, "source")
     parser.add_argument("select", help="a query in which :NAME stands for a parameter")
     parser.add_argument("--set", action="append", default=[], type=typed_assignment, metavar="NAME=VALUE")
     parser.add_argument("--version", type=int, help="version of the store to read (default: the current one)")
@@ -41,34 +40,34 @@ def add_commands(commands: Commands) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Show a report."""
-    _show(reports, spark, args)
+    _show(reports, spark, args.source, args)
 
 
 def rehearse(spark: SparkSession, args: Namespace) -> None:
     """Run a job on a scratch store and show what it published."""
-    _show(rehearsals, spark, args)
+    _show(rehearsals, spark, args.data, args)
 
 
 def model(spark: SparkSession, args: Namespace) -> None:
     """Fit a model and show its scores."""
-    _show(models, spark, args)
+    _show(models, spark, args.source, args)
 
 
 def verify(spark: SparkSession, args: Namespace) -> None:
     """Show the finalization state of lines, and for one order also whether its counter matches."""
-    output(reports.verify_lines(spark, args.data, args.line, args.order).orderBy(LINE_ID), args)
+    output(reports.verify_lines(spark, args.source, args.line, args.order).orderBy(LINE_ID), args)
     if args.order is not None:
-        reports.verify_orders(spark, args.data, args.order).show(truncate=False)
+        reports.verify_orders(spark, args.source, args.order).show(truncate=False)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run your own read-only SQL on the three tables."""
-    output(reports.run_parameterized_query(spark, args.data, args.select, dict(args.set), args.version), args)
+    output(reports.run_parameterized_query(spark, args.source, args.select, dict(args.set), args.version), args)
 
 
 def table(spark: SparkSession, args: Namespace) -> None:
     """Show a table of a store."""
-    locations = Store(spark, args.store).current().locations
+    locations = open_store(spark, args).current().locations
     if not locations.get(args.name):
         raise CloseoutError(f"No rows under the name {args.name}; the store has {', '.join(sorted(locations))}")
     output(spark.read.parquet(*locations[args.name]), args)
@@ -79,12 +78,12 @@ def past_runs(spark: SparkSession, args: Namespace) -> None:
     output(summarize_runs(read_run_logs(spark, f"{args.store}/logs")).orderBy("started_at", ascending=False), args)
 
 
-def _add_catalog(commands: Commands, name: str, handler: Handler, package: ModuleType) -> None:
-    parser = add_command(commands, name, handler, "data")
+def _add_catalog(commands: Commands, name: str, handler: Handler, package: ModuleType, place: str) -> None:
+    parser = add_command(commands, name, handler, place)
     parser.add_argument("name", choices=package.__all__, metavar="name", help=", ".join(package.__all__))
     parser.add_argument("--set", action="append", default=[], type=typed_assignment, metavar="ARGUMENT=VALUE")
     add_output_options(parser)
 
 
-def _show(package: ModuleType, spark: SparkSession, args: Namespace) -> None:
-    output(getattr(package, args.name)(spark, args.data, **dict(args.set)), args)
+def _show(package: ModuleType, spark: SparkSession, location: str, args: Namespace) -> None:
+    output(getattr(package, args.name)(spark, location, **dict(args.set)), args)

@@ -8,14 +8,14 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from closeout.cli.common import Commands, add_command, add_safety_options, confirmed
+from closeout.cli.common import Commands, add_command, add_safety_options, confirmed, open_store
 from closeout.jobs.backup import export_backup, recover_to, restore_backup, restore_version
 from closeout.jobs.database import restore_database
 from closeout.schema import CHANGE_LOGS
 from closeout.sources.database import Database
 from closeout.sources.scratch import Written, new_folder
 from closeout.sources.sql_dump import read_dump
-from closeout.sources.store import Store, open_snapshot
+from closeout.sources.store import open_snapshot
 
 
 def add_commands(commands: Commands) -> None:
@@ -38,20 +38,20 @@ def backup(spark: SparkSession, args: Namespace) -> None:
 
 def versions(spark: SparkSession, args: Namespace) -> None:
     """List the published versions."""
-    for number, action in Store(spark, args.store).history():
+    for number, action in open_store(spark, args).history():
         print(number, action)
 
 
 def go_back(spark: SparkSession, args: Namespace) -> None:
     """Make the tables of an earlier version current again."""
-    print(f"Published version {restore_version(Store(spark, args.store), args.version).version}")
+    print(f"Published version {restore_version(open_store(spark, args), args.version).version}")
 
 
 def restore(spark: SparkSession, args: Namespace) -> None:
     """Replace the three tables with those of a SQL backup."""
     dump = read_dump(spark, args.backup)
     if args.dry_run or confirmed(args, "This replaces all three tables."):
-        restored = restore_backup(Store(spark, args.store), dump, args.dry_run)
+        restored = restore_backup(open_store(spark, args), dump, args.dry_run)
         _print_sizes(restored.row_counts, restored.rejected)
         print("Dry run: nothing was published" if args.dry_run else f"Published version {restored.tables.version}")
 
@@ -69,7 +69,7 @@ def recover(spark: SparkSession, args: Namespace) -> None:
     dump, source = read_dump(spark, args.backup), open_snapshot(spark, args.data)
     if confirmed(args, "This replaces lines and inventory."):
         logs = {table: source.read(log) for table, log in CHANGE_LOGS.items()}
-        print(f"Published version {recover_to(Store(spark, args.store), dump, logs, args.taken_at, args.to).version}")
+        print(f"Published version {recover_to(open_store(spark, args), dump, logs, args.taken_at, args.to).version}")
 
 
 def _add_backup_options(parser: ArgumentParser, dry_run: bool) -> None:

@@ -7,11 +7,12 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from closeout.cli.common import Commands, Handler, add_command, add_safety_options, confirmed
+from closeout.cli.common import Commands, Handler, add_command, add_safety_options, confirmed, open_store
 from closeout.errors import CloseoutError
 from closeout.jobs.audit import record_audit
-from closeout.jobs.database import finalize_in_database
+from closeout.jobs.run_record import RunRecord
 from closeout.jobs.runner import run
+from closeout.jobs.write_back import run_in_database
 from closeout.plans.catch_up import ChangeLogMerge, ReceiptPosting
 from closeout.plans.change import Change
 from closeout.plans.finalization import RULES, FullReceiptRule, PlaceholderRule
@@ -19,26 +20,24 @@ from closeout.plans.remediation import Remediation
 from closeout.plans.repairs import CounterRepair, LinkCleanup
 from closeout.schema import INVENTORY_LOG
 from closeout.sources.database import Database
-from closeout.sources.store import Store, open_snapshot
+from closeout.sources.locations import LIVE_DATABASE, open_source
 
 
 def add_commands(commands: Commands) -> None:
-    parser = _add_run(commands, "finalize", finalize)
+    parser = _add_run(commands, "finalize", finalize, in_database=True)
     parser.add_argument("--rule", choices=RULES, default=PlaceholderRule.rule, help="how lines are selected")
     parser.add_argument("--order", type=int, help="only the lines of the order with this id")
     parser.add_argument("--limit", type=int, help="only the first so many selected lines")
     parser.add_argument("--include-partial", action="store_true", help="full-receipt rule: close short lines too")
 
-    _add_run(commands, "remediate", remediate).add_argument("--line", type=int, help="only the line with this id")
+    parser = _add_run(commands, "remediate", remediate, in_database=True)
+    parser.add_argument("--line", type=int, help="only the line with this id")
+
     _add_run(commands, "cleanup", cleanup)
     _add_run(commands, "recount", recount)
     for parser in (_add_run(commands, "merge", merge), _add_run(commands, "post-receipts", post_receipts)):
         parser.add_argument("--since", type=datetime.fromisoformat, required=True, help="when the snapshot was taken")
 
-    parser = add_command(commands, "write-back", write_back)
-    parser.add_argument("--limit", type=int, help="only the first so many candidates")
-    add_safety_options(parser, dry_run=False)
-
 
 def finalize(spark: SparkSession, args: Namespace) -> None:
     """Finalize received lines."""
@@ -50,7 +49,7 @@ def finalize(spark: SparkSession, args: Namespace) -> None:
 
 def remediate(spark: SparkSession, args: Namespace) -> None:
     """Reopen lines that were finalized with quantity still on order."""
-    has_log = open_snapshot(spark, args.store).has(INVENTORY_LOG)
+    has_log = open_source(spark, args.store).has(INVENTORY_LOG)
     _run(spark, args, Remediation(dry_run=args.dry_run, line_id=args.line, use_inventory_log=has_log))
 
 
@@ -74,24 +73,27 @@ def post_receipts(spark: SparkSession, args: Namespace) -> None:
     _run(spark, args, ReceiptPosting(dry_run=args.dry_run, since=args.since))
 
 
-def write_back(spark: SparkSession, args: Namespace) -> None:
-    """Finalize in the source database itself, in one verified transaction."""
-    database = Database.from_settings(spark)
-    if confirmed(args, "This changes the source database."):
-        print(f"Finalized {finalize_in_database(database, args.limit)} lines")
-
-
-def _add_run(commands: Commands, name: str, handler: Handler) -> ArgumentParser:
+def _add_run(commands: Commands, name: str, handler: Handler, in_database: bool = False) -> ArgumentParser:
     parser = add_command(commands, name, handler, "store")
     add_safety_options(parser)
-    parser.add_argument("--audit", action="store_true", help="record every changed value in the audit table")
+    parser.add_argument("--audit", action="store_true", help="record every changed value in the store's audit table")
+    if in_database:
+        parser.epilog = f"With {LIVE_DATABASE} in place of a store, the run changes the source database itself."
+        parser.add_argument("--logs", help="folder for the log of a run in the database")
     return parser
 
 
 def _run(spark: SparkSession, args: Namespace, change: Change) -> None:
-    store = Store(spark, args.store)
-    outcome = run(store, change, lambda planned: confirmed(args, f"This will {change.verb} {planned.processed} items."))
-    if args.audit and outcome.published:
-        record_audit(store, outcome)
-    print(*outcome.summary(), *change.summary(outcome.plan), sep="\n")
-    print(f"Plan: {outcome.plan.path}", f"Log: {outcome.log.path}", sep="\n")
+    def confirm(planned: RunRecord) -> bool:
+        return confirmed(args, f"This will {change.verb} {planned.processed} items.")
+
+    if args.store != LIVE_DATABASE:
+        store = open_store(spark, args)
+        record = run(store, change, confirm)
+        if args.audit and record.published:
+            record_audit(store, record)
+    elif getattr(args, "logs", None) and not args.audit:
+        record = run_in_database(Database.from_settings(spark), change, args.logs, confirm, args.brief_logs)
+    else:
+        raise CloseoutError("Only finalize and remediate run in the database, with --logs and without --audit")
+    print(*record.summary(), f"Plan: {record.plan.path}", f"Log: {record.log.path}", sep="\n")

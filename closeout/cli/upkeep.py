@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from closeout.cli.common import Commands, add_command
+from closeout.cli.common import Commands, add_command, open_store
 from closeout.errors import CloseoutError
 from closeout.jobs.backfill import backfill
 from closeout.jobs.batches import BATCHED_LINES, work_off_backlog
@@ -68,7 +68,7 @@ def init(spark: SparkSession, args: Namespace) -> None:
 
 def import_tables(spark: SparkSession, args: Namespace) -> None:
     """Copy the three tables from the source database into a new version."""
-    print(f"Published version {import_database(Database.from_settings(spark), Store(spark, args.store)).version}")
+    print(f"Published version {import_database(Database.from_settings(spark), open_store(spark, args)).version}")
 
 
 def validate_tables(spark: SparkSession, args: Namespace) -> None:
@@ -79,32 +79,32 @@ def validate_tables(spark: SparkSession, args: Namespace) -> None:
 
 def maintenance(spark: SparkSession, args: Namespace) -> None:
     """Back up, finalize, remediate and recount, or finish a cycle that was stopped."""
-    store = Store(spark, args.store)
+    store = open_store(spark, args)
     cycle = maintain(store, use_inventory_log=store.current().has(INVENTORY_LOG))
     print(f"Backup: {cycle.backup}", *[f"{name}: version {at.version}" for name, at in cycle.stages.items()], sep="\n")
 
 
 def finalize_batches(spark: SparkSession, args: Namespace) -> None:
     """Work off a large backlog in limited runs."""
-    taken = work_off_backlog(Store(spark, args.store), args.batches).read(BATCHED_LINES)
+    taken = work_off_backlog(open_store(spark, args), args.batches).read(BATCHED_LINES)
     taken.groupBy("batch_no").count().orderBy("batch_no").show(args.batches)
 
 
 def finalize_plan(spark: SparkSession, args: Namespace) -> None:
     """Finalize those lines of an earlier dry run that still qualify, beside other writers."""
-    outcome = finalize_approved(Store(spark, args.store), spark.read.parquet(args.plan))
+    outcome = finalize_approved(open_store(spark, args), spark.read.parquet(args.plan))
     print(*outcome.summary(), f"Log: {outcome.log.path}", sep="\n")
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load text logs into a typed table."""
-    print(f"The table holds {ingest_logs(Store(spark, args.store), read_run_logs(spark, args.logs)).count()} lines")
+    print(f"The table holds {ingest_logs(open_store(spark, args), read_run_logs(spark, args.logs)).count()} lines")
 
 
 def backfill_log(spark: SparkSession, args: Namespace) -> None:
     """Complete a copy of the lines' change log from the run logs. Give it a store of its own."""
     source = open_snapshot(spark, args.data)
-    added = backfill(Store(spark, args.store), source.read(LINE_LOG), source.read(RUN_LOG_LINES))
+    added = backfill(open_store(spark, args), source.read(LINE_LOG), source.read(RUN_LOG_LINES))
     print(f"Added {added.count} entries")
 
 
@@ -114,4 +114,4 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     if (job is ContinuousFinalization) != (args.since is not None):
         raise CloseoutError(f"--since and --job {ContinuousFinalization.name} go together")
     options = {} if args.since is None else {"since": args.since}
-    job(Store(spark, args.store), args.data, **options).start(args.every, args.max_files).awaitTermination()
+    job(open_store(spark, args), args.data, **options).start(args.every, args.max_files).awaitTermination()

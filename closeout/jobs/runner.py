@@ -1,65 +1,38 @@
-"""Carrying out a change: plan, write, verify what was written, then publish or roll back."""
+"""Carrying out a change on a store: plan, write, verify what was written, then publish or roll back."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from closeout.errors import CloseoutError
 from closeout.functions import messages as say
+from closeout.jobs.run_record import Confirm, RunRecord, goes_ahead, logged_attempt, plan_measures
 from closeout.operators.frames import stack
-from closeout.plans.change import Change, takes_effect
+from closeout.plans.change import Change
 from closeout.session import side_by_side
-from closeout.sources.run_log import RunLog, log_section
+from closeout.sources.run_log import log_section
 from closeout.sources.scratch import Written
 from closeout.sources.snapshot import Snapshot
 from closeout.sources.store import Draft, Store
 
 
 @dataclass
-class Outcome:
-    """What a run found and did. `after` is `before` unless the run published."""
+class Outcome(RunRecord):
+    """The record of a run on a store. `after` is `before` unless the run published."""
 
-    plan: Written
-    log: RunLog
     before: Snapshot
-    after: Snapshot
-    verified: int = 0
-    failed: int = 0
-
-    @property
-    def found(self) -> int:
-        return self.plan.count
-
-    @property
-    def processed(self) -> int:
-        return self.plan.measures["processed"]
-
-    @property
-    def skipped(self) -> int:
-        return self.found - self.processed
+    after: Snapshot = field(kw_only=True)
 
     @property
     def published(self) -> bool:
         return self.after is not self.before
 
-    def skip_reasons(self) -> DataFrame:
-        """Each `skip_reason` with its `count` of items."""
-        return self.plan.rows.where(~takes_effect()).groupBy("skip_reason").count()
-
-    def summary(self) -> list[str]:
-        return [
-            f"Total items found: {self.found}",
-            f"Successfully processed: {self.processed}",
-            f"Skipped: {self.skipped}",
-            f"Verified: {self.verified}",
-            f"Published version: {self.after.version if self.published else 'none'}",
-        ]
+    def figures(self) -> list[str]:
+        return [*super().figures(), f"Published version: {self.after.version if self.published else 'none'}"]
 
 
 class VerificationError(CloseoutError):
@@ -71,7 +44,7 @@ class VerificationError(CloseoutError):
         self.rejected = rejected
 
 
-def run(store: Store, change: Change, confirm: Callable[[Outcome], bool] | None = None) -> Outcome:
+def run(store: Store, change: Change, confirm: Confirm | None = None) -> Outcome:
     """Carry out `change` on the current version of `store`, and log it.
 
     Nothing is published for a dry run, for a plan without work, if `confirm` declines the plan, or
@@ -79,64 +52,39 @@ def run(store: Store, change: Change, confirm: Callable[[Outcome], bool] | None
     """
     if not store.latest_version():
         raise CloseoutError(f"{store.root} is not a store yet; create one from a data folder, database or backup")
-    log = RunLog(store.spark, f"{store.root}/logs", change.name)
-    log.write(str(change), f"MODE: {'DRY RUN' if change.dry_run else 'LIVE'}")
-    ending: list[str] = []
-    outcome = None
-    try:
+    with logged_attempt(store.spark, f"{store.root}/logs", change, store.brief_logs) as log:
         draft, plan = stage_plan(store, change)
-        outcome = Outcome(plan, log, draft.base, draft.base)
-        log.write(f"Planned on version {draft.base.version}", say.FOUND.format(count=plan.count, action=change.verb))
-        ending.append(_carry_out(change, draft, outcome, confirm))
-        return outcome
-    except Exception as error:
-        ending += [say.ERROR.format(rest=f" {error}"), say.ROLLED_BACK.format(rest=". No changes were made.")]
-        raise
-    finally:
-        if outcome is not None:
-            ending += ["SUMMARY", *outcome.summary(), *change.summary(outcome.plan)]
-        log.write(*ending)
+        outcome = Outcome(change, plan, log, draft.base, after=draft.base)
+        if goes_ahead(outcome, confirm):
+            _prepare(draft, outcome)
+            outcome.after = draft.publish(**change.properties(plan, draft.base))
+    ending = [say.COMMITTED.format()] if outcome.published else []
+    log.write(*ending, "SUMMARY", *outcome.summary())
+    return outcome
 
 
 def stage_plan(store: Store, change: Change) -> tuple[Draft, Written]:
     """Begin a draft and store the plan in it, so that every table and check works from the same rows."""
     draft = store.draft(change.name, change.resume_key())
-    measures = {"processed": F.count_if(takes_effect()), **change.measures()}
-    return draft, draft.stage("plan", change.plan(draft.base), **measures)
-
+    return draft, draft.stage("plan", change.plan(draft.base), **plan_measures(change))
 
-def _carry_out(change: Change, draft: Draft, outcome: Outcome, confirm: Callable[[Outcome], bool] | None) -> str:
-    """Take a planned run to its end, and return the message that says how it ended."""
-    spark = draft.store.spark
-    if change.dry_run or not change.has_work(outcome.plan):
-        side_by_side(spark, _log_writes(change, outcome))
-        return say.DRY_RUN.format(rest=" No changes were made.") if change.dry_run else "Nothing to commit."
-    if confirm is not None and not confirm(outcome):
-        return say.ABORTED.format()
 
-    table_work = partial(_write_and_verify, change, draft, outcome)
-    failures, *_ = side_by_side(spark, chain([table_work], _log_writes(change, outcome)))
+def _prepare(draft: Draft, outcome: Outcome) -> None:
+    """Write and verify the tables while the log is written. On any failure, discard the draft and raise."""
+    table_work = partial(_write_and_verify, draft, outcome)
+    failures, *_ = side_by_side(draft.store.spark, chain([table_work], outcome.log_writes()))
     outcome.log.write(say.VERIFIED.format(succeeded=outcome.verified, failed=outcome.failed))
     if outcome.failed:
         draft.discard()
         outcome.log.reserve(log_section(failures, ["row_id", "problem"], say.FAILURE.render()))()
         raise VerificationError(outcome, draft.written())
 
-    outcome.after = draft.publish(**change.properties(outcome.plan, outcome.before))
-    return say.COMMITTED.format()
-
 
-def _write_and_verify(change: Change, draft: Draft, outcome: Outcome) -> DataFrame:
+def _write_and_verify(draft: Draft, outcome: Outcome) -> DataFrame:
     """Write the draft's tables and check them as they lie on disk. Counts the failures and returns them."""
-    side_by_side(draft.store.spark, [partial(draft.apply, edit) for edit in change.edits(outcome.plan.rows)])
-    failures = stack(change.failures(outcome.plan.rows, outcome.before, draft.written()))
-    outcome.failed, failed_items = failures.selectExpr("count(*)", "count(row_id)").first()
+    change, plan = outcome.change, outcome.plan.rows
+    side_by_side(draft.store.spark, [partial(draft.apply, edit) for edit in change.edits(plan)])
+    failures = stack(change.failures(plan, draft.base, draft.written()))
+    ((outcome.failed, failed_items),) = failures.selectExpr("count(*)", "count(row_id)").collect()
     outcome.verified = outcome.processed - failed_items
     return failures
-
-
-def _log_writes(change: Change, outcome: Outcome) -> Iterator[Callable[[], None]]:
-    for section in change.log_sections(outcome.plan, outcome.before):
-        yield outcome.log.reserve(section)
-    if outcome.skipped:
-        yield outcome.log.reserve(log_section(outcome.skip_reasons(), ["skip_reason"], say.SKIP_TALLY.render()))

@@ -17,8 +17,8 @@ from closeout.operators.frames import stack
 from closeout.plans.selection import State, mark_placeholder
 from closeout.schema import LINE_ID, ORDER_ID
 from closeout.session import side_by_side
+from closeout.sources.locations import open_source
 from closeout.sources.scratch import materialize, new_folder
-from closeout.sources.store import open_snapshot
 
 logger = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ def learn_finalized_pattern(spark: SparkSession, data_dir: str, report_dir: str
 
     The importance of each input is logged and written as a table to the new folder `report_dir`.
     """
-    pattern = learn(open_snapshot(spark, data_dir))
+    pattern = learn(open_source(spark, data_dir))
     report_dir = report_dir or new_folder(spark, "finalized-pattern")
     rows = [F.struct(F.lit(name), F.lit(share)) for name, share in pattern.importances.items()]
     spark.range(1).select(F.inline(F.array(*rows)).alias("input", "importance")).write.parquet(report_dir)

@@ -17,8 +17,8 @@ from closeout.operators.frames import overall, stack
 from closeout.operators.joins import require
 from closeout.operators.ordering import first_per_key
 from closeout.schema import LINE_ID, LINE_LOG
+from closeout.sources.locations import open_source
 from closeout.sources.scratch import materialize, new_folder
-from closeout.sources.store import open_snapshot
 
 HORIZON = timedelta(days=60)
 TRAINING_END = datetime(2025, 1, 1)
@@ -39,8 +39,8 @@ def predict_remainder_arrival(
 
     `arrived` is what then happened, or null where the log does not yet reach 60 days further.
     """
-    snapshot = open_snapshot(spark, data_dir)
-    cases = materialize(partial_receipt_cases(snapshot.read(LINE_LOG), snapshot.lines)).rows
+    source = open_source(spark, data_dir)
+    cases = materialize(partial_receipt_cases(source.read(LINE_LOG), source.lines)).rows
     is_past = F.col("partial_at") < feeds.moment(training_end)
     model_dir = model_dir or new_folder(spark, "remainder-model")
     train(cases.where(is_past), model_dir)

@@ -14,9 +14,9 @@ from closeout.operators.joins import lookup, require
 from closeout.operators.ordering import number_rows
 from closeout.plans import selection
 from closeout.schema import LINE_ID, LINE_LOG, LINK, ORDER_ID, SNAPSHOT_TIME
+from closeout.sources.locations import open_source
 from closeout.sources.scratch import materialize
-from closeout.sources.snapshot import Snapshot
-from closeout.sources.store import open_snapshot
+from closeout.sources.source import Source
 
 _LOGGED_VALUES = (ORDER_ID, LINK, "finalized", "quantity", "quantityreceived")
 
@@ -29,7 +29,7 @@ def discover_unusual_line_states(spark: SparkSession, data_dir: str, as_of: date
     sum, so a contradiction ranks above a mere pile-up of independent flaws.
     """
     traits = list(_traits())
-    described = materialize(line_traits(open_snapshot(spark, data_dir), as_of))
+    described = materialize(line_traits(open_source(spark, data_dir), as_of))
     states = _scored_states(described.rows.groupBy(*traits).agg(F.count("*").alias("lines_alike")), traits)
     rarity = F.log2(described.count / F.col("lines_alike"))
     scored = states.withColumns({"rarity": rarity, "score": rarity + F.col("surprise")})
@@ -37,16 +37,16 @@ def discover_unusual_line_states(spark: SparkSession, data_dir: str, as_of: date
     return ranked.select("place", LINE_ID, "score", "rarity", "surprise", "oddest_pair", "lines_alike", *traits)
 
 
-def line_traits(snapshot: Snapshot, as_of: datetime) -> DataFrame:
+def line_traits(source: Source, as_of: datetime) -> DataFrame:
     """Each line described by a few traits, each with a few possible values and never null."""
-    lines = selection.mark_placeholder(selection.mark_order(snapshot.lines, snapshot.orders), snapshot.inventory)
-    shared = snapshot.lines.groupBy(LINK).count().where("count > 1").select(LINK)
-    lines = lookup(lines, shared, LINK, found="shares_link").join(_histories(snapshot, as_of), LINE_ID, "left")
+    lines = selection.mark_placeholder(selection.mark_order(source.lines, source.orders), source.inventory)
+    shared = source.lines.groupBy(LINK).count().where("count > 1").select(LINK)
+    lines = lookup(lines, shared, LINK, found="shares_link").join(_histories(source, as_of), LINE_ID, "left")
     return lines.select(LINE_ID, *[trait.alias(name) for name, trait in _traits().items()])
 
 
-def _histories(snapshot: Snapshot, as_of: datetime) -> DataFrame:
-    entries = snapshot.read(LINE_LOG).where(feeds.is_change() & (F.col("changedat") < feeds.moment(as_of)))
+def _histories(source: Source, as_of: datetime) -> DataFrame:
+    entries = source.read(LINE_LOG).where(feeds.is_change() & (F.col("changedat") < feeds.moment(as_of)))
     position, state = F.struct(*feeds.ENTRY_ORDER), F.when(feeds.is_write(), F.struct(*_LOGGED_VALUES))
     return entries.groupBy(LINE_ID).agg(
         F.bool_or(F.expr("changetype = 'I'")).alias("was_inserted"),

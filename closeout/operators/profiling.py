@@ -28,7 +28,9 @@ class ColumnSet:
     def __init__(self, frames: Mapping[str, DataFrame], by: Sequence[str] = ()):
         self._frames = frames
         self._by = list(by)
-        self._fields = [(name, field) for name, rows in frames.items() for field in rows.schema if field.name not in by]
+        self._fields = [
+            (name, field) for name, rows in frames.items() for field in rows.schema if field.name.lower() not in by
+        ]
 
     def value_counts(self) -> dict[T.DataType, DataFrame]:
         """Per type, with all integers as one, how many `rows` hold each `value` of each `column_no`."""

@@ -13,6 +13,7 @@ from closeout.operators.edits import Edit
 from closeout.schema import TEXT
 from closeout.sources.scratch import Written
 from closeout.sources.snapshot import Snapshot
+from closeout.sources.source import Source
 
 
 def takes_effect() -> Column:
@@ -58,8 +59,11 @@ class Change(ABC):
         """Values to record with the new version."""
         return {}
 
-    def log_sections(self, plan: Written, before: Snapshot) -> list[DataFrame]:
-        """Parts of the run log that grow with the plan, each a sorted column of messages."""
+    def log_sections(self, plan: Written, before: Source, brief: bool) -> list[DataFrame]:
+        """Parts of the run log that grow with the plan, each a sorted column of messages.
+
+        A `brief` log names only the items that need attention: those skipped, warned about or left out.
+        """
         return []
 
     def summary(self, plan: Written) -> list[str]:

@@ -27,6 +27,7 @@ from closeout.schema import INVENTORY, ITEM_ID, LINE_ID, LINES, LINK, ORDER_ID
 from closeout.sources.run_log import log_section
 from closeout.sources.scratch import Written
 from closeout.sources.snapshot import Snapshot
+from closeout.sources.source import Source
 
 # Skip reasons and verdicts, in the words that operators know from the run logs.
 NOT_FOUND = "Inventory item not found"
@@ -62,6 +63,7 @@ class Finalization(Change):
     verb: ClassVar[str] = "finalize"
     rule: ClassVar[str]
     line_order: ClassVar[tuple[str, str]]
+    success: ClassVar[say.Message]
 
     order_id: int | None = None
     limit: int | None = None
@@ -80,7 +82,7 @@ class Finalization(Change):
 
     @abstractmethod
     def line_messages(self) -> list[Column]:
-        """What the log says about a plan row; null messages are left out."""
+        """How the log introduces a plan row and what it remarks on it; null messages are left out."""
 
     def select(self, state: selection.State) -> DataFrame:
         lines = self.eligible(selection.within_order(state, self.order_id)).drop(*_UNPLANNED_COLUMNS)
@@ -113,23 +115,23 @@ class Finalization(Change):
     def properties(self, plan: Written, before: Snapshot) -> dict[str, Any]:
         return record_item_id(before, plan.measures["highest_deleted"])
 
-    def log_sections(self, plan: Written, before: Snapshot) -> list[DataFrame]:
-        if not plan.count:
+    def log_sections(self, plan: Written, before: Source, brief: bool) -> list[DataFrame]:
+        if brief or not plan.count:
             return []
         return [
             log_section(lines_per_order_number(plan.rows), ["ponumber"], say.ORDER_NUMBER_TALLY.render()),
-            log_section(plan.rows, self.line_order, *self.line_messages()),
+            log_section(plan.rows, self.line_order, *self.line_messages(), *self._step_messages()),
         ]
 
     def resume_key(self) -> str | None:
         return f"{self.rule} {super().resume_key()}"
 
-    def _step_messages(self, success: say.Message) -> list[Column]:
+    def _step_messages(self) -> list[Column]:
         if self.dry_run:
             closing = say.WOULD_FINALIZE.render(rest=F.lit(", OnOrderInventoryItemID=NULL"))
             steps = [say.WOULD_DELETE.render(), closing, say.WOULD_INCREMENT.render()]
         else:
-            steps = [kind.render() for kind in (say.DELETING, say.UPDATING, say.INCREMENTING, success)]
+            steps = [kind.render() for kind in (say.DELETING, say.UPDATING, say.INCREMENTING, self.success)]
         return [F.when(takes_effect(), step) for step in steps]
 
 
@@ -139,6 +141,7 @@ class PlaceholderRule(Finalization):
 
     rule: ClassVar[str] = "placeholder"
     line_order: ClassVar[tuple[str, str]] = ("ponumber", LINE_ID)
+    success: ClassVar[say.Message] = say.PLACEHOLDER_SUCCESS
 
     def eligible(self, state: selection.State) -> DataFrame:
         return selection.candidates(state)
@@ -151,7 +154,6 @@ class PlaceholderRule(Finalization):
             say.PLACEHOLDER_START.render(),
             say.QUANTITIES.render(),
             F.when(F.col("on_order_note"), say.ON_ORDER_NOTE.render()),
-            *self._step_messages(say.PLACEHOLDER_SUCCESS),
         ]
 
 
@@ -164,6 +166,7 @@ class AnyReceiptRule(Finalization):
 
     rule: ClassVar[str] = "any-receipt"
     line_order: ClassVar[tuple[str, str]] = (ORDER_ID, LINE_ID)
+    success: ClassVar[say.Message] = say.RECEIPT_SUCCESS
 
     def eligible(self, state: selection.State) -> DataFrame:
         return selection.received_open_lines(state)
@@ -201,9 +204,14 @@ class AnyReceiptRule(Finalization):
             F.when(~F.col("skip_reason").eqNullSafe(NOT_FOUND), say.INVENTORY_FOUND.render()),
             F.when(F.col("quantity_warning"), say.QUANTITY_WARNING.render()),
             F.when(~takes_effect(), say.SKIPPED.render()),
-            *self._step_messages(say.RECEIPT_SUCCESS),
         ]
 
+    def log_sections(self, plan: Written, before: Source, brief: bool) -> list[DataFrame]:
+        if not brief:
+            return super().log_sections(plan, before, brief)
+        noteworthy = plan.rows.where(~takes_effect() | F.expr("partial_warning OR quantity_warning"))
+        return [log_section(noteworthy, self.line_order, *self.line_messages())]
+
     def _blocked_by_quantity(self) -> Column:
         return F.lit(False)
 
@@ -228,8 +236,8 @@ class FullReceiptRule(AnyReceiptRule):
         received = selection.received_open_lines(selection.within_order(state, self.order_id))
         return received.where(line.is_partly_received()).withColumn("remaining", line.remaining())
 
-    def log_sections(self, plan: Written, before: Snapshot) -> list[DataFrame]:
-        sections = super().log_sections(plan, before)
+    def log_sections(self, plan: Written, before: Source, brief: bool) -> list[DataFrame]:
+        sections = super().log_sections(plan, before, brief)
         if self.include_partial:
             return sections
         return [log_section(self.left_out(before), self.line_order, say.PARTIAL_LEFT_OUT.render()), *sections]

@@ -11,22 +11,22 @@ from pyspark.sql import functions as F
 
 from closeout.operators.frames import stack
 from closeout.schema import ITEM_ID, LINK
-from closeout.sources.snapshot import Snapshot
+from closeout.sources.source import Source
 
 HIGHEST_ITEM_ID = "highest_item_id"
 
 
-def recorded_item_id(snapshot: Snapshot) -> int:
-    return snapshot.properties.get(HIGHEST_ITEM_ID, 0)
+def recorded_item_id(source: Source) -> int:
+    return source.properties.get(HIGHEST_ITEM_ID, 0)
 
 
-def record_item_id(snapshot: Snapshot, item_id: int | None) -> dict[str, int]:
-    """The properties that make the version after `snapshot` remember `item_id` as used."""
-    return {HIGHEST_ITEM_ID: max(recorded_item_id(snapshot), item_id or 0)}
+def record_item_id(source: Source, item_id: int | None) -> dict[str, int]:
+    """The properties that make the version after `source` remember `item_id` as used."""
+    return {HIGHEST_ITEM_ID: max(recorded_item_id(source), item_id or 0)}
 
 
-def highest_item_id(snapshot: Snapshot, *other_tables: DataFrame) -> int:
+def highest_item_id(source: Source, *other_tables: DataFrame) -> int:
     """The highest id on record, in inventory, in a line's link or in the `itemid` of `other_tables`."""
-    holders = [snapshot.inventory, snapshot.lines.withColumnRenamed(LINK, ITEM_ID), *other_tables]
+    holders = [source.inventory, source.lines.withColumnRenamed(LINK, ITEM_ID), *other_tables]
     (in_use,) = stack(rows.select(ITEM_ID) for rows in holders).agg(F.max(ITEM_ID)).first()
-    return max(recorded_item_id(snapshot), in_use or 0)
+    return max(recorded_item_id(source), in_use or 0)

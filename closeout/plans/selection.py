@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from closeout.functions import lines as line
 from closeout.operators.joins import lookup, require
 from closeout.schema import ITEM_ID, LINK, ORDER_ID
-from closeout.sources.snapshot import Snapshot
+from closeout.sources.source import Source
 
 
 class Tables(NamedTuple):
@@ -25,7 +25,7 @@ class Tables(NamedTuple):
     inventory: DataFrame
 
 
-State = Snapshot | Tables
+State = Source | Tables
 
 
 def within_order(state: State, order_id: int | None) -> State:

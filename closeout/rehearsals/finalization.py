@@ -33,7 +33,8 @@ def finalize_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finalize_dry_run(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """Log a dry run, and show the three changes that a live run would make for each line."""
-    plan = run(Store.scratch(spark, data_dir), PlaceholderRule(dry_run=True, limit=limit)).plan.rows
+    store = Store.scratch(spark, data_dir, brief_logs=False)
+    plan = run(store, PlaceholderRule(dry_run=True, limit=limit)).plan.rows
     steps = [("delete", INVENTORY), ("update", LINES), ("increment", ORDERS)]
     described = [
         F.struct(

@@ -36,7 +36,7 @@ def finalize_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finalize, and show the five steps of each line, numbered by where they stand in the written log."""
-    log = run(Store.scratch(spark, data_dir), PlaceholderRule()).log
+    log = run(Store.scratch(spark, data_dir, brief_logs=False), PlaceholderRule()).log
     per_item = len(_ITEM_MESSAGES)
     return read_lines(spark, log.path, SECTION_SUFFIX, _item_messages).select(
         F.expr(f"(lineno - 1) DIV {per_item} + 1").alias("item_no"),

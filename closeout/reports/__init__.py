@@ -1,4 +1,4 @@
-"""Read-only reports. Each takes a session and a data folder or store, and returns a DataFrame."""
+"""Read-only reports. Each takes a session and the location of the tables, and returns a DataFrame."""
 
 from closeout.reports.ad_hoc import run_parameterized_query
 from closeout.reports.diagnosis import (

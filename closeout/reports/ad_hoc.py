@@ -8,8 +8,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from closeout.schema import CORE_TABLES
-from closeout.sources.snapshot import Snapshot
-from closeout.sources.store import Store, open_snapshot
+from closeout.sources.locations import open_source
+from closeout.sources.source import Source
+from closeout.sources.store import Store
 
 # The question asked most often: which orders have lines with a given flag that received something?
 RECEIVED_LINES_BY_ORDER = """
@@ -23,7 +24,7 @@ GROUP BY o.purchaseorderid, o.ponumber
 _OPEN_WITH_ANY_RECEIPT = {"finalized": 0, "received_above": 0}
 
 
-def query(snapshot: Snapshot, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+def query(source: Source, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Run a SELECT in which the three tables go by their names, and `:name` stands for a parameter.
 
     Spark binds the parameters as values, so they cannot alter the statement. The text becomes a
@@ -31,8 +32,8 @@ def query(snapshot: Snapshot, sql: str, parameters: Mapping[str, Any] | None = N
     """
     tables = ", ".join(f"{table.name} AS (SELECT * FROM {{{table.name}}})" for table in CORE_TABLES)
     body = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    frames = {table.name: snapshot.read(table) for table in CORE_TABLES}
-    return snapshot.spark.sql(f"WITH {tables} SELECT * FROM (\n{body}\n)", dict(parameters or {}), **frames)
+    frames = {table.name: source.read(table) for table in CORE_TABLES}
+    return source.spark.sql(f"WITH {tables} SELECT * FROM (\n{body}\n)", dict(parameters or {}), **frames)
 
 
 def run_parameterized_query(
@@ -43,5 +44,5 @@ def run_parameterized_query(
     version: int | None = None,
 ) -> DataFrame:
     """Read-only SQL with bound parameters, on the current tables or on one `version` of a store."""
-    snapshot = open_snapshot(spark, data_dir) if version is None else Store(spark, data_dir).version(version)
-    return query(snapshot, sql, parameters)
+    source = open_source(spark, data_dir) if version is None else Store(spark, data_dir).version(version)
+    return query(source, sql, parameters)

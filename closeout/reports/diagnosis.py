@@ -11,16 +11,16 @@ from closeout.functions import lines as line
 from closeout.operators.frames import stack
 from closeout.plans import selection
 from closeout.schema import ITEM_ID, LINE_ID, LINK, ORDER_ID
-from closeout.sources.snapshot import Snapshot
-from closeout.sources.store import open_snapshot
+from closeout.sources.locations import open_source
+from closeout.sources.source import Source
 
 
 def candidate_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How zero rows narrow down to lines to finalize, what kind of rows they are and what was received."""
-    snapshot = open_snapshot(spark, data_dir)
-    zero = selection.zero_rows(snapshot.inventory).groupBy("onorder").count()
+    source = open_source(spark, data_dir)
+    zero = selection.zero_rows(source.inventory).groupBy("onorder").count()
     linked = (
-        _linked_to_zero(snapshot)
+        _linked_to_zero(source)
         .groupBy(line.is_open().alias("is_open"), "has_order", line.receive_status().alias("status"))
         .count()
     )
@@ -35,22 +35,22 @@ def candidate_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_diagnosis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts that explain the zero rows left: by the flag of the lines linked to them, and those with no line."""
-    snapshot = open_snapshot(spark, data_dir)
-    linked = _linked_to_zero(snapshot).groupBy("finalized", "has_order").count()
+    source = open_source(spark, data_dir)
+    linked = _linked_to_zero(source).groupBy("finalized", "has_order").count()
     findings = [
         _tally_by(linked, F.format_string("linked_finalized_%s", "finalized")),
         _tally(linked, {"incomplete_finalizations": "finalized = 1 AND has_order"}),
-        _tally(_orphans(snapshot).groupBy().count(), {"orphan_zero_rows": "true"}),
-        _tally(_properly_finalized(snapshot).groupBy().count(), {"properly_finalized": "true"}),
+        _tally(_orphans(source).groupBy().count(), {"orphan_zero_rows": "true"}),
+        _tally(_properly_finalized(source).groupBy().count(), {"properly_finalized": "true"}),
     ]
     return stack(findings).withColumnRenamed("label", "finding")
 
 
 def finalized_pattern_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts and links of all lines per value of the flag, which shows what finalization does to a line."""
-    snapshot = open_snapshot(spark, data_dir)
+    source = open_source(spark, data_dir)
     return (
-        selection.mark_placeholder(snapshot.lines, snapshot.inventory)
+        selection.mark_placeholder(source.lines, source.inventory)
         .groupBy("finalized")
         .agg(
             F.when(line.is_finalized(), "Finalized").otherwise("Not Finalized").alias("status"),
@@ -65,9 +65,9 @@ def finalized_pattern_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_exclusion_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every inventory row, 'candidate' if a full run would delete it, or else the reason why it would not."""
-    snapshot = open_snapshot(spark, data_dir)
+    source = open_source(spark, data_dir)
     per_row = (
-        selection.mark_order(snapshot.lines.where(line.is_linked()), snapshot.orders)
+        selection.mark_order(source.lines.where(line.is_linked()), source.orders)
         .groupBy(F.col(LINK).alias(ITEM_ID))
         .agg(
             F.count("*").alias("linked_lines"),
@@ -91,37 +91,37 @@ def inventory_exclusion_reasons(spark: SparkSession, data_dir: str) -> DataFrame
         .when(F.col("not_received"), "not_received")
         .otherwise("other_linked")
     )
-    rows = snapshot.inventory.join(per_row, ITEM_ID, "left").fillna(0, ["linked_lines"])
+    rows = source.inventory.join(per_row, ITEM_ID, "left").fillna(0, ["linked_lines"])
     return rows.select(ITEM_ID, "linked_lines", reason.alias("reason"))
 
 
 def orphan_zero_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero rows that no line links to, which finalization will therefore never remove."""
     kind = F.when(F.col("onorder") == 1, "placeholder").otherwise("real inventory").alias("row_kind")
-    return _orphans(open_snapshot(spark, data_dir)).select(ITEM_ID, "onorder", "job", "dimensionstring", kind)
+    return _orphans(open_source(spark, data_dir)).select(ITEM_ID, "onorder", "job", "dimensionstring", kind)
 
 
 def incomplete_finalizations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines flagged as finalized whose empty placeholder is still there and still linked."""
-    lines = selection.half_finalized(open_snapshot(spark, data_dir))
+    lines = selection.half_finalized(open_source(spark, data_dir))
     return lines.select(LINE_ID, ORDER_ID, "ponumber", F.col(LINK).alias(ITEM_ID), "onorder")
 
 
 def properly_finalized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines in the state that finalization should leave: flagged, unlinked and on an existing order."""
-    lines = _properly_finalized(open_snapshot(spark, data_dir))
+    lines = _properly_finalized(open_source(spark, data_dir))
     status = line.receive_status().alias("receive_status")
     return lines.select(LINE_ID, ORDER_ID, "ponumber", "quantity", "quantityreceived", status)
 
 
 def state_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first few lines by id in each telling state, as a repeatable sample to look through."""
-    snapshot = open_snapshot(spark, data_dir)
+    source = open_source(spark, data_dir)
     samples = {
-        "received_open": (snapshot.lines.where(line.awaits_finalization()), 10),
-        "finalized_received": (snapshot.lines.where(line.is_finalized() & line.has_receipt()), 5),
-        "properly_finalized": (_properly_finalized(snapshot), 5),
-        "incomplete": (selection.half_finalized(snapshot), 10),
+        "received_open": (source.lines.where(line.awaits_finalization()), 10),
+        "finalized_received": (source.lines.where(line.is_finalized() & line.has_receipt()), 5),
+        "properly_finalized": (_properly_finalized(source), 5),
+        "incomplete": (selection.half_finalized(source), 10),
     }
     shown = [LINE_ID, ORDER_ID, LINK, "finalized", "quantity", "quantityreceived", "jobnumber", "dimensionstring"]
     return stack(
@@ -130,17 +130,17 @@ def state_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _linked_to_zero(snapshot: Snapshot) -> DataFrame:
-    return selection.mark_order(selection.with_zero_placeholder(snapshot.lines, snapshot.inventory), snapshot.orders)
+def _linked_to_zero(source: Source) -> DataFrame:
+    return selection.mark_order(selection.with_zero_placeholder(source.lines, source.inventory), source.orders)
 
 
-def _orphans(snapshot: Snapshot) -> DataFrame:
-    links = snapshot.lines.select(F.col(LINK).alias(ITEM_ID)).distinct()
-    return selection.zero_rows(snapshot.inventory).join(links, ITEM_ID, "left_anti")
+def _orphans(source: Source) -> DataFrame:
+    links = source.lines.select(F.col(LINK).alias(ITEM_ID)).distinct()
+    return selection.zero_rows(source.inventory).join(links, ITEM_ID, "left_anti")
 
 
-def _properly_finalized(snapshot: Snapshot) -> DataFrame:
-    return selection.with_order(snapshot.lines.where(line.is_properly_finalized()), snapshot.orders)
+def _properly_finalized(source: Source) -> DataFrame:
+    return selection.with_order(source.lines.where(line.is_properly_finalized()), source.orders)
 
 
 def _tally(counted: DataFrame, conditions: Mapping[str, str]) -> DataFrame:

@@ -10,20 +10,20 @@ from closeout.operators.graph import connected_groups, nearest_sources
 from closeout.operators.joins import matching, require
 from closeout.plans.selection import candidates
 from closeout.schema import INVENTORY, INVENTORY_LINKS, ITEM_ID, LEDGER, LINES, LINK, RUN_LOG_LINES, Table
+from closeout.sources.locations import open_source
 from closeout.sources.logged_runs import logged_deletions
 from closeout.sources.scratch import materialize
-from closeout.sources.snapshot import Snapshot
-from closeout.sources.store import open_snapshot
+from closeout.sources.source import Source
 
 ITEM_ID_COLUMNS = {LINES: [LINK], INVENTORY: [ITEM_ID], INVENTORY_LINKS: [ITEM_ID, "linkeditemid"], LEDGER: [ITEM_ID]}
 
 
 def deletion_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each inventory id that a committed run deleted, how many lines, links and transactions still name it."""
-    snapshot = open_snapshot(spark, data_dir)
-    deleted = materialize(logged_deletions(snapshot.read(RUN_LOG_LINES)).select(ITEM_ID).distinct()).rows
+    source = open_source(spark, data_dir)
+    deleted = materialize(logged_deletions(source.read(RUN_LOG_LINES)).select(ITEM_ID).distinct()).rows
     mentions = stack(
-        snapshot.read(table).select(
+        source.read(table).select(
             F.col(table.id_column).alias("row_id"),
             F.lit(table.name).alias("table_name"),
             F.explode(F.array(*columns)).alias(ITEM_ID),
@@ -48,17 +48,17 @@ def deletion_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deletion_impact_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id that a cascading delete of the candidates' placeholders would reach along inventory links."""
-    snapshot = open_snapshot(spark, data_dir)
-    reached = nearest_sources(_link_edges(snapshot), candidates(snapshot).select(LINK))
-    return _with_inventory(reached, snapshot).select(
+    source = open_source(spark, data_dir)
+    reached = nearest_sources(_link_edges(source), candidates(source).select(LINK))
+    return _with_inventory(reached, source).select(
         ITEM_ID, F.col("hops").cast("int"), F.col("source").alias("source_itemid"), "in_inventory", "quantity"
     )
 
 
 def linked_inventory_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every linked id with its group, named after its least id, and how many members the group has and lacks."""
-    snapshot = open_snapshot(spark, data_dir)
-    members = materialize(_with_inventory(connected_groups(_link_edges(snapshot)), snapshot).drop("quantity")).rows
+    source = open_source(spark, data_dir)
+    members = materialize(_with_inventory(connected_groups(_link_edges(source)), source).drop("quantity")).rows
     groups = members.groupBy("label").agg(
         F.min(ITEM_ID).alias("group_id"),
         F.count("*").alias("group_size"),
@@ -67,11 +67,11 @@ def linked_inventory_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return require(members, groups, "label").select(ITEM_ID, "group_id", "group_size", "missing_members")
 
 
-def _link_edges(snapshot: Snapshot) -> DataFrame:
-    edges = snapshot.read(INVENTORY_LINKS).selectExpr(f"{ITEM_ID} AS src", "linkeditemid AS dst")
+def _link_edges(source: Source) -> DataFrame:
+    edges = source.read(INVENTORY_LINKS).selectExpr(f"{ITEM_ID} AS src", "linkeditemid AS dst")
     return edges.where("src IS NOT NULL AND dst IS NOT NULL")
 
 
-def _with_inventory(nodes: DataFrame, snapshot: Snapshot) -> DataFrame:
-    present = snapshot.inventory.select(ITEM_ID, "quantity", F.lit(True).alias("in_inventory"))
+def _with_inventory(nodes: DataFrame, source: Source) -> DataFrame:
+    present = source.inventory.select(ITEM_ID, "quantity", F.lit(True).alias("in_inventory"))
     return nodes.withColumnRenamed("node", ITEM_ID).join(present, ITEM_ID, "left").fillna(False, ["in_inventory"])

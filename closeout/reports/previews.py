@@ -15,14 +15,14 @@ from closeout.plans.counters import counter_shifts
 from closeout.plans.finalization import FullReceiptRule, lines_per_order_number
 from closeout.plans.remediation import Remediation
 from closeout.schema import BACKUP_DUMP, CORE_TABLES, COUNTER, INVENTORY_LINKS, ITEM_ID, LEDGER, LINE_ID, LINK, ORDER_ID
-from closeout.sources.snapshot import Snapshot
+from closeout.sources.locations import open_source
+from closeout.sources.source import Source
 from closeout.sources.sql_dump import dumped_rows
-from closeout.sources.store import open_snapshot
 
 
 def finalize_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that are ready to finalize, each with its placeholder and its order's number."""
-    return selection.candidates(open_snapshot(spark, data_dir)).select(
+    return selection.candidates(open_source(spark, data_dir)).select(
         LINE_ID,
         ORDER_ID,
         "finalized",
@@ -37,20 +37,20 @@ def finalize_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finalize_preview_by_order_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines a run would finalize per printed order number, with the run's totals on every row."""
-    numbers = lines_per_order_number(selection.candidates(open_snapshot(spark, data_dir)))
+    numbers = lines_per_order_number(selection.candidates(open_source(spark, data_dir)))
     totals = F.struct(F.sum("line_count").alias("total_lines"), F.count("*").alias("total_numbers"))
     return numbers.withColumn("totals", overall(numbers, totals)).select("ponumber", "line_count", "totals.*")
 
 
 def top_order_numbers_to_finalize(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
     """The printed order numbers with the most lines ready to finalize."""
-    numbers = lines_per_order_number(selection.candidates(open_snapshot(spark, data_dir)))
+    numbers = lines_per_order_number(selection.candidates(open_source(spark, data_dir)))
     return leaderboard(numbers, [F.desc("line_count"), "ponumber"], size)
 
 
 def receipt_rule_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the any-receipt rule selects; `fully_received` marks the full-receipt rule's share."""
-    return selection.received_open_lines(open_snapshot(spark, data_dir)).select(
+    return selection.received_open_lines(open_source(spark, data_dir)).select(
         LINE_ID,
         ORDER_ID,
         "ponumber",
@@ -65,13 +65,13 @@ def receipt_rule_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partial_receipts(spark: SparkSession, data_dir: str, order_id: int | None = None) -> DataFrame:
     """The partly received open lines that the full-receipt rule leaves out, with what is still on order."""
-    left_out = FullReceiptRule(order_id=order_id).left_out(open_snapshot(spark, data_dir))
+    left_out = FullReceiptRule(order_id=order_id).left_out(open_source(spark, data_dir))
     return left_out.select(LINE_ID, ORDER_ID, LINK, "quantity", "quantityreceived", "ponumber", "remaining")
 
 
 def finalize_full_receipt_dry_run(spark: SparkSession, data_dir: str, order_id: int | None = None) -> DataFrame:
     """How many lines the full-receipt rule would finalize, and how many it would skip for each reason."""
-    plan = FullReceiptRule(order_id=order_id, dry_run=True).plan(open_snapshot(spark, data_dir))
+    plan = FullReceiptRule(order_id=order_id, dry_run=True).plan(open_source(spark, data_dir))
     outcome = F.coalesce("skip_reason", F.lit("Would finalize")).alias("outcome")
     outcomes = plan.groupBy(outcome).agg(F.count("*").alias("line_count"))
     return outcomes.withColumn("total_found", overall(outcomes, F.sum("line_count")))
@@ -79,9 +79,9 @@ def finalize_full_receipt_dry_run(spark: SparkSession, data_dir: str, order_id:
 
 def remediate_dry_run(spark: SparkSession, data_dir: str, line_id: int | None = None) -> DataFrame:
     """The lines that remediation would reopen, their orders' counters afterwards and the quantity restored."""
-    snapshot = open_snapshot(spark, data_dir)
-    short = Remediation(line_id=line_id).select(snapshot)
-    counters = snapshot.orders.join(counter_shifts(short, -1), ORDER_ID)
+    source = open_source(spark, data_dir)
+    short = Remediation(line_id=line_id).select(source)
+    counters = source.orders.join(counter_shifts(short, -1), ORDER_ID)
     after = counters.select(ORDER_ID, (F.col(COUNTER) + F.col("shift")).alias("counter_after"))
     total = overall(short, line.total("remaining")).alias("total_remaining")
     return require(short, after, ORDER_ID).select(LINE_ID, ORDER_ID, "ponumber", "remaining", "counter_after", total)
@@ -89,8 +89,8 @@ def remediate_dry_run(spark: SparkSession, data_dir: str, line_id: int | None =
 
 def rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines, counted by which of the three rules would finalize them and by how much has been received."""
-    snapshot = open_snapshot(spark, data_dir)
-    lines = selection.mark_placeholder(selection.mark_order(snapshot.lines, snapshot.orders), snapshot.inventory)
+    source = open_source(spark, data_dir)
+    lines = selection.mark_placeholder(selection.mark_order(source.lines, source.orders), source.inventory)
     any_receipt = line.awaits_finalization() & (F.col("onorder") == 1)
     rules = {
         "by_placeholder": line.is_open() & (F.col("inventory_quantity") == 0),
@@ -107,16 +107,16 @@ def safe_to_delete_check(spark: SparkSession, data_dir: str) -> DataFrame:
     It should be marked as on order, belong to one line only, have nothing left to receive, and be
     named neither by an inventory link nor by the ledger.
     """
-    snapshot = open_snapshot(spark, data_dir)
-    linked = selection.mark_order(selection.with_zero_placeholder(snapshot.lines, snapshot.inventory), snapshot.orders)
+    source = open_source(spark, data_dir)
+    linked = selection.mark_order(selection.with_zero_placeholder(source.lines, source.inventory), source.orders)
     per_placeholder = linked.groupBy(F.col(LINK).alias(ITEM_ID)).agg(
         F.bool_or(line.is_open() & F.col("has_order")).alias("to_delete"),
         F.bool_and(F.expr("onorder <=> 1")).alias("is_placeholder"),
         (F.count("*") == 1).alias("single_line"),
         F.bool_and(line.holds(line.is_covered())).alias("fully_received"),
     )
-    link_ends = snapshot.read(INVENTORY_LINKS).select(F.explode(F.array(ITEM_ID, "linkeditemid")).alias(ITEM_ID))
-    named = stack([link_ends, snapshot.read(LEDGER).select(ITEM_ID)]).distinct().withColumn("named", F.lit(True))
+    link_ends = source.read(INVENTORY_LINKS).select(F.explode(F.array(ITEM_ID, "linkeditemid")).alias(ITEM_ID))
+    named = stack([link_ends, source.read(LEDGER).select(ITEM_ID)]).distinct().withColumn("named", F.lit(True))
     return (
         per_placeholder.where("to_delete")
         .join(named, ITEM_ID, "left")
@@ -127,13 +127,13 @@ def safe_to_delete_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_preview_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row that restoring the SQL backup would lose, bring back or overwrite."""
-    snapshot = open_snapshot(spark, data_dir)
-    return restore_effects(snapshot, snapshot.read(BACKUP_DUMP))
+    source = open_source(spark, data_dir)
+    return restore_effects(source, source.read(BACKUP_DUMP))
 
 
-def restore_effects(snapshot: Snapshot, dump: DataFrame) -> DataFrame:
+def restore_effects(source: Source, dump: DataFrame) -> DataFrame:
     """`restore_preview_diff` for any dump."""
-    differences = stack(row_differences(table, snapshot.read(table), dumped_rows(dump, table)) for table in CORE_TABLES)
+    differences = stack(row_differences(table, source.read(table), dumped_rows(dump, table)) for table in CORE_TABLES)
     return differences.selectExpr(
         "table_name",
         "row_id",

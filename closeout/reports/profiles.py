@@ -1,6 +1,6 @@
 """Getting to know an undocumented database: its tables, columns, keys and undeclared foreign keys.
 
-These reports take the columns from the stored files, so they also see columns that nobody declared.
+These reports take the columns from the stored tables, so they also see columns that nobody declared.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from closeout.operators.frames import beside, stack
 from closeout.operators.ordering import leaderboard
 from closeout.operators.profiling import ColumnSet
 from closeout.schema import BIGINT, DATABASE_TABLES, INVENTORY, INVENTORY_LINKS, ITEM_ID, LINES, LINK, ORDERS, Table
-from closeout.sources.store import open_snapshot
+from closeout.sources.locations import open_source
 
 # Parts of column names that suggest what a column is about.
 FINALIZATION_WORDS = ("received", "final")
@@ -80,7 +80,7 @@ def key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finalized_column_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and distinct values of every line column per value of the flag, to see what finalization changes."""
-    lines = open_snapshot(spark, data_dir).read_as_stored([LINES])[LINES]
+    lines = open_source(spark, data_dir).read_as_stored(LINES)
     return (
         ColumnSet({LINES.name: lines}, by=["finalized"])
         .statistics()
@@ -167,7 +167,7 @@ def approx_reference_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, data_dir: str, without: Table | None = None) -> dict[Table, DataFrame]:
-    return open_snapshot(spark, data_dir).read_as_stored([table for table in DATABASE_TABLES if table != without])
+    return open_source(spark, data_dir).read_all_as_stored([table for table in DATABASE_TABLES if table != without])
 
 
 def _columns(tables: dict[Table, DataFrame], wanted: Callable[[StructField], bool]) -> dict[str, DataFrame]:

@@ -13,13 +13,13 @@ from closeout.operators.frames import overall, stack
 from closeout.operators.ordering import leaderboard
 from closeout.plans.selection import with_order
 from closeout.schema import LEDGER, LINE_ID, LINK, QUANTITY_TOTAL, SNAPSHOT_TIME
-from closeout.sources.snapshot import Snapshot
-from closeout.sources.store import open_snapshot
+from closeout.sources.locations import open_source
+from closeout.sources.source import Source
 
 
 def wrongly_finalized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finalized lines that received too little ('partial') or too much ('over'), with the total shortfall."""
-    wrong = _mismatches(open_snapshot(spark, data_dir)).where(line.is_finalized())
+    wrong = _mismatches(open_source(spark, data_dir)).where(line.is_finalized())
     is_short = F.col("remaining") > 0
     return wrong.select(
         LINE_ID,
@@ -35,22 +35,22 @@ def wrongly_finalized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_receipt_mismatches(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
     """The most pressing lines whose receipts differ from the order: open ones first, largest shortfall first."""
-    lines = _mismatches(open_snapshot(spark, data_dir))
+    lines = _mismatches(open_source(spark, data_dir))
     shown = lines.select(LINE_ID, "ponumber", "finalized", "quantity", "quantityreceived", "remaining")
     return leaderboard(shown, ["finalized", F.desc("remaining"), LINE_ID], size)
 
 
 def untracked_on_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs and materials for which the placeholders show another quantity on order than the lines expect."""
-    snapshot = open_snapshot(spark, data_dir)
+    source = open_source(spark, data_dir)
     group = ["job", "shapeid", "gradeid", "sizeid"]
     amounts = ["open_remaining", "finalized_remaining", "tracked"]
-    expected = snapshot.lines.withColumnRenamed("jobnumber", "job").select(
+    expected = source.lines.withColumnRenamed("jobnumber", "job").select(
         *group,
         F.when(line.is_open(), line.outstanding()).alias("open_remaining"),
         F.when(line.is_finalized() & line.is_partly_received(), line.remaining()).alias("finalized_remaining"),
     )
-    tracked = snapshot.inventory.where("onorder = 1").select(*group, F.col("quantity").alias("tracked"))
+    tracked = source.inventory.where("onorder = 1").select(*group, F.col("quantity").alias("tracked"))
     return (
         stack([expected, tracked])
         .where(F.coalesce(*amounts) != 0)
@@ -63,10 +63,10 @@ def untracked_on_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receipt_reconciliation(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Line ids whose received quantity is not what the ledger's receipts and returns before `as_of` add up to."""
-    snapshot = open_snapshot(spark, data_dir)
+    source = open_source(spark, data_dir)
     counts = feeds.is_receipt_or_return() & F.isnotnull(LINE_ID) & (feeds.movement_time() < feeds.moment(as_of))
-    movements = snapshot.read(LEDGER).where(counts).select("transactionid", LINE_ID, "quantity").distinct()
-    lines = snapshot.lines.select(LINE_ID, "quantityreceived", F.lit(True).alias("is_line"))
+    movements = source.read(LEDGER).where(counts).select("transactionid", LINE_ID, "quantity").distinct()
+    lines = source.lines.select(LINE_ID, "quantityreceived", F.lit(True).alias("is_line"))
     return (
         stack([lines, movements])
         .groupBy(LINE_ID)
@@ -81,6 +81,6 @@ def receipt_reconciliation(spark: SparkSession, data_dir: str, as_of: datetime =
     )
 
 
-def _mismatches(snapshot: Snapshot) -> DataFrame:
-    lines = with_order(snapshot.lines.where(line.has_receipt_mismatch()), snapshot.orders)
+def _mismatches(source: Source) -> DataFrame:
+    lines = with_order(source.lines.where(line.has_receipt_mismatch()), source.orders)
     return lines.withColumn("remaining", line.remaining())

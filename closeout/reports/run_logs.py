@@ -12,7 +12,7 @@ from closeout.operators.ordering import carry_forward
 from closeout.plans.finalization import verdicts
 from closeout.schema import INVENTORY_LOG, ITEM_ID, LINE_ID, RUN_LOG_LINES
 from closeout.sources import logged_runs
-from closeout.sources.store import open_snapshot
+from closeout.sources.locations import open_source
 
 # How a run ended, by the first of these kinds of message that its log holds.
 _ENDINGS = {
@@ -27,7 +27,7 @@ _COUNTED = {"processed_count": say.SUCCESSES, "skipped_count": (say.ANY_SKIP,),
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per logged run: when it ran, how many lines it handled and how it ended."""
-    return summarize_runs(open_snapshot(spark, data_dir).read(RUN_LOG_LINES))
+    return summarize_runs(open_source(spark, data_dir).read(RUN_LOG_LINES))
 
 
 def summarize_runs(log_lines: DataFrame) -> DataFrame:
@@ -62,9 +62,9 @@ def summarize_runs(log_lines: DataFrame) -> DataFrame:
 
 def deleted_ids_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inventory id that a committed run deleted, and whether the change log knows of a deletion."""
-    snapshot = open_snapshot(spark, data_dir)
+    source = open_source(spark, data_dir)
     deleted = (
-        logged_runs.logged_deletions(snapshot.read(RUN_LOG_LINES))
+        logged_runs.logged_deletions(source.read(RUN_LOG_LINES))
         .distinct()
         .groupBy(ITEM_ID)
         .agg(
@@ -73,7 +73,7 @@ def deleted_ids_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("stamp").alias("deleted_at"),
         )
     )
-    known = snapshot.read(INVENTORY_LOG).where("changetype = 'D'").select(ITEM_ID).distinct()
+    known = source.read(INVENTORY_LOG).where("changetype = 'D'").select(ITEM_ID).distinct()
     return deleted.join(known.withColumn("in_change_log", F.lit(True)), ITEM_ID, "left").fillna(False)
 
 
@@ -82,7 +82,7 @@ def logged_nonzero_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The messages about one line form a block, from its 'Processing' message up to the next.
     """
-    log_lines = open_snapshot(spark, data_dir).read(RUN_LOG_LINES)
+    log_lines = open_source(spark, data_dir).read(RUN_LOG_LINES)
     facts = logged_runs.committed_messages(log_lines, say.ANY_START, say.DELETING, say.INVENTORY_FOUND).select(
         "logfile",
         "lineno",
@@ -102,8 +102,8 @@ def logged_nonzero_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_logged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict from the present tables on each finalization that a committed run reported."""
-    snapshot = open_snapshot(spark, data_dir)
-    facts = logged_runs.committed_messages(snapshot.read(RUN_LOG_LINES), say.DELETING, *say.FINALIZATIONS).select(
+    source = open_source(spark, data_dir)
+    facts = logged_runs.committed_messages(source.read(RUN_LOG_LINES), say.DELETING, *say.FINALIZATIONS).select(
         "logfile",
         "lineno",
         say.field_of_any(LINE_ID, *say.FINALIZATIONS).alias(LINE_ID),
@@ -115,18 +115,18 @@ def verify_logged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.isnotnull(LINE_ID))
         .select("lineno", "logfile", LINE_ID, F.coalesce("named", "deleted_before").alias(ITEM_ID))
     )
-    tested = verdicts(claims, snapshot.lines, snapshot.inventory)
+    tested = verdicts(claims, source.lines, source.inventory)
     return tested.select("logfile", "lineno", LINE_ID, ITEM_ID, "verdict")
 
 
 def preview_versus_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each logged dry run, how many of its lines a run or someone else finalized, stay open or are gone."""
-    snapshot = open_snapshot(spark, data_dir)
-    log_lines = snapshot.read(RUN_LOG_LINES)
+    source = open_source(spark, data_dir)
+    log_lines = source.read(RUN_LOG_LINES)
     previews = logged_runs.messages_of_kind(log_lines, say.WOULD_FINALIZE)
     previewed = previews.select("logfile", say.WOULD_FINALIZE.field(LINE_ID).alias(LINE_ID)).distinct()
     by_runs = logged_runs.logged_finalizations(log_lines).select(LINE_ID).distinct()
-    followed = lookup(lookup(previewed, by_runs, LINE_ID, found="by_run"), snapshot.lines, LINE_ID, found="has_line")
+    followed = lookup(lookup(previewed, by_runs, LINE_ID, found="by_run"), source.lines, LINE_ID, found="has_line")
     fate = (
         F.when(F.col("by_run"), "by_tool")
         .when(line.is_finalized(), "by_others")

@@ -11,7 +11,7 @@ from closeout.operators.ordering import leaderboard
 from closeout.plans.finalization import PlaceholderRule
 from closeout.plans.selection import State, Tables
 from closeout.schema import CORE_TABLES, COUNTER, ORDER_ID
-from closeout.sources.store import open_snapshot
+from closeout.sources.locations import open_source
 
 _LINE_COUNTS = ("finalized_lines", "open_lines", "null_flag_lines", "needing_finalization")
 
@@ -43,13 +43,13 @@ def counter_sum(state: State) -> DataFrame:
 
 def overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of lines and inventory rows to compare before and after every run."""
-    counts = headline_counts(open_snapshot(spark, data_dir))
+    counts = headline_counts(open_source(spark, data_dir))
     return counts.select(*_LINE_COUNTS, "inventory_rows", "on_order_rows", "stock_rows", "zero_rows")
 
 
 def before_after_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each headline count before and after a full run. The run's own edits are applied, but not written."""
-    before, rule = open_snapshot(spark, data_dir), PlaceholderRule()
+    before, rule = open_source(spark, data_dir), PlaceholderRule()
     edits = {edit.table: edit for edit in rule.edits(rule.plan(before))}
     after = Tables(*[edits[table].apply(before.read(table)) for table in CORE_TABLES])
     metrics = [*_LINE_COUNTS, "inventory_rows", "on_order_rows", "zero_rows", "nonzero_rows"]
@@ -64,6 +64,6 @@ def before_after_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_orders_affected(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """The orders with the most received but open lines, beside their present counters."""
-    snapshot = open_snapshot(spark, data_dir)
-    backlog = snapshot.lines.where(line.awaits_finalization()).groupBy(ORDER_ID).agg(F.count("*").alias("line_count"))
-    return leaderboard(snapshot.orders.join(backlog, ORDER_ID), [F.desc("line_count"), ORDER_ID], size)
+    source = open_source(spark, data_dir)
+    backlog = source.lines.where(line.awaits_finalization()).groupBy(ORDER_ID).agg(F.count("*").alias("line_count"))
+    return leaderboard(source.orders.join(backlog, ORDER_ID), [F.desc("line_count"), ORDER_ID], size)

@@ -11,7 +11,7 @@ from closeout.operators.frames import overall, stack
 from closeout.operators.joins import matching
 from closeout.operators.ordering import last_per_key
 from closeout.schema import DATE, LINE_ID, LINE_LOG, ORDER_ID
-from closeout.sources.store import open_snapshot
+from closeout.sources.locations import open_source
 
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 1_000
@@ -26,7 +26,7 @@ def weekly_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     A line adds only the change in its state to the weeks in which it changed, and a running sum
     gives the levels. Both windows see at most one row per week, however busy a line or week is.
     """
-    entries = open_snapshot(spark, data_dir).read(LINE_LOG).where(feeds.is_change())
+    entries = open_source(spark, data_dir).read(LINE_LOG).where(feeds.is_change())
     states = {
         "finalized_lines": line.is_finalized(),
         "ready_lines": line.is_open() & line.is_fully_received(),
@@ -51,7 +51,7 @@ def weekly_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_finalization_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """By month of finalization, estimated percentiles of the seconds that lines waited once fully received."""
     milestones = (
-        open_snapshot(spark, data_dir)
+        open_source(spark, data_dir)
         .read(LINE_LOG)
         .where(feeds.is_write() & (line.is_fully_received() | line.is_finalized()))
         .groupBy(LINE_ID)
@@ -79,7 +79,7 @@ def approx_busiest_orders(spark: SparkSession, data_dir: str, share: float = BUS
     Removing copies from the whole log would shuffle all of it. A sketch estimates its size instead,
     counts that include the copies rule out the quiet orders, and only the rest are counted exactly.
     """
-    entries = open_snapshot(spark, data_dir).read(LINE_LOG).select("logid", ORDER_ID).where(F.isnotnull(ORDER_ID))
+    entries = open_source(spark, data_dir).read(LINE_LOG).select("logid", ORDER_ID).where(F.isnotnull(ORDER_ID))
     threshold = overall(entries, F.hll_sketch_estimate(F.hll_sketch_agg("logid", 14)) * share)
     contenders = entries.groupBy(ORDER_ID).count().where(F.col("count") >= threshold)
     counted = matching(entries, contenders, ORDER_ID).distinct().groupBy(ORDER_ID).count()

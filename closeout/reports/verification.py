@@ -10,14 +10,14 @@ from closeout.operators.joins import require, unmatched
 from closeout.plans import selection
 from closeout.plans.counters import with_line_counts
 from closeout.schema import COUNTER, LINE_ID, LINK, ORDER_ID
-from closeout.sources.store import open_snapshot
+from closeout.sources.locations import open_source
 
 
 def verify_lines(
     spark: SparkSession, data_dir: str, line_id: int | None = None, order_id: int | None = None
 ) -> DataFrame:
     """The finalization state of each line on an order, and whether its placeholder still exists."""
-    state = selection.within_order(open_snapshot(spark, data_dir), order_id)
+    state = selection.within_order(open_source(spark, data_dir), order_id)
     lines = state.lines if line_id is None else state.lines.where(F.col(LINE_ID) == line_id)
     link_state = F.when(F.isnull(LINK), "NONE").when(F.col("has_placeholder"), "EXISTS").otherwise("DELETED")
     return selection.mark_placeholder(selection.with_order(lines, state.orders), state.inventory).select(
@@ -36,7 +36,7 @@ def verify_lines(
 
 def verify_orders(spark: SparkSession, data_dir: str, order_id: int | None = None) -> DataFrame:
     """Each order's counter against its lines, and how many of their links resolve. A null counter never matches."""
-    state = selection.within_order(open_snapshot(spark, data_dir), order_id)
+    state = selection.within_order(open_source(spark, data_dir), order_id)
     orders = with_line_counts(
         state.orders,
         selection.mark_placeholder(state.lines, state.inventory),
@@ -49,23 +49,23 @@ def verify_orders(spark: SparkSession, data_dir: str, order_id: int | None = Non
 
 def counter_reconciliation(spark: SparkSession, data_dir: str, drift_only: bool = False) -> DataFrame:
     """Stored and actual counts for orders that have drifted and, unless `drift_only`, those with finalized lines."""
-    snapshot = open_snapshot(spark, data_dir)
-    orders = with_line_counts(snapshot.orders, snapshot.lines).withColumnRenamed("finalized_lines", "actual_finalized")
+    source = open_source(spark, data_dir)
+    orders = with_line_counts(source.orders, source.lines).withColumnRenamed("finalized_lines", "actual_finalized")
     compared = orders.withColumn("drift", F.col(COUNTER) - F.col("actual_finalized"))
     return compared.where("drift != 0" if drift_only else "drift != 0 OR actual_finalized > 0")
 
 
 def dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose link names an inventory row that does not exist."""
-    snapshot = open_snapshot(spark, data_dir)
-    lines = unmatched(snapshot.lines.where(line.is_linked()), selection.placeholders(snapshot.inventory), LINK)
+    source = open_source(spark, data_dir)
+    lines = unmatched(source.lines.where(line.is_linked()), selection.placeholders(source.inventory), LINK)
     return lines.select(LINE_ID, ORDER_ID, LINK, "finalized", "quantity", "quantityreceived")
 
 
 def open_lines_with_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line flagged open beside its placeholder, and whether that holds what the line still expects."""
-    snapshot = open_snapshot(spark, data_dir)
-    lines = require(snapshot.lines.where(line.is_flagged_open()), selection.placeholders(snapshot.inventory), LINK)
+    source = open_source(spark, data_dir)
+    lines = require(source.lines.where(line.is_flagged_open()), selection.placeholders(source.inventory), LINK)
     return lines.select(
         LINE_ID,
         "quantityreceived",
@@ -79,12 +79,12 @@ def open_lines_with_placeholders(spark: SparkSession, data_dir: str) -> DataFram
 
 def one_to_one_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that sizes the received but open lines, and says whether each has a placeholder of its own."""
-    snapshot = open_snapshot(spark, data_dir)
+    source = open_source(spark, data_dir)
     per_link = (
-        snapshot.lines.where(line.awaits_finalization())
+        source.lines.where(line.awaits_finalization())
         .groupBy(LINK)
         .agg(F.count("*").alias("lines"), *[F.sum(name).alias(name) for name in ("quantity", "quantityreceived")])
-        .join(selection.placeholders(snapshot.inventory).withColumn("resolves", F.lit(True)), LINK, "left")
+        .join(selection.placeholders(source.inventory).withColumn("resolves", F.lit(True)), LINK, "left")
     )
     linked = F.when(F.col("resolves"), F.col("lines"))
     totals = per_link.agg(

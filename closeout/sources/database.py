@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from closeout.errors import CloseoutError
 from closeout.operators.frames import conform
 from closeout.schema import SchemaError, Table
+from closeout.sources.source import Source
 
 SETTINGS_PREFIX = "spark.closeout.jdbc."
 
@@ -42,17 +43,15 @@ class Connection:
         finally:
             result.close()
 
+    def has_table(self, table_name: str) -> bool:
+        catalog, name = self._jdbc.getMetaData(), self._stored_name(table_name)
+        return bool(_column(catalog.getTables(self._jdbc.getCatalog(), None, name, None), "TABLE_NAME"))
+
     def primary_key(self, table_name: str) -> tuple[str, ...]:
         """The columns of a table's primary key, in lower case; none if it has no such key."""
-        catalog = self._jdbc.getMetaData()
-        stored_name = table_name.upper() if catalog.storesUpperCaseIdentifiers() else table_name
-        result, columns = catalog.getPrimaryKeys(self._jdbc.getCatalog(), None, stored_name), []
-        try:
-            while result.next():
-                columns.append(result.getString("COLUMN_NAME").lower())
-        finally:
-            result.close()
-        return tuple(columns)
+        catalog, name = self._jdbc.getMetaData(), self._stored_name(table_name)
+        columns = _column(catalog.getPrimaryKeys(self._jdbc.getCatalog(), None, name), "COLUMN_NAME")
+        return tuple(column.lower() for column in columns)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -68,12 +67,16 @@ class Connection:
         finally:
             self._jdbc.setAutoCommit(True)
 
+    def _stored_name(self, name: str) -> str:
+        return name.upper() if self._jdbc.getMetaData().storesUpperCaseIdentifiers() else name
+
 
-class Database:
+class Database(Source):
     """A database, described by the options of Spark's JDBC source: `url`, `user`, `password` and so on."""
 
     def __init__(self, spark: SparkSession, options: Mapping[str, str]):
         self.spark = spark
+        self.properties = {}
         # Left to itself, the MySQL connector reads the flags as booleans and so turns a 2 into a 1.
         self._options = {"numPartitions": str(CONNECTIONS), "fetchsize": "10000", "tinyInt1isBit": "false", **options}
 
@@ -89,19 +92,26 @@ class Database:
             raise CloseoutError(f"Set {SETTINGS_PREFIX}url to the JDBC address of the database")
         return cls(spark, options)
 
+    def has(self, table: Table) -> bool:
+        with self.connect() as connection:
+            return connection.has_table(table.name)
+
     def read(self, table: Table) -> DataFrame:
-        """`table` in its declared schema, read in parallel by ranges of its id. Filters are pushed down."""
-        stored = {name.lower() for name in self.read_as_stored(table.name).columns}
-        if missing := [name for name in table.columns if name not in stored]:
+        """`table` in its declared schema. Raises if the database lacks it or one of its columns."""
+        stored = self.read_as_stored(table)
+        if missing := [name for name in table.columns if name not in map(str.lower, stored.columns)]:
             raise SchemaError(f"{table.name}: the database lacks the columns {', '.join(missing)}")
+        return conform(stored, table.schema)
+
+    def read_as_stored(self, table: Table) -> DataFrame:
+        """`table`, read in parallel by ranges of its id. Filters are pushed down to the database."""
         with self.connect() as connection:
             low = connection.number(f"SELECT MIN({table.id_column}) FROM {table.name}")
             high = connection.number(f"SELECT MAX({table.id_column}) FROM {table.name}")
-        ranges = self._reader(table.name).options(partitionColumn=table.id_column, lowerBound=low, upperBound=high)
-        return conform(ranges.load(), table.schema)
+        return self._reader(table.name).options(partitionColumn=table.id_column, lowerBound=low, upperBound=high).load()
 
-    def read_as_stored(self, name: str) -> DataFrame:
-        """A table with the columns and types that the database gives it. Raises if there is none."""
+    def relation(self, name: str) -> DataFrame:
+        """Any table, view or subquery, over a single connection."""
         return self._reader(name).load()
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -124,3 +134,14 @@ class Database:
 
     def _reader(self, name: str) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options, dbtable=name)
+
+
+def _column(result: Any, name: str) -> list[str]:
+    """One column of a JDBC result set about the schema, which is then closed."""
+    values = []
+    try:
+        while result.next():
+            values.append(result.getString(name))
+    finally:
+        result.close()
+    return values

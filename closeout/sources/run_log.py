@@ -25,10 +25,11 @@ SECTION_SUFFIX = r"(\A|/)section-\d+(\.txt|/[^/]+)\z"
 
 
 class RunLog:
-    """A new log in the first free run folder of the day."""
+    """A new log in the first free run folder of the day. A `brief` one leaves out the items that went smoothly."""
 
-    def __init__(self, spark: SparkSession, logs_dir: str, name: str):
+    def __init__(self, spark: SparkSession, logs_dir: str, name: str, brief: bool = False):
         started = datetime.now()
+        self.brief = brief
         self._files = Files(spark, logs_dir)
         self.run_date = started.date()
         self.run_no = self._files.claim_numbered_folder(f"{logs_dir}/{self.run_date}_run")

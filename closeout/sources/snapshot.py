@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closeout.operators.frames import empty_frame
-from closeout.schema import INVENTORY, LINES, ORDERS, Table
-from closeout.session import side_by_side
+from closeout.schema import Table
 from closeout.sources.files import Files
+from closeout.sources.source import Source
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -26,7 +25,7 @@ def read_paths(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataF
 
 
 @dataclass(frozen=True, eq=False)
-class Snapshot:
+class Snapshot(Source):
     """The tables of a data folder, or one version of a store.
 
     `locations` names the files or folders of each table that a store keeps. All other tables,
@@ -40,18 +39,6 @@ class Snapshot:
     version: int = 0
     _frames: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
-    @property
-    def orders(self) -> DataFrame:
-        return self.read(ORDERS)
-
-    @property
-    def lines(self) -> DataFrame:
-        return self.read(LINES)
-
-    @property
-    def inventory(self) -> DataFrame:
-        return self.read(INVENTORY)
-
     def paths(self, table: Table) -> Sequence[str]:
         if self.keeps(table):
             return self.locations[table.name]
@@ -78,10 +65,8 @@ class Snapshot:
         """A table that a job keeps in the store; it is empty until the job first publishes it."""
         return self.read(table) if self.keeps(table) else empty_frame(self.spark, table.schema)
 
-    def read_as_stored(self, tables: Sequence[Table]) -> dict[Table, DataFrame]:
-        """The tables with whatever columns their files hold, in place of the declared ones."""
-        readers = [partial(self.spark.read.parquet, *self.paths(table)) for table in tables]
-        return dict(zip(tables, side_by_side(self.spark, readers)))
+    def read_as_stored(self, table: Table) -> DataFrame:
+        return self.spark.read.parquet(*self.paths(table))
 
     def read_unshared(self, table: Table, other: Snapshot) -> DataFrame:
         """The rows in files that `other` does not use. Files never change, so no other row differs."""
@@ -92,5 +77,5 @@ class Snapshot:
 
     def check_schemas(self, tables: Sequence[Table]) -> None:
         """Raise on a missing or mistyped column, which a declared schema alone would not reveal."""
-        for table, stored in self.read_as_stored(tables).items():
+        for table, stored in self.read_all_as_stored(tables).items():
             table.check(stored.schema)

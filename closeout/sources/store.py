@@ -48,18 +48,23 @@ class VersionConflictError(CloseoutError):
 
 
 class Store:
-    """A folder of published versions, with the drafts, logs and backups of the jobs run on them."""
+    """A folder of published versions, with the drafts, logs and backups of the jobs run on them.
 
-    def __init__(self, spark: SparkSession, root: str, few_files: int = FEW_FILES):
+    Runs log every step of every item. With `brief_logs`, they log their counts and the items that
+    need attention, and the stored plan is the record of the rest.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, few_files: int = FEW_FILES, brief_logs: bool = False):
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.absolute(root)
         self.few_files = few_files
+        self.brief_logs = brief_logs
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, data_dir: str) -> Store:
+    def create(cls, spark: SparkSession, root: str, data_dir: str, brief_logs: bool = False) -> Store:
         """Start a store whose first version is the tables of `data_dir`, which stay where they are."""
-        store = cls(spark, root)
+        store = cls(spark, root, brief_logs=brief_logs)
         source = open_snapshot(spark, data_dir)
         source.check_schemas(CORE_TABLES)
         locations = {**source.locations, **{table.name: source.paths(table) for table in CORE_TABLES}}
@@ -67,10 +72,12 @@ class Store:
         return store
 
     @classmethod
-    def scratch(cls, spark: SparkSession, data_dir: str | None = None) -> Store:
+    def scratch(cls, spark: SparkSession, data_dir: str | None = None, brief_logs: bool = True) -> Store:
         """A throwaway store in the shared checkpoint folder: empty, or starting from `data_dir`."""
         root = new_folder(spark, "store")
-        return cls(spark, root) if data_dir is None else cls.create(spark, root, data_dir)
+        if data_dir is None:
+            return cls(spark, root, brief_logs=brief_logs)
+        return cls.create(spark, root, data_dir, brief_logs)
 
     def latest_version(self) -> int:
         """The number of the current version, or 0. Versions have no gaps, so it is found by bisection."""

@@ -6,17 +6,21 @@ from datetime import date
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from closeout import reports
 from closeout.cli import main
 from closeout.errors import CloseoutError
 from closeout.jobs import database as jobs
 from closeout.jobs.runner import run
-from closeout.plans.finalization import PlaceholderRule
-from closeout.schema import BACKUP_DUMP, CORE_TABLES, COUNTER, ORDER_ID, ORDERS, SchemaError
+from closeout.jobs.write_back import OVERTAKEN, WriteBackError, run_in_database
+from closeout.plans.finalization import AnyReceiptRule, FullReceiptRule, PlaceholderRule
+from closeout.plans.remediation import Remediation
+from closeout.schema import BACKUP_DUMP, CORE_TABLES, COUNTER, LINE_ID, ORDER_ID, ORDERS, SchemaError
 from closeout.sources.database import SETTINGS_PREFIX, Database
+from closeout.sources.locations import LIVE_DATABASE
 from closeout.sources.store import Store, open_snapshot
 from tests.support import shop
 from tests.support.settings import settings
-from tests.support.tables import contents, frame, mapping, tuples, values
+from tests.support.tables import assert_same_table, contents, frame, log_messages, mapping, tuples, values
 
 
 @pytest.fixture
@@ -74,21 +78,54 @@ def test_import_fails_on_a_missing_column_or_table(database, store, damage, erro
     assert store.latest_version() == 1
 
 
-def test_write_back_does_what_a_run_on_a_store_does_and_only_once(database, store, capsys):
-    assert [main(["write-back", "--no-confirm"]) for _ in range(2)] == [0, 0]
-    assert capsys.readouterr().out == "Finalized 8 lines\nFinalized 0 lines\n"
-    assert held_by(database) == contents(run(store, PlaceholderRule()).after)
+@pytest.mark.parametrize("name", ["finalize_candidates", "verify_orders", "finalized_column_contrast"])
+def test_reports_read_the_database_like_a_folder(spark, database, shop_dir, name):
+    report = getattr(reports, name)
+    assert_same_table(report(spark, LIVE_DATABASE), report(spark, shop_dir).toArrow())
+
+
+@pytest.mark.parametrize(
+    ("command", "change"),
+    [
+        (["finalize"], PlaceholderRule()),
+        (["finalize", "--rule", "any-receipt"], AnyReceiptRule()),
+        (["finalize", "--rule", "full-receipt"], FullReceiptRule()),
+        (["finalize", "--rule", "full-receipt", "--include-partial"], FullReceiptRule(include_partial=True)),
+        (["remediate"], Remediation()),
+    ],
+)
+def test_write_back_does_what_a_run_on_a_store_does_and_only_once(database, store, tmp_path, capsys, command, change):
+    on_store = run(store, change)
+    for processed in (on_store.processed, 0):
+        assert main([*command, LIVE_DATABASE, "--logs", str(tmp_path / "logs"), "--no-confirm"]) == 0
+        assert f"Successfully processed: {processed}\n" in capsys.readouterr().out
+    assert held_by(database) == contents(on_store.after)
     with database.connect() as connection:
         assert connection.number("SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'") == len(CORE_TABLES)
 
 
-def test_a_stale_or_doubled_plan_counts_no_line_twice(database, store):
-    plan = PlaceholderRule().plan(store.current())
-    assert jobs.finalize_in_database(database, limit=1) == 1
-    execute(database, "UPDATE inventoryitems SET quantity = 4 WHERE itemid = 102")
+def test_a_dry_or_declined_run_leaves_the_database_alone(database, store, tmp_path):
+    assert run_in_database(database, PlaceholderRule(dry_run=True), str(tmp_path)).found == 8
+    assert run_in_database(database, PlaceholderRule(), str(tmp_path), confirm=lambda planned: False).verified == 0
+    assert held_by(database) == contents(store.current())
+
+
+def test_a_stale_or_doubled_plan_counts_no_line_twice(database, tmp_path, monkeypatch):
+    def let_other_clients_in(planned):
+        assert run_in_database(database, PlaceholderRule(limit=1), str(tmp_path)).verified == 1
+        execute(database, "UPDATE inventoryitems SET quantity = 4 WHERE itemid = 102")
+        return True
+
+    append = database.append
+    monkeypatch.setattr(database, "append", lambda name, rows: append(name, rows.union(rows)))
+    record = run_in_database(database, PlaceholderRule(), str(tmp_path), confirm=let_other_clients_in)
 
-    assert [jobs.write_back(database, plan.union(plan)) for _ in range(2)] == [6, 0]
+    assert (record.found, record.processed, record.verified) == (8, 6, 6)
+    assert values(record.plan.rows.where(f"skip_reason = '{OVERTAKEN}'"), LINE_ID) == [1, 2]
+    assert sum(message.startswith("SUCCESS") for message in log_messages(record.log)) == 6
     assert mapping(database.read(ORDERS), ORDER_ID, COUNTER) == {**shop.COUNTERS_AFTER_RUN, 10: 2}
+    assert run_in_database(database, Remediation(), str(tmp_path)).verified == 2
+    assert mapping(database.read(ORDERS), ORDER_ID, COUNTER) == {**shop.COUNTERS_AFTER_RUN, 10: 2, 30: 6, 40: 1}
 
 
 @pytest.mark.parametrize(
@@ -97,15 +134,15 @@ def test_a_stale_or_doubled_plan_counts_no_line_twice(database, store):
         (
             "CREATE TRIGGER reopen AFTER DELETE ON inventoryitems FOR EACH STATEMENT "
             "UPDATE purchaseorderitems SET finalized = 0 WHERE purchaseorderitemid = 13",
-            jobs.WriteBackError,
+            WriteBackError,
         ),
         ("ALTER TABLE purchaseorderitems ADD CHECK (purchaseorderitemid <> 13 OR finalized = 0)", Py4JJavaError),
     ],
 )
-def test_write_back_rolls_back_when_verification_or_a_statement_fails(database, store, obstacle, error):
+def test_write_back_rolls_back_when_verification_or_a_statement_fails(database, store, tmp_path, obstacle, error):
     execute(database, obstacle)
     with pytest.raises(error):
-        jobs.finalize_in_database(database)
+        run_in_database(database, PlaceholderRule(), str(tmp_path))
     assert held_by(database) == contents(store.current())
 
 
@@ -128,10 +165,10 @@ def test_a_whole_dump_is_restored_with_its_definitions(spark, empty_database, tm
 
     assert restored.row_counts == {"suppliers": 2, "notices": 2}
     assert values(restored.rejected.rows, "lineno") == [10]
-    suppliers = sorted(tuples(empty_database.read_as_stored("suppliers")))
+    suppliers = sorted(tuples(empty_database.relation("suppliers")))
     assert suppliers == [(1, "O'Hare", date(2020, 2, 29), 15.0), (2, None, None, None)]
-    assert tuples(empty_database.read_as_stored("rated")) == [(1,)]
+    assert tuples(empty_database.relation("rated")) == [(1,)]
     execute(empty_database, "INSERT INTO suppliers (id) VALUES (9)")
-    assert values(empty_database.read_as_stored("notices"), "supplier") == [2, 2, 9]
+    assert values(empty_database.relation("notices"), "supplier") == [2, 2, 9]
     with pytest.raises(Py4JJavaError, match="foreign key"):
         execute(empty_database, "INSERT INTO notices VALUES (77)")
