@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from closeout.functions import lines as line
 from closeout.operators.frames import stack
-from closeout.plans.selection import State, mark_placeholder
-from closeout.schema import LINE_ID, ORDER_ID
+from closeout.operators.joins import lookup
+from closeout.plans.selection import State, placeholders
+from closeout.schema import LINE_ID, LINK, ORDER_ID
 from closeout.session import side_by_side
 from closeout.sources.locations import open_source
 from closeout.sources.scratch import materialize, new_folder
@@ -54,13 +55,8 @@ def learn(state: State) -> FinalizedPattern:
     The inputs are yes-or-no questions, so the lines collapse into at most 2 ** 12 patterns per fold.
     The trees learn from those, weighted by their line counts, and the scores go back by broadcast.
     """
-    inputs = _inputs()
-    lines = mark_placeholder(state.lines.where(line.is_open() | line.is_finalized()), state.inventory).select(
-        LINE_ID,
-        line.holds(line.is_finalized()).alias("is_finalized"),
-        F.pmod(F.xxhash64(LINE_ID), FOLDS).alias("fold"),
-        sum(F.when(answer, 2**bit).otherwise(0) for bit, answer in enumerate(inputs.values())).alias("pattern"),
-    )
+    inputs = [*_line_inputs(), *_placeholder_inputs()]
+    lines = materialize(_line_patterns(state)).rows
     counted = materialize(lines.groupBy("fold", "pattern", "is_finalized").count(), lines=F.sum("count"))
     features = array_to_vector(F.array(*[F.getbit("pattern", F.lit(bit)) for bit in range(len(inputs))]))
 
@@ -86,18 +82,42 @@ def learn(state: State) -> FinalizedPattern:
     return FinalizedPattern(scores, dict(sorted(zip(inputs, shares), key=lambda item: -item[1])))
 
 
-def _inputs() -> dict[str, Column]:
+def _line_patterns(state: State) -> DataFrame:
+    """Each line's `fold`, and its answers as the bits of a `pattern`. They are packed before the join."""
+    own, linked = _line_inputs(), _placeholder_inputs()
+    lines = state.lines.where(line.is_open() | line.is_finalized()).select(
+        LINE_ID, LINK, line.holds(line.is_finalized()).alias("is_finalized"), _bits(own, 0).alias("own_bits")
+    )
+    inventory = placeholders(state.inventory).select(LINK, _bits(linked, len(own)).alias("linked_bits"))
+    return lookup(lines, inventory, LINK).selectExpr(
+        LINE_ID,
+        "is_finalized",
+        f"pmod(xxhash64({LINE_ID}), {FOLDS}) AS fold",
+        "own_bits + coalesce(linked_bits, 0) AS pattern",
+    )
+
+
+def _bits(answers: dict[str, Column], first_bit: int) -> Column:
+    return sum(F.when(answer, 2**bit).otherwise(0) for bit, answer in enumerate(answers.values(), start=first_bit))
+
+
+def _line_inputs() -> dict[str, Column]:
     return {
         "is_linked": line.is_linked(),
-        "placeholder_exists": F.col("has_placeholder"),
-        "placeholder_at_zero": F.expr("inventory_quantity = 0"),
-        "placeholder_holds_quantity": F.expr("inventory_quantity > 0"),
-        "placeholder_on_order": F.expr("onorder = 1"),
         "has_receipt": line.has_receipt(),
         "fully_received": line.is_covered(),
-        "over_received": line.remaining() < 0,
+        "over_received": F.expr("quantityreceived > quantity"),
         "orders_something": F.expr("quantity > 0"),
         "names_order": F.isnotnull(ORDER_ID),
         "names_job": F.isnotnull("jobnumber"),
         "names_material": F.expr("shapeid IS NOT NULL AND gradeid IS NOT NULL AND sizeid IS NOT NULL"),
     }
+
+
+def _placeholder_inputs() -> dict[str, Column]:
+    return {
+        "placeholder_exists": F.lit(True),
+        "placeholder_at_zero": F.expr("inventory_quantity = 0"),
+        "placeholder_holds_quantity": F.expr("inventory_quantity > 0"),
+        "placeholder_on_order": F.expr("onorder = 1"),
+    }

@@ -47,6 +47,13 @@ def predict_remainder_arrival(
     return score(cases.where(~is_past), model_dir)
 
 
+def score_open_remainders(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Score, with the model saved in `model_dir`, the open lines that are still waiting for their rest."""
+    source = open_source(spark, data_dir)
+    waiting = source.lines.where(line.is_open() & line.is_partly_received())
+    return score(partial_receipt_cases(source.read(LINE_LOG), waiting).join(waiting, LINE_ID, "left_semi"), model_dir)
+
+
 def partial_receipt_cases(line_log: DataFrame, lines: DataFrame) -> DataFrame:
     """Each line's first partial receipt, with what was known at that time and whether the rest `arrived`."""
     entries = line_log.where(feeds.is_write()).select(LINE_ID, *feeds.ENTRY_ORDER, "quantity", "quantityreceived")
@@ -90,6 +97,9 @@ def train(cases: DataFrame, model_dir: str) -> None:
 
 
 def score(cases: DataFrame, model_dir: str) -> DataFrame:
-    """The probability of arrival for `partial_receipt_cases`, by a saved model."""
+    """The probability of arrival for `partial_receipt_cases`, by a saved model.
+
+    A freshly fitted one would not do: its training summary holds the session, which tasks cannot carry.
+    """
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
     return PipelineModel.load(model_dir).transform(cases).select(LINE_ID, "partial_at", "arrived", probability)

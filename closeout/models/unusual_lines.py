@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from closeout.functions import feeds
 from closeout.functions import lines as line
-from closeout.operators.joins import lookup, require
+from closeout.operators.joins import lookup
 from closeout.operators.ordering import number_rows
 from closeout.plans import selection
 from closeout.schema import LINE_ID, LINE_LOG, LINK, ORDER_ID, SNAPSHOT_TIME
@@ -32,8 +32,13 @@ def discover_unusual_line_states(spark: SparkSession, data_dir: str, as_of: date
     described = materialize(line_traits(open_source(spark, data_dir), as_of))
     states = _scored_states(described.rows.groupBy(*traits).agg(F.count("*").alias("lines_alike")), traits)
     rarity = F.log2(described.count / F.col("lines_alike"))
-    scored = states.withColumns({"rarity": rarity, "score": rarity + F.col("surprise")})
-    ranked = number_rows(require(described.rows, scored, traits), [F.desc("score"), LINE_ID], "place")
+    state = F.xxhash64(*traits).alias("state")
+    scored = states.select(state, "*", rarity.alias("rarity"), (rarity + F.col("surprise")).alias("score"))
+
+    # The traits allow only some 30,000 states, however many lines there are.
+    known = F.broadcast(materialize(scored).rows)
+    lines = described.rows.select(LINE_ID, state).join(known, "state").select(LINE_ID, "state", "score")
+    ranked = number_rows(lines, [F.desc("score"), LINE_ID], "place").drop("score").join(known, "state")
     return ranked.select("place", LINE_ID, "score", "rarity", "surprise", "oddest_pair", "lines_alike", *traits)
 
 
@@ -47,15 +52,20 @@ def line_traits(source: Source, as_of: datetime) -> DataFrame:
 
 def _histories(source: Source, as_of: datetime) -> DataFrame:
     entries = source.read(LINE_LOG).where(feeds.is_change() & (F.col("changedat") < feeds.moment(as_of)))
-    position, state = F.struct(*feeds.ENTRY_ORDER), F.when(feeds.is_write(), F.struct(*_LOGGED_VALUES))
+    time, state = F.col("changedat"), F.when(feeds.is_write(), _logged_state()).alias("state")
     return entries.groupBy(LINE_ID).agg(
         F.bool_or(F.expr("changetype = 'I'")).alias("was_inserted"),
         (F.min(ORDER_ID) != F.max(ORDER_ID)).alias("was_moved"),
-        (F.min(F.when(line.is_finalized(), position)) < F.max(F.when(line.is_open(), position))).alias("was_reopened"),
-        F.max_by(state, position).alias("last_logged"),
+        (F.min(F.when(line.is_finalized(), time)) < F.max(F.when(line.is_open(), time))).alias("was_reopened"),
+        F.max(F.struct(*feeds.ENTRY_ORDER, state))["state"].alias("last_logged"),
     )
 
 
+def _logged_state() -> Column:
+    """A fingerprint of the values that a line and its log entries share."""
+    return F.xxhash64(*_LOGGED_VALUES, *map(F.isnull, _LOGGED_VALUES))
+
+
 def _traits() -> dict[str, Column]:
     return {
         "flag": _first_true("other", null=F.isnull("finalized"), open=line.is_open(), finalized=line.is_finalized()),
@@ -88,7 +98,7 @@ def _traits() -> dict[str, Column]:
             reopened=F.col("was_reopened"),
             moved=F.col("was_moved"),
             never_inserted=~F.col("was_inserted"),
-            differs=F.col("last_logged") != F.struct(*_LOGGED_VALUES),
+            differs=F.col("last_logged") != _logged_state(),
         ),
     }
 
@@ -98,7 +108,7 @@ def _first_true(otherwise: str, **conditions: Column) -> Column:
 
 
 def _scored_states(states: DataFrame, traits: list[str]) -> DataFrame:
-    """Add `surprise` and `oddest_pair`. The traits allow only some 30,000 states, however many lines there are."""
+    """Add `surprise` and `oddest_pair`. The windows run over the states, not over the lines."""
     pairs = [
         f"named_struct('pair', {number}, 'a', '{a}=' || {a}, 'b', '{b}=' || {b})"
         for number, (a, b) in enumerate(combinations(traits, 2))

@@ -60,6 +60,11 @@ def test_remainder_model_beats_the_missing_share_and_can_be_used_again(spark, ge
     without_hindsight = mapping(remainder_arrival.score(cases, model_dir), LINE_ID, "probability")
     assert without_hindsight and without_hindsight.items() <= probabilities.items()
 
+    waiting = mapping(models.score_open_remainders(spark, generated_dir, model_dir), LINE_ID, "probability")
+    recent = waiting.keys() & probabilities.keys()
+    assert recent and all(waiting[line] == probabilities[line] for line in recent)
+    assert waiting.keys().isdisjoint(values(source.lines.where("finalized = 1"), LINE_ID))
+
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_no_line_is_dropped_or_left_without_a_probability(spark, request, folder):
