@@ -9,8 +9,10 @@ from pyspark.sql import SparkSession
 
 from closeout import models, rehearsals, reports
 from closeout.cli.common import Commands, Handler, add_command, add_output_options, open_store, output, typed_assignment
-from closeout.errors import CloseoutError
+from closeout.jobs.audit import version_differences
+from closeout.operators.changes import cell_differences
 from closeout.reports.run_logs import summarize_runs
+from closeout.reports.summaries import compare_counts
 from closeout.schema import LINE_ID
 from closeout.sources.run_log import read_run_logs
 
@@ -35,6 +37,11 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("name", help="a table of the current version, such as one that a stream keeps")
     add_output_options(parser)
 
+    parser = add_command(commands, "diff", diff, "store")
+    parser.add_argument("old", type=int, help="number of the earlier version")
+    parser.add_argument("new", type=int, help="number of the later version")
+    add_output_options(parser)
+
     add_output_options(add_command(commands, "runs", past_runs, "store"))
 
 
@@ -67,10 +74,14 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def table(spark: SparkSession, args: Namespace) -> None:
     """Show a table of a store."""
-    locations = open_store(spark, args).current().locations
-    if not locations.get(args.name):
-        raise CloseoutError(f"No rows under the name {args.name}; the store has {', '.join(sorted(locations))}")
-    output(spark.read.parquet(*locations[args.name]), args)
+    output(open_store(spark, args).current().read_named(args.name), args)
+
+
+def diff(spark: SparkSession, args: Namespace) -> None:
+    """Compare two versions of a store: their headline counts, and every value that differs."""
+    old, new = map(open_store(spark, args).version, (args.old, args.new))
+    compare_counts(old, new).orderBy("metric").show(truncate=False)
+    output(cell_differences(version_differences(old, new)), args)
 
 
 def past_runs(spark: SparkSession, args: Namespace) -> None:

@@ -11,6 +11,7 @@ from closeout.cli.common import Commands, add_command, open_store
 from closeout.errors import CloseoutError
 from closeout.jobs.backfill import backfill
 from closeout.jobs.batches import BATCHED_LINES, work_off_backlog
+from closeout.jobs.compaction import compact
 from closeout.jobs.concurrent import finalize_approved
 from closeout.jobs.database import import_database
 from closeout.jobs.log_ingest import ingest_logs
@@ -52,6 +53,7 @@ def add_commands(commands: Commands) -> None:
     parser = add_command(commands, "ingest-logs", ingest, "store")
     parser.add_argument("--logs", required=True, help="folder of text logs")
     add_command(commands, "backfill", backfill_log, "store", "data")
+    add_command(commands, "compact", compact_table, "store").add_argument("name", help="a table of the current version")
 
     parser = add_command(commands, "stream", stream, "store", "data")
     parser.add_argument("--job", required=True, choices=STREAMS)
@@ -108,6 +110,11 @@ def backfill_log(spark: SparkSession, args: Namespace) -> None:
     print(f"Added {added.count} entries")
 
 
+def compact_table(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table that has gathered many small files."""
+    print(f"Published version {compact(open_store(spark, args), args.name).version}")
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Follow a feed, going on from where the job last stopped."""
     job = STREAMS[args.job]

@@ -40,7 +40,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 def _leaders(edges: DataFrame) -> DataFrame:
     """Label each node with the lowest among itself and its neighbours, and then with that node's own label."""
     lower_end = "IF(xxhash64(src) < xxhash64(dst), src, dst)"
-    offers = edges.selectExpr("explode(array(src, dst)) AS node", f"{lower_end} AS label")
+    offers = edges.selectExpr("explode(array(src, dst)) AS node", f"{lower_end} AS label").where("node IS NOT NULL")
     lowest = offers.groupBy("node").agg(F.min_by("label", F.xxhash64("label")).alias("label"))
     return _relabel(lowest, lowest)
 

@@ -72,12 +72,12 @@ def carry_forward(
 ) -> DataFrame:
     """Add, for each `new: source` of `carried`, the latest non-null source value up to the row.
 
-    Rows at the same position of a group are taken to be copies, and one is kept. A group is cut
-    into stretches of consecutive positions that are filled independently. What a stretch inherits
-    is worked out from one summary row per stretch.
+    Rows at the same position of a group have to be copies, and one is kept. A group is cut into
+    stretches of consecutive positions that are filled independently. What a stretch inherits is
+    worked out from one summary row per stretch.
     """
     stretches = [group, "_stretch"]
-    cut = rows.withColumn("_stretch", F.expr(f"{position} DIV {stretch}"))
+    cut = rows.distinct().withColumn("_stretch", F.expr(f"{position} DIV {stretch}"))
 
     closing = [
         F.max_by(source, F.when(F.col(source).isNotNull(), F.col(position))).alias(new)
@@ -90,12 +90,6 @@ def carry_forward(
         .withColumns({new: F.last(new, ignorenulls=True).over(earlier) for new in carried})
     )
 
-    within = Window.partitionBy(*stretches).orderBy(position)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(*stretches).orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = {new: F.coalesce(F.last(source, ignorenulls=True).over(so_far), new) for new, source in carried.items()}
-    return (
-        cut.join(inherited, stretches, "left")
-        .withColumns({**filled, "_copy": F.lag(position).over(within).eqNullSafe(F.col(position))})
-        .where(~F.col("_copy"))
-        .drop("_stretch", "_copy")
-    )
+    return cut.join(inherited, stretches).withColumns(filled).drop("_stretch")

@@ -13,6 +13,7 @@ from closeout.rehearsals.finalization import (
     finalize_in_batches,
     finalize_limited_run,
     finalize_run,
+    finalize_run_summary,
     finalize_single_order_run,
 )
 from closeout.rehearsals.records import (
@@ -33,6 +34,7 @@ from closeout.rehearsals.repairs import (
     cleanup_incomplete_finalizations,
     finalize_then_remediate,
     maintenance_cycle,
+    remediate_before_after,
     remediate_partial_run,
     repair_order_counters,
 )
@@ -51,6 +53,7 @@ __all__ = [
     "finalize_limited_run",
     "finalize_restart_after_stop",
     "finalize_run",
+    "finalize_run_summary",
     "finalize_single_order_run",
     "finalize_then_remediate",
     "incremental_candidates",
@@ -58,6 +61,7 @@ __all__ = [
     "maintenance_cycle",
     "merge_line_changes",
     "post_receipts",
+    "remediate_before_after",
     "remediate_partial_run",
     "repair_order_counters",
     "restore_from_backup",

@@ -9,11 +9,12 @@ from closeout.functions import lines as line
 from closeout.jobs.batches import BATCHED_LINES, work_off_backlog
 from closeout.jobs.concurrent import finalize_approved
 from closeout.jobs.runner import run
+from closeout.operators.frames import stack
 from closeout.plans import selection
 from closeout.plans.catch_up import ChangeLogMerge
 from closeout.plans.change import takes_effect
 from closeout.plans.counters import with_line_counts
-from closeout.plans.finalization import NOT_FOUND, AnyReceiptRule, FullReceiptRule, PlaceholderRule
+from closeout.plans.finalization import NOT_FOUND, RULES, AnyReceiptRule, FullReceiptRule, PlaceholderRule
 from closeout.rehearsals.published import mark_present, with_counter, with_line_values
 from closeout.schema import COUNTER, INVENTORY, ITEM_ID, LINE_ID, LINES, LINK, ORDER_ID, ORDERS
 from closeout.sources.store import Store
@@ -89,6 +90,15 @@ def finalize_full_receipt_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_line_values(selected, outcome.after).select(*selected.columns, "finalized", LINK, COUNTER)
 
 
+def finalize_run_summary(spark: SparkSession, data_dir: str, rule: str = FullReceiptRule.rule) -> DataFrame:
+    """Run a rule, and show how many lines it found, processed and verified, and how many it skipped for each reason."""
+    outcome = run(Store.scratch(spark, data_dir), RULES[rule]())
+    figures = {"found": outcome.found, "processed": outcome.processed, "verified": outcome.verified}
+    totals = spark.range(1).select(*[F.lit(figure).cast("bigint").alias(name) for name, figure in figures.items()])
+    skipped = outcome.skip_reasons().selectExpr("'skipped' AS metric", "skip_reason", "count AS line_count")
+    return stack([skipped, totals.unpivot([], list(figures), "metric", "line_count")])
+
+
 def finalize_forced_partial_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close partly received lines on purpose, and show the warnings that stand in for the quantity guards."""
     outcome = run(Store.scratch(spark, data_dir), FullReceiptRule(include_partial=True))

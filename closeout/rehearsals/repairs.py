@@ -13,7 +13,7 @@ from closeout.plans.finalization import AnyReceiptRule
 from closeout.plans.remediation import Remediation
 from closeout.plans.repairs import CounterRepair, LinkCleanup
 from closeout.rehearsals.published import mark_present, with_line_values, with_placeholder_quantity
-from closeout.reports.summaries import counter_sum, headline_counts
+from closeout.reports.summaries import compare_counts, counter_sum, headline_counts
 from closeout.schema import COUNTER, INVENTORY, ITEM_ID, LINE_ID, LINK, ORDER_ID
 from closeout.sources.store import Store
 
@@ -26,6 +26,12 @@ def remediate_partial_run(spark: SparkSession, data_dir: str, line_id: int | Non
     return reopened.join(outcome.after.inventory, ITEM_ID).select(LINE_ID, "finalized", COUNTER, *INVENTORY.columns)
 
 
+def remediate_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reopen the lines that were finalized short, and show the headline counts of the two published versions."""
+    outcome = run(Store.scratch(spark, data_dir), Remediation())
+    return compare_counts(outcome.before, outcome.after)
+
+
 def finalize_then_remediate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the any-receipt rule and then undo its damage. Shows the lines that either run changed."""
     store = Store.scratch(spark, data_dir)

@@ -28,6 +28,7 @@ from closeout.reports.profiles import (
     approx_column_cardinality,
     approx_reference_overlap,
     column_profile,
+    describe_columns,
     explore_tables,
     finalized_column_contrast,
     inventory_reference_discovery,
@@ -71,6 +72,7 @@ __all__ = [
     "deleted_ids_from_logs",
     "deletion_impact_reach",
     "deletion_impact_report",
+    "describe_columns",
     "explore_tables",
     "finalize_candidates",
     "finalize_full_receipt_dry_run",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,26 +24,35 @@ def candidate_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(line.is_open().alias("is_open"), "has_order", line.receive_status().alias("status"))
         .count()
     )
-    line_steps = {"linked_lines": "true", "open_lines": "is_open", "with_order": "is_open AND has_order"}
-    sections = {
-        "funnel": _tally(zero, {"zero_rows": "true"}).unionByName(_tally(linked, line_steps)),
-        "on_order": _tally_by(zero, F.coalesce(F.col("onorder").cast("string"), F.lit("NULL"))),
-        "receive_status": _tally_by(linked, F.when(F.col("is_open"), F.col("status"))),
-    }
-    return stack(rows.select(F.lit(name).alias("report_section"), "*") for name, rows in sections.items())
+
+    def entry(section: str, label: Column | str) -> Column:
+        return F.struct(F.lit(section).alias("report_section"), F.lit(label).alias("label"))
+
+    step = {name: entry("funnel", name) for name in ("zero_rows", "linked_lines", "open_lines", "with_order")}
+    zero_labels = [step["zero_rows"], entry("on_order", F.expr("coalesce(string(onorder), 'NULL')"))]
+    line_labels = [
+        step["linked_lines"],
+        F.when(F.col("is_open"), step["open_lines"]),
+        F.when(F.col("is_open") & F.col("has_order"), step["with_order"]),
+        F.when(F.col("is_open"), entry("receive_status", F.col("status"))),
+    ]
+    return _tally(spark, [(zero, zero_labels), (linked, line_labels)], step.values()).select("label.*", "row_count")
 
 
 def state_diagnosis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts that explain the zero rows left: by the flag of the lines linked to them, and those with no line."""
     source = open_source(spark, data_dir)
-    linked = _linked_to_zero(source).groupBy("finalized", "has_order").count()
-    findings = [
-        _tally_by(linked, F.format_string("linked_finalized_%s", "finalized")),
-        _tally(linked, {"incomplete_finalizations": "finalized = 1 AND has_order"}),
-        _tally(_orphans(source).groupBy().count(), {"orphan_zero_rows": "true"}),
-        _tally(_properly_finalized(source).groupBy().count(), {"properly_finalized": "true"}),
+    incomplete, orphaned, proper = map(F.lit, ("incomplete_finalizations", "orphan_zero_rows", "properly_finalized"))
+    line_labels = [
+        F.format_string("linked_finalized_%s", "finalized"),
+        F.when(line.is_finalized() & F.col("has_order"), incomplete),
     ]
-    return stack(findings).withColumnRenamed("label", "finding")
+    groups = [
+        (_linked_to_zero(source).groupBy("finalized", "has_order").count(), line_labels),
+        (_orphans(source).groupBy().count(), [orphaned]),
+        (_properly_finalized(source).groupBy().count(), [proper]),
+    ]
+    return _tally(spark, groups, [incomplete, orphaned, proper]).withColumnRenamed("label", "finding")
 
 
 def finalized_pattern_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,12 +152,10 @@ def _properly_finalized(source: Source) -> DataFrame:
     return selection.with_order(source.lines.where(line.is_properly_finalized()), source.orders)
 
 
-def _tally(counted: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
-    """One row per label, even at 0, that sums the `count` of the groups which meet its condition."""
-    sums = [f"coalesce(sum(IF({condition}, count, 0)), 0) AS {label}" for label, condition in conditions.items()]
-    return counted.selectExpr(*sums).unpivot([], list(conditions), "label", "row_count")
-
-
-def _tally_by(counted: DataFrame, label: Column) -> DataFrame:
-    """One row per non-null label that occurs, with the sum of its groups' `count`."""
-    return counted.groupBy(label.alias("label")).agg(F.sum("count").alias("row_count")).dropna(subset="label")
+def _tally(spark: SparkSession, groups: list[tuple[DataFrame, list[Column]]], always: Iterable[Column]) -> DataFrame:
+    """Add the `count` of each group to all of its non-null labels. The labels in `always` appear even at 0."""
+    nothing = (spark.range(1).selectExpr("0L AS count"), list(always))
+    labelled = stack(
+        counted.select(F.explode(F.array(*labels)).alias("label"), "count") for counted, labels in [*groups, nothing]
+    )
+    return labelled.where("label IS NOT NULL").groupBy("label").agg(F.sum("count").alias("row_count"))

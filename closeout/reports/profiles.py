@@ -15,7 +15,19 @@ from pyspark.sql.types import StructField
 from closeout.operators.frames import beside, stack
 from closeout.operators.ordering import leaderboard
 from closeout.operators.profiling import ColumnSet
-from closeout.schema import BIGINT, DATABASE_TABLES, INVENTORY, INVENTORY_LINKS, ITEM_ID, LINES, LINK, ORDERS, Table
+from closeout.schema import (
+    BIGINT,
+    DATABASE_TABLES,
+    INT,
+    INVENTORY,
+    INVENTORY_LINKS,
+    ITEM_ID,
+    LINES,
+    LINK,
+    ORDERS,
+    TEXT,
+    Table,
+)
 from closeout.sources.locations import open_source
 
 # Parts of column names that suggest what a column is about.
@@ -47,6 +59,22 @@ def explore_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(describe(table, rows) for table, rows in _stored(spark, data_dir).items())
 
 
+def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column with its position and type, whether it is the table's key, its nulls and its longest text."""
+
+    def measure(table: Table, position: int, field: StructField) -> list[Column]:
+        longest = F.max(F.length(field.name)) if field.dataType == TEXT else F.lit(None).cast(INT)
+        return [
+            F.lit(position).alias("position"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.lit(field.name.lower() in table.key).alias("is_key"),
+            _null_count(field),
+            longest.alias("max_length"),
+        ]
+
+    return _per_column(_stored(spark, data_dir), measure)
+
+
 def table_samples(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """The first rows of each table by its id, whole and as JSON, to see what its values look like."""
 
@@ -121,21 +149,14 @@ def inventory_reference_discovery(spark: SparkSession, data_dir: str) -> DataFra
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct values in every column, from one pass that shuffles only sketches."""
 
-    def measure(name: str) -> Column:
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS)
-        return F.struct(
-            F.lit(name.lower()).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-        )
+    def measure(table: Table, position: int, field: StructField) -> list[Column]:
+        # The sketch takes integers as they are. It refuses most other types and passes over empty text.
+        hashed = F.when(F.isnotnull(field.name), F.xxhash64(field.name))
+        sketch = F.hll_sketch_agg(field.name if field.dataType in (INT, BIGINT) else hashed, SKETCH_BITS)
+        estimate = F.hll_sketch_estimate(sketch).alias("distinct_estimate")
+        return [F.count("*").alias("row_count"), _null_count(field), estimate]
 
-    return stack(
-        rows.agg(F.array(*map(measure, rows.columns)).alias("columns")).select(
-            F.lit(table.name).alias("table_name"), F.inline("columns")
-        )
-        for table, rows in _stored(spark, data_dir).items()
-    )
+    return _per_column(_stored(spark, data_dir), measure)
 
 
 def approx_reference_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +188,28 @@ def approx_reference_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, data_dir: str, without: Table | None = None) -> dict[Table, DataFrame]:
-    return open_source(spark, data_dir).read_all_as_stored([table for table in DATABASE_TABLES if table != without])
+    source = open_source(spark, data_dir)
+    return source.read_all_as_stored([table for table in DATABASE_TABLES if table != without and source.has(table)])
+
+
+def _per_column(
+    tables: dict[Table, DataFrame], measure: Callable[[Table, int, StructField], list[Column]]
+) -> DataFrame:
+    """One row per column with the aggregates that `measure` gives for it, from one pass over each table."""
+
+    def measured(table: Table, rows: DataFrame) -> DataFrame:
+        columns = [
+            F.struct(F.lit(field.name.lower()).alias("column_name"), *measure(table, position, field))
+            for position, field in enumerate(rows.schema, start=1)
+        ]
+        totals = rows.agg(F.array(*columns).alias("columns"))
+        return totals.select(F.lit(table.name).alias("table_name"), F.inline("columns"))
+
+    return stack(measured(table, rows) for table, rows in tables.items())
+
+
+def _null_count(field: StructField) -> Column:
+    return F.expr(f"count(*) - count(`{field.name}`)").alias("null_count")
 
 
 def _columns(tables: dict[Table, DataFrame], wanted: Callable[[StructField], bool]) -> dict[str, DataFrame]:

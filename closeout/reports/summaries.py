@@ -51,7 +51,11 @@ def before_after_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each headline count before and after a full run. The run's own edits are applied, but not written."""
     before, rule = open_source(spark, data_dir), PlaceholderRule()
     edits = {edit.table: edit for edit in rule.edits(rule.plan(before))}
-    after = Tables(*[edits[table].apply(before.read(table)) for table in CORE_TABLES])
+    return compare_counts(before, Tables(*[edits[table].apply(before.read(table)) for table in CORE_TABLES]))
+
+
+def compare_counts(before: State, after: State) -> DataFrame:
+    """Each headline count in two states of the tables, such as two versions of a store, and its change."""
     metrics = [*_LINE_COUNTS, "inventory_rows", "on_order_rows", "zero_rows", "nonzero_rows"]
     states = {"value_before": before, "value_after": after}
     return (

@@ -9,6 +9,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closeout.errors import CloseoutError
 from closeout.operators.frames import empty_frame
 from closeout.schema import Table
 from closeout.sources.files import Files
@@ -65,6 +66,12 @@ class Snapshot(Source):
         """A table that a job keeps in the store; it is empty until the job first publishes it."""
         return self.read(table) if self.keeps(table) else empty_frame(self.spark, table.schema)
 
+    def read_named(self, name: str) -> DataFrame:
+        """Any table that the store keeps, with the columns of its files."""
+        if not self.locations.get(name):
+            raise CloseoutError(f"No rows under the name {name}; the store has {', '.join(sorted(self.locations))}")
+        return self.spark.read.parquet(*self.locations[name])
+
     def read_as_stored(self, table: Table) -> DataFrame:
         return self.spark.read.parquet(*self.paths(table))
 

@@ -30,6 +30,7 @@ def test_a_dry_run_can_be_approved_and_then_undone(closeout, shop_dir, tmp_path)
     assert "Total items found: 3" in preview and "Published version: none" in preview
 
     assert "Verified: 3" in closeout("finalize-approved", tmp_path, "--plan", re.search("Plan: (.*)", preview)[1])
+    assert re.search(r"finalized_lines *\|3 *\|6 *\|3", closeout("diff", tmp_path, 1, 2))
     assert "has no version 9" in closeout("restore-version", tmp_path, 9, status=1)
     closeout("restore-version", tmp_path, 1)
     assert closeout("versions", tmp_path) == "1 create\n2 finalization\n3 restore-version-1\n"

@@ -115,6 +115,17 @@ def test_forced_partial_log_has_every_warning(store):
     ]
 
 
+def test_a_brief_log_keeps_the_counts_and_all_that_needs_attention(spark, store, shop_dir):
+    rule = FullReceiptRule(include_partial=True)
+    full, brief = (log_messages(run(each, rule).log) for each in (store, Store.scratch(spark, shop_dir)))
+
+    def remarks(messages):
+        return [message for message in messages if message.startswith(("WARNING", "Skip", "Found", "Verif", "Total"))]
+
+    assert remarks(brief) == remarks(full)
+    assert not [message for message in brief if message.startswith(("Step", "Processing PO Item 2 "))]
+
+
 def test_logs_take_the_first_free_run_folder_and_stamp_every_line(store):
     (local(store.root) / "logs" / f"{date.today()}_run2").mkdir(parents=True)
     logs = [run(store, PlaceholderRule(dry_run=True)).log for _ in range(2)]

@@ -11,6 +11,7 @@ from closeout import rehearsals
 from closeout.errors import CloseoutError
 from closeout.jobs.audit import version_differences
 from closeout.jobs.backup import restore_version
+from closeout.jobs.compaction import compact
 from closeout.jobs.runner import run
 from closeout.plans.finalization import PlaceholderRule
 from closeout.plans.remediation import Remediation
@@ -18,7 +19,7 @@ from closeout.schema import BIGINT, INVENTORY, LINES, ORDERS, TEXT, SchemaError,
 from closeout.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from closeout.sources.store import Store, UnknownVersionError, VersionConflictError, open_snapshot
 from tests.support import shop
-from tests.support.tables import contents, deliver, frame, local, mapping, to_arrow, values, write_tables
+from tests.support.tables import contents, deliver, frame, local, mapping, to_arrow, tuples, values, write_tables
 
 NOTES = declare("notes", id=BIGINT, note=TEXT)
 
@@ -110,6 +111,17 @@ def test_upsert_replaces_rows_by_key(spark, tmp_path, few_files):
     assert mapping(store.current().read(NOTES), "id", "note") == {1: "a", 2: None, 3: "c", 4: "d"}
 
 
+def test_compaction_keeps_the_rows_in_fewer_files(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for rows in ([(3, "c")], [(1, None), (1, None)], [(2, "b")]):
+        draft = store.draft("note")
+        draft.append(NOTES, frame(spark, NOTES.schema, rows))
+        draft.publish()
+    compacted = compact(store, NOTES.name).read(NOTES)
+    assert tuples(compacted) == [(1, None), (1, None), (2, "b"), (3, "c")]
+    assert len(compacted.inputFiles()) == 1 < len(store.version(3).read(NOTES).inputFiles())
+
+
 @pytest.mark.parametrize(
     ("alter", "complaint"),
     [
