@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from closeout.functions import feeds
 from closeout.functions.lines import is_finalized
-from closeout.operators.frames import conform, overall
+from closeout.operators.frames import conform
 from closeout.operators.joins import require
 from closeout.operators.ordering import last_per_key, number_rows
+from closeout.operators.totals import overall
 from closeout.schema import LINE_ID, LINE_LOG, LINK, ORDER_ID
 from closeout.sources.logged_runs import logged_finalizations
 from closeout.sources.scratch import Written, materialize

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from closeout.functions import feeds
 from closeout.functions import lines as line
-from closeout.operators.frames import overall, stack
+from closeout.operators.frames import stack
 from closeout.operators.joins import require
 from closeout.operators.ordering import first_per_key
+from closeout.operators.totals import overall
 from closeout.schema import LINE_ID, LINE_LOG
 from closeout.sources.locations import open_source
 from closeout.sources.scratch import materialize, new_folder

@@ -44,9 +44,10 @@ def discover_unusual_line_states(spark: SparkSession, data_dir: str, as_of: date
 
 def line_traits(source: Source, as_of: datetime) -> DataFrame:
     """Each line described by a few traits, each with a few possible values and never null."""
-    lines = selection.mark_placeholder(selection.mark_order(source.lines, source.orders), source.inventory)
-    shared = source.lines.groupBy(LINK).count().where("count > 1").select(LINK)
-    lines = lookup(lines, shared, LINK, found="shares_link").join(_histories(source, as_of), LINE_ID, "left")
+    shared = source.lines.groupBy(LINK).count().where("count > 1").selectExpr(LINK, "true AS shares_link")
+    existing = selection.placeholders(source.inventory).withColumn("has_placeholder", F.lit(True))
+    lines = lookup(selection.mark_order(source.lines, source.orders), existing.join(shared, LINK, "full"), LINK)
+    lines = lines.join(_histories(source, as_of), LINE_ID, "left")
     return lines.select(LINE_ID, *[trait.alias(name) for name, trait in _traits().items()])
 
 
@@ -84,7 +85,7 @@ def _traits() -> dict[str, Column]:
         "placeholder": _first_true(
             "other_quantity",
             unlinked=~line.is_linked(),
-            missing=~F.col("has_placeholder"),
+            missing=F.isnull("has_placeholder"),
             not_on_order=F.expr("NOT onorder <=> 1"),
             invalid_quantity=F.expr("inventory_quantity IS NULL OR inventory_quantity < 0"),
             zero=F.expr("inventory_quantity = 0"),

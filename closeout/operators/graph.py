@@ -63,10 +63,11 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     them are filled in at the end.
     """
     sources = materialize(sources.toDF("node").distinct()).rows
-    steps = unmatched(edges.select("src", "dst").where("src != dst"), sources.toDF("dst"), "dst")
-    chains = _chains(steps)
+    steps = edges.select("src", "dst").where("src != dst")
+    chains = _chains(unmatched(steps, _by(sources, "dst"), "dst"))
 
-    into_junctions = lookup(unmatched(steps, _by(chains, "dst"), "dst"), _by(chains, "src"), "src")
+    settled = _by(sources.union(chains.select("node")), "dst")
+    into_junctions = lookup(unmatched(steps, settled, "dst"), _by(chains, "src"), "src")
     shortcuts = into_junctions.groupBy(F.coalesce("anchor", "src").alias("anchor"), F.col("dst").alias("node")).agg(
         F.min(F.coalesce("distance", F.lit(0)) + 1).alias("distance")
     )

@@ -7,6 +7,7 @@ by a *route* that is derived from the key, in place of the key itself, which doe
 * Both sides get a shuffle of their own, which no aggregation before or after the join shares. Only
   in that shape can adaptive execution split an oversized partition over several tasks.
 
+Two of them in a row on the same key would share a shuffle again, so combine their entries first.
 There is no broadcast hint. Spark broadcasts the smaller side when its size is under the session's
 threshold, and shuffles otherwise.
 """

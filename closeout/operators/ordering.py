@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closeout.operators.frames import stack
 from closeout.sources.scratch import materialize
 
 Order = Sequence[str | Column]
@@ -72,24 +73,19 @@ def carry_forward(
 ) -> DataFrame:
     """Add, for each `new: source` of `carried`, the latest non-null source value up to the row.
 
-    Rows at the same position of a group have to be copies, and one is kept. A group is cut into
-    stretches of consecutive positions that are filled independently. What a stretch inherits is
-    worked out from one summary row per stretch.
+    Positions are never null. Rows at the same position of a group have to be copies, and one is kept.
+    A group is cut into stretches of consecutive positions that are filled independently. Each starts
+    from a seed row with what it inherits, which is worked out from one summary row per stretch.
     """
-    stretches = [group, "_stretch"]
+    stretches, sources = [group, "_stretch"], list(carried.values())
     cut = rows.distinct().withColumn("_stretch", F.expr(f"{position} DIV {stretch}"))
 
-    closing = [
-        F.max_by(source, F.when(F.col(source).isNotNull(), F.col(position))).alias(new)
-        for new, source in carried.items()
-    ]
+    closing = [F.max_by(source, F.when(F.isnotnull(source), F.col(position))).alias(source) for source in sources]
     earlier = Window.partitionBy(group).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = (
-        cut.groupBy(*stretches)
-        .agg(*closing)
-        .withColumns({new: F.last(new, ignorenulls=True).over(earlier) for new in carried})
-    )
+    inherited = {source: F.last(source, ignorenulls=True).over(earlier) for source in sources}
+    seeds = cut.groupBy(*stretches).agg(*closing).withColumns(inherited)
 
+    # A seed has no position, so it sorts first.
     so_far = Window.partitionBy(*stretches).orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = {new: F.coalesce(F.last(source, ignorenulls=True).over(so_far), new) for new, source in carried.items()}
-    return cut.join(inherited, stretches).withColumns(filled).drop("_stretch")
+    filled = {new: F.last(source, ignorenulls=True).over(so_far) for new, source in carried.items()}
+    return stack([cut, seeds]).withColumns(filled).where(F.isnotnull(position)).drop("_stretch")

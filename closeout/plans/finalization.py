@@ -17,7 +17,7 @@ from closeout.errors import CloseoutError
 from closeout.functions import lines as line
 from closeout.functions import messages as say
 from closeout.operators.edits import Edit, delete_rows, update_rows
-from closeout.operators.joins import lookup
+from closeout.operators.joins import lookup, matching
 from closeout.operators.ordering import first_rows
 from closeout.plans import checks, selection
 from closeout.plans.change import Change, none_skipped, takes_effect
@@ -46,6 +46,17 @@ def verdicts(claims: DataFrame, lines: DataFrame, inventory: DataFrame) -> DataF
     return checked.select(*claims.columns, verdict.alias("verdict"))
 
 
+def unfinished(claims: DataFrame, lines: DataFrame, survivors: DataFrame) -> DataFrame:
+    """Only those `verdicts` that are not OK, given the claimed ids that are still in inventory.
+
+    After a sound run there are no `survivors`, and the claims need no second look.
+    """
+    closed = lines.where(line.is_properly_finalized()).select(LINE_ID)
+    still_open = claims.join(closed, LINE_ID, "left_anti").withColumn("verdict", F.lit(NOT_FINALIZED))
+    undeleted = matching(claims, survivors, ITEM_ID).join(closed, LINE_ID, "left_semi")
+    return still_open.unionByName(undeleted.withColumn("verdict", F.lit(STILL_EXISTS)))
+
+
 def lines_per_order_number(lines: DataFrame) -> DataFrame:
     """Count by printed number, so orders that share a number fall together."""
     return lines.groupBy("ponumber").agg(F.count("*").alias("line_count"))
@@ -104,7 +115,7 @@ class Finalization(Change):
         deleted = _deleted_ids(closing)
         survivors = after.inventory.join(deleted, ITEM_ID, "left_semi")
         return [
-            checks.line_failures(verdicts(closing, after.read_unshared(LINES, before), survivors)),
+            checks.line_failures(unfinished(closing, after.read_unshared(LINES, before), survivors)),
             checks.counter_failures(before, after, closing, +1),
             checks.row_count_failures(before, after, [LINES, INVENTORY], removed={INVENTORY: deleted}),
         ]

@@ -13,7 +13,7 @@ from closeout.operators.joins import lookup, matching
 from closeout.plans import checks, selection
 from closeout.plans.change import Change, none_skipped
 from closeout.plans.counters import with_line_counts
-from closeout.plans.finalization import verdicts
+from closeout.plans.finalization import unfinished
 from closeout.plans.item_ids import record_item_id
 from closeout.schema import COUNTER, INVENTORY, ITEM_ID, LINE_ID, LINES, LINK, ORDER_ID, ORDERS
 from closeout.sources.scratch import Written
@@ -43,7 +43,7 @@ class LinkCleanup(Change):
         lines = after.lines.join(plan, LINE_ID, "left_semi")
         survivors = after.inventory.join(freed, ITEM_ID, "left_semi")
         return [
-            checks.line_failures(verdicts(claims, lines, survivors)),
+            checks.line_failures(unfinished(claims, lines, survivors)),
             checks.table_failures(stranded, F.format_string("PO Item %d - Lost its placeholder", LINE_ID)),
             checks.row_count_failures(before, after, [LINES, INVENTORY], removed={INVENTORY: freed}),
         ]

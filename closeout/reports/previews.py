@@ -1,4 +1,4 @@
-"""What a run would do, worked out without writing anything."""
+"""What a run would do, worked out without changing any table."""
 
 from __future__ import annotations
 
@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from closeout.functions import lines as line
 from closeout.operators.changes import row_differences
-from closeout.operators.frames import overall, stack
+from closeout.operators.frames import stack
 from closeout.operators.joins import require
 from closeout.operators.ordering import leaderboard
+from closeout.operators.totals import overall, with_totals
 from closeout.plans import selection
 from closeout.plans.counters import counter_shifts
 from closeout.plans.finalization import FullReceiptRule, lines_per_order_number
 from closeout.plans.remediation import Remediation
 from closeout.schema import BACKUP_DUMP, CORE_TABLES, COUNTER, INVENTORY_LINKS, ITEM_ID, LEDGER, LINE_ID, LINK, ORDER_ID
 from closeout.sources.locations import open_source
+from closeout.sources.scratch import materialize
 from closeout.sources.source import Source
 from closeout.sources.sql_dump import dumped_rows
 
@@ -38,8 +40,7 @@ def finalize_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def finalize_preview_by_order_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines a run would finalize per printed order number, with the run's totals on every row."""
     numbers = lines_per_order_number(selection.candidates(open_source(spark, data_dir)))
-    totals = F.struct(F.sum("line_count").alias("total_lines"), F.count("*").alias("total_numbers"))
-    return numbers.withColumn("totals", overall(numbers, totals)).select("ponumber", "line_count", "totals.*")
+    return with_totals(numbers, total_lines=F.sum("line_count"), total_numbers=F.count("*"))
 
 
 def top_order_numbers_to_finalize(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
@@ -74,13 +75,14 @@ def finalize_full_receipt_dry_run(spark: SparkSession, data_dir: str, order_id:
     plan = FullReceiptRule(order_id=order_id, dry_run=True).plan(open_source(spark, data_dir))
     outcome = F.coalesce("skip_reason", F.lit("Would finalize")).alias("outcome")
     outcomes = plan.groupBy(outcome).agg(F.count("*").alias("line_count"))
-    return outcomes.withColumn("total_found", overall(outcomes, F.sum("line_count")))
+    return with_totals(outcomes, total_found=F.sum("line_count"))
 
 
 def remediate_dry_run(spark: SparkSession, data_dir: str, line_id: int | None = None) -> DataFrame:
     """The lines that remediation would reopen, their orders' counters afterwards and the quantity restored."""
     source = open_source(spark, data_dir)
-    short = Remediation(line_id=line_id).select(source)
+    selected = Remediation(line_id=line_id).select(source)
+    short = materialize(selected.select(LINE_ID, ORDER_ID, "ponumber", "remaining")).rows
     counters = source.orders.join(counter_shifts(short, -1), ORDER_ID)
     after = counters.select(ORDER_ID, (F.col(COUNTER) + F.col("shift")).alias("counter_after"))
     total = overall(short, line.total("remaining")).alias("total_remaining")

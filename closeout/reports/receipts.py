@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from closeout.functions import feeds
 from closeout.functions import lines as line
-from closeout.operators.frames import overall, stack
+from closeout.operators.frames import stack
 from closeout.operators.ordering import leaderboard
+from closeout.operators.totals import with_totals
 from closeout.plans.selection import with_order
 from closeout.schema import LEDGER, LINE_ID, LINK, QUANTITY_TOTAL, SNAPSHOT_TIME
 from closeout.sources.locations import open_source
@@ -21,16 +22,9 @@ def wrongly_finalized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finalized lines that received too little ('partial') or too much ('over'), with the total shortfall."""
     wrong = _mismatches(open_source(spark, data_dir)).where(line.is_finalized())
     is_short = F.col("remaining") > 0
-    return wrong.select(
-        LINE_ID,
-        "ponumber",
-        "quantity",
-        "quantityreceived",
-        LINK,
-        "remaining",
-        F.when(is_short, "partial").otherwise("over").alias("receipt_class"),
-        overall(wrong.where(is_short), line.total_or_zero("remaining")).alias("total_remaining"),
-    )
+    kind = F.when(is_short, "partial").otherwise("over").alias("receipt_class")
+    shown = wrong.select(LINE_ID, "ponumber", "quantity", "quantityreceived", LINK, "remaining", kind)
+    return with_totals(shown, total_remaining=line.total_or_zero(F.when(is_short, F.col("remaining"))))
 
 
 def top_receipt_mismatches(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:

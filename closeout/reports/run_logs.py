@@ -124,9 +124,10 @@ def preview_versus_live(spark: SparkSession, data_dir: str) -> DataFrame:
     source = open_source(spark, data_dir)
     log_lines = source.read(RUN_LOG_LINES)
     previews = logged_runs.messages_of_kind(log_lines, say.WOULD_FINALIZE)
-    previewed = previews.select("logfile", say.WOULD_FINALIZE.field(LINE_ID).alias(LINE_ID)).distinct()
+    previewed = previews.select("logfile", say.WOULD_FINALIZE.field(LINE_ID).alias(LINE_ID))
     by_runs = logged_runs.logged_finalizations(log_lines).select(LINE_ID).distinct()
-    followed = lookup(lookup(previewed, by_runs, LINE_ID, found="by_run"), source.lines, LINE_ID, found="has_line")
+    once_per_log = lookup(previewed, by_runs, LINE_ID, found="by_run").distinct()
+    followed = lookup(once_per_log, source.lines, LINE_ID, found="has_line")
     fate = (
         F.when(F.col("by_run"), "by_tool")
         .when(line.is_finalized(), "by_others")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from closeout.functions import feeds
 from closeout.functions import lines as line
-from closeout.operators.frames import overall, stack
+from closeout.operators.frames import stack
 from closeout.operators.joins import matching
 from closeout.operators.ordering import last_per_key
+from closeout.operators.totals import overall
 from closeout.schema import DATE, LINE_ID, LINE_LOG, ORDER_ID
 from closeout.sources.locations import open_source
 

@@ -15,6 +15,7 @@ SESSION_SETTINGS = {
     # Joins on a dominant key count on adaptive execution to split it; see `operators.joins`.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Id columns shrink a lot in Parquet. Taken at file size, millions of them would pass for broadcastable.
     "spark.sql.sources.fileCompressionFactor": "8",
     # A workflow repeats a few hundred small plans, which then need to be compiled only once.
