@@ -26,7 +26,8 @@ def discover_unusual_line_states(spark: SparkSession, data_dir: str, as_of: date
 
     `rarity` is the information, in bits, in a line's whole combination of traits. `surprise` is how
     many bits rarer its `oddest_pair` of traits is than if the two were unrelated. `score` is their
-    sum, so a contradiction ranks above a mere pile-up of independent flaws.
+    sum, so a contradiction ranks above a mere pile-up of independent flaws. `is_candidate` marks
+    the lines that the next run would finalize, which are the ones to look at first.
     """
     traits = list(_traits())
     described = materialize(line_traits(open_source(spark, data_dir), as_of))
@@ -37,9 +38,10 @@ def discover_unusual_line_states(spark: SparkSession, data_dir: str, as_of: date
 
     # The traits allow only some 30,000 states, however many lines there are.
     known = F.broadcast(materialize(scored).rows)
-    lines = described.rows.select(LINE_ID, state).join(known, "state").select(LINE_ID, "state", "score")
+    lines = described.rows.select(LINE_ID, "is_candidate", state).join(known.select("state", "score"), "state")
     ranked = number_rows(lines, [F.desc("score"), LINE_ID], "place").drop("score").join(known, "state")
-    return ranked.select("place", LINE_ID, "score", "rarity", "surprise", "oddest_pair", "lines_alike", *traits)
+    scores = ["score", "rarity", "surprise", "oddest_pair", "lines_alike"]
+    return ranked.select("place", LINE_ID, "is_candidate", *scores, *traits)
 
 
 def line_traits(source: Source, as_of: datetime) -> DataFrame:
@@ -48,7 +50,8 @@ def line_traits(source: Source, as_of: datetime) -> DataFrame:
     existing = selection.placeholders(source.inventory).withColumn("has_placeholder", F.lit(True))
     lines = lookup(selection.mark_order(source.lines, source.orders), existing.join(shared, LINK, "full"), LINK)
     lines = lines.join(_histories(source, as_of), LINE_ID, "left")
-    return lines.select(LINE_ID, *[trait.alias(name) for name, trait in _traits().items()])
+    is_candidate = line.holds(line.is_open() & F.expr("has_order AND inventory_quantity = 0")).alias("is_candidate")
+    return lines.select(LINE_ID, is_candidate, *[trait.alias(name) for name, trait in _traits().items()])
 
 
 def _histories(source: Source, as_of: datetime) -> DataFrame:

@@ -17,18 +17,18 @@ from closeout.schema import Table
 class Edit:
     """A change to `table`.
 
-    `keys` names the stored rows that may change, each key once. `apply` takes any part of the table
-    that includes those rows and returns what replaces that part.
+    `keys` names the stored rows that may change, each key once, or is None if none can. `apply` takes
+    any part of the table that includes those rows and returns what replaces that part.
     """
 
     table: Table
-    keys: DataFrame
+    keys: DataFrame | None
     apply: Callable[[DataFrame], DataFrame]
 
 
 def insert_rows(table: Table, new: DataFrame) -> Edit:
     """Add the rows of `new`, touching no stored row."""
-    return Edit(table, new.select(*table.key).limit(0), lambda rows: rows.unionByName(conform(new, table.schema)))
+    return Edit(table, None, lambda rows: rows.unionByName(conform(new, table.schema)))
 
 
 def delete_rows(table: Table, keys: DataFrame) -> Edit:

@@ -23,7 +23,8 @@ def remediate_partial_run(spark: SparkSession, data_dir: str, line_id: int | Non
     outcome = run(Store.scratch(spark, data_dir), Remediation(line_id=line_id, use_inventory_log=True))
     lines = with_line_values(outcome.plan.rows.select(LINE_ID), outcome.after)
     reopened = lines.select(LINE_ID, "finalized", COUNTER, F.col(LINK).alias(ITEM_ID))
-    return reopened.join(outcome.after.inventory, ITEM_ID).select(LINE_ID, "finalized", COUNTER, *INVENTORY.columns)
+    added = outcome.after.read_unshared(INVENTORY, outcome.before)
+    return reopened.join(added, ITEM_ID).select(LINE_ID, "finalized", COUNTER, *INVENTORY.columns)
 
 
 def remediate_before_after(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,9 @@ FEW_FILES = 32
 # How often a job starts over when other writers keep publishing first.
 CONFLICT_ATTEMPTS = 5
 
+# The property that names the last version whose tables did not follow from those before it.
+REPLACED_AT = "replaced_at"
+
 Result = TypeVar("Result")
 
 
@@ -204,6 +207,9 @@ class Draft:
 
     def _rewrite(self, edit: Edit, path: str) -> list[str]:
         table, stored = edit.table, self.base.read_kept(edit.table)
+        if edit.keys is None:
+            conform(edit.apply(stored.limit(0)), table.schema).write.parquet(path)
+            return [*self.base.locations.get(table.name, []), path]
         if len(stored.inputFiles()) <= self.store.few_files:
             conform(edit.apply(stored), table.schema).write.parquet(path)
             return [path]

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from closeout.schema import Table
 from closeout.sources.snapshot import Snapshot
-from closeout.sources.store import Store, open_snapshot, retry_on_conflict
+from closeout.sources.store import REPLACED_AT, Store, open_snapshot, retry_on_conflict
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,7 @@ class FeedJob(ABC):
         writer = (
             self.select(reader.parquet(_as_pattern(path)))
             .writeStream.foreachBatch(lambda batch, _: retry_on_conflict(lambda: self.commit(batch)))
-            .option("checkpointLocation", f"{self.store.root}/checkpoints/{self.name}")
+            .option("checkpointLocation", self._checkpoint())
         )
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
@@ -65,6 +65,10 @@ class FeedJob(ABC):
         self.start(max_files=max_files).awaitTermination()
         return self.result()
 
+    def _checkpoint(self) -> str:
+        """A restore puts the job's tables behind its checkpoint, so it then reads the feed from the start."""
+        return f"{self.store.root}/checkpoints/{self.name}/{self.store.current().properties.get(REPLACED_AT, 0)}"
+
 
 def _as_pattern(path: str) -> str:
     """A glob that matches `path` alone. The file source takes a single file only in this form."""

@@ -48,7 +48,8 @@ class EmptiedPlaceholders(PlaceholderRule):
 
     def eligible(self, state: selection.State) -> DataFrame:
         placeholders = selection.placeholders(state.inventory.join(self.emptied, ITEM_ID, "left_semi"))
-        return selection.with_order(require(state.lines.where(line.is_open()), placeholders, LINK), state.orders)
+        lines = matching(state.lines.where(line.is_open()), self.emptied.withColumnRenamed(ITEM_ID, LINK), LINK)
+        return require(selection.with_order(lines, state.orders), placeholders, LINK)
 
     def edits(self, plan: DataFrame) -> list[Edit]:
         return [*super().edits(plan), insert_rows(STREAM_FINALIZED_LINES, plan)]

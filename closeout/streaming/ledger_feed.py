@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from closeout.functions import feeds
 from closeout.functions import lines as line
-from closeout.operators.joins import matching
+from closeout.operators.joins import matching, needed
 from closeout.operators.sessions import slot_of, with_session_start
 from closeout.schema import BIGINT, LEDGER, LINE_ID, ORDER_ID, QUANTITY, QUANTITY_TOTAL, TEXT, TIME, declare
 from closeout.sources.store import Store
@@ -69,7 +69,7 @@ class ReceiptStatus(FeedJob):
             line.total("quantity").alias("net_received"),
             F.max("transactedat").alias("last_movement_at"),
         )
-        lines = totals.join(self.source().lines, LINE_ID)
+        lines = totals.join(needed(self.source().lines, new.rows, LINE_ID), LINE_ID)
         draft.upsert(RECEIPT_STATUS, lines.withColumn("receive_status", line.receive_status("net_received")))
         draft.publish()
 

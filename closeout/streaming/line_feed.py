@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeout.functions import feeds
 from closeout.functions import lines as line
-from closeout.operators.joins import lookup
+from closeout.operators.joins import lookup, needed
 from closeout.operators.ordering import first_per_key, last_per_key
 from closeout.schema import BIGINT, BOOLEAN, LINE_ID, LINE_LOG, ORDER_ID, QUANTITY_DIFFERENCE, TEXT, TIME, declare
 from closeout.sources.store import Store
@@ -54,7 +56,7 @@ class OrderCounters(FeedJob):
 
     def commit(self, batch: DataFrame) -> None:
         draft = self.store.draft(self.name)
-        states = fold(draft, LINE_STATES, batch, lambda entries: last_per_key(entries, [LINE_ID], feeds.ENTRY_ORDER))
+        states = fold(draft, LINE_STATES, batch, partial(last_per_key, key=[LINE_ID], order=feeds.ENTRY_ORDER))
         if states.new.count:
             roll_up(draft, ORDER_COUNTS, states, self._contributions)
             draft.publish()
@@ -81,9 +83,11 @@ class PrematureFinalizationAlerts(FeedJob):
 
     def commit(self, batch: DataFrame) -> None:
         draft = self.store.draft(self.name)
-        numbered = lookup(batch, self.source().orders, ORDER_ID)
-        alerts = fold(draft, ALERTS, numbered, lambda entries: first_per_key(entries, [LINE_ID], feeds.ENTRY_ORDER))
-        if alerts.new.count:
+        earliest = partial(first_per_key, key=[LINE_ID], order=feeds.ENTRY_ORDER)
+        new = draft.stage("entries", earliest(batch))
+        if new.count:
+            orders = needed(self.source().orders, new.rows, ORDER_ID)
+            fold(draft, ALERTS, lookup(new.rows, orders, ORDER_ID), earliest)
             draft.publish()
 
     def result(self) -> DataFrame:

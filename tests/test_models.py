@@ -7,6 +7,7 @@ import pytest
 
 from closeout import models
 from closeout.models import remainder_arrival
+from closeout.plans.selection import candidates
 from closeout.schema import INVENTORY, LINE_ID, LINE_LOG, LINES, ORDERS
 from closeout.sources.store import open_snapshot
 from tests.support.tables import assert_same_table, duck, mapping, tuples, values, write_tables
@@ -76,8 +77,9 @@ def test_no_line_is_dropped_or_left_without_a_probability(spark, request, folder
         assert_same_table(scores.drop("probability", "suspect"), duck(data_dir, sql))
         assert all(0 <= probability <= 1 for probability in values(scores, "probability"))
 
-    places = values(models.discover_unusual_line_states(spark, data_dir), "place")
-    assert places == list(range(1, duck(data_dir, "FROM purchaseorderitems").num_rows + 1))
+    ranked = models.discover_unusual_line_states(spark, data_dir)
+    assert values(ranked, "place") == list(range(1, duck(data_dir, "FROM purchaseorderitems").num_rows + 1))
+    assert values(ranked.where("is_candidate"), LINE_ID) == values(candidates(open_snapshot(spark, data_dir)), LINE_ID)
 
 
 def test_a_contradiction_of_common_traits_ranks_above_a_rare_trait(spark, tmp_path):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from closeout import streaming
+from closeout.jobs.backup import restore_version
 from closeout.plain_sql import sql_for
 from closeout.sources.store import Store
 from closeout.streaming.inventory_feed import ContinuousFinalization, OverduePlaceholders
@@ -88,3 +89,19 @@ def test_a_moved_line_leaves_its_order_and_a_late_older_entry_does_not_move_it_b
 
     results = follow(spark, tmp_path, OrderCounters, [entry(1, 0, 1)], [entry(2, 2, 2)], [entry(3, 1, 1)])
     assert results == [[(1, 1, 0, 1)], [(2, 1, 0, 1)], [(2, 1, 0, 1)]]
+
+
+def test_a_stream_loses_nothing_when_its_store_goes_back_a_version(spark, tmp_path):
+    first, second = ([(line, "I", START, line, 1, None, 0, 5, 5)] for line in (1, 2))
+    follow(spark, tmp_path, OrderCounters, first, second)
+    restore_version(Store(spark, str(tmp_path / "store")), 1)
+    assert follow(spark, tmp_path, OrderCounters, []) == [[(1, 2, 0, 2)]]
+
+
+def test_two_streams_share_a_store(spark, awkward_dir):
+    store = Store.scratch(spark)
+    jobs = [job(store, awkward_dir) for job in (OrderCounters, PrematureFinalizationAlerts)]
+    for query in [job.start() for job in jobs]:
+        query.awaitTermination()
+    for job in jobs:
+        assert_same_table(job.result(), duck(awkward_dir, sql_for(JOBS[type(job)])))

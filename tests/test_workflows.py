@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from closeout.jobs import batches, maintenance
-from closeout.jobs.backup import restore_backup
+from closeout.jobs.backup import export_backup, restore_backup
 from closeout.jobs.concurrent import finalize_approved
 from closeout.jobs.runner import run
 from closeout.operators.edits import update_rows
 from closeout.plans.catch_up import POSTED_RECEIPTS, REJECTED_RECEIPTS, ChangeLogMerge, ReceiptPosting
 from closeout.plans.finalization import PlaceholderRule
 from closeout.plans.remediation import Remediation
-from closeout.schema import COUNTER, INVENTORY, ITEM_ID, LEDGER, LINE_ID, ORDER_ID
+from closeout.schema import COUNTER, INVENTORY, ITEM_ID, LEDGER, LINE_ID, LINE_LOG, ORDER_ID
 from closeout.sources.sql_dump import read_dump
 from closeout.sources.store import Store
 from tests.support import shop
@@ -84,6 +84,25 @@ def test_merging_the_same_entries_again_changes_nothing(spark, awkward_dir):
     assert contents(run(store, ChangeLogMerge()).after) == once
 
 
+def test_a_merge_does_not_undo_a_later_run_but_applies_again_to_a_restored_backup(spark, tmp_path):
+    log = [(1, "U", datetime(2025, 6, 2), 2, 10, 102, 0, 10, 11)]
+    store = Store.scratch(spark, write_tables(tmp_path / "data", {**shop.TABLES, LINE_LOG: log}))
+    backup = export_backup(store.current(), str(tmp_path / "backups"))
+
+    def line_2():
+        return mapping(store.current().lines, LINE_ID, "finalized", "quantityreceived")[2]
+
+    run(store, ChangeLogMerge())
+    run(store, PlaceholderRule())
+    assert not run(store, ChangeLogMerge()).published
+    assert line_2() == (1, 11)
+
+    restore_backup(store, read_dump(spark, backup))
+    assert line_2() == (0, 10)
+    run(store, ChangeLogMerge())
+    assert line_2() == (0, 11)
+
+
 def test_receipts_are_posted_once_and_rejected_ones_wait_for_their_line(spark, tmp_path):
     def receipt(number, line, quantity):
         return (number, "RECEIVE", None, datetime(2025, 6, 2), None, None, line, quantity)
