@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import sys
 from argparse import ArgumentParser
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="closeout", description=closeout.__doc__)
     parser.add_argument("--conf", action="append", default=[], type=assignment, metavar="SPARK_SETTING=VALUE")
     parser.add_argument("--brief-logs", action="store_true", help="log only counts and the items that need attention")
+    parser.add_argument("--verbose", action="store_true", help="report the progress of runs on standard error")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     for group in (upkeep, runs, reading, recovery):
         group.add_commands(commands)
@@ -26,6 +28,9 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 0, or 1 if a job refused its input or rolled back."""
     args = build_parser().parse_args(argv)
+    if args.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger(closeout.__name__).setLevel(logging.INFO)
     try:
         args.handler(start_session(dict(args.conf)), args)
     except (CloseoutError, FileNotFoundError) as error:

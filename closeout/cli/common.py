@@ -9,6 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closeout.errors import CloseoutError
 from closeout.sources.locations import LIVE_DATABASE
 from closeout.sources.store import Store
 
@@ -47,7 +48,10 @@ def open_store(spark: SparkSession, args: Namespace) -> Store:
 
 
 def confirmed(args: Namespace, question: str) -> bool:
-    return args.no_confirm or input(f"{question} Type YES to go on: ") == "YES"
+    try:
+        return args.no_confirm or input(f"{question} Type YES to go on: ") == "YES"
+    except EOFError:
+        raise CloseoutError("Nobody can confirm this here; pass --no-confirm to run unattended") from None
 
 
 def output(rows: DataFrame, args: Namespace) -> None:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from inspect import signature
 from types import ModuleType
 
 from pyspark.sql import SparkSession
 
 from closeout import models, rehearsals, reports
 from closeout.cli.common import Commands, Handler, add_command, add_output_options, open_store, output, typed_assignment
+from closeout.errors import CloseoutError
 from closeout.jobs.audit import version_differences
 from closeout.operators.changes import cell_differences
 from closeout.reports.run_logs import summarize_runs
@@ -97,4 +99,9 @@ def _add_catalog(commands: Commands, name: str, handler: Handler, package: Modul
 
 
 def _show(package: ModuleType, spark: SparkSession, location: str, args: Namespace) -> None:
-    output(getattr(package, args.name)(spark, location, **dict(args.set)), args)
+    query, arguments = getattr(package, args.name), dict(args.set)
+    try:
+        signature(query).bind(spark, location, **arguments)
+    except TypeError as mismatch:
+        raise CloseoutError(f"{args.name}: {mismatch}") from None
+    output(query(spark, location, **arguments), args)

@@ -7,6 +7,7 @@ name order, the files are the log.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -21,6 +22,8 @@ from closeout.schema import RUN_LOG_LINES
 from closeout.sources.files import Files
 from closeout.sources.text_files import read_lines
 
+logger = logging.getLogger(__name__)
+
 SECTION_SUFFIX = r"(\A|/)section-\d+(\.txt|/[^/]+)\z"
 
 
@@ -40,6 +43,8 @@ class RunLog:
         """Add a few messages, each on a stamped line of its own."""
         lines = [re.sub(r"[\r\n]", " ", f"{_stamp()} {message}") + "\n" for message in messages]
         self._files.write_text(f"{next(self._section_paths)}.txt", "".join(lines))
+        for message in messages:
+            logger.info(message)
 
     def reserve(self, section: DataFrame) -> Callable[[], None]:
         """Keep the next place in the log for a `log_section`, and return the action that writes it."""

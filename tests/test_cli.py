@@ -1,6 +1,7 @@
 """The command line, from setting up a store to going back."""
 
 import re
+from io import StringIO
 from pathlib import Path
 
 import pytest
@@ -44,6 +45,12 @@ def test_a_live_run_asks_first(closeout, store, monkeypatch, answer, version):
     assert store.latest_version() == version
 
 
+def test_an_unattended_run_has_to_say_so(closeout, store, monkeypatch):
+    monkeypatch.setattr("sys.stdin", StringIO())
+    assert "--no-confirm" in closeout("recount", store.root, status=1)
+    assert store.latest_version() == 1
+
+
 def test_receipt_rule_options(closeout, store):
     assert "goes with" in closeout("finalize", store.root, "--include-partial", status=1)
     closeout("finalize", store.root, "--rule", "full-receipt", "--include-partial", "--order", 40, "--no-confirm")
@@ -67,6 +74,7 @@ def test_a_run_needs_a_store(closeout, shop_dir):
 
 
 def test_reports_take_arguments_and_write_whole_results(spark, closeout, shop_dir, tmp_path):
+    assert "'width'" in closeout("report", shop_dir, "top_orders_affected", "--set", "width=1", status=1)
     closeout("report", shop_dir, "top_orders_affected", "--set", "size=1", "--out", tmp_path / "top")
     assert tuples(spark.read.parquet(str(tmp_path / "top"))) == [(1, 20, "0000020", None, 3)]
     closeout("report", shop_dir, "finalize_candidates", "--rows", 1, "--out", tmp_path / "all")
