@@ -23,7 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     session = start_session(
         {
-            "spark.master": "local[*]",
+            # Each task gets two attempts, as it would get several on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.stream.error.file={scratch / 'derby.log'}",
             "spark.sql.shuffle.partitions": "8",
