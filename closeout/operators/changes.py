@@ -37,7 +37,7 @@ def merge_changes(table: Table, changes: DataFrame) -> Edit:
         untouched = F.col("changetype").isNull()
         values = {name: F.when(untouched, F.col(name)).otherwise(F.col(f"_entry.{name}")) for name in logged}
         merged = rows.join(entries, list(table.key), "full").where(untouched | ~is_delete())
-        return merged.withColumns(values).select(*table.columns)
+        return merged.withColumns(values).select(*rows.columns)
 
     return Edit(table, changes.select(*table.key), apply)
 

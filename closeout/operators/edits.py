@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closeout.operators.frames import conform
+from closeout.operators.frames import conform, stack
 from closeout.operators.joins import unmatched
 from closeout.schema import Table
 
@@ -28,7 +28,7 @@ class Edit:
 
 def insert_rows(table: Table, new: DataFrame) -> Edit:
     """Add the rows of `new`, touching no stored row."""
-    return Edit(table, None, lambda rows: rows.unionByName(conform(new, table.schema)))
+    return Edit(table, None, lambda rows: stack([rows, conform(new, table.schema)]))
 
 
 def delete_rows(table: Table, keys: DataFrame) -> Edit:
@@ -42,6 +42,6 @@ def update_rows(table: Table, changes: DataFrame, assignments: Mapping[str, Colu
     def apply(rows: DataFrame) -> DataFrame:
         joined = rows.join(changes.withColumn("_changed", F.lit(True)), list(table.key), "left")
         values = {name: F.when(F.col("_changed"), value).otherwise(F.col(name)) for name, value in assignments.items()}
-        return joined.withColumns(values).select(*table.columns)
+        return joined.withColumns(values).select(*rows.columns)
 
     return Edit(table, changes.select(*table.key), apply)

@@ -57,8 +57,8 @@ class Table:
         (column,) = self.key
         return column
 
-    def check(self, stored: T.StructType) -> None:
-        """Raise unless `stored` has every declared column in its declared type."""
+    def check(self, stored: T.StructType) -> T.StructType:
+        """Raise unless `stored` has every declared column in its declared type. Returns its other columns."""
         found = {field.name.lower(): field.dataType.simpleString() for field in stored}
         problems = [
             f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
@@ -67,6 +67,10 @@ class Table:
         ]
         if problems:
             raise SchemaError(f"{self.name}: {'; '.join(problems)}")
+        return T.StructType([field for field in stored if field.name.lower() not in self.columns])
+
+    def extended(self, further: T.StructType) -> Table:
+        return Table(self.name, T.StructType([*self.schema, *further]), self.key)
 
 
 def declare(name: str, key_length: int = 1, /, **columns: T.DataType) -> Table:

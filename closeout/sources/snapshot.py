@@ -8,6 +8,7 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from closeout.errors import CloseoutError
 from closeout.operators.frames import empty_frame
@@ -39,6 +40,7 @@ class Snapshot(Source):
     properties: Mapping[str, Any] = field(default_factory=dict)
     version: int = 0
     _frames: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _files: dict[str, frozenset[str]] = field(default_factory=dict, init=False, repr=False)
 
     def paths(self, table: Table) -> Sequence[str]:
         if self.keeps(table):
@@ -75,14 +77,19 @@ class Snapshot(Source):
     def read_as_stored(self, table: Table) -> DataFrame:
         return self.spark.read.parquet(*self.paths(table))
 
+    def files(self, table: Table) -> frozenset[str]:
+        if table.name not in self._files:
+            self._files[table.name] = frozenset(map(unquote, self.read(table).inputFiles()))
+        return self._files[table.name]
+
     def read_unshared(self, table: Table, other: Snapshot) -> DataFrame:
         """The rows in files that `other` does not use. Files never change, so no other row differs."""
-        files, other_files = set(self.read(table).inputFiles()), set(other.read(table).inputFiles())
-        if files.isdisjoint(other_files):
-            return self.read(table)
-        return read_paths(self.spark, table, [unquote(uri) for uri in sorted(files - other_files)])
-
-    def check_schemas(self, tables: Sequence[Table]) -> None:
-        """Raise on a missing or mistyped column, which a declared schema alone would not reveal."""
-        for table, stored in self.read_all_as_stored(tables).items():
-            table.check(stored.schema)
+        unshared = self.files(table) - other.files(table)
+        return self.read(table) if unshared == self.files(table) else read_paths(self.spark, table, sorted(unshared))
+
+    def check_schemas(self, tables: Sequence[Table]) -> dict[Table, StructType]:
+        """Raise on a missing or mistyped column, which a declared schema alone would not reveal.
+
+        Returns the columns that each table has beyond the declared ones.
+        """
+        return {table: table.check(stored.schema) for table, stored in self.read_all_as_stored(tables).items()}

@@ -11,7 +11,7 @@ import hashlib
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import replace
 from itertools import count
@@ -20,6 +20,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from closeout.errors import CloseoutError
 from closeout.operators.edits import Edit, delete_rows
@@ -36,6 +37,12 @@ FEW_FILES = 32
 # How often a job starts over when other writers keep publishing first.
 CONFLICT_ATTEMPTS = 5
 
+# An edit of more rows than this is taken to shuffle them, and so to lose the order of their files.
+MANY_ROWS = 1_000_000
+
+# The property with the undeclared columns of each table. No job reads them, but edits carry them along.
+FURTHER_COLUMNS = "further_columns"
+
 # The property that names the last version whose tables did not follow from those before it.
 REPLACED_AT = "replaced_at"
 
@@ -69,9 +76,10 @@ class Store:
         """Start a store whose first version is the tables of `data_dir`, which stay where they are."""
         store = cls(spark, root, brief_logs=brief_logs)
         source = open_snapshot(spark, data_dir)
-        source.check_schemas(CORE_TABLES)
+        further = {table.name: rest.jsonValue() for table, rest in source.check_schemas(CORE_TABLES).items() if rest}
+        properties = {FURTHER_COLUMNS: further, **source.properties}
         locations = {**source.locations, **{table.name: source.paths(table) for table in CORE_TABLES}}
-        store.publish(replace(source, locations=locations, version=1), "create")
+        store.publish(replace(source, locations=locations, properties=properties, version=1), "create")
         return store
 
     @classmethod
@@ -206,25 +214,34 @@ class Draft:
         return json.loads(files.read_text(marker))
 
     def _rewrite(self, edit: Edit, path: str) -> list[str]:
-        table, stored = edit.table, self.base.read_kept(edit.table)
-        if edit.keys is None:
-            conform(edit.apply(stored.limit(0)), table.schema).write.parquet(path)
-            return [*self.base.locations.get(table.name, []), path]
-        if len(stored.inputFiles()) <= self.store.few_files:
-            conform(edit.apply(stored), table.schema).write.parquet(path)
+        """Write the part of the table that `edit` changes to `path`, and return the locations of all of it."""
+        stored = self.base.locations.get(edit.table.name, [])
+        if edit.keys is None or not stored:
+            self._edited(edit, []).write.parquet(path)
+            return [*stored, path]
+        if len(self.base.files(edit.table)) <= self.store.few_files:
+            self._edited(edit, stored).write.parquet(path)
             return [path]
-        touched = _touched_by_file(stored, edit.keys)
-        rows = read_paths(self.store.spark, table, [file for file, hit in touched.items() if hit])
-        # Ids rise with time, so ranges of ids let settled rows rest in files that no edit touches.
-        conform(edit.apply(rows), table.schema).repartitionByRange(*table.key).write.parquet(path)
-        return [*sorted(file for file, hit in touched.items() if not hit), path]
+
+        hits = _hits_per_file(self.base.read(edit.table), edit.keys)
+        rows = self._edited(edit, [file for file in hits if hits[file]])
+        if sum(hits.values()) > MANY_ROWS:
+            # Ids rise with time, so ranges of ids let settled rows rest in files that no edit touches.
+            rows = rows.repartitionByRange(*edit.table.key)
+        rows.write.parquet(path)
+        return [*sorted(file for file in hits if not hits[file]), path]
+
+    def _edited(self, edit: Edit, paths: Sequence[str]) -> DataFrame:
+        further = self.base.properties.get(FURTHER_COLUMNS, {}).get(edit.table.name)
+        table = edit.table.extended(StructType.fromJson(further)) if further else edit.table
+        return conform(edit.apply(read_paths(self.store.spark, table, paths)), table.schema)
 
 
-def _touched_by_file(stored: DataFrame, keys: DataFrame) -> dict[str, bool]:
-    """Whether each file of `stored` holds one of `keys`. Only the key columns are read."""
+def _hits_per_file(stored: DataFrame, keys: DataFrame) -> dict[str, int]:
+    """How many rows with one of `keys` each file of `stored` holds. Only the key columns are read."""
     located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("file"))
-    per_file = lookup(located, keys, keys.columns, found="hit").groupBy("file").agg(F.bool_or("hit").alias("hit"))
-    return {unquote(row.file): row.hit for row in per_file.collect()}
+    per_file = lookup(located, keys, keys.columns, found="hit").groupBy("file").agg(F.count_if("hit"))
+    return {unquote(file): hits for file, hits in per_file.collect()}
 
 
 def retry_on_conflict(job: Callable[[], Result], attempts: int = CONFLICT_ATTEMPTS) -> Result:

@@ -85,7 +85,9 @@ def test_an_unknown_version_is_refused(store, number):
     assert store.latest_version() == 1
 
 
-def test_only_the_files_with_changed_rows_are_rewritten(spark, store, tmp_path):
+@pytest.mark.parametrize("many_rows", [0, 1000])
+def test_only_the_files_with_changed_rows_are_rewritten(spark, store, tmp_path, monkeypatch, many_rows):
+    monkeypatch.setattr("closeout.sources.store.MANY_ROWS", many_rows)
     data_dir = tmp_path / "one row + per 100% file"
     for table, rows in shop.TABLES.items():
         for row in rows:
@@ -138,6 +140,22 @@ def test_tables_with_another_schema_are_refused(spark, tmp_path, alter, complain
             job(spark, data_dir)
 
 
+def test_runs_carry_undeclared_columns_along(spark, tmp_path):
+    data_dir = write_tables(tmp_path, shop.TABLES)
+    for table in (LINES, INVENTORY):
+        (file,) = (tmp_path / f"{table.name}.parquet").iterdir()
+        rows = to_arrow(table.schema, shop.TABLES[table])
+        pq.write_table(rows.append_column("Heat Number", rows[table.id_column].cast("string")), file)
+    store = Store.scratch(spark, data_dir)
+    run(store, PlaceholderRule())
+    after = run(store, Remediation()).after
+
+    # Lines 10 and 13 are now closed short, and each gets a new placeholder.
+    for table, added in ((LINES, {}), (INVENTORY, {904: None, 905: None})):
+        heats = mapping(after.read_as_stored(table), table.id_column, "Heat Number")
+        assert heats == {**{key: str(key) for key in heats}, **added}
+
+
 @pytest.mark.parametrize("key", [None, 10])
 def test_validation_refuses_a_null_or_repeated_primary_key(spark, tmp_path, key):
     data_dir = write_tables(tmp_path, {**shop.TABLES, ORDERS: [*shop.TABLES[ORDERS], (key, "x", 0)]})
