@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from closeout.functions.feeds import ENTRY_COLUMNS, ENTRY_ORDER, is_change, is_delete, moment
 from closeout.operators.edits import Edit
+from closeout.operators.frames import stack
 from closeout.operators.ordering import last_per_key
 from closeout.schema import Table
 
@@ -28,18 +29,20 @@ def logged_columns(table: Table, changes: DataFrame) -> list[str]:
     return [name for name in changes.columns if name not in (*table.key, *ENTRY_COLUMNS)]
 
 
-def merge_changes(table: Table, changes: DataFrame) -> Edit:
+def apply_changes(rows: DataFrame, table: Table, changes: DataFrame) -> DataFrame:
     """Delete, overwrite or add one row per entry of `latest_changes`. Unlogged columns keep their values."""
-    logged = logged_columns(table, changes)
-    entries = changes.select(*table.key, "changetype", F.struct(*logged).alias("_entry"))
+    return _overlaid(rows, table, changes, "full")
+
+
+def merge_changes(table: Table, changes: DataFrame) -> Edit:
+    """`apply_changes` for a stored table. Its ids are read twice, so that few changes need no shuffle of its rows."""
+    key = list(table.key)
 
     def apply(rows: DataFrame) -> DataFrame:
-        untouched = F.col("changetype").isNull()
-        values = {name: F.when(untouched, F.col(name)).otherwise(F.col(f"_entry.{name}")) for name in logged}
-        merged = rows.join(entries, list(table.key), "full").where(untouched | ~is_delete())
-        return merged.withColumns(values).select(*rows.columns)
+        new = changes.where(~is_delete()).join(rows.join(changes, key, "left_semi"), key, "left_anti")
+        return stack([_overlaid(rows, table, changes, "left"), new.drop(*ENTRY_COLUMNS)])
 
-    return Edit(table, changes.select(*table.key), apply)
+    return Edit(table, changes.select(*key), apply)
 
 
 def row_differences(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -70,6 +73,14 @@ def cell_differences(differences: DataFrame) -> DataFrame:
     )
 
 
+def _overlaid(rows: DataFrame, table: Table, changes: DataFrame, how: str) -> DataFrame:
+    logged, untouched = logged_columns(table, changes), F.isnull("changetype")
+    entries = changes.select(*table.key, "changetype", F.struct(*logged).alias("_entry"))
+    values = {name: F.when(untouched, F.col(name)).otherwise(F.col(f"_entry.{name}")) for name in logged}
+    merged = rows.join(entries, list(table.key), how).where(untouched | ~is_delete())
+    return merged.withColumns(values).select(*rows.columns)
+
+
 def _changed_cell(name: str) -> Column:
     return F.expr(
         f"IF(old.{name} <=> new.{name}, NULL, named_struct('column_name', '{name}', "

@@ -31,8 +31,8 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     ranges = sorted(ranged.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
     first_numbers = accumulate((size for _, _, size in ranges), initial=1)
     shifts = {index: number - serial for (index, serial, _), number in zip(ranges, first_numbers)}
-    shift_by_range = F.lit([shifts.get(index, 0) for index in range(max(shifts, default=0) + 1)])
-    return ranged.withColumn(name, F.col("_serial") + F.get(shift_by_range, "_range")).drop(*positions)
+    by_range = ", ".join(str(shifts.get(index, 0)) for index in range(max(shifts, default=0) + 1))
+    return ranged.withColumn(name, F.expr(f"_serial + array({by_range})[_range]")).drop(*positions)
 
 
 def first_rows(rows: DataFrame, order: Order, limit: int, small_limit: int = SMALL_LIMIT) -> DataFrame:

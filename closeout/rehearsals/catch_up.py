@@ -19,9 +19,11 @@ from closeout.sources.store import Store, open_snapshot
 def merge_line_changes(spark: SparkSession, data_dir: str, since: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Merge the change log into the lines, and show each published line as inserted, updated or kept."""
     outcome = run(Store.scratch(spark, data_dir), ChangeLogMerge(tables=(LINES,), since=since))
-    former = outcome.before.lines.select(LINE_ID, F.lit("updated").alias("merge_result"))
-    merged = ChangeLogMerge.entries(outcome.plan.rows, LINES).select(LINE_ID).join(former, LINE_ID, "left")
-    return outcome.after.lines.join(merged.fillna("inserted"), LINE_ID, "left").fillna("kept", ["merge_result"])
+    merged = ChangeLogMerge.entries(outcome.plan.rows, LINES).selectExpr(LINE_ID, "true AS is_merged")
+    new = merged.join(outcome.before.lines, LINE_ID, "left_anti").toDF(LINE_ID, "is_new")
+    result = F.when(F.col("is_new"), "inserted").when(F.col("is_merged"), "updated").otherwise("kept")
+    lines = outcome.after.lines.join(merged, LINE_ID, "left").join(new, LINE_ID, "left")
+    return lines.select(*LINES.columns, result.alias("merge_result"))
 
 
 def post_receipts(spark: SparkSession, data_dir: str, since: datetime = SNAPSHOT_TIME) -> DataFrame:

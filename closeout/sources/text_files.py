@@ -42,7 +42,9 @@ def read_lines(
         .withColumn("file", piece if piece_suffix is None else F.regexp_replace(piece, piece_suffix, ""))
         .withColumn("shift", F.sum("size").over(Window.partitionBy("file").orderBy(*reading_order)) - F.col("last"))
     )
-    return placed.join(shifts, ["uri", "split"]).selectExpr("file", "serial + shift AS lineno", "text")
+    # Once written, the shifts have a known size, so Spark can broadcast them and leave the text where it is.
+    numbered = placed.join(materialize(shifts).rows, ["uri", "split"])
+    return numbered.selectExpr("file", "serial + shift AS lineno", "text")
 
 
 def _relative_name(uri: str, folder: str) -> Column:
