@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,7 +24,15 @@ def table_path(folder: str, table: Table) -> str:
 
 
 def read_paths(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
-    return spark.read.schema(table.schema).parquet(*paths) if paths else empty_frame(spark, table.schema)
+    """The rows in `paths`, which may be none. Raises `FileNotFoundError` if one of them is missing."""
+    if not paths:
+        return empty_frame(spark, table.schema)
+    try:
+        return spark.read.schema(table.schema).parquet(*paths)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"No table {table.name} at {error.getMessageParameters()['path']}") from error
+        raise
 
 
 @dataclass(frozen=True, eq=False)

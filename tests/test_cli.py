@@ -73,6 +73,10 @@ def test_a_run_needs_a_store(closeout, shop_dir):
     assert set(Path(shop_dir).iterdir()) == before
 
 
+def test_a_missing_table_is_named(closeout, tmp_path):
+    assert "No table purchaseorderitems" in closeout("report", tmp_path, "dangling_links", status=1)
+
+
 def test_reports_take_arguments_and_write_whole_results(spark, closeout, shop_dir, tmp_path):
     assert "'width'" in closeout("report", shop_dir, "top_orders_affected", "--set", "width=1", status=1)
     closeout("report", shop_dir, "top_orders_affected", "--set", "size=1", "--out", tmp_path / "top")
