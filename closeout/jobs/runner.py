@@ -76,15 +76,21 @@ def _prepare(draft: Draft, outcome: Outcome) -> None:
     outcome.log.write(say.VERIFIED.format(succeeded=outcome.verified, failed=outcome.failed))
     if outcome.failed:
         draft.discard()
-        outcome.log.reserve(log_section(failures, ["row_id", "problem"], say.FAILURE.render()))()
+        outcome.log.reserve(log_section(stack(failures), ["row_id", "problem"], say.FAILURE.render()))()
         raise VerificationError(outcome, draft.written())
 
 
-def _write_and_verify(draft: Draft, outcome: Outcome) -> DataFrame:
+def _write_and_verify(draft: Draft, outcome: Outcome) -> tuple[DataFrame, ...]:
     """Write the draft's tables and check them as they lie on disk. Counts the failures and returns them."""
-    change, plan = outcome.change, outcome.plan.rows
-    side_by_side(draft.store.spark, [partial(draft.apply, edit) for edit in change.edits(plan)])
-    failures = stack(change.failures(plan, draft.base, draft.written()))
-    ((outcome.failed, failed_items),) = failures.selectExpr("count(*)", "count(row_id)").collect()
-    outcome.verified = outcome.processed - failed_items
+    spark, change, plan = draft.store.spark, outcome.change, outcome.plan.rows
+    side_by_side(spark, [partial(draft.apply, edit) for edit in change.edits(plan)])
+    checks = (partial(_counted, failures) for failures in change.failures(plan, draft.base, draft.written()))
+    failures, problems, failed_items = zip(*side_by_side(spark, checks))
+    outcome.failed, outcome.verified = sum(problems), outcome.processed - sum(failed_items)
     return failures
+
+
+def _counted(failures: DataFrame) -> tuple[DataFrame, int, int]:
+    """`failures` with their number, and the number of those that name an item of the plan."""
+    ((problems, failed_items),) = failures.selectExpr("count(*)", "count(row_id)").collect()
+    return failures, problems, failed_items

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from typing import Any, ClassVar
 
@@ -44,7 +45,7 @@ class Change(ABC):
         """The edits that carry out `plan`, at most one per table."""
 
     @abstractmethod
-    def failures(self, plan: DataFrame, before: Snapshot, after: Snapshot) -> list[DataFrame]:
+    def failures(self, plan: DataFrame, before: Snapshot, after: Snapshot) -> Iterator[DataFrame]:
         """What is wrong with the written tables `after`, as built by the functions in `plans.checks`."""
 
     def measures(self) -> dict[str, Column]:

@@ -7,6 +7,7 @@ before it, and remain for closing lines by their receipts and for reproducing ea
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
@@ -110,15 +111,13 @@ class Finalization(Change):
             delete_rows(INVENTORY, _deleted_ids(closing)),
         ]
 
-    def failures(self, plan: DataFrame, before: Snapshot, after: Snapshot) -> list[DataFrame]:
+    def failures(self, plan: DataFrame, before: Snapshot, after: Snapshot) -> Iterator[DataFrame]:
         closing = plan.where(takes_effect())
         deleted = _deleted_ids(closing)
         survivors = after.inventory.join(deleted, ITEM_ID, "left_semi")
-        return [
-            checks.line_failures(unfinished(closing, after.read_unshared(LINES, before), survivors)),
-            checks.counter_failures(before, after, closing, +1),
-            checks.row_count_failures(before, after, [LINES, INVENTORY], removed={INVENTORY: deleted}),
-        ]
+        yield checks.line_failures(unfinished(closing, after.read_unshared(LINES, before), survivors))
+        yield checks.counter_failures(before, after, closing, +1)
+        yield checks.row_count_failures(before, after, [LINES, INVENTORY], removed={INVENTORY: deleted})
 
     def measures(self) -> dict[str, Column]:
         return {"highest_deleted": F.max(F.when(takes_effect(), F.col(ITEM_ID)))}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
@@ -36,17 +37,15 @@ class LinkCleanup(Change):
     def edits(self, plan: DataFrame) -> list[Edit]:
         return [update_rows(LINES, plan.select(LINE_ID), {LINK: F.lit(None)}), delete_rows(INVENTORY, _freed(plan))]
 
-    def failures(self, plan: DataFrame, before: Snapshot, after: Snapshot) -> list[DataFrame]:
+    def failures(self, plan: DataFrame, before: Snapshot, after: Snapshot) -> Iterator[DataFrame]:
         claims = plan.select(LINE_ID, F.when(~F.col("still_needed"), F.col(ITEM_ID)).alias(ITEM_ID))
         freed = _freed(plan)
         stranded = matching(after.lines, freed.toDF(LINK), LINK)
         lines = after.lines.join(plan, LINE_ID, "left_semi")
         survivors = after.inventory.join(freed, ITEM_ID, "left_semi")
-        return [
-            checks.line_failures(unfinished(claims, lines, survivors)),
-            checks.table_failures(stranded, F.format_string("PO Item %d - Lost its placeholder", LINE_ID)),
-            checks.row_count_failures(before, after, [LINES, INVENTORY], removed={INVENTORY: freed}),
-        ]
+        yield checks.line_failures(unfinished(claims, lines, survivors))
+        yield checks.table_failures(stranded, F.format_string("PO Item %d - Lost its placeholder", LINE_ID))
+        yield checks.row_count_failures(before, after, [LINES, INVENTORY], removed={INVENTORY: freed})
 
     def measures(self) -> dict[str, Column]:
         return {"highest_unlinked": F.max(ITEM_ID)}
@@ -68,12 +67,10 @@ class CounterRepair(Change):
     def edits(self, plan: DataFrame) -> list[Edit]:
         return [update_rows(ORDERS, plan, {COUNTER: F.col("finalized_lines")})]
 
-    def failures(self, plan: DataFrame, before: Snapshot, after: Snapshot) -> list[DataFrame]:
+    def failures(self, plan: DataFrame, before: Snapshot, after: Snapshot) -> Iterator[DataFrame]:
         problem = F.format_string("PO %d - Counter is %s, expected %d", ORDER_ID, COUNTER, "finalized_lines")
-        return [
-            _miscounted(after).select(F.col(ORDER_ID).alias("row_id"), problem.alias("problem")),
-            checks.row_count_failures(before, after, [ORDERS]),
-        ]
+        yield _miscounted(after).select(F.col(ORDER_ID).alias("row_id"), problem.alias("problem"))
+        yield checks.row_count_failures(before, after, [ORDERS])
 
 
 def _freed(plan: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so that a small one fills the gaps of a large one.
 
-    All of them have ended when this returns or raises. They inherit the caller's job group.
+    Each starts as soon as `actions` yields it, and all have ended when this returns or raises. They
+    inherit the caller's job group.
     """
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
