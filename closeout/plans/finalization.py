@@ -96,12 +96,9 @@ class Finalization(Change):
     def line_messages(self) -> list[Column]:
         """How the log introduces a plan row and what it remarks on it; null messages are left out."""
 
-    def select(self, state: selection.State) -> DataFrame:
-        lines = self.eligible(selection.within_order(state, self.order_id)).drop(*_UNPLANNED_COLUMNS)
-        return lines if self.limit is None else first_rows(lines, self.line_order, self.limit)
-
     def plan(self, before: selection.State) -> DataFrame:
-        return self.assess(self.select(before), before).withColumnRenamed(LINK, ITEM_ID)
+        state = selection.narrowed(before, self.order_id)
+        return self.assess(self._select(state), state).withColumnRenamed(LINK, ITEM_ID)
 
     def edits(self, plan: DataFrame) -> list[Edit]:
         closing = plan.where(takes_effect())
@@ -136,6 +133,10 @@ class Finalization(Change):
     def resume_key(self) -> str | None:
         return f"{self.rule} {super().resume_key()}"
 
+    def _select(self, state: selection.State) -> DataFrame:
+        lines = self.eligible(state).drop(*_UNPLANNED_COLUMNS)
+        return lines if self.limit is None else first_rows(lines, self.line_order, self.limit)
+
     def _step_messages(self) -> list[Column]:
         if self.dry_run:
             closing = say.WOULD_FINALIZE.render(rest=F.lit(", OnOrderInventoryItemID=NULL"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from closeout.functions import lines as line
 from closeout.operators.joins import lookup, require
-from closeout.schema import ITEM_ID, LINK, ORDER_ID
+from closeout.schema import ITEM_ID, LINE_ID, LINK, ORDER_ID
+from closeout.sources.scratch import materialize
 from closeout.sources.source import Source
 
 
@@ -36,6 +37,19 @@ def within_order(state: State, order_id: int | None) -> State:
     return Tables(state.orders.where(is_wanted), state.lines.where(is_wanted), state.inventory)
 
 
+def narrowed(state: State, order_id: int | None, line_id: int | None = None) -> State:
+    """Only one order or one line, with just the inventory that it links to; everything if neither is given.
+
+    The links are written first. That tells Spark how few they are, and spares it a shuffle of all inventory.
+    """
+    if order_id is None and line_id is None:
+        return state
+    order = within_order(state, order_id)
+    lines = order.lines if line_id is None else order.lines.where(F.col(LINE_ID) == line_id)
+    links = materialize(lines.select(F.col(LINK).alias(ITEM_ID)).distinct()).rows
+    return Tables(order.orders, lines, state.inventory.join(links, ITEM_ID, "left_semi"))
+
+
 def placeholders(inventory: DataFrame) -> DataFrame:
     """Inventory rows under the names that they have beside a line."""
     return inventory.select(F.col(ITEM_ID).alias(LINK), F.col("quantity").alias("inventory_quantity"), "onorder")

@@ -110,7 +110,7 @@ def finalize_single_order_run(spark: SparkSession, data_dir: str, order_id: int
     """Run the full-receipt rule on one order, by default the one it affects most, and show all orders."""
     store = Store.scratch(spark, data_dir)
     if order_id is None:
-        per_order = FullReceiptRule().select(store.current()).groupBy(ORDER_ID).count()
+        per_order = FullReceiptRule().eligible(store.current()).groupBy(ORDER_ID).count()
         (order_id,) = per_order.agg(F.min_by(ORDER_ID, F.struct(-F.col("count"), ORDER_ID))).first()
     outcome = run(store, FullReceiptRule(order_id=order_id))
     is_target = F.col(ORDER_ID).eqNullSafe(F.lit(order_id))

@@ -17,10 +17,9 @@ def verify_lines(
     spark: SparkSession, data_dir: str, line_id: int | None = None, order_id: int | None = None
 ) -> DataFrame:
     """The finalization state of each line on an order, and whether its placeholder still exists."""
-    state = selection.within_order(open_source(spark, data_dir), order_id)
-    lines = state.lines if line_id is None else state.lines.where(F.col(LINE_ID) == line_id)
+    state = selection.narrowed(open_source(spark, data_dir), order_id, line_id)
     link_state = F.when(F.isnull(LINK), "NONE").when(F.col("has_placeholder"), "EXISTS").otherwise("DELETED")
-    return selection.mark_placeholder(selection.with_order(lines, state.orders), state.inventory).select(
+    return selection.mark_placeholder(selection.with_order(state.lines, state.orders), state.inventory).select(
         LINE_ID,
         ORDER_ID,
         "ponumber",
@@ -36,7 +35,7 @@ def verify_lines(
 
 def verify_orders(spark: SparkSession, data_dir: str, order_id: int | None = None) -> DataFrame:
     """Each order's counter against its lines, and how many of their links resolve. A null counter never matches."""
-    state = selection.within_order(open_source(spark, data_dir), order_id)
+    state = selection.narrowed(open_source(spark, data_dir), order_id)
     orders = with_line_counts(
         state.orders,
         selection.mark_placeholder(state.lines, state.inventory),
