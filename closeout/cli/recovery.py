@@ -9,17 +9,19 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from closeout.cli.common import Commands, add_command, add_safety_options, confirmed, open_store
+from closeout.jobs.audit import version_differences
 from closeout.jobs.backup import export_backup, recover_to, restore_backup, restore_version
 from closeout.jobs.database import restore_database
-from closeout.schema import CHANGE_LOGS
+from closeout.schema import CHANGE_LOGS, CORE_TABLES
 from closeout.sources.database import Database
+from closeout.sources.locations import open_source
 from closeout.sources.scratch import Written, new_folder
 from closeout.sources.sql_dump import read_dump
 from closeout.sources.store import open_snapshot
 
 
 def add_commands(commands: Commands) -> None:
-    add_command(commands, "backup", backup, "data").add_argument("--to", required=True, help="folder of backups")
+    add_command(commands, "backup", backup, "source").add_argument("--to", required=True, help="folder of backups")
     add_command(commands, "versions", versions, "store")
     add_command(commands, "restore-version", go_back, "store").add_argument("version", type=int)
     _add_backup_options(add_command(commands, "restore", restore, "store"), dry_run=True)
@@ -33,7 +35,7 @@ def add_commands(commands: Commands) -> None:
 
 def backup(spark: SparkSession, args: Namespace) -> None:
     """Write the three tables as SQL text into a new backup folder."""
-    print(export_backup(open_snapshot(spark, args.data), args.to))
+    print(export_backup(open_source(spark, args.source), args.to))
 
 
 def versions(spark: SparkSession, args: Namespace) -> None:
@@ -49,11 +51,14 @@ def go_back(spark: SparkSession, args: Namespace) -> None:
 
 def restore(spark: SparkSession, args: Namespace) -> None:
     """Replace the three tables with those of a SQL backup."""
-    dump = read_dump(spark, args.backup)
-    if args.dry_run or confirmed(args, "This replaces all three tables."):
-        restored = restore_backup(open_store(spark, args), dump, args.dry_run)
-        _print_sizes(restored.row_counts, restored.rejected)
-        print("Dry run: nothing was published" if args.dry_run else f"Published version {restored.tables.version}")
+    store, dump = open_store(spark, args), read_dump(spark, args.backup)
+    if not (args.dry_run or confirmed(args, "This replaces all three tables.")):
+        return
+    current, restored = store.current(), restore_backup(store, dump, args.dry_run)
+    _print_sizes(restored.row_counts, restored.rejected)
+    if args.dry_run and all(map(current.keeps, CORE_TABLES)):
+        version_differences(current, restored.tables).groupBy("table_name", "change").count().sort("table_name").show()
+    print("Dry run: nothing was published" if args.dry_run else f"Published version {restored.tables.version}")
 
 
 def restore_whole(spark: SparkSession, args: Namespace) -> None:

@@ -11,6 +11,7 @@ from closeout.functions import lines as line
 from closeout.jobs.runner import Outcome, run
 from closeout.operators.joins import lookup
 from closeout.plans import selection
+from closeout.plans.change import takes_effect
 from closeout.plans.finalization import NOT_FOUND, PlaceholderRule
 from closeout.schema import ITEM_ID, LINE_ID, LINK, ORDER_ID
 from closeout.sources.store import Store, retry_on_conflict
@@ -27,7 +28,7 @@ class ApprovedLines(PlaceholderRule):
     approved: DataFrame = field(repr=False, compare=False)
 
     def eligible(self, state: selection.State) -> DataFrame:
-        lines = self.approved.select(LINE_ID, F.col(ITEM_ID).alias("approved_itemid"))
+        lines = self.approved.where(takes_effect()).select(LINE_ID, F.col(ITEM_ID).alias("approved_itemid"))
         lines = lookup(lines, state.lines, LINE_ID, found="has_line")
         lines = lookup(lines, state.orders.select(ORDER_ID, "ponumber"), ORDER_ID, found="has_order")
         return selection.mark_placeholder(lines, state.inventory)

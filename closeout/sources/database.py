@@ -106,6 +106,8 @@ class Database(Source):
     def read_as_stored(self, table: Table) -> DataFrame:
         """`table`, read in parallel by ranges of its id. Filters are pushed down to the database."""
         with self.connect() as connection:
+            if not connection.has_table(table.name):
+                raise SchemaError(f"The database has no table {table.name}")
             low = connection.number(f"SELECT MIN({table.id_column}) FROM {table.name}")
             high = connection.number(f"SELECT MAX({table.id_column}) FROM {table.name}")
         return self._reader(table.name).options(partitionColumn=table.id_column, lowerBound=low, upperBound=high).load()

@@ -61,7 +61,8 @@ def test_backup_and_restore(closeout, store, tmp_path):
     backup = closeout("backup", store.root, "--to", tmp_path / "backups").strip()
     closeout("recount", store.root, "--no-confirm", "--audit")
     assert "No such file" in closeout("restore", store.root, "--backup", tmp_path / "none.sql", status=1)
-    assert "purchaseorderitems: 16 rows" in closeout("restore", store.root, "--backup", backup, "--dry-run")
+    preview = closeout("restore", store.root, "--backup", backup, "--dry-run")
+    assert "purchaseorderitems: 16 rows" in preview and re.search(r"purchaseorders\|updated\| +2", preview)
     assert store.latest_version() == 2
     closeout("restore", store.root, "--backup", backup, "--no-confirm")
     assert contents(store.current()) == contents(store.version(1))

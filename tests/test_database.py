@@ -10,6 +10,7 @@ from closeout import reports
 from closeout.cli import main
 from closeout.errors import CloseoutError
 from closeout.jobs import database as jobs
+from closeout.jobs.backup import restore_backup
 from closeout.jobs.runner import run
 from closeout.jobs.write_back import OVERTAKEN, WriteBackError, run_in_database
 from closeout.plans.finalization import AnyReceiptRule, FullReceiptRule, PlaceholderRule
@@ -17,6 +18,7 @@ from closeout.plans.remediation import Remediation
 from closeout.schema import BACKUP_DUMP, CORE_TABLES, COUNTER, LINE_ID, ORDER_ID, ORDERS, SchemaError
 from closeout.sources.database import SETTINGS_PREFIX, Database
 from closeout.sources.locations import LIVE_DATABASE
+from closeout.sources.sql_dump import read_dump
 from closeout.sources.store import Store, open_snapshot
 from tests.support import shop
 from tests.support.settings import settings
@@ -67,13 +69,10 @@ def test_import_copies_every_value_whatever_the_ids(spark, empty_database, awkwa
     assert empty_database.read(ORDERS).rdd.getNumPartitions() > 1
 
 
-@pytest.mark.parametrize(
-    ("damage", "error"),
-    [("ALTER TABLE inventoryitems DROP COLUMN onorder", SchemaError), ("DROP TABLE inventoryitems", Py4JJavaError)],
-)
-def test_import_fails_on_a_missing_column_or_table(database, store, damage, error):
+@pytest.mark.parametrize("damage", ["ALTER TABLE inventoryitems DROP COLUMN onorder", "DROP TABLE inventoryitems"])
+def test_import_fails_on_a_missing_column_or_table(database, store, damage):
     execute(database, damage)
-    with pytest.raises(error, match="(?i)inventoryitems"):
+    with pytest.raises(SchemaError, match="inventoryitems"):
         jobs.import_database(database, store)
     assert store.latest_version() == 1
 
@@ -104,6 +103,12 @@ def test_write_back_does_what_a_run_on_a_store_does_and_only_once(database, stor
         assert connection.number("SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'") == len(CORE_TABLES)
 
 
+def test_the_database_can_be_backed_up(spark, database, store, tmp_path):
+    assert main(["backup", LIVE_DATABASE, "--to", str(tmp_path / "backups")]) == 0
+    restored = restore_backup(Store.scratch(spark), read_dump(spark, str(tmp_path / "backups")))
+    assert contents(restored.tables) == contents(store.current())
+
+
 def test_a_dry_or_declined_run_leaves_the_database_alone(database, store, tmp_path):
     assert run_in_database(database, PlaceholderRule(dry_run=True), str(tmp_path)).found == 8
     assert run_in_database(database, PlaceholderRule(), str(tmp_path), confirm=lambda planned: False).verified == 0

@@ -11,7 +11,7 @@ from closeout.jobs.concurrent import finalize_approved
 from closeout.jobs.runner import run
 from closeout.operators.edits import update_rows
 from closeout.plans.catch_up import POSTED_RECEIPTS, REJECTED_RECEIPTS, ChangeLogMerge, ReceiptPosting
-from closeout.plans.finalization import PlaceholderRule
+from closeout.plans.finalization import FullReceiptRule, PlaceholderRule
 from closeout.plans.remediation import Remediation
 from closeout.schema import COUNTER, INVENTORY, ITEM_ID, LEDGER, LINE_ID, LINE_LOG, ORDER_ID
 from closeout.sources.sql_dump import read_dump
@@ -77,6 +77,11 @@ def test_approved_lines_are_rechecked_when_another_writer_publishes_first(spark,
     assert mapping(store.current().inventory, ITEM_ID, "quantity")[102] == 4
 
 
+def test_a_line_that_the_approved_plan_skipped_stays_open(store):
+    outcome = finalize_approved(store, FullReceiptRule(dry_run=True).plan(store.current()))
+    assert mapping(outcome.plan.rows, LINE_ID, "skip_reason") == dict.fromkeys([2, 3, 11, 12])
+
+
 def test_merging_the_same_entries_again_changes_nothing(spark, awkward_dir):
     store = Store.scratch(spark, awkward_dir)
     once = contents(run(store, ChangeLogMerge()).after)
