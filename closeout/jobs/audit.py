@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from closeout.jobs.runner import Outcome
 from closeout.operators.changes import cell_differences, row_differences
 from closeout.operators.frames import stack
-from closeout.schema import BIGINT, CORE_TABLES, DATE, INT, TEXT, declare
+from closeout.schema import BIGINT, CORE_TABLES, DATE, INT, TEXT, Table, declare
 from closeout.sources.scratch import write_table
 from closeout.sources.snapshot import Snapshot
 from closeout.sources.store import Store
@@ -27,10 +28,17 @@ AUDIT = declare(
 
 
 def version_differences(old: Snapshot, new: Snapshot) -> DataFrame:
-    """The `row_differences` of the three tables between two versions. Files they share are not read."""
-    return stack(
-        row_differences(table, old.read_unshared(table, new), new.read_unshared(table, old)) for table in CORE_TABLES
-    )
+    """The `row_differences` of the three tables between two versions, in every column that either has.
+
+    Files that they share are not read.
+    """
+
+    def differences(declared: Table) -> DataFrame:
+        fields = {field.name: field for version in (old, new) for field in version.whole(declared).schema}
+        table = declared.stored_as(StructType(list(fields.values())))
+        return row_differences(table, old.read_unshared(table, new), new.read_unshared(table, old))
+
+    return stack(map(differences, CORE_TABLES))
 
 
 def record_audit(store: Store, outcome: Outcome) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from closeout.operators.frames import comparable
 from closeout.schema import Table
 from closeout.sources.snapshot import Snapshot
 from closeout.sources.store import Store
@@ -13,5 +16,5 @@ def compact(store: Store, name: str) -> Snapshot:
     rows = draft.base.read_named(name)
     table = Table(name, rows.schema, (rows.columns[0],))
     # Further columns only break ties, so that a dominant first value is split as well.
-    draft.put(table, rows.orderBy(*rows.columns))
+    draft.put(table, rows.orderBy(*[F.expr(comparable(field)) for field in rows.schema]))
     return draft.publish()

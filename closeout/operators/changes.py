@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from closeout.functions.feeds import ENTRY_COLUMNS, ENTRY_ORDER, is_change, is_delete, moment
 from closeout.operators.edits import Edit
-from closeout.operators.frames import stack
+from closeout.operators.frames import comparable, quoted, stack
 from closeout.operators.ordering import last_per_key
 from closeout.schema import Table
 
@@ -51,13 +51,15 @@ def row_differences(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
     `change` is 'deleted', 'inserted' or 'updated'. For an updated row, `cells` lists the differing
     columns in table order, each with its old and new value as text.
     """
-    values = [name for name in table.columns if name not in table.key]
+    fields = [field for field in table.schema if field.name not in table.key]
+    values = ", ".join(f"{comparable(field)} AS value_{place}" for place, field in enumerate(fields))
+    changed_cells = [_changed_cell(field.name, f"value_{place}") for place, field in enumerate(fields)]
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(F.col(table.id_column).alias("row_id"), F.struct(*values).alias(side))
+        return rows.selectExpr(f"{table.id_column} AS row_id", f"struct({values}) AS {side}")
 
     change = F.when(F.col("new").isNull(), "deleted").when(F.col("old").isNull(), "inserted").otherwise("updated")
-    cells = F.when(change == "updated", F.array_compact(F.array(*map(_changed_cell, values))))
+    cells = F.when(change == "updated", F.array_compact(F.array(*changed_cells)))
     return (
         packed(old, "old")
         .join(packed(new, "new"), "row_id", "full")
@@ -78,11 +80,9 @@ def _overlaid(rows: DataFrame, table: Table, changes: DataFrame, how: str) -> Da
     entries = changes.select(*table.key, "changetype", F.struct(*logged).alias("_entry"))
     values = {name: F.when(untouched, F.col(name)).otherwise(F.col(f"_entry.{name}")) for name in logged}
     merged = rows.join(entries, list(table.key), how).where(untouched | ~is_delete())
-    return merged.withColumns(values).select(*rows.columns)
+    return merged.withColumns(values).select(*map(quoted, rows.columns))
 
 
-def _changed_cell(name: str) -> Column:
-    return F.expr(
-        f"IF(old.{name} <=> new.{name}, NULL, named_struct('column_name', '{name}', "
-        f"'old_value', CAST(old.{name} AS STRING), 'new_value', CAST(new.{name} AS STRING)))"
-    )
+def _changed_cell(name: str, value: str) -> Column:
+    texts = [F.expr(f"CAST({side}.{value} AS STRING) AS {side}_value") for side in ("old", "new")]
+    return F.when(F.expr(f"NOT old.{value} <=> new.{value}"), F.struct(F.lit(name).alias("column_name"), *texts))

@@ -19,29 +19,38 @@ class Edit:
 
     `keys` names the stored rows that may change, each key once, or is None if none can. `apply` takes
     any part of the table that includes those rows and returns what replaces that part.
+
+    An update names the `columns` that it may change, and an insert the keys that it has `added`; a run
+    verifies that all else is as it was. `within` is a cheap test that the rows of `keys` all pass.
     """
 
     table: Table
     keys: DataFrame | None
     apply: Callable[[DataFrame], DataFrame]
+    columns: tuple[str, ...] | None = None
+    added: DataFrame | None = None
+    within: Column | None = None
 
 
 def insert_rows(table: Table, new: DataFrame) -> Edit:
     """Add the rows of `new`, touching no stored row."""
-    return Edit(table, None, lambda rows: stack([rows, conform(new, table.schema)]))
+    return Edit(table, None, lambda rows: stack([rows, conform(new, table.schema)]), added=new.select(*table.key))
 
 
-def delete_rows(table: Table, keys: DataFrame) -> Edit:
+def delete_rows(table: Table, keys: DataFrame, within: Column | None = None) -> Edit:
     """Remove the rows that equal a row of `keys` in all of its columns."""
-    return Edit(table, keys, lambda rows: unmatched(rows, keys, keys.columns))
+    return Edit(table, keys, lambda rows: unmatched(rows, keys, keys.columns), within=within)
 
 
 def update_rows(table: Table, changes: DataFrame, assignments: Mapping[str, Column]) -> Edit:
     """Set `assignments` on the rows named by `changes`, whose other columns they may use."""
 
     def apply(rows: DataFrame) -> DataFrame:
-        joined = rows.join(changes.withColumn("_changed", F.lit(True)), list(table.key), "left")
+        # An undeclared column may be named like one of `changes`, so it steps aside for the join.
+        aside = {name: f"_stored_{place}" for place, name in enumerate(rows.columns) if name not in table.columns}
+        marked = changes.withColumn("_changed", F.lit(True))
+        joined = rows.withColumnsRenamed(aside).join(marked, list(table.key), "left")
         values = {name: F.when(F.col("_changed"), value).otherwise(F.col(name)) for name, value in assignments.items()}
-        return joined.withColumns(values).select(*rows.columns)
+        return joined.withColumns(values).select(*[aside.get(name, name) for name in rows.columns]).toDF(*rows.columns)
 
-    return Edit(table, changes.select(*table.key), apply)
+    return Edit(table, changes.select(*table.key), apply, columns=tuple(assignments))

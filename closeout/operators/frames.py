@@ -2,24 +2,46 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions built on them."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of `schema`, in its order and types."""
-    casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return rows.selectExpr(*casts)
+    found = {field.name: field.dataType for field in rows.schema}
+
+    def typed(field: StructField) -> str:
+        name = quoted(field.name)
+        return name if found.get(field.name) == field.dataType else f"CAST({name} AS {field.dataType.simpleString()}) AS {name}"
+
+    return rows.selectExpr(*map(typed, schema))
+
+
+def comparable(field: StructField) -> str:
+    """A column as SQL that can be compared and hashed. Maps and variants cannot, and are taken as text."""
+    is_opaque = re.search(r"\b(map<|variant\b)", field.dataType.simpleString())
+    return f"CAST({quoted(field.name)} AS STRING)" if is_opaque else quoted(field.name)
+
+
+def row_digest(fields: Iterable[StructField]) -> Column:
+    """A hash of a row's `fields`. Its sum over a table cannot overflow, and stands for the rows in any order."""
+    values = ", ".join(f"{comparable(field)}, {quoted(field.name)} IS NULL" for field in fields)
+    return F.expr(f"CAST(xxhash64({values}) AS DECIMAL(20, 0))")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closeout.operators.frames import comparable
 from closeout.schema import BIGINT
 
 Key = str | Sequence[str]
@@ -75,6 +76,6 @@ def _routed_join(rows: DataFrame, entries: DataFrame, on: Key, how: str) -> Data
         route, entry_route = f"xxhash64({key})", f"xxhash64({entry_key})"
         same_key = " AND ".join(f"{name} = {entry_name}" for name, entry_name in entry_names.items())
     if how in ("left", "left_anti"):
-        route = f"IF({has_key}, {route}, xxhash64({rows.columns[0]}))"
+        route = f"IF({has_key}, {route}, xxhash64({comparable(rows.schema[0])}))"
     joined = rows.join(entries.withColumnsRenamed(entry_names), F.expr(f"{route} = {entry_route} AND {same_key}"), how)
     return joined.drop(*entry_names.values())

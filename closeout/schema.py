@@ -7,6 +7,7 @@ clears the link, sets the line's flag and raises the order's *counter* of finali
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -57,8 +58,8 @@ class Table:
         (column,) = self.key
         return column
 
-    def check(self, stored: T.StructType) -> T.StructType:
-        """Raise unless `stored` has every declared column in its declared type. Returns its other columns."""
+    def check(self, stored: T.StructType) -> None:
+        """Raise unless `stored` has every declared column in its declared type."""
         found = {field.name.lower(): field.dataType.simpleString() for field in stored}
         problems = [
             f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
@@ -67,10 +68,17 @@ class Table:
         ]
         if problems:
             raise SchemaError(f"{self.name}: {'; '.join(problems)}")
-        return T.StructType([field for field in stored if field.name.lower() not in self.columns])
 
-    def extended(self, further: T.StructType) -> Table:
-        return Table(self.name, T.StructType([*self.schema, *further]), self.key)
+    def stored_as(self, stored: T.StructType, retyped: Collection[str] = ()) -> Table:
+        """The table with the columns of `stored`. Declared ones keep their name, and if `retyped` also their type."""
+
+        def merged(field: T.StructField) -> T.StructField:
+            name = field.name.lower()
+            if name not in self.columns:
+                return T.StructField(field.name, field.dataType)
+            return self.schema[name] if field.name in retyped else T.StructField(name, field.dataType)
+
+        return Table(self.name, T.StructType(list(map(merged, stored))), self.key)
 
 
 def declare(name: str, key_length: int = 1, /, **columns: T.DataType) -> Table:

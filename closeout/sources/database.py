@@ -47,6 +47,11 @@ class Connection:
         catalog, name = self._jdbc.getMetaData(), self._stored_name(table_name)
         return bool(_column(catalog.getTables(self._jdbc.getCatalog(), None, name, None), "TABLE_NAME"))
 
+    def table_names(self) -> list[str]:
+        catalog, names = self._jdbc.getMetaData(), ("TABLE_NAME", "TABLE_TYPE")
+        found = zip(*(_column(catalog.getTables(self._jdbc.getCatalog(), None, "%", None), name) for name in names))
+        return [name.lower() if catalog.storesUpperCaseIdentifiers() else name for name, kind in found if kind == "TABLE"]
+
     def primary_key(self, table_name: str) -> tuple[str, ...]:
         """The columns of a table's primary key, in lower case; none if it has no such key."""
         catalog, name = self._jdbc.getMetaData(), self._stored_name(table_name)
@@ -96,18 +101,28 @@ class Database(Source):
         with self.connect() as connection:
             return connection.has_table(table.name)
 
+    def table_names(self) -> list[str]:
+        with self.connect() as connection:
+            return sorted(connection.table_names())
+
+    def whole(self, table: Table) -> Table:
+        stored = self.read_as_stored(table)
+        return table.stored_as(stored.schema, retyped=stored.columns)
+
     def read(self, table: Table) -> DataFrame:
         """`table` in its declared schema. Raises if the database lacks it or one of its columns."""
         stored = self.read_as_stored(table)
-        if missing := [name for name in table.columns if name not in map(str.lower, stored.columns)]:
+        if missing := [name for name in table.columns if name.lower() not in map(str.lower, stored.columns)]:
             raise SchemaError(f"{table.name}: the database lacks the columns {', '.join(missing)}")
         return conform(stored, table.schema)
 
     def read_as_stored(self, table: Table) -> DataFrame:
-        """`table`, read in parallel by ranges of its id. Filters are pushed down to the database."""
+        """`table`, read in parallel by ranges of its id if one is declared. Filters are pushed down to the database."""
         with self.connect() as connection:
             if not connection.has_table(table.name):
                 raise SchemaError(f"The database has no table {table.name}")
+            if not table.key:
+                return self.relation(table.name)
             low = connection.number(f"SELECT MIN({table.id_column}) FROM {table.name}")
             high = connection.number(f"SELECT MAX({table.id_column}) FROM {table.name}")
         return self._reader(table.name).options(partitionColumn=table.id_column, lowerBound=low, upperBound=high).load()

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
 from itertools import count
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,21 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._system.isDirectory(self._path(path))
+
+    def names_in(self, folder: str) -> Iterator[str]:
+        """The names of a folder's files and folders, without the hidden ones that Spark passes over."""
+        names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
+        return (name for name in names if "=" in name or not name.startswith(("_", ".")))
+
+    def partition_columns(self, path: str) -> list[str]:
+        """The columns that the table at `path` keeps in the names of its folders, as in `column=value`."""
+        first = next(self.names_in(path), "") if self.is_folder(path) else ""
+        if "=" not in first or not self.is_folder(f"{path}/{first}"):
+            return []
+        return [unquote(first.partition("=")[0]), *self.partition_columns(f"{path}/{first}")]
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
+from hashlib import sha256
 from typing import Any
 from urllib.parse import unquote
 
@@ -12,27 +17,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from closeout.errors import CloseoutError
-from closeout.operators.frames import empty_frame
+from closeout.operators.frames import empty_frame, quoted, stack
 from closeout.schema import Table
+from closeout.session import side_by_side
 from closeout.sources.files import Files
 from closeout.sources.source import Source
 
+# The property with all columns of each table that a store keeps, also those that no job declares.
+SCHEMAS = "schemas"
+
+# The column in which `read_located` gives the address of each row's file.
+FILE = "_file"
+
+_EXTENSION = ".parquet"
+_SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
+_FILE_NAME = f"url_decode(replace(regexp_replace({FILE}, '{_SCHEME_AND_HOST}', ''), '+', '%2B'))"
+
+
+def file_name(address: str) -> str:
+    """The plain path in a file's address, which Spark spells in several ways."""
+    return unquote(re.sub(_SCHEME_AND_HOST, "", address))
+
 
 def table_path(folder: str, table: Table) -> str:
-    """Where a data folder keeps `table`, be it one Parquet file or a folder of them."""
-    return f"{folder.rstrip('/')}/{table.name}.parquet"
+    """Where a data folder keeps `table`: as one Parquet file, or as a folder of them that may be partitioned."""
+    return f"{folder.rstrip('/')}/{table.name}{_EXTENSION}"
 
 
-def read_paths(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
-    """The rows in `paths`, which may be none. Raises `FileNotFoundError` if one of them is missing."""
-    if not paths:
-        return empty_frame(spark, table.schema)
-    try:
-        return spark.read.schema(table.schema).parquet(*paths)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"No table {table.name} at {error.getMessageParameters()['path']}") from error
-        raise
+def read_paths(spark: SparkSession, table: Table, paths: Sequence[str], *further: str) -> DataFrame:
+    """The rows in `paths`, which may be none, with `further` expressions. Raises `FileNotFoundError` if one is missing.
+
+    Paths within a data folder's table are read against that table's root, since the names of the
+    folders between may hold columns. Those that a store wrote are flat, and are read together.
+    """
+    by_root: dict[str | None, list[str]] = defaultdict(list)
+    for path in paths:
+        root = re.match(rf"(?s).*{re.escape(table_path('', table))}(?=/|\Z)", path)
+        by_root[root and root[0]].append(path)
+
+    def read(root: str | None, own_paths: list[str]) -> DataFrame:
+        reader = spark.read.schema(table.schema)
+        if root and own_paths != [root]:
+            reader = reader.option("basePath", root)
+        with _naming_if_missing(table):
+            return reader.parquet(*(re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in own_paths))
+
+    columns = [*map(quoted, table.columns), *further]
+    parts = [read(root, own_paths).selectExpr(*columns) for root, own_paths in by_root.items()]
+    return stack(parts) if parts else empty_frame(spark, table.schema)
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,8 +80,8 @@ class Snapshot(Source):
     locations: Mapping[str, Sequence[str]] = field(default_factory=dict)
     properties: Mapping[str, Any] = field(default_factory=dict)
     version: int = 0
-    _frames: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
-    _files: dict[str, frozenset[str]] = field(default_factory=dict, init=False, repr=False)
+    _frames: dict[Table, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _files: dict[str, dict[str, str]] = field(default_factory=dict, init=False, repr=False)
 
     def paths(self, table: Table) -> Sequence[str]:
         if self.keeps(table):
@@ -67,38 +99,99 @@ class Snapshot(Source):
             return self.keeps(table)
         return Files(self.spark, self.data_dir).exists(table_path(self.data_dir, table))
 
+    def table_names(self) -> list[str]:
+        beside = Files(self.spark, self.data_dir).names_in(self.data_dir) if self.data_dir else []
+        return sorted({*self.locations, *(name.removesuffix(_EXTENSION) for name in beside if name.endswith(_EXTENSION))})
+
+    def whole(self, table: Table) -> Table:
+        if recorded := self.properties.get(SCHEMAS, {}).get(table.name):
+            return table.stored_as(StructType.fromJson(recorded))
+        path = self.paths(table)[0]
+        with _naming_if_missing(table):
+            stored = self.spark.read.parquet(path).schema
+        # The name of a folder has no type, and Spark's guess at one does not count against the declared type.
+        return table.stored_as(stored, retyped=Files(self.spark, path).partition_columns(path))
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows. Its files are listed once, so all reads of one snapshot agree."""
-        if table.name not in self._frames:
-            self._frames[table.name] = read_paths(self.spark, table, self.paths(table))
-        return self._frames[table.name]
+        return self.read_located(table).drop(FILE)
+
+    def read_located(self, table: Table) -> DataFrame:
+        """The rows of a table that has files, each with the address of its own in the column `FILE`."""
+        if table not in self._frames:
+            self._frames[table] = read_paths(self.spark, table, self.paths(table), f"_metadata.file_path AS {FILE}")
+        return self._frames[table]
 
     def read_kept(self, table: Table) -> DataFrame:
         """A table that a job keeps in the store; it is empty until the job first publishes it."""
         return self.read(table) if self.keeps(table) else empty_frame(self.spark, table.schema)
 
     def read_named(self, name: str) -> DataFrame:
-        """Any table that the store keeps, with the columns of its files."""
+        """Any table that the store keeps, with all of its columns."""
         if not self.locations.get(name):
             raise CloseoutError(f"No rows under the name {name}; the store has {', '.join(sorted(self.locations))}")
-        return self.spark.read.parquet(*self.locations[name])
+        return self.read_as_stored(Table(name, StructType(), ()))
 
     def read_as_stored(self, table: Table) -> DataFrame:
-        return self.spark.read.parquet(*self.paths(table))
+        return self.read(self.whole(table))
 
-    def files(self, table: Table) -> frozenset[str]:
+    def files(self, table: Table) -> Mapping[str, str]:
+        """The `file_name` of each file of the table, with the one of its `paths` that holds it."""
         if table.name not in self._files:
-            self._files[table.name] = frozenset(map(unquote, self.read(table).inputFiles()))
+            holders = {re.sub(_SCHEME_AND_HOST, "", path): path for path in self.paths(table)}
+            files = map(file_name, self.read(table).inputFiles())
+            self._files[table.name] = {file: holders[_first_of(holders, file)] for file in files}
         return self._files[table.name]
 
+    def split(self, table: Table, files: Collection[str]) -> tuple[list[str], list[str]]:
+        """The paths of some of the table's `files`, and of all the rest. Folders without one of them stay whole."""
+        holders = self.files(table)
+        opened = {holders[file] for file in files}
+        paths = {
+            file: holder + file.removeprefix(re.sub(_SCHEME_AND_HOST, "", holder))
+            for file, holder in holders.items()
+            if holder in opened
+        }
+        rest = (set(holders.values()) - opened).union(path for file, path in paths.items() if file not in files)
+        return sorted(paths[file] for file in files), sorted(rest)
+
     def read_unshared(self, table: Table, other: Snapshot) -> DataFrame:
-        """The rows in files that `other` does not use. Files never change, so no other row differs."""
-        unshared = self.files(table) - other.files(table)
-        return self.read(table) if unshared == self.files(table) else read_paths(self.spark, table, sorted(unshared))
+        """The rows in files that `other` does not use. Files never change, so no other row differs.
 
-    def check_schemas(self, tables: Sequence[Table]) -> dict[Table, StructType]:
+        They are read through this version's own paths and not as single files, as an edit reads them,
+        so that a check does not share a fault of the edit. Spark skips the other files by their names.
+        """
+        holders = self.files(table)
+        unshared = holders.keys() - other.files(table).keys()
+        paths = {holders[file] for file in unshared}
+        if all(file in unshared for file, holder in holders.items() if holder in paths):
+            return self.read(table) if paths == set(self.paths(table)) else read_paths(self.spark, table, sorted(paths))
+        digests = ", ".join(f"'{sha256(file.encode()).hexdigest()}'" for file in unshared)
+        return self.read_located(table).where(f"sha2({_FILE_NAME}, 256) IN ({digests})").drop(FILE)
+
+    def check_schemas(self, tables: Sequence[Table]) -> list[Table]:
         """Raise on a missing or mistyped column, which a declared schema alone would not reveal.
 
-        Returns the columns that each table has beyond the declared ones.
+        Returns the `whole` tables.
         """
-        return {table: table.check(stored.schema) for table, stored in self.read_all_as_stored(tables).items()}
+        stored = side_by_side(self.spark, [partial(self.whole, table) for table in tables])
+        for table, whole in zip(tables, stored):
+            table.check(whole.schema)
+        return stored
+
+
+def _first_of(paths: Collection[str], file: str) -> str:
+    """`file` itself if it is among `paths`, or else the nearest of its folders that is."""
+    while file and file not in paths:
+        file = file.rpartition("/")[0]
+    return file
+
+
+@contextmanager
+def _naming_if_missing(table: Table) -> Iterator[None]:
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"No table {table.name} at {error.getMessageParameters()['path']}") from error
+        raise

@@ -43,6 +43,14 @@ class Source(ABC):
     def read_as_stored(self, table: Table) -> DataFrame:
         """The table with whatever columns it really has, in place of the declared ones."""
 
+    @abstractmethod
+    def whole(self, table: Table) -> Table:
+        """`table` with all of its stored columns in their order, for jobs that have to read whole rows."""
+
+    @abstractmethod
+    def table_names(self) -> list[str]:
+        """The names of all tables that are stored here, whether or not any job knows them."""
+
     def read_all_as_stored(self, tables: Sequence[Table]) -> dict[Table, DataFrame]:
         """`read_as_stored` for several tables, whose schemas are looked up together."""
         return dict(zip(tables, side_by_side(self.spark, [partial(self.read_as_stored, table) for table in tables])))

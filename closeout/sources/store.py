@@ -11,28 +11,22 @@ import hashlib
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import replace
 from itertools import count
 from typing import Any, TypeVar
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from closeout.errors import CloseoutError
 from closeout.operators.edits import Edit, delete_rows
 from closeout.operators.frames import conform
-from closeout.operators.joins import lookup
+from closeout.operators.joins import matching
 from closeout.schema import CORE_TABLES, Table
 from closeout.sources.files import Files
 from closeout.sources.scratch import Written, new_folder, write_table
-from closeout.sources.snapshot import Snapshot, read_paths
-
-# Up to this many files, rewriting a table costs less than finding the files that an edit touches.
-FEW_FILES = 32
+from closeout.sources.snapshot import FILE, SCHEMAS, Snapshot, file_name, read_paths
 
 # How often a job starts over when other writers keep publishing first.
 CONFLICT_ATTEMPTS = 5
@@ -40,9 +34,6 @@ CONFLICT_ATTEMPTS = 5
 # An edit of more rows than this is taken to shuffle them, and so to lose the order of their files.
 MANY_ROWS = 1_000_000
 
-# The property with the undeclared columns of each table. No job reads them, but edits carry them along.
-FURTHER_COLUMNS = "further_columns"
-
 # The property that names the last version whose tables did not follow from those before it.
 REPLACED_AT = "replaced_at"
 
@@ -58,37 +49,28 @@ class VersionConflictError(CloseoutError):
 
 
 class Store:
-    """A folder of published versions, with the drafts, logs and backups of the jobs run on them.
+    """A folder of published versions, with the drafts, logs and backups of the jobs run on them."""
 
-    Runs log every step of every item. With `brief_logs`, they log their counts and the items that
-    need attention, and the stored plan is the record of the rest.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, few_files: int = FEW_FILES, brief_logs: bool = False):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.absolute(root)
-        self.few_files = few_files
-        self.brief_logs = brief_logs
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, data_dir: str, brief_logs: bool = False) -> Store:
+    def create(cls, spark: SparkSession, root: str, data_dir: str) -> Store:
         """Start a store whose first version is the tables of `data_dir`, which stay where they are."""
-        store = cls(spark, root, brief_logs=brief_logs)
-        source = open_snapshot(spark, data_dir)
-        further = {table.name: rest.jsonValue() for table, rest in source.check_schemas(CORE_TABLES).items() if rest}
-        properties = {FURTHER_COLUMNS: further, **source.properties}
+        store, source = cls(spark, root), open_snapshot(spark, data_dir)
+        schemas = {table.name: table.schema.jsonValue() for table in source.check_schemas(CORE_TABLES)}
+        properties = {**source.properties, SCHEMAS: {**source.properties.get(SCHEMAS, {}), **schemas}}
         locations = {**source.locations, **{table.name: source.paths(table) for table in CORE_TABLES}}
         store.publish(replace(source, locations=locations, properties=properties, version=1), "create")
         return store
 
     @classmethod
-    def scratch(cls, spark: SparkSession, data_dir: str | None = None, brief_logs: bool = True) -> Store:
+    def scratch(cls, spark: SparkSession, data_dir: str | None = None) -> Store:
         """A throwaway store in the shared checkpoint folder: empty, or starting from `data_dir`."""
         root = new_folder(spark, "store")
-        if data_dir is None:
-            return cls(spark, root, brief_logs=brief_logs)
-        return cls.create(spark, root, data_dir, brief_logs)
+        return cls(spark, root) if data_dir is None else cls.create(spark, root, data_dir)
 
     def latest_version(self) -> int:
         """The number of the current version, or 0. Versions have no gaps, so it is found by bisection."""
@@ -154,6 +136,7 @@ class Draft:
         self._action = action
         self._folder = folder
         self._locations = dict(base.locations)
+        self._schemas = dict(base.properties.get(SCHEMAS, {}))
 
     def stage(self, name: str, rows: DataFrame, **measures: Column) -> Written:
         """Write a table that the job works from, such as its plan, beside the draft's tables."""
@@ -165,47 +148,56 @@ class Draft:
         return Written(self.store.spark.read.schema(rows.schema).parquet(step["path"]), **step)
 
     def put(self, table: Table, rows: DataFrame) -> Written:
-        """Make `rows` the whole of `table`."""
+        """Make `rows` the whole of `table`, which then has just these columns."""
         written = self.stage(table.name, conform(rows, table.schema))
-        self._locations[table.name] = [written.path]
+        self._locations[table.name], self._schemas[table.name] = [written.path], table.schema.jsonValue()
         return written
 
     def clear(self, table: Table) -> None:
         """Make `table` empty."""
-        self._locations[table.name] = []
+        self._locate(table, [])
 
     def append(self, table: Table, rows: DataFrame, **measures: Column) -> Written:
         """Add `rows` to `table` as new files."""
         written = self.stage(f"{table.name}-new", conform(rows, table.schema), **measures)
         if written.count:
-            self._locations[table.name] = [*self._locations.get(table.name, []), written.path]
+            self._locate(table, [*self._locations.get(table.name, []), written.path])
         return written
 
-    def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> Written:
-        """Add `rows` in place of the stored rows with the same key, or of those named by `replacing`."""
+    def upsert(
+        self, table: Table, rows: DataFrame, replacing: DataFrame | None = None, within: Column | None = None
+    ) -> Written:
+        """Add `rows` in place of the stored rows with the same key, or of those named by `replacing`.
+
+        If all of those are known to pass the test `within`, the search for them skips the rest of the table.
+        """
         written = self.stage(f"{table.name}-new", conform(rows, table.schema))
         if self.base.keeps(table):
-            self.apply(delete_rows(table, written.rows.select(*table.key) if replacing is None else replacing))
-        self._locations[table.name] = [*self._locations.get(table.name, []), written.path]
+            self.apply(delete_rows(table, written.rows.select(*table.key) if replacing is None else replacing, within))
+        self._locate(table, [*self._locations.get(table.name, []), written.path])
         return written
 
     def apply(self, edit: Edit) -> None:
         """Rewrite the files that hold a row touched by `edit`; share the others with the base version."""
-        self._locations[edit.table.name] = self._once(edit.table.name, lambda path: self._rewrite(edit, path))
+        self._locate(edit.table, self._once(edit.table.name, lambda path: self._rewrite(edit, path)))
 
-    def written(self) -> Snapshot:
-        """The draft's tables as they lie on disk."""
-        return replace(self.base, locations=dict(self._locations), version=self.base.version + 1)
+    def written(self, **properties: Any) -> Snapshot:
+        """The draft's tables as they lie on disk, with `properties` set on top of those of the base version."""
+        properties = {**self.base.properties, SCHEMAS: dict(self._schemas), **properties}
+        return replace(self.base, locations=dict(self._locations), properties=properties, version=self.base.version + 1)
 
     def publish(self, **properties: Any) -> Snapshot:
-        """Make the draft current, with `properties` set on top of those of the base version."""
-        snapshot = replace(self.written(), properties={**self.base.properties, **properties})
-        return self.store.publish(snapshot, self._action)
+        """Make the draft current as it is `written`."""
+        return self.store.publish(self.written(**properties), self._action)
 
     def discard(self) -> None:
         """Make sure that no later run resumes from these files. They stay for inspection."""
         self.store.files.claim(f"{self._folder}/_discarded/_claimed")
 
+    def _locate(self, table: Table, paths: list[str]) -> None:
+        self._locations[table.name] = paths
+        self._schemas.setdefault(table.name, table.schema.jsonValue())
+
     def _once(self, step: str, write: Callable[[str], Any]) -> Any:
         """Call `write` with an unused path and record its result, unless an earlier attempt has."""
         files, marker = self.store.files, f"{self._folder}/{step}/written.json"
@@ -215,33 +207,25 @@ class Draft:
 
     def _rewrite(self, edit: Edit, path: str) -> list[str]:
         """Write the part of the table that `edit` changes to `path`, and return the locations of all of it."""
-        stored = self.base.locations.get(edit.table.name, [])
-        if edit.keys is None or not stored:
-            self._edited(edit, []).write.parquet(path)
-            return [*stored, path]
-        if len(self.base.files(edit.table)) <= self.store.few_files:
-            self._edited(edit, stored).write.parquet(path)
-            return [path]
-
-        hits = _hits_per_file(self.base.read(edit.table), edit.keys)
-        rows = self._edited(edit, [file for file in hits if hits[file]])
+        table = self.base.whole(edit.table) if self.base.keeps(edit.table) else edit.table
+        touched, untouched, hits = [], self.base.locations.get(table.name, []), {}
+        if edit.keys is not None and untouched:
+            hits = _hits_per_file(self.base.read_located(edit.table), edit)
+            touched, untouched = self.base.split(edit.table, hits)
+        rows = conform(edit.apply(read_paths(self.store.spark, table, touched)), table.schema)
         if sum(hits.values()) > MANY_ROWS:
             # Ids rise with time, so ranges of ids let settled rows rest in files that no edit touches.
-            rows = rows.repartitionByRange(*edit.table.key)
+            rows = rows.orderBy(*table.key)
         rows.write.parquet(path)
-        return [*sorted(file for file in hits if not hits[file]), path]
-
-    def _edited(self, edit: Edit, paths: Sequence[str]) -> DataFrame:
-        further = self.base.properties.get(FURTHER_COLUMNS, {}).get(edit.table.name)
-        table = edit.table.extended(StructType.fromJson(further)) if further else edit.table
-        return conform(edit.apply(read_paths(self.store.spark, table, paths)), table.schema)
+        return [*untouched, path]
 
 
-def _hits_per_file(stored: DataFrame, keys: DataFrame) -> dict[str, int]:
-    """How many rows with one of `keys` each file of `stored` holds. Only the key columns are read."""
-    located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("file"))
-    per_file = lookup(located, keys, keys.columns, found="hit").groupBy("file").agg(F.count_if("hit"))
-    return {unquote(file): hits for file, hits in per_file.collect()}
+def _hits_per_file(stored: DataFrame, edit: Edit) -> dict[str, int]:
+    """The files that hold a row with one of the edit's keys, and how many. Only the key columns are read."""
+    candidates = stored if edit.within is None else stored.where(edit.within)
+    located = candidates.select(*edit.keys.columns, FILE)
+    per_file = matching(located, edit.keys, edit.keys.columns).groupBy(FILE).count()
+    return {file_name(address): hits for address, hits in per_file.collect()}
 
 
 def retry_on_conflict(job: Callable[[], Result], attempts: int = CONFLICT_ATTEMPTS) -> Result:
