@@ -13,6 +13,8 @@ from closeout.functions import messages as say
 from closeout.jobs.run_record import Confirm, RunRecord, goes_ahead, logged_attempt, plan_measures
 from closeout.operators.frames import stack
 from closeout.plans.change import Change
+from closeout.plans.checks import collateral_failures
+from closeout.schema import CORE_TABLES
 from closeout.session import side_by_side
 from closeout.sources.run_log import log_section
 from closeout.sources.scratch import Written
@@ -83,8 +85,11 @@ def _prepare(draft: Draft, outcome: Outcome) -> None:
 def _write_and_verify(draft: Draft, outcome: Outcome) -> tuple[DataFrame, ...]:
     """Write the draft's tables and check them as they lie on disk. Counts the failures and returns them."""
     spark, change, plan = draft.store.spark, outcome.change, outcome.plan.rows
-    side_by_side(spark, [partial(draft.apply, edit) for edit in change.edits(plan)])
-    checks = (partial(_counted, failures) for failures in change.failures(plan, draft.base, draft.written()))
+    edits = change.edits(plan)
+    side_by_side(spark, [partial(draft.apply, edit) for edit in edits])
+    before, after = draft.base, draft.written()
+    collateral = (collateral_failures(before, after, edit) for edit in edits if edit.table in CORE_TABLES)
+    checks = (partial(_counted, failures) for failures in chain(change.failures(plan, before, after), collateral))
     failures, problems, failed_items = zip(*side_by_side(spark, checks))
     outcome.failed, outcome.verified = sum(problems), outcome.processed - sum(failed_items)
     return failures

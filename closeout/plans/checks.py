@@ -11,7 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closeout.operators.frames import stack
+from closeout.operators.edits import Edit
+from closeout.operators.frames import row_digest, stack
+from closeout.operators.joins import lookup
 from closeout.schema import BIGINT, COUNTER, LINE_ID, ORDER_ID, ORDERS, Table
 from closeout.sources.snapshot import Snapshot
 
@@ -61,3 +63,18 @@ def row_count_failures(
     tally = stack(rows.selectExpr(f"'{table.name}' AS name", f"{sign} AS sign") for table, rows, sign in weighted)
     wrong = tally.groupBy("name").agg(F.sum("sign").alias("surplus")).where("surplus != 0")
     return table_failures(wrong, F.format_string("%s - Row count is off by %d", "name", "surplus"))
+
+
+def collateral_failures(before: Snapshot, after: Snapshot, edit: Edit) -> DataFrame:
+    """The table of `edit`, if any row or column differs that the edit had no reason to touch.
+
+    What has to stay as it was is hashed row by row in both versions, and the two sums have to cancel.
+    """
+    table = before.whole(edit.table)
+    others = [field for field in table.schema if field.name not in (edit.columns or table.columns)]
+    digests = [row_digest(table.schema).alias("whole"), (row_digest(others) if others else F.lit(0)).alias("others")]
+    sides = {+1: after.read_unshared(table, before), -1: before.read_unshared(table, after)}
+    rows = stack(side.select(*table.key, *digests, F.lit(sign).alias("sign")) for sign, side in sides.items())
+    marked = lookup(rows, edit.added if edit.keys is None else edit.keys, table.key, found="planned")
+    wrong = marked.selectExpr("sum(sign * IF(planned, others, whole)) AS imbalance").where("imbalance != 0")
+    return table_failures(wrong, F.lit(f"{table.name} - Values outside the plan have changed"))
