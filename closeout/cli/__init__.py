@@ -17,7 +17,6 @@ from closeout.session import start_session
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="closeout", description=closeout.__doc__)
     parser.add_argument("--conf", action="append", default=[], type=assignment, metavar="SPARK_SETTING=VALUE")
-    parser.add_argument("--brief-logs", action="store_true", help="log only counts and the items that need attention")
     parser.add_argument("--verbose", action="store_true", help="report the progress of runs on standard error")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     for group in (upkeep, runs, reading, recovery):

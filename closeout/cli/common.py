@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from closeout.errors import CloseoutError
+from closeout.jobs.confirmation import agrees
 from closeout.sources.locations import LIVE_DATABASE
 from closeout.sources.store import Store
 
@@ -44,16 +45,20 @@ def add_output_options(parser: ArgumentParser) -> None:
 
 
 def open_store(spark: SparkSession, args: Namespace) -> Store:
-    return Store(spark, args.store, brief_logs=args.brief_logs)
+    return Store(spark, args.store)
 
 
-def confirmed(args: Namespace, question: str) -> bool:
+def ask(question: str) -> str:
     try:
-        return args.no_confirm or input(f"{question} Type YES to go on: ") == "YES"
+        return input(question)
     except EOFError:
         raise CloseoutError("Nobody can confirm this here; pass --no-confirm to run unattended") from None
 
 
+def confirmed(args: Namespace, statement: str) -> bool:
+    return args.no_confirm or agrees(ask, statement)
+
+
 def output(rows: DataFrame, args: Namespace) -> None:
     if args.out:
         rows.write.parquet(args.out)

@@ -7,10 +7,10 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from closeout.cli.common import Commands, Handler, add_command, add_safety_options, confirmed, open_store
+from closeout.cli.common import Commands, Handler, add_command, add_safety_options, ask, open_store
 from closeout.errors import CloseoutError
 from closeout.jobs.audit import record_audit
-from closeout.jobs.run_record import RunRecord
+from closeout.jobs.confirmation import after_preview
 from closeout.jobs.runner import run
 from closeout.jobs.write_back import run_in_database
 from closeout.plans.catch_up import ChangeLogMerge, ReceiptPosting
@@ -84,16 +84,14 @@ def _add_run(commands: Commands, name: str, handler: Handler, in_database: bool
 
 
 def _run(spark: SparkSession, args: Namespace, change: Change) -> None:
-    def confirm(planned: RunRecord) -> bool:
-        return confirmed(args, f"This will {change.verb} {planned.processed} items.")
-
+    confirm = None if args.no_confirm else after_preview(ask, print)
     if args.store != LIVE_DATABASE:
         store = open_store(spark, args)
         record = run(store, change, confirm)
         if args.audit and record.published:
             record_audit(store, record)
     elif getattr(args, "logs", None) and not args.audit:
-        record = run_in_database(Database.from_settings(spark), change, args.logs, confirm, args.brief_logs)
+        record = run_in_database(Database.from_settings(spark), change, args.logs, confirm)
     else:
         raise CloseoutError("Only finalize and remediate run in the database, with --logs and without --audit")
     print(*record.summary(), f"Plan: {record.plan.path}", f"Log: {record.log.path}", sep="\n")

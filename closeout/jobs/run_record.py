@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from closeout.functions import messages as say
 from closeout.plans.change import Change, takes_effect
 from closeout.session import side_by_side
 from closeout.sources.run_log import RunLog, log_section
-from closeout.sources.scratch import Written
+from closeout.sources.scratch import Written, write_table
 from closeout.sources.source import Source
 
 
@@ -27,6 +28,8 @@ class RunRecord:
     before: Source
     verified: int = 0
     failed: int = 0
+    preview: Written | None = None
+    _has_logged_preview: bool = False
 
     @property
     def found(self) -> int:
@@ -56,13 +59,26 @@ class RunRecord:
             f"Verified: {self.verified}",
         ]
 
+    def record_preview(self) -> None:
+        """Store and log what the operator is about to be asked, so that it is kept whatever the answer."""
+        if (figures := self.change.preview(self.plan.rows, self.before)) is not None:
+            self.preview = write_table(figures, f"{self.plan.path}-preview-{uuid.uuid4().hex}")
+            self.log.write(f"Preview: {self.preview.path}")
+        side_by_side(self.before.spark, self._preview_writes())
+        self._has_logged_preview = True
+
     def log_writes(self) -> Iterator[Callable[[], None]]:
         """The actions that write the messages about the plan's items."""
-        for section in self.change.log_sections(self.plan, self.before, self.log.brief):
-            yield self.log.reserve(section)
+        if not self._has_logged_preview:
+            yield from self._preview_writes()
+        if self.found:
+            yield from map(self.log.reserve, self.change.log_sections(self.plan))
         if self.skipped:
             yield self.log.reserve(log_section(self.skip_reasons(), ["skip_reason"], say.SKIP_TALLY.render()))
 
+    def _preview_writes(self) -> Iterator[Callable[[], None]]:
+        return map(self.log.reserve, self.change.preview_sections(self.plan, self.before))
+
 
 Confirm = Callable[[RunRecord], bool]
 
@@ -73,9 +89,9 @@ def plan_measures(change: Change) -> dict[str, Column]:
 
 
 @contextmanager
-def logged_attempt(spark: SparkSession, logs_dir: str, change: Change, brief: bool) -> Iterator[RunLog]:
+def logged_attempt(spark: SparkSession, logs_dir: str, change: Change) -> Iterator[RunLog]:
     """Start the log of a run. An error within the block, which has to end with the commit, is logged as a rollback."""
-    log = RunLog(spark, logs_dir, change.name, brief)
+    log = RunLog(spark, logs_dir, change.name)
     log.write(str(change), f"MODE: {'DRY RUN' if change.dry_run else 'LIVE'}")
     try:
         yield log
@@ -88,6 +104,8 @@ def goes_ahead(record: RunRecord, confirm: Confirm | None) -> bool:
     """Whether a planned run is to be carried out: it is live, has work and is confirmed. If not, log why."""
     change, log = record.change, record.log
     log.write(say.FOUND.format(count=record.found, action=change.verb), f"Plan: {record.plan.path}")
+    if confirm is not None:
+        record.record_preview()
     if change.dry_run or not change.has_work(record.plan):
         side_by_side(record.before.spark, record.log_writes())
         log.write(say.DRY_RUN.format(rest=" No changes were made.") if change.dry_run else "Nothing to commit.")

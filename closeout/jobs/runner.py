@@ -54,7 +54,7 @@ def run(store: Store, change: Change, confirm: Confirm | None = None) -> Outcome
     """
     if not store.latest_version():
         raise CloseoutError(f"{store.root} is not a store yet; create one from a data folder, database or backup")
-    with logged_attempt(store.spark, f"{store.root}/logs", change, store.brief_logs) as log:
+    with logged_attempt(store.spark, f"{store.root}/logs", change) as log:
         draft, plan = stage_plan(store, change)
         outcome = Outcome(change, plan, log, draft.base, after=draft.base)
         if goes_ahead(outcome, confirm):

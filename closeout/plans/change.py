@@ -60,11 +60,16 @@ class Change(ABC):
         """Values to record with the new version."""
         return {}
 
-    def log_sections(self, plan: Written, before: Source, brief: bool) -> list[DataFrame]:
-        """Parts of the run log that grow with the plan, each a sorted column of messages.
+    def preview(self, plan: DataFrame, before: Source) -> DataFrame | None:
+        """The figures to keep on record when an operator is asked about `plan`, if it has any."""
+        return None
 
-        A `brief` log names only the items that need attention: those skipped, warned about or left out.
-        """
+    def preview_sections(self, plan: Written, before: Source) -> list[DataFrame]:
+        """The `log_sections` that sum up the plan, and that an operator sees before being asked."""
+        return []
+
+    def log_sections(self, plan: Written) -> list[DataFrame]:
+        """Parts of the run log that grow with the plan, each a sorted column of messages."""
         return []
 
     def summary(self, plan: Written) -> list[str]:

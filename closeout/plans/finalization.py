@@ -18,6 +18,7 @@ from closeout.errors import CloseoutError
 from closeout.functions import lines as line
 from closeout.functions import messages as say
 from closeout.operators.edits import Edit, delete_rows, update_rows
+from closeout.operators.frames import stack
 from closeout.operators.joins import lookup, matching
 from closeout.operators.ordering import first_rows
 from closeout.plans import checks, selection
@@ -122,17 +123,36 @@ class Finalization(Change):
     def properties(self, plan: Written, before: Snapshot) -> dict[str, Any]:
         return record_item_id(before, plan.measures["highest_deleted"])
 
-    def log_sections(self, plan: Written, before: Source, brief: bool) -> list[DataFrame]:
-        if brief or not plan.count:
-            return []
-        return [
-            log_section(lines_per_order_number(plan.rows), ["ponumber"], say.ORDER_NUMBER_TALLY.render()),
-            log_section(plan.rows, self.line_order, *self.line_messages(), *self._step_messages()),
-        ]
+    def preview(self, plan: DataFrame, before: Source) -> DataFrame:
+        """Per printed order number, the lines selected, and those left out with what they still have on order."""
+        lines = stack([plan.select("ponumber"), self.left_out(before).select("ponumber", "remaining")])
+        return lines.groupBy("ponumber").agg(
+            F.count_if(F.isnull("remaining")).alias("selected_lines"),
+            F.count("remaining").alias("partial_lines"),
+            line.total_or_zero("remaining").alias("partial_remaining"),
+        )
+
+    def left_out(self, state: selection.State) -> DataFrame:
+        """The partly received lines that the rule passes over on purpose, with what is `remaining`."""
+        received = selection.received_open_lines(selection.within_order(state, self.order_id))
+        is_left_out = line.is_partly_received() & F.lit(self._leaves_out_partials())
+        return received.where(is_left_out).withColumn("remaining", line.remaining())
+
+    def preview_sections(self, plan: Written, before: Source) -> list[DataFrame]:
+        tally = log_section(lines_per_order_number(plan.rows), ["ponumber"], say.ORDER_NUMBER_TALLY.render())
+        if not self._leaves_out_partials():
+            return [tally]
+        return [log_section(self.left_out(before), self.line_order, say.PARTIAL_LEFT_OUT.render()), tally]
+
+    def log_sections(self, plan: Written) -> list[DataFrame]:
+        return [log_section(plan.rows, self.line_order, *self.line_messages(), *self._step_messages())]
 
     def resume_key(self) -> str | None:
         return f"{self.rule} {super().resume_key()}"
 
+    def _leaves_out_partials(self) -> bool:
+        return False
+
     def _select(self, state: selection.State) -> DataFrame:
         lines = self.eligible(state).drop(*_UNPLANNED_COLUMNS)
         return lines if self.limit is None else first_rows(lines, self.line_order, self.limit)
@@ -217,12 +237,6 @@ class AnyReceiptRule(Finalization):
             F.when(~takes_effect(), say.SKIPPED.render()),
         ]
 
-    def log_sections(self, plan: Written, before: Source, brief: bool) -> list[DataFrame]:
-        if not brief:
-            return super().log_sections(plan, before, brief)
-        noteworthy = plan.rows.where(~takes_effect() | F.expr("partial_warning OR quantity_warning"))
-        return [log_section(noteworthy, self.line_order, *self.line_messages())]
-
     def _blocked_by_quantity(self) -> Column:
         return F.lit(False)
 
@@ -242,16 +256,8 @@ class FullReceiptRule(AnyReceiptRule):
         lines = super().eligible(state)
         return lines if self.include_partial else lines.where(line.is_covered())
 
-    def left_out(self, state: selection.State) -> DataFrame:
-        """The partly received lines that only `include_partial` would take, with what is `remaining`."""
-        received = selection.received_open_lines(selection.within_order(state, self.order_id))
-        return received.where(line.is_partly_received()).withColumn("remaining", line.remaining())
-
-    def log_sections(self, plan: Written, before: Source, brief: bool) -> list[DataFrame]:
-        sections = super().log_sections(plan, before, brief)
-        if self.include_partial:
-            return sections
-        return [log_section(self.left_out(before), self.line_order, say.PARTIAL_LEFT_OUT.render()), *sections]
+    def _leaves_out_partials(self) -> bool:
+        return not self.include_partial
 
     def _blocked_by_quantity(self) -> Column:
         return F.lit(False) if self.include_partial else _may_hold_quantity()

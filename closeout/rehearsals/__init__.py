@@ -15,6 +15,7 @@ from closeout.rehearsals.finalization import (
     finalize_run,
     finalize_run_summary,
     finalize_single_order_run,
+    finalize_with_confirmation,
 )
 from closeout.rehearsals.records import (
     backfill_line_log,
@@ -56,6 +57,7 @@ __all__ = [
     "finalize_run_summary",
     "finalize_single_order_run",
     "finalize_then_remediate",
+    "finalize_with_confirmation",
     "incremental_candidates",
     "load_and_validate_snapshot",
     "maintenance_cycle",

@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeout.functions import lines as line
 from closeout.jobs.batches import BATCHED_LINES, work_off_backlog
 from closeout.jobs.concurrent import finalize_approved
+from closeout.jobs.confirmation import after_preview
 from closeout.jobs.runner import run
 from closeout.operators.frames import stack
 from closeout.plans import selection
 from closeout.plans.catch_up import ChangeLogMerge
 from closeout.plans.change import takes_effect
 from closeout.plans.counters import with_line_counts
-from closeout.plans.finalization import NOT_FOUND, RULES, AnyReceiptRule, FullReceiptRule, PlaceholderRule
+from closeout.plans.finalization import (
+    NOT_FOUND,
+    RULES,
+    AnyReceiptRule,
+    Finalization,
+    FullReceiptRule,
+    PlaceholderRule,
+    lines_per_order_number,
+)
 from closeout.rehearsals.published import mark_present, with_counter, with_line_values
 from closeout.schema import COUNTER, INVENTORY, ITEM_ID, LINE_ID, LINES, LINK, ORDER_ID, ORDERS
 from closeout.sources.store import Store
@@ -34,8 +45,7 @@ def finalize_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finalize_dry_run(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """Log a dry run, and show the three changes that a live run would make for each line."""
-    store = Store.scratch(spark, data_dir, brief_logs=False)
-    plan = run(store, PlaceholderRule(dry_run=True, limit=limit)).plan.rows
+    plan = run(Store.scratch(spark, data_dir), PlaceholderRule(dry_run=True, limit=limit)).plan.rows
     steps = [("delete", INVENTORY), ("update", LINES), ("increment", ORDERS)]
     described = [
         F.struct(
@@ -124,6 +134,25 @@ def finalize_single_order_run(spark: SparkSession, data_dir: str, order_id: int
     )
 
 
+def finalize_with_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decline a full-receipt run with a lower-case 'yes', and then confirm an ordinary run.
+
+    Shows each run's recorded preview per printed order number, beside the lines that it did finalize.
+    """
+    store = Store.scratch(spark, data_dir)
+
+    def answered(run_no: int, rule: Finalization, answer: str) -> DataFrame:
+        outcome = run(store, rule, after_preview(lambda question: answer, logging.getLogger(__name__).info))
+        before, after = outcome.before, store.current()
+        was_open = before.read_unshared(LINES, after).where(line.is_open())
+        closed = after.read_unshared(LINES, before).where(line.is_finalized()).join(was_open, LINE_ID, "left_semi")
+        counted = lines_per_order_number(selection.with_order(closed, after.orders)).toDF("number", "finalized_lines")
+        compared = outcome.preview.rows.join(counted, F.expr("ponumber <=> number"), "left").drop("number")
+        return compared.select(F.lit(run_no).alias("run_no"), "*").fillna(0, ["finalized_lines"])
+
+    return stack([answered(1, FullReceiptRule(), "yes"), answered(2, PlaceholderRule(), "YES")])
+
+
 def finalize_beside_live_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan on the snapshot, let in what other clients have logged since, and finalize what still qualifies.
 
