@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closeout.operators.frames import stack
+from closeout.operators.frames import quoted, stack
 from closeout.sources.scratch import materialize
 
 Order = Sequence[str | Column]
@@ -43,9 +43,10 @@ def first_rows(rows: DataFrame, order: Order, limit: int, small_limit: int = SMA
 
 
 def leaderboard(rows: DataFrame, order: Order, size: int) -> DataFrame:
-    """The first `size` rows in `order`, led by their `place` from 1. Only those rows are ranked."""
+    """The first `size` rows in `order`, led by their `place` from 1: found like those of `first_rows`."""
     if size > SMALL_LIMIT:
-        raise ValueError(f"A leaderboard holds at most {SMALL_LIMIT} rows; use number_rows for more")
+        placed = number_rows(rows, order, "place").where(F.col("place") <= size)
+        return placed.select(F.col("place").cast("int"), *map(quoted, rows.columns))
     place = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(size).select(place.alias("place"), "*")
 
