@@ -10,18 +10,22 @@ from pyspark.sql import SparkSession
 
 from closeout.cli.common import Commands, add_command, add_safety_options, confirmed, open_store
 from closeout.jobs.audit import version_differences
-from closeout.jobs.backup import export_backup, recover_to, restore_backup, restore_version
+from closeout.jobs.backup import export_backup, prove_backup, recover_to, restore_backup, restore_version
 from closeout.jobs.database import restore_database
-from closeout.schema import CHANGE_LOGS, CORE_TABLES
+from closeout.schema import CHANGE_LOGS, CORE_TABLES, DATABASE_TABLES
 from closeout.sources.database import Database
 from closeout.sources.locations import open_source
 from closeout.sources.scratch import Written, new_folder
 from closeout.sources.sql_dump import read_dump
-from closeout.sources.store import open_snapshot
+from closeout.sources.store import Store, open_snapshot
 
 
 def add_commands(commands: Commands) -> None:
-    add_command(commands, "backup", backup, "source").add_argument("--to", required=True, help="folder of backups")
+    parser = add_command(commands, "backup", backup, "source")
+    parser.add_argument("--to", required=True, help="folder of backups")
+    parser.add_argument("--all", action="store_true", help="also the inventory links, the ledger and the change logs")
+    parser.add_argument("--prove", action="store_true", help="restore the backup on the side, and compare all values")
+
     add_command(commands, "versions", versions, "store")
     add_command(commands, "restore-version", go_back, "store").add_argument("version", type=int)
     _add_backup_options(add_command(commands, "restore", restore, "store"), dry_run=True)
@@ -34,8 +38,12 @@ def add_commands(commands: Commands) -> None:
 
 
 def backup(spark: SparkSession, args: Namespace) -> None:
-    """Write the three tables as SQL text into a new backup folder."""
-    print(export_backup(open_source(spark, args.source), args.to))
+    """Write the tables as SQL text into a new backup folder."""
+    source = open_source(spark, args.source)
+    folder = export_backup(source, args.to, DATABASE_TABLES if args.all else CORE_TABLES)
+    if args.prove:
+        prove_backup(source, folder, Store.scratch(spark))
+    print(folder)
 
 
 def versions(spark: SparkSession, args: Namespace) -> None:
@@ -74,7 +82,9 @@ def recover(spark: SparkSession, args: Namespace) -> None:
     dump, source = read_dump(spark, args.backup), open_snapshot(spark, args.data)
     if confirmed(args, "This replaces lines and inventory."):
         logs = {table: source.read(log) for table, log in CHANGE_LOGS.items()}
-        print(f"Published version {recover_to(open_store(spark, args), dump, logs, args.taken_at, args.to).version}")
+        recovered = recover_to(open_store(spark, args), dump, logs, args.taken_at, args.to)
+        _print_sizes(recovered.row_counts, recovered.rejected)
+        print(f"Published version {recovered.tables.version}")
 
 
 def _add_backup_options(parser: ArgumentParser, dry_run: bool) -> None:

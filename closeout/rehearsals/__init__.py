@@ -25,6 +25,7 @@ from closeout.rehearsals.records import (
     write_run_log,
 )
 from closeout.rehearsals.recovery import (
+    backup_and_restore_all_tables,
     backup_export,
     finalize_restart_after_stop,
     restore_from_backup,
@@ -42,6 +43,7 @@ from closeout.rehearsals.repairs import (
 
 __all__ = [
     "backfill_line_log",
+    "backup_and_restore_all_tables",
     "backup_export",
     "cleanup_incomplete_finalizations",
     "finalize_any_receipt_run",

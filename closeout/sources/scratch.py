@@ -52,19 +52,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/closeout/{label}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str, **measures: Column) -> Written:
+def write_table(rows: DataFrame, path: str, *partition_by: str, **measures: Column) -> Written:
     """Write `rows` to a new Parquet folder, counting them and taking `measures` in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in {"count": F.count("*"), **measures}.items()]
-    rows.observe(observation, *named).write.parquet(path)
+    rows.observe(observation, *named).write.partitionBy(*partition_by).parquet(path)
     return Written(rows.sparkSession.read.schema(rows.schema).parquet(path), path, observation.get)
 
 
-def materialize(rows: DataFrame, **measures: Column) -> Written:
+def materialize(rows: DataFrame, *partition_by: str, **measures: Column) -> Written:
     """Write `rows` as a working table, which is removed when the application ends."""
     spark = rows.sparkSession
     folder = _working_folder(spark, shared_folder(spark))
-    return write_table(rows, f"{folder}/{uuid.uuid4().hex}", **measures)
+    return write_table(rows, f"{folder}/{uuid.uuid4().hex}", *partition_by, **measures)
 
 
 @lru_cache(maxsize=8)
