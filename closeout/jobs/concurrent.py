@@ -4,50 +4,72 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closeout.functions import lines as line
 from closeout.jobs.runner import Outcome, run
+from closeout.operators.frames import stack
 from closeout.operators.joins import lookup
 from closeout.plans import selection
 from closeout.plans.change import takes_effect
-from closeout.plans.finalization import NOT_FOUND, PlaceholderRule
+from closeout.plans.finalization import NOT_FOUND, Finalization, PlaceholderRule, rule_of
 from closeout.schema import ITEM_ID, LINE_ID, LINK, ORDER_ID
+from closeout.sources.scratch import materialize
 from closeout.sources.store import Store, retry_on_conflict
 
 
 @dataclass(frozen=True, kw_only=True)
-class ApprovedLines(PlaceholderRule):
-    """Finalize the lines of an earlier plan, such as a dry run's, that still qualify as they did then.
+class ApprovedLines(Finalization):
+    """Finalize the lines of an earlier plan, such as a dry run's, that its `own_rule` still takes as it did then.
 
     Every line is checked afresh, and counted on the order that it belongs to now. The others are
     skipped, with the change that overtook them as the reason.
     """
 
+    own_rule: Finalization
     approved: DataFrame = field(repr=False, compare=False)
 
+    rule = property(lambda self: self.own_rule.rule)
+    line_order = property(lambda self: self.own_rule.line_order)
+    success = property(lambda self: self.own_rule.success)
+
     def eligible(self, state: selection.State) -> DataFrame:
-        lines = self.approved.where(takes_effect()).select(LINE_ID, F.col(ITEM_ID).alias("approved_itemid"))
-        lines = lookup(lines, state.lines, LINE_ID, found="has_line")
-        lines = lookup(lines, state.orders.select(ORDER_ID, "ponumber"), ORDER_ID, found="has_order")
-        return selection.mark_placeholder(lines, state.inventory)
+        return self.own_rule.eligible(state).join(self._claims(), [LINE_ID, LINK], "left_semi")
 
     def assess(self, selected: DataFrame, state: selection.State) -> DataFrame:
+        """What the rule makes of the lines that it still selects, and the others with the placeholder they had."""
+        selected = materialize(selected).rows
+        lapsed = self._claims().join(selected, LINE_ID, "left_anti")
+        lapsed = lookup(lapsed, state.lines.withColumnRenamed(LINK, "present_link"), LINE_ID, found="has_line")
+        lapsed = lookup(lapsed, state.orders.select(ORDER_ID, "ponumber"), ORDER_ID, found="has_order")
+        by_placeholder = isinstance(self.own_rule, PlaceholderRule)
         reason = (
             F.when(~F.col("has_line"), "Line was deleted")
             .when(~line.is_open(), "Line was closed by another writer")
-            .when(F.expr(f"NOT {LINK} <=> approved_itemid"), "Line has another placeholder")
+            .when(F.expr(f"NOT {LINK} <=> present_link"), "Line has another placeholder")
             .when(~F.col("has_order"), "Order no longer exists")
             .when(~F.col("has_placeholder"), NOT_FOUND)
-            .when(F.expr("NOT inventory_quantity <=> 0"), "Placeholder is no longer at zero")
+            .otherwise("Placeholder is no longer at zero" if by_placeholder else "Receipts no longer meet the rule")
         )
-        return super().assess(selected, state).withColumn("skip_reason", reason)
+        assessed = self.own_rule.assess(selected, state)
+        skipped = selection.mark_placeholder(lapsed, state.inventory).withColumn("skip_reason", reason)
+        return stack([assessed, skipped]).select(*assessed.columns)
+
+    def identity(self) -> dict[str, str | bool]:
+        return self.own_rule.identity()
+
+    def line_messages(self) -> list[Column]:
+        return self.own_rule.line_messages()
 
     def resume_key(self) -> None:
         return None
 
+    def _claims(self) -> DataFrame:
+        return self.approved.where(takes_effect()).select(LINE_ID, F.col(ITEM_ID).alias(LINK))
+
 
 def finalize_approved(store: Store, approved: DataFrame) -> Outcome:
     """Run `ApprovedLines`. If another writer publishes first, recheck against its version and try again."""
-    return retry_on_conflict(lambda: run(store, ApprovedLines(approved=approved)))
+    change = ApprovedLines(own_rule=rule_of(approved), approved=approved)
+    return retry_on_conflict(lambda: run(store, change))

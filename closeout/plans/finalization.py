@@ -27,7 +27,7 @@ from closeout.plans.counters import counter_shifts, shift_counters
 from closeout.plans.item_ids import record_item_id
 from closeout.schema import INVENTORY, ITEM_ID, LINE_ID, LINES, LINK, ORDER_ID
 from closeout.sources.run_log import log_section
-from closeout.sources.scratch import Written
+from closeout.sources.scratch import Written, materialize
 from closeout.sources.snapshot import Snapshot
 from closeout.sources.source import Source
 
@@ -99,7 +99,12 @@ class Finalization(Change):
 
     def plan(self, before: selection.State) -> DataFrame:
         state = selection.narrowed(before, self.order_id)
-        return self.assess(self._select(state), state).withColumnRenamed(LINK, ITEM_ID)
+        assessed = self.assess(self._select(state), state).withColumnRenamed(LINK, ITEM_ID)
+        return assessed.withColumns({name: F.lit(value) for name, value in self.identity().items()})
+
+    def identity(self) -> dict[str, str | bool]:
+        """What tells this rule from the others. It is stored with the plan, from which `rule_of` reads it."""
+        return {"rule": self.rule, "include_partial": False}
 
     def edits(self, plan: DataFrame) -> list[Edit]:
         closing = plan.where(takes_effect())
@@ -211,7 +216,7 @@ class AnyReceiptRule(Finalization):
         entries = selection.placeholders(state.inventory)
         already_deleted = F.lit(False)
         if not self.dry_run:
-            position = F.struct(*self.line_order)
+            selected, position = materialize(selected).rows, F.struct(*self.line_order)
             entries = entries.join(selected.groupBy(LINK).agg(F.min(position).alias("_first")), LINK)
             already_deleted = position != F.col("_first")
         reason = (
@@ -256,6 +261,9 @@ class FullReceiptRule(AnyReceiptRule):
         lines = super().eligible(state)
         return lines if self.include_partial else lines.where(line.is_covered())
 
+    def identity(self) -> dict[str, str | bool]:
+        return {**super().identity(), "include_partial": self.include_partial}
+
     def _leaves_out_partials(self) -> bool:
         return not self.include_partial
 
@@ -268,6 +276,12 @@ RULES = {rule.rule: rule for rule in (PlaceholderRule, AnyReceiptRule, FullRecei
 _UNPLANNED_COLUMNS = ("shapeid", "gradeid", "sizeid", "jobnumber", "dimensionstring")
 
 
+def rule_of(plan: DataFrame) -> Finalization:
+    """The rule that made `plan`, as a live run without a limit. An empty plan fits any rule."""
+    rule, include_partial = plan.select("rule", "include_partial").first() or (PlaceholderRule.rule, False)
+    return FullReceiptRule(include_partial=True) if include_partial else RULES[rule]()
+
+
 def _deleted_ids(closing: DataFrame) -> DataFrame:
     return closing.select(ITEM_ID).distinct()
 

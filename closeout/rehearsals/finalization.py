@@ -14,7 +14,7 @@ from closeout.jobs.confirmation import after_preview
 from closeout.jobs.runner import run
 from closeout.operators.frames import stack
 from closeout.plans import selection
-from closeout.plans.catch_up import ChangeLogMerge
+from closeout.plans.catch_up import ClientWrites
 from closeout.plans.change import takes_effect
 from closeout.plans.counters import with_line_counts
 from closeout.plans.finalization import (
@@ -28,6 +28,7 @@ from closeout.plans.finalization import (
 )
 from closeout.rehearsals.published import mark_present, with_counter, with_line_values
 from closeout.schema import COUNTER, INVENTORY, ITEM_ID, LINE_ID, LINES, LINK, ORDER_ID, ORDERS
+from closeout.sources.scratch import materialize
 from closeout.sources.store import Store
 
 
@@ -159,12 +160,10 @@ def finalize_beside_live_writers(spark: SparkSession, data_dir: str) -> DataFram
     Shows each planned line as published, with the reason if another writer got in the way.
     """
     store = Store.scratch(spark, data_dir)
-    approved = PlaceholderRule().plan(store.current())
-    run(store, ChangeLogMerge())
+    approved = materialize(PlaceholderRule().plan(store.current())).rows
+    run(store, ClientWrites())
     outcome = finalize_approved(store, approved)
-    planned = outcome.plan.rows.select(
-        LINE_ID, F.col("approved_itemid").alias(ITEM_ID), takes_effect().alias("finalized_now"), "skip_reason"
-    )
+    planned = outcome.plan.rows.select(LINE_ID, ITEM_ID, takes_effect().alias("finalized_now"), "skip_reason")
     return mark_present(with_line_values(planned, outcome.after, "left"), outcome.after).select(
         *planned.columns, ORDER_ID, "finalized", LINK, "placeholder_present", COUNTER
     )
