@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closeout.operators.frames import stack
-from closeout.schema import ITEM_ID, LINK
+from closeout.schema import HIGHEST_ITEM_ID, ITEM_ID, LINK
 from closeout.sources.source import Source
 
-HIGHEST_ITEM_ID = "highest_item_id"
-
 
 def recorded_item_id(source: Source) -> int:
     return source.properties.get(HIGHEST_ITEM_ID, 0)

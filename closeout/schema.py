@@ -163,6 +163,12 @@ RUN_LOG_LINES = declare("runloglines", 2, logfile=TEXT, lineno=BIGINT, linetext=
 
 BACKUP_DUMP = declare("backupdump", 2, dumpfile=TEXT, lineno=BIGINT, sqltext=TEXT)
 
+# The property of a source that holds the highest inventory id which a run has issued or deleted.
+HIGHEST_ITEM_ID = "highest_item_id"
+
+# The table in which the live database keeps that property. Every run adds a row.
+USED_ITEM_IDS = declare("closeout_used_item_ids", highest_item_id=BIGINT)
+
 CORE_TABLES = (ORDERS, LINES, INVENTORY)
 DATABASE_TABLES = (*CORE_TABLES, INVENTORY_LINKS, LEDGER, LINE_LOG, INVENTORY_LOG)
 CHANGE_LOGS = {LINES: LINE_LOG, INVENTORY: INVENTORY_LOG}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from closeout.errors import CloseoutError
 from closeout.operators.frames import conform
-from closeout.schema import SchemaError, Table
+from closeout.schema import HIGHEST_ITEM_ID, USED_ITEM_IDS, SchemaError, Table
 from closeout.sources.source import Source
 
 SETTINGS_PREFIX = "spark.closeout.jdbc."
@@ -81,7 +81,6 @@ class Database(Source):
 
     def __init__(self, spark: SparkSession, options: Mapping[str, str]):
         self.spark = spark
-        self.properties = {}
         # Left to itself, the MySQL connector reads the flags as booleans and so turns a 2 into a 1.
         self._options = {"numPartitions": str(CONNECTIONS), "fetchsize": "10000", "tinyInt1isBit": "false", **options}
 
@@ -97,6 +96,13 @@ class Database(Source):
             raise CloseoutError(f"Set {SETTINGS_PREFIX}url to the JDBC address of the database")
         return cls(spark, options)
 
+    @property
+    def properties(self) -> dict[str, int]:
+        with self.connect() as connection:
+            if not connection.has_table(USED_ITEM_IDS.name):
+                return {}
+            return {HIGHEST_ITEM_ID: connection.number(f"SELECT MAX({HIGHEST_ITEM_ID}) FROM {USED_ITEM_IDS.name}")}
+
     def has(self, table: Table) -> bool:
         with self.connect() as connection:
             return connection.has_table(table.name)
