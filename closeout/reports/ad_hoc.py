@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
-from closeout.schema import CORE_TABLES
+from closeout.errors import CloseoutError
+from closeout.schema import CORE_TABLES, Table
 from closeout.sources.locations import open_source
 from closeout.sources.source import Source
 from closeout.sources.store import Store
@@ -23,17 +25,30 @@ GROUP BY o.purchaseorderid, o.ponumber
 """
 _OPEN_WITH_ANY_RECEIPT = {"finalized": 0, "received_above": 0}
 
+# Spark's functions that call any Java method.
+_REFLECTION = ("java_method", "reflect", "try_reflect")
+
+# Leaves of a plan that read nothing stored, and nodes that bring in a stored definition or run a program.
+_HARMLESS_LEAVES = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "Range", "CTERelationRef", "UnionLoopRef"}
+_FOREIGN_NODES = {"View", "ScriptTransformation"}
+
+
+class RefusedQueryError(CloseoutError):
+    """The query needs more than the three tables and Spark's own functions."""
+
 
 def query(source: Source, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Run a SELECT in which the three tables go by their names, and `:name` stands for a parameter.
 
     Spark binds the parameters as values, so they cannot alter the statement. The text becomes a
-    subquery, where nothing but a query parses, and no view is left behind in the session.
+    subquery, where nothing but a query parses, and no view is left behind in the session. A query
+    that reads anything else, or calls code outside Spark's own functions, is refused.
     """
-    tables = ", ".join(f"{table.name} AS (SELECT * FROM {{{table.name}}})" for table in CORE_TABLES)
-    body = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    body = sql.strip().removesuffix(";")
+    _confine(source.spark, body, dict(parameters or {}))
     frames = {table.name: source.read(table) for table in CORE_TABLES}
-    return source.spark.sql(f"WITH {tables} SELECT * FROM (\n{body}\n)", dict(parameters or {}), **frames)
+    statement = _statement(lambda table: f"* FROM {{{table.name}}}", body.replace("{", "{{").replace("}", "}}"))
+    return source.spark.sql(statement, dict(parameters or {}), **frames)
 
 
 def run_parameterized_query(
@@ -46,3 +61,37 @@ def run_parameterized_query(
     """Read-only SQL with bound parameters, on the current tables or on one `version` of a store."""
     source = open_source(spark, data_dir) if version is None else Store(spark, data_dir).version(version)
     return query(source, sql, parameters)
+
+
+def _statement(selection: Callable[[Table], str], body: str) -> str:
+    tables = ", ".join(f"{table.name} AS (SELECT {selection(table)})" for table in CORE_TABLES)
+    return f"WITH {tables} SELECT * FROM (\n{body}\n)"
+
+
+def _confine(spark: SparkSession, body: str, parameters: dict[str, Any]) -> None:
+    """Have Spark resolve the query, without running it, where the three tables are one row of nulls each.
+
+    That session has no temporary views or functions, no reflection and no tables by path. Whatever
+    the plan still reads there is something other than the three tables.
+    """
+    trial = spark.newSession()
+    trial.conf.set("spark.sql.runSQLOnFiles", "false")
+    state = trial._jsparkSession.sessionState()
+    for name in _REFLECTION:
+        state.functionRegistry().dropFunction(state.sqlParser().parseFunctionIdentifier(name))
+
+    def nulls(table: Table) -> str:
+        return ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema)
+
+    try:
+        pending = [trial.sql(_statement(nulls, body), parameters)._jdf.queryExecution().analyzed()]
+    except ParseException:
+        raise
+    except AnalysisException as error:
+        raise RefusedQueryError(f"The query does not hold on the three tables alone: {error.getMessage()}") from error
+    while pending:
+        node = pending.pop()
+        name, below = node.nodeName(), (node.children(), node.subqueries())
+        if name in _FOREIGN_NODES or (node.children().isEmpty() and name not in _HARMLESS_LEAVES):
+            raise RefusedQueryError(f"The query reaches beyond the three tables, through a {name}")
+        pending += [nodes.apply(place) for nodes in below for place in range(nodes.size())]
