@@ -7,6 +7,8 @@ written to the shared folder, which keeps plans short and survives the loss of e
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +65,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     them are filled in at the end.
     """
     sources = materialize(sources.toDF("node").distinct()).rows
-    steps = edges.select("src", "dst").where("src != dst")
+    # Spark splits a hub's rows only by the tasks that they come from, and this deals them over all tasks.
+    steps = materialize(edges.select("src", "dst").where("src != dst").distinct()).rows
     chains = _chains(unmatched(steps, _by(sources, "dst"), "dst"))
 
     settled = _by(sources.union(chains.select("node")), "dst")
@@ -101,15 +104,19 @@ def _chains(steps: DataFrame) -> DataFrame:
 
 
 def _relax(shortcuts: DataFrame, start: DataFrame) -> DataFrame:
-    """The best (hops, source) of the nodes beyond `start`: pass on improvements until there are none."""
-    improved, known = start, start.limit(0)
-    while True:
-        offers = _follow(shortcuts, improved).withColumn("is_new", F.lit(True))
-        contest = offers.unionByName(known.withColumn("is_new", F.lit(False)))
-        best = materialize(first_per_key(contest, ["node"], ["hops", "source", "is_new"]), new=F.count_if("is_new"))
-        improved, known = best.rows.where("is_new"), best.rows.drop("is_new")
-        if not best.measures["new"]:
-            return known
+    """The best (hops, source) of the nodes beyond `start`: pass on improvements until there are none.
+
+    A pass writes only what the nodes that just improved offer their neighbours. What was reached
+    before is only searched for those few nodes, and is reduced once, at the end.
+    """
+    best = partial(first_per_key, key=["node"], order=["hops", "source"])
+    improved, earlier, paths = start, start.limit(0), []
+    while (offers := materialize(best(_follow(shortcuts, improved)))).count:
+        rivals = earlier.join(offers.rows, "node", "left_semi").selectExpr("node AS rival", "(hops, source) AS known")
+        improved = offers.rows.join(rivals, F.expr("node = rival AND known <= (hops, source)"), "left_anti")
+        paths.append(offers.path)
+        earlier = start.sparkSession.read.schema(offers.rows.schema).parquet(*paths)
+    return best(earlier)
 
 
 def _follow(paths: DataFrame, reached: DataFrame) -> DataFrame:
