@@ -43,16 +43,20 @@ def state_diagnosis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts that explain the zero rows left: by the flag of the lines linked to them, and those with no line."""
     source = open_source(spark, data_dir)
     incomplete, orphaned, proper = map(F.lit, ("incomplete_finalizations", "orphan_zero_rows", "properly_finalized"))
-    line_labels = [
-        F.format_string("linked_finalized_%s", "finalized"),
-        F.when(line.is_finalized() & F.col("has_order"), incomplete),
-    ]
-    groups = [
-        (_linked_to_zero(source).groupBy("finalized", "has_order").count(), line_labels),
-        (_orphans(source).groupBy().count(), [orphaned]),
-        (_properly_finalized(source).groupBy().count(), [proper]),
+    lines = selection.mark_order(source.lines.where(line.is_linked() | line.is_finalized()), source.orders)
+    per_link = lines.groupBy(LINK, "finalized", "has_order").count()
+    linked = per_link.join(selection.zero_rows(source.inventory), F.col(LINK) == F.col(ITEM_ID), "full")
+    kinds = ["finalized", "has_order", line.is_linked().alias("is_linked"), F.isnotnull(ITEM_ID).alias("at_zero")]
+    counted = linked.groupBy(*kinds).agg(F.sum(F.coalesce("count", F.lit(1))).alias("count"))
+
+    is_closed = line.is_finalized() & F.col("has_order")
+    labels = [
+        F.when(F.expr("at_zero AND is_linked"), F.format_string("linked_finalized_%s", "finalized")),
+        F.when(F.expr("at_zero AND NOT is_linked"), orphaned),
+        F.when(is_closed & F.col("at_zero"), incomplete),
+        F.when(is_closed & ~F.col("is_linked"), proper),
     ]
-    return _tally(spark, groups, [incomplete, orphaned, proper]).withColumnRenamed("label", "finding")
+    return _tally(spark, [(counted, labels)], [incomplete, orphaned, proper]).withColumnRenamed("label", "finding")
 
 
 def finalized_pattern_report(spark: SparkSession, data_dir: str) -> DataFrame:

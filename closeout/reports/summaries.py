@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from closeout.functions import lines as line
 from closeout.operators.frames import beside, stack
 from closeout.operators.ordering import leaderboard
-from closeout.plans.finalization import PlaceholderRule
-from closeout.plans.selection import State, Tables
-from closeout.schema import CORE_TABLES, COUNTER, ORDER_ID
+from closeout.plans.selection import State, candidates
+from closeout.schema import COUNTER, LINK, ORDER_ID
 from closeout.sources.locations import open_source
 
 _LINE_COUNTS = ("finalized_lines", "open_lines", "null_flag_lines", "needing_finalization")
@@ -48,22 +47,29 @@ def overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def before_after_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each headline count before and after a full run. The run's own edits are applied, but not written."""
-    before, rule = open_source(spark, data_dir), PlaceholderRule()
-    edits = {edit.table: edit for edit in rule.edits(rule.plan(before))}
-    return compare_counts(before, Tables(*[edits[table].apply(before.read(table)) for table in CORE_TABLES]))
+    """Each headline count before and after a full run, which moves them by what its candidates add up to."""
+    source = open_source(spark, data_dir)
+    per_placeholder = candidates(source).groupBy(LINK, "onorder").agg(
+        F.count("*").alias("finalized_lines"),
+        (-F.count_if(line.is_flagged_open())).alias("open_lines"),
+        (-F.count_if(F.isnull("finalized"))).alias("null_flag_lines"),
+        (-F.count_if(line.awaits_finalization())).alias("needing_finalization"),
+    )
+    differences = per_placeholder.selectExpr(
+        *[f"coalesce(sum({name}), 0) AS {name}" for name in _LINE_COUNTS],
+        "-count(*) AS inventory_rows",
+        "-count_if(onorder = 1) AS on_order_rows",
+        "-count(*) AS zero_rows",
+        "0L AS nonzero_rows",
+    )
+    compared = _per_metric(value_before=headline_counts(source), difference=differences)
+    return compared.selectExpr("metric", "value_before", "value_before + difference AS value_after", "difference")
 
 
 def compare_counts(before: State, after: State) -> DataFrame:
     """Each headline count in two states of the tables, such as two versions of a store, and its change."""
-    metrics = [*_LINE_COUNTS, "inventory_rows", "on_order_rows", "zero_rows", "nonzero_rows"]
-    states = {"value_before": before, "value_after": after}
-    return (
-        stack(headline_counts(state).unpivot([], metrics, "metric", name) for name, state in states.items())
-        .groupBy("metric")
-        .agg(*[F.max(name).alias(name) for name in states])
-        .withColumn("difference", F.col("value_after") - F.col("value_before"))
-    )
+    compared = _per_metric(value_before=headline_counts(before), value_after=headline_counts(after))
+    return compared.withColumn("difference", F.col("value_after") - F.col("value_before"))
 
 
 def top_orders_affected(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
@@ -71,3 +77,10 @@ def top_orders_affected(spark: SparkSession, data_dir: str, size: int = 10) -> D
     source = open_source(spark, data_dir)
     backlog = source.lines.where(line.awaits_finalization()).groupBy(ORDER_ID).agg(F.count("*").alias("line_count"))
     return leaderboard(source.orders.join(backlog, ORDER_ID), [F.desc("line_count"), ORDER_ID], size)
+
+
+def _per_metric(**counts: DataFrame) -> DataFrame:
+    """Turn single rows of counts into one row per metric, with a column for each of them."""
+    metrics = [*_LINE_COUNTS, "inventory_rows", "on_order_rows", "zero_rows", "nonzero_rows"]
+    stacked = stack(row.unpivot([], metrics, "metric", name) for name, row in counts.items())
+    return stacked.groupBy("metric").agg(*[F.max(name).alias(name) for name in counts])
