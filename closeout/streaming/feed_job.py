@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from closeout.schema import Table
+from closeout.sources.files import Files
 from closeout.sources.snapshot import Snapshot
 from closeout.sources.store import REPLACED_AT, Store, open_snapshot, retry_on_conflict
 
@@ -54,7 +55,7 @@ class FeedJob(ABC):
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         writer = (
-            self.select(reader.parquet(_as_pattern(path)))
+            self.select(reader.parquet(path if Files(self.store.spark, path).is_folder(path) else _as_pattern(path)))
             .writeStream.foreachBatch(lambda batch, _: retry_on_conflict(lambda: self.commit(batch)))
             .option("checkpointLocation", self._checkpoint())
         )
@@ -71,5 +72,5 @@ class FeedJob(ABC):
 
 
 def _as_pattern(path: str) -> str:
-    """A glob that matches `path` alone. The file source takes a single file only in this form."""
+    """A glob that matches `path` alone. The file source takes a single file only so, but no partitions."""
     return re.sub(r"(\w)$", r"[\1]", path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +13,13 @@ from closeout.functions import lines as line
 from closeout.jobs.runner import run
 from closeout.operators.edits import Edit, insert_rows
 from closeout.operators.joins import lookup, matching, require
+from closeout.operators.ranges import key_ranges, near, overlaps
 from closeout.plans import selection
 from closeout.plans.finalization import PlaceholderRule
 from closeout.schema import (
     BIGINT,
     COUNTER,
+    DATE,
     INVENTORY_LOG,
     ITEM_ID,
     LINE_ID,
@@ -36,7 +38,7 @@ FEED_CLOCK = "inventory_feed_clock"
 
 EMPTIED_ITEMS = declare("emptied_items", itemid=BIGINT, zero_at=TIME)
 STREAM_FINALIZED_LINES = declare("stream_finalized_lines", purchaseorderitemid=BIGINT, itemid=BIGINT)
-MILESTONES = declare("placeholder_milestones", 3, itemid=BIGINT, zero_at=TIME, deleted_at=TIME, seen_at=TIME)
+MILESTONES = declare("placeholder_milestones", 3, itemid=BIGINT, zero_at=TIME, deleted_at=TIME, zero_on=DATE)
 OVERDUE = declare("overdue_placeholders", itemid=BIGINT, zero_at=TIME, deleted_at=TIME)
 
 
@@ -47,12 +49,15 @@ class EmptiedPlaceholders(PlaceholderRule):
     emptied: DataFrame = field(repr=False, compare=False)
 
     def eligible(self, state: selection.State) -> DataFrame:
-        placeholders = selection.placeholders(state.inventory.join(self.emptied, ITEM_ID, "left_semi"))
-        lines = matching(state.lines.where(line.is_open()), self.emptied.withColumnRenamed(ITEM_ID, LINK), LINK)
-        return require(selection.with_order(lines, state.orders), placeholders, LINK)
+        ranges = key_ranges(self.emptied, ITEM_ID)
+        inventory = state.inventory.where(overlaps(ranges, ITEM_ID, ITEM_ID)).join(self.emptied, ITEM_ID, "left_semi")
+        open_lines = state.lines.where(line.is_open() & overlaps(ranges, LINK, LINK))
+        lines = matching(open_lines, self.emptied.withColumnRenamed(ITEM_ID, LINK), LINK)
+        return require(selection.with_order(lines, state.orders), selection.placeholders(inventory), LINK)
 
     def edits(self, plan: DataFrame) -> list[Edit]:
-        return [*super().edits(plan), insert_rows(STREAM_FINALIZED_LINES, plan)]
+        narrowed = [replace(edit, within=near(plan, edit.table.id_column)) for edit in super().edits(plan)]
+        return [*narrowed, insert_rows(STREAM_FINALIZED_LINES, plan)]
 
     def resume_key(self) -> None:
         return None
@@ -113,18 +118,22 @@ class OverduePlaceholders(FeedJob):
     def commit(self, batch: DataFrame) -> None:
         draft = self.store.draft(self.name)
         times = [F.min("zero_at").alias("zero_at"), F.max("seen_at").alias("seen_at")]
-        reached = batch.groupBy(ITEM_ID, "deleted_at").agg(*times)
-        new = draft.append(MILESTONES, reached, clock=F.max("seen_at").cast("string"))
-        if not new.count:
+        per_item = batch.groupBy(ITEM_ID, "deleted_at").agg(*times)
+        reached = draft.stage("reached", per_item, clock=F.max("seen_at").cast("string"))
+        if not reached.count:
             return
-        clock, history, affected = new.measures["clock"], new.rows, None
+        # Parquet can skip by a date, but not by a time without a zone.
+        new = draft.append(MILESTONES, reached.rows.withColumn("zero_on", F.to_date("zero_at")).orderBy(ITEM_ID))
+        clock, history, affected, nearby = reached.measures["clock"], new.rows, None, None
         if earlier_clock := draft.base.properties.get(FEED_CLOCK):
             clock = max(clock, earlier_clock, key=datetime.fromisoformat)
             milestones = draft.written().read(MILESTONES)
-            newly_due = milestones.where(_is_due(clock) & ~_is_due(earlier_clock))
+            days = [(datetime.fromisoformat(time) - RUN_INTERVAL).date() for time in (earlier_clock, clock)]
+            newly_due = milestones.where(F.col("zero_on").between(*days) & _is_due(clock) & ~_is_due(earlier_clock))
             affected = draft.stage("affected", new.rows.union(newly_due).select(ITEM_ID).distinct()).rows
-            history = matching(milestones, affected, ITEM_ID)
-        draft.upsert(OVERDUE, _overdue(history, clock), replacing=affected)
+            nearby = near(affected, ITEM_ID)
+            history = matching(milestones.where(nearby), affected, ITEM_ID)
+        draft.upsert(OVERDUE, _overdue(history, clock).orderBy(ITEM_ID), replacing=affected, within=nearby)
         draft.publish(**{FEED_CLOCK: clock})
 
     def result(self) -> DataFrame:

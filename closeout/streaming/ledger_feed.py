@@ -9,28 +9,28 @@ from pyspark.sql import functions as F
 
 from closeout.functions import feeds
 from closeout.functions import lines as line
-from closeout.operators.joins import matching, needed
+from closeout.operators.joins import matching
+from closeout.operators.ranges import key_ranges, near, overlaps
 from closeout.operators.sessions import slot_of, with_session_start
 from closeout.schema import BIGINT, LEDGER, LINE_ID, ORDER_ID, QUANTITY, QUANTITY_TOTAL, TEXT, TIME, declare
 from closeout.sources.store import Store
 from closeout.streaming.feed_job import FeedJob
-from closeout.streaming.state import append_unseen
+from closeout.streaming.state import append_unseen, fold
 
 SESSION_GAP = timedelta(minutes=30)
 
 LINE_MOVEMENTS = declare(
     "line_movements", transactionid=BIGINT, purchaseorderitemid=BIGINT, quantity=QUANTITY, transactedat=TIME
 )
-RECEIPT_STATUS = declare(
-    "receipt_status",
-    purchaseorderitemid=BIGINT,
-    movement_count=BIGINT,
-    net_received=QUANTITY_TOTAL,
-    last_movement_at=TIME,
-    receive_status=TEXT,
-)
+_TOTALS = {"movement_count": BIGINT, "net_received": QUANTITY_TOTAL, "last_movement_at": TIME}
+LINE_TOTALS = declare("line_totals", purchaseorderitemid=BIGINT, **_TOTALS)
+RECEIPT_STATUS = declare("receipt_status", purchaseorderitemid=BIGINT, **_TOTALS, receive_status=TEXT)
+
+# Parquet cannot skip by a time without a zone, so these two tables are kept in the order of half-hour slots.
 SESSION_RECEIPTS = declare(
     "session_receipts",
+    2,
+    slot=BIGINT,
     transactionid=BIGINT,
     purchaseorderid=BIGINT,
     transactedat=TIME,
@@ -39,13 +39,15 @@ SESSION_RECEIPTS = declare(
 )
 SESSIONS = declare(
     "receiving_sessions",
-    2,
+    3,
+    first_slot=BIGINT,
     purchaseorderid=BIGINT,
     session_start=TIME,
     session_end=TIME,
     receipt_count=BIGINT,
     line_count=BIGINT,
     received_quantity=QUANTITY_TOTAL,
+    last_slot=BIGINT,
 )
 
 
@@ -63,14 +65,14 @@ class ReceiptStatus(FeedJob):
         new = append_unseen(draft, LINE_MOVEMENTS, batch)
         if not new.count:
             return
-        earlier = matching(draft.base.read_kept(LINE_MOVEMENTS), new.rows.select(LINE_ID).distinct(), LINE_ID)
-        totals = new.rows.unionByName(earlier).groupBy(LINE_ID).agg(
-            F.count("*").alias("movement_count"),
-            line.total("quantity").alias("net_received"),
-            F.max("transactedat").alias("last_movement_at"),
+        movements = new.rows.selectExpr(
+            LINE_ID, "1 AS movement_count", "quantity AS net_received", "transactedat AS last_movement_at"
         )
-        lines = totals.join(needed(self.source().lines, new.rows, LINE_ID), LINE_ID)
-        draft.upsert(RECEIPT_STATUS, lines.withColumn("receive_status", line.receive_status("net_received")))
+        totals = fold(draft, LINE_TOTALS, movements, _per_line).new.rows
+        nearby = near(totals, LINE_ID)
+        lines = totals.join(self.source().lines.where(nearby), LINE_ID)
+        statuses = lines.withColumn("receive_status", line.receive_status("net_received"))
+        draft.upsert(RECEIPT_STATUS, statuses.orderBy(LINE_ID), within=nearby)
         draft.publish()
 
     def result(self) -> DataFrame:
@@ -89,34 +91,44 @@ class ReceivingSessions(FeedJob):
 
     def select(self, feed: DataFrame) -> DataFrame:
         receipts = feed.where(feeds.is_receipt() & F.isnotnull(ORDER_ID) & F.isnotnull("transactedat"))
-        return receipts.select(*SESSION_RECEIPTS.columns)
+        return _slotted(receipts).select(*SESSION_RECEIPTS.columns)
 
     def commit(self, batch: DataFrame) -> None:
         draft = self.store.draft(self.name)
         new = append_unseen(draft, SESSION_RECEIPTS, batch)
         if not new.count:
             return
-        receipts, outdated = new.rows, None
+        receipts, outdated, nearby = new.rows, None, None
         if draft.base.keeps(SESSIONS):
-            nearby = draft.stage("nearby_sessions", _sessions_near(draft.base.read(SESSIONS), new.rows)).rows
-            slots = _session_slots(nearby).select(*_SLOT).union(_slotted(new.rows).select(*_SLOT)).distinct()
-            receipts = matching(_slotted(draft.written().read(SESSION_RECEIPTS)), slots, _SLOT)
-            outdated = nearby.select(*SESSIONS.key)
-        draft.upsert(SESSIONS, _sessions(receipts), replacing=outdated)
+            beside = new.rows.selectExpr(ORDER_ID, "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
+            nearby = overlaps(key_ranges(beside, "slot"), "first_slot", "last_slot")
+            touched = matching(_session_slots(draft.base.read(SESSIONS).where(nearby)), beside, _SLOT)
+            redone = draft.stage("redone_sessions", touched.drop("slot").distinct()).rows
+            slots = _session_slots(redone).select(*_SLOT).union(new.rows.select(*_SLOT)).distinct()
+            receipts = matching(draft.written().read(SESSION_RECEIPTS).where(near(slots, "slot")), slots, _SLOT)
+            outdated = redone.select(*SESSIONS.key)
+        draft.upsert(SESSIONS, _sessions(receipts).orderBy(*SESSIONS.key), replacing=outdated, within=nearby)
         draft.publish()
 
     def result(self) -> DataFrame:
-        return self.store.current().read_kept(SESSIONS)
+        return self.store.current().read_kept(SESSIONS).drop("first_slot", "last_slot")
 
 
 _SLOT = (ORDER_ID, "slot")
 
 
+def _per_line(totals: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("movement_count", "net_received")]
+    return totals.groupBy(LINE_ID).agg(*sums, F.max("last_movement_at").alias("last_movement_at"))
+
+
 def _sessions(receipts: DataFrame) -> DataFrame:
     return (
         with_session_start(receipts, ORDER_ID, "transactedat", SESSION_GAP)
-        .groupBy(*SESSIONS.key)
+        .groupBy(ORDER_ID, "session_start")
         .agg(
+            F.min("slot").alias("first_slot"),
+            F.max("slot").alias("last_slot"),
             F.max("transactedat").alias("session_end"),
             F.count("*").alias("receipt_count"),
             F.count_distinct(LINE_ID).alias("line_count"),
@@ -130,14 +142,7 @@ def _slotted(receipts: DataFrame) -> DataFrame:
 
 
 def _session_slots(sessions: DataFrame) -> DataFrame:
-    covered = F.sequence(slot_of("session_start", SESSION_GAP), slot_of("session_end", SESSION_GAP))
-    return sessions.select(*SESSIONS.key, "session_end", F.explode(covered).alias("slot"))
-
-
-def _sessions_near(sessions: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The sessions that cover the slot of one of `receipts`, or a slot beside it."""
-    near = _slotted(receipts).selectExpr(ORDER_ID, "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
-    return matching(_session_slots(sessions), near, _SLOT).drop("slot").distinct()
+    return sessions.select(*SESSIONS.key, "last_slot", F.explode(F.sequence("first_slot", "last_slot")).alias("slot"))
 
 
 def stream_receipt_status(spark: SparkSession, data_dir: str) -> DataFrame:

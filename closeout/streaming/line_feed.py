@@ -11,6 +11,7 @@ from closeout.functions import feeds
 from closeout.functions import lines as line
 from closeout.operators.joins import lookup, needed
 from closeout.operators.ordering import first_per_key, last_per_key
+from closeout.operators.ranges import near
 from closeout.schema import BIGINT, BOOLEAN, LINE_ID, LINE_LOG, ORDER_ID, QUANTITY_DIFFERENCE, TEXT, TIME, declare
 from closeout.sources.store import Store
 from closeout.streaming.feed_job import FeedJob
@@ -86,7 +87,7 @@ class PrematureFinalizationAlerts(FeedJob):
         earliest = partial(first_per_key, key=[LINE_ID], order=feeds.ENTRY_ORDER)
         new = draft.stage("entries", earliest(batch))
         if new.count:
-            orders = needed(self.source().orders, new.rows, ORDER_ID)
+            orders = needed(self.source().orders.where(near(new.rows, ORDER_ID)), new.rows, ORDER_ID)
             fold(draft, ALERTS, lookup(new.rows, orders, ORDER_ID), earliest)
             draft.publish()
 

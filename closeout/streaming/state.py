@@ -1,8 +1,8 @@
 """Merging a micro-batch into the tables that hold a stream's state.
 
 A batch is reduced before it is shuffled, so copies and busy keys shrink in the tasks that read them.
-It is then written out, which tells Spark its size: a small batch is broadcast, and the stored rows
-are filtered where they are scanned.
+It is then written out, which tells Spark its size: a small batch is broadcast. State is written in key
+order, and only the files and row groups that are `near` the keys of a batch are read.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from closeout.operators.edits import Edit
 from closeout.operators.frames import conform
+from closeout.operators.ranges import near
 from closeout.schema import Table
 from closeout.sources.scratch import Written
 from closeout.sources.store import Draft
@@ -35,8 +36,9 @@ def append_unseen(draft: Draft, table: Table, rows: DataFrame) -> Written:
     arrived, key = conform(rows, table.schema).distinct(), list(table.key)
     if draft.base.keeps(table):
         arrived = draft.stage(f"{table.name}-arrived", arrived).rows
-        arrived = arrived.join(draft.base.read(table).join(arrived, key, "left_semi"), key, "left_anti")
-    return draft.append(table, arrived)
+        seen = draft.base.read(table).where(near(arrived, key[0])).join(arrived, key, "left_semi")
+        arrived = arrived.join(seen, key, "left_anti")
+    return draft.append(table, arrived.orderBy(*key))
 
 
 def fold(draft: Draft, table: Table, rows: DataFrame, combine: Transform) -> Folded:
@@ -45,12 +47,13 @@ def fold(draft: Draft, table: Table, rows: DataFrame, combine: Transform) -> Fol
     def reduced(states: DataFrame) -> DataFrame:
         return conform(combine(conform(states, table.schema)), table.schema)
 
-    stored = draft.base.read_kept(table)
+    stored, key = draft.base.read_kept(table), list(table.key)
     if not draft.base.keeps(table):
-        return Folded(stored, draft.put(table, reduced(rows)))
+        return Folded(stored, draft.put(table, reduced(rows).orderBy(*key)))
     arrived = draft.stage(f"{table.name}-arrived", reduced(rows)).rows
-    old = draft.stage(f"{table.name}-old", stored.join(arrived, list(table.key), "left_semi")).rows
-    return Folded(old, draft.upsert(table, reduced(old.unionByName(arrived))))
+    nearby = near(arrived, key[0])
+    old = draft.stage(f"{table.name}-old", stored.where(nearby).join(arrived, key, "left_semi")).rows
+    return Folded(old, draft.upsert(table, reduced(old.unionByName(arrived)).orderBy(*key), within=nearby))
 
 
 def roll_up(draft: Draft, totals: Table, states: Folded, contributions: Transform) -> None:
@@ -66,4 +69,12 @@ def roll_up(draft: Draft, totals: Table, states: Folded, contributions: Transfor
 
     added, withdrawn = (conform(contributions(rows), totals.schema) for rows in (states.new.rows, states.old))
     shifts = summed(added, withdrawn.withColumns({name: -F.col(name) for name in measures}))
-    draft.apply(Edit(totals, shifts.select(*totals.key), lambda old: summed(old, shifts).where(F.col(measures[0]) > 0)))
+
+    def shifted(old: DataFrame) -> DataFrame:
+        return summed(old, shifts).where(F.col(measures[0]) > 0).orderBy(*totals.key)
+
+    if not draft.base.keeps(totals):
+        draft.put(totals, shifted(draft.base.read_kept(totals)))
+        return
+    shifts = draft.stage(f"{totals.name}-shifts", shifts).rows
+    draft.apply(Edit(totals, shifts.select(*totals.key), shifted, within=near(shifts, totals.key[0])))
