@@ -16,9 +16,11 @@ from closeout.schema import Table
 WHOLE_ROW = "*"
 
 
-def latest_changes(log: DataFrame, table: Table, since: datetime, until: datetime | None = None) -> DataFrame:
+def latest_changes(log: DataFrame, table: Table, since: datetime | None, until: datetime | None = None) -> DataFrame:
     """Each row's deciding entry from `since` until before `until`. Copies and arrival order do not matter."""
-    entries = log.where(is_change() & (F.col("changedat") >= moment(since)))
+    entries = log.where(is_change())
+    if since is not None:
+        entries = entries.where(F.col("changedat") >= moment(since))
     if until is not None:
         entries = entries.where(F.col("changedat") < moment(until))
     return last_per_key(entries, table.key, ENTRY_ORDER)

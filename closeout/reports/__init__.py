@@ -29,6 +29,7 @@ from closeout.reports.profiles import (
     approx_reference_overlap,
     column_profile,
     describe_columns,
+    discover_tables_by_name,
     explore_tables,
     finalized_column_contrast,
     inventory_reference_discovery,
@@ -51,6 +52,7 @@ from closeout.reports.run_logs import (
 from closeout.reports.summaries import before_after_report, overall_summary, top_orders_affected
 from closeout.reports.trends import approx_busiest_orders, approx_finalization_lag, weekly_backlog
 from closeout.reports.verification import (
+    change_log_reconciliation,
     counter_reconciliation,
     dangling_links,
     one_to_one_check,
@@ -66,6 +68,7 @@ __all__ = [
     "approx_reference_overlap",
     "before_after_report",
     "candidate_funnel_report",
+    "change_log_reconciliation",
     "column_profile",
     "counter_reconciliation",
     "dangling_links",
@@ -73,6 +76,7 @@ __all__ = [
     "deletion_impact_reach",
     "deletion_impact_report",
     "describe_columns",
+    "discover_tables_by_name",
     "explore_tables",
     "finalize_candidates",
     "finalize_full_receipt_dry_run",

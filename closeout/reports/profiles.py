@@ -1,22 +1,27 @@
 """Getting to know an undocumented database: its tables, columns, keys and undeclared foreign keys.
 
 These reports take the columns from the stored tables, so they also see columns that nobody declared.
+They cover the seven known tables, and warn of any that is absent. Given `like`, a comma-separated list
+of name patterns, they cover instead all stored tables whose names contain one, known or not.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
-from closeout.operators.frames import beside, stack
+from closeout.errors import CloseoutError
+from closeout.operators.frames import beside, empty_frame, quoted, stack
 from closeout.operators.ordering import leaderboard
 from closeout.operators.profiling import ColumnSet
 from closeout.schema import (
     BIGINT,
+    BOOLEAN,
     DATABASE_TABLES,
     INT,
     INVENTORY,
@@ -27,8 +32,12 @@ from closeout.schema import (
     ORDERS,
     TEXT,
     Table,
+    declare,
 )
 from closeout.sources.locations import open_source
+from closeout.sources.source import Source
+
+logger = logging.getLogger(__name__)
 
 # Parts of column names that suggest what a column is about.
 FINALIZATION_WORDS = ("received", "final")
@@ -42,9 +51,21 @@ SUPPOSED_KEYS = {ORDERS: ["ponumber"], LINES: [LINK]}
 # Sketches keep 2 ** 15 entries, for a standard error of about 0.6%.
 SKETCH_BITS = 15
 
+_DISCOVERED = declare(
+    "discovered_columns",
+    2,
+    table_name=TEXT,
+    column_name=TEXT,
+    column_position=INT,
+    patterns=TEXT,
+    row_count=BIGINT,
+    name_suggests=BOOLEAN,
+    matched_rows=BIGINT,
+)
+
 
-def explore_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each table's size, and those of its columns whose names speak of receipts or finalization."""
+def explore_tables(spark: SparkSession, data_dir: str, like: str | None = None) -> DataFrame:
+    """Each table's size, and its columns whose names speak of receipts or finalization; nulls for an absent one."""
 
     def describe(table: Table, rows: DataFrame) -> DataFrame:
         matches = sorted(name.lower() for name in rows.columns if _mentions(name, RECEIPT_WORDS))
@@ -56,10 +77,42 @@ def explore_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(any(_mentions(name, FINALIZATION_WORDS) for name in matches)).alias("tracks_finalization"),
         )
 
-    return stack(describe(table, rows) for table, rows in _stored(spark, data_dir).items())
+    stored = _stored(spark, data_dir, like)
+    absent = [table for table in DATABASE_TABLES if like is None and table not in stored]
+    named = [spark.range(1).select(F.lit(table.name).alias("table_name")) for table in absent]
+    return stack([describe(table, rows) for table, rows in stored.items()] + named)
+
+
+def discover_tables_by_name(spark: SparkSession, data_dir: str, like: str = "purchase,inventory,order") -> DataFrame:
+    """Every column of the tables that are named `like`, and for an id column how many rows hold an inventory id."""
+    source, patterns = open_source(spark, data_dir), like.lower().split(",")
+    tables = {table.name.lower(): rows for table, rows in source.read_all_as_stored(_named_like(source, like)).items()}
+
+    def describe(name: str, rows: DataFrame) -> DataFrame:
+        columns = [
+            F.struct(
+                F.lit(field.name.lower()).alias("column_name"),
+                F.lit(position).alias("column_position"),
+                F.lit(",".join(pattern for pattern in patterns if pattern in name)).alias("patterns"),
+                F.col("count").alias("row_count"),
+                F.lit(_mentions(field.name, INVENTORY_WORDS)).alias("name_suggests"),
+                F.lit(0 if field.dataType == BIGINT else None).cast(BIGINT).alias("matched_rows"),
+            )
+            for position, field in enumerate(rows.schema, start=1)
+        ]
+        return rows.groupBy().count().select(F.lit(name).alias("table_name"), F.inline(F.array(*columns)))
 
+    columns = stack([empty_frame(spark, _DISCOVERED.schema), *(describe(*table) for table in tables.items())])
+    if not any(field.dataType == BIGINT for rows in tables.values() for field in rows.schema):
+        return columns
+    ids = ColumnSet(tables)
+    matched = ids.value_counts()[BIGINT].join(source.inventory.select(F.col(ITEM_ID).alias("value")), "value", "left_semi")
+    found = ids.named(matched.groupBy("column_no").agg(F.sum("rows").alias("found")))
+    counted = columns.join(found, list(_DISCOVERED.key), "left")
+    return counted.withColumn("matched_rows", F.coalesce("found", "matched_rows")).drop("found")
 
-def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def describe_columns(spark: SparkSession, data_dir: str, like: str | None = None) -> DataFrame:
     """Every column with its position and type, whether it is the table's key, its nulls and its longest text."""
 
     def measure(table: Table, position: int, field: StructField) -> list[Column]:
@@ -72,7 +125,7 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
             longest.alias("max_length"),
         ]
 
-    return _per_column(_stored(spark, data_dir), measure)
+    return _per_column(_stored(spark, data_dir, like), measure)
 
 
 def table_samples(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
@@ -89,18 +142,18 @@ def table_samples(spark: SparkSession, data_dir: str, size: int = 5) -> DataFram
     return stack(sample(table, rows) for table, rows in _stored(spark, data_dir).items())
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, data_dir: str, like: str | None = None) -> DataFrame:
     """Exact counts and ranges for the columns whose names bear on finalization."""
-    tables = _stored(spark, data_dir, without=INVENTORY_LINKS)
+    tables = _stored(spark, data_dir, like, without=INVENTORY_LINKS)
     statistics = ColumnSet(_columns(tables, lambda field: _mentions(field.name, PROFILED_WORDS))).statistics()
     return statistics.drop("repeated_values", "max_rows_per_value")
 
 
-def key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_uniqueness_check(spark: SparkSession, data_dir: str, like: str | None = None) -> DataFrame:
     """Whether each supposed key really identifies a row. Rows that a feed delivered twice count twice."""
     keys = {
         table.name: rows.select(rows.columns[0], *SUPPOSED_KEYS.get(table, []))
-        for table, rows in _stored(spark, data_dir).items()
+        for table, rows in _stored(spark, data_dir, like).items()
     }
     statistics = ColumnSet(keys).statistics().drop("min_value", "max_value")
     return statistics.withColumn("is_key", F.expr("null_count = 0 AND repeated_values = 0"))
@@ -123,10 +176,10 @@ def finalized_column_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def inventory_reference_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_reference_discovery(spark: SparkSession, data_dir: str, like: str | None = None) -> DataFrame:
     """For every id-typed column outside inventory, how many of its values are inventory ids and how many not."""
-    tables = _stored(spark, data_dir)
-    item_ids = tables.pop(INVENTORY).select(F.col(ITEM_ID).alias("value"), F.lit(True).alias("matched"))
+    tables = _stored(spark, data_dir, like, without=INVENTORY)
+    item_ids = open_source(spark, data_dir).inventory.selectExpr(f"{ITEM_ID} AS value", "true AS matched")
     columns = ColumnSet(_columns(tables, lambda field: field.dataType == BIGINT))
     per_column = (
         columns.value_counts()[BIGINT]
@@ -146,7 +199,7 @@ def inventory_reference_discovery(spark: SparkSession, data_dir: str) -> DataFra
     return columns.named(per_column).fillna(0).withColumns(verdicts)
 
 
-def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_column_cardinality(spark: SparkSession, data_dir: str, like: str | None = None) -> DataFrame:
     """An estimate of the distinct values in every column, from one pass that shuffles only sketches."""
 
     def measure(table: Table, position: int, field: StructField) -> list[Column]:
@@ -156,7 +209,7 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
         estimate = F.hll_sketch_estimate(sketch).alias("distinct_estimate")
         return [F.count("*").alias("row_count"), _null_count(field), estimate]
 
-    return _per_column(_stored(spark, data_dir), measure)
+    return _per_column(_stored(spark, data_dir, like), measure)
 
 
 def approx_reference_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,9 +240,26 @@ def approx_reference_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_sketches.select(F.inline(F.array(*[compare(*pair) for pair in combinations(labels, 2)])))
 
 
-def _stored(spark: SparkSession, data_dir: str, without: Table | None = None) -> dict[Table, DataFrame]:
+def _stored(
+    spark: SparkSession, data_dir: str, like: str | None = None, without: Table | None = None
+) -> dict[Table, DataFrame]:
     source = open_source(spark, data_dir)
-    return source.read_all_as_stored([table for table in DATABASE_TABLES if table != without and source.has(table)])
+    wanted = [table for table in (DATABASE_TABLES if like is None else _named_like(source, like)) if table != without]
+    present = list(filter(source.has, wanted))
+    if not present:
+        raise CloseoutError(f"{data_dir} has none of the tables asked for")
+    if absent := [table.name for table in wanted if table not in present]:
+        logger.warning("%s has no table %s", data_dir, ", ".join(absent))
+    return source.read_all_as_stored(present)
+
+
+def _named_like(source: Source, like: str) -> list[Table]:
+    """The stored tables whose names contain one of the patterns, in any case. Warns of a pattern that finds none."""
+    names, patterns, known = source.table_names(), like.lower().split(","), {table.name: table for table in DATABASE_TABLES}
+    for pattern in patterns:
+        if not any(_mentions(name, [pattern]) for name in names):
+            logger.warning("No table has '%s' in its name", pattern)
+    return [known.get(name, Table(name, StructType(), ())) for name in names if _mentions(name, patterns)]
 
 
 def _per_column(
@@ -215,7 +285,7 @@ def _null_count(field: StructField) -> Column:
 def _columns(tables: dict[Table, DataFrame], wanted: Callable[[StructField], bool]) -> dict[str, DataFrame]:
     """The wanted columns of those tables that have any, by table name."""
     names = {table: [field.name for field in rows.schema if wanted(field)] for table, rows in tables.items()}
-    return {table.name: rows.select(*names[table]) for table, rows in tables.items() if names[table]}
+    return {table.name: rows.select(*map(quoted, names[table])) for table, rows in tables.items() if names[table]}
 
 
 def _mentions(name: str, words: Sequence[str]) -> bool:

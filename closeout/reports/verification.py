@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closeout.functions import feeds
 from closeout.functions import lines as line
+from closeout.operators.changes import latest_changes, logged_columns
+from closeout.operators.frames import stack
 from closeout.operators.joins import require, unmatched
 from closeout.plans import selection
 from closeout.plans.counters import with_line_counts
-from closeout.schema import COUNTER, LINE_ID, LINK, ORDER_ID
+from closeout.schema import CHANGE_LOGS, COUNTER, LINE_ID, LINES, LINK, ORDER_ID, SNAPSHOT_TIME, Table
 from closeout.sources.locations import open_source
 
 
@@ -95,3 +100,33 @@ def one_to_one_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(linked).alias("max_lines_per_placeholder"),
     ).fillna(0, ["line_count", "linked_lines", "max_lines_per_placeholder"])
     return totals.withColumn("one_to_one", F.expr("line_count = linked_lines AND linked_lines = placeholders"))
+
+
+def change_log_reconciliation(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The lines and inventory ids for which the last entry of their change log before `as_of` is not the stored row.
+
+    A row without any entry is a finding only for lines, since the log of inventory starts late.
+    """
+    source = open_source(spark, data_dir)
+
+    def findings(table: Table, log: Table) -> DataFrame:
+        states = latest_changes(source.read(log), table, None, as_of)
+        shared = [name for name in table.columns if name in logged_columns(table, states)]
+        rows = source.read(table).select(table.id_column, F.struct(*shared).alias("stored"))
+        differing = F.concat_ws(",", *[F.when(F.expr(f"NOT {name} <=> stored.{name}"), name) for name in shared])
+        finding = (
+            F.when(feeds.is_write() & F.isnull("stored"), "unlogged_delete")
+            .when(feeds.is_delete() & F.isnotnull("stored"), "deleted_but_present")
+            .when(feeds.is_write() & (differing != ""), "unlogged_change")
+            .when(F.isnull("changetype") & F.lit(table == LINES), "never_logged")
+        )
+        return rows.join(states, table.id_column, "full").select(
+            F.lit(table.name).alias("table_name"),
+            F.col(table.id_column).alias("row_id"),
+            finding.alias("finding"),
+            "logid",
+            "changedat",
+            F.when(finding == "unlogged_change", differing).alias("changed_columns"),
+        )
+
+    return stack(findings(table, log) for table, log in CHANGE_LOGS.items()).where("finding IS NOT NULL")
