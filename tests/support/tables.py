@@ -56,6 +56,12 @@ def deliver(folder: Path | str, table: Table, rows: Rows) -> None:
     pq.write_table(to_arrow(table.schema, rows), path / f"part-{len(list(path.iterdir())):05d}.parquet")
 
 
+def deliver_partitioned(folder: Path | str, name: str, rows: pa.Table, column: str, rows_per_file: int = 1000) -> None:
+    """Add `rows` to a table that has one folder for each value of `column`."""
+    sizes = {"max_rows_per_file": rows_per_file, "row_group_size": rows_per_file}
+    pq.write_to_dataset(rows, Path(folder, f"{name}.parquet"), [column], **sizes)
+
+
 def duck(data_dir: str, sql: str) -> pa.Table:
     """Run `sql` in DuckDB on the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -96,6 +102,12 @@ def contents(snapshot: Snapshot) -> dict[str, Counter]:
     return {table.name: Counter(tuples(snapshot.read(table))) for table in CORE_TABLES}
 
 
+def whole_contents(snapshot: Snapshot) -> dict[str, Counter]:
+    """Every row of the three tables with its undeclared columns too, in no order of columns."""
+    stored = {table.name: snapshot.read_as_stored(table).toArrow().to_pylist() for table in CORE_TABLES}
+    return {name: Counter(repr(sorted(row.items())) for row in rows) for name, rows in stored.items()}
+
+
 def local(path: str) -> Path:
     return Path(urlparse(path).path)
 

@@ -11,15 +11,12 @@ from tests.support.tables import assert_same_table, duck
 
 QUERIES = {name: getattr(package, name) for package in (reports, rehearsals, streaming) for name in package.__all__}
 SQL = {name: sql for name, query in QUERIES.items() if (sql := sql_for(query))}
-CASES = [
-    *product(["awkward", "empty"], SQL),
-    *product(["generated"], ["finalize_run", "restore_from_backup", "run_history", "stream_receiving_sessions"]),
-]
+CASES = list(product(["awkward", "empty"], SQL))
 
 
 @pytest.fixture(scope="module")
-def folders(awkward_dir, empty_dir, generated_dir):
-    return {"awkward": awkward_dir, "empty": empty_dir, "generated": generated_dir}
+def folders(awkward_dir, empty_dir):
+    return {"awkward": awkward_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
@@ -33,3 +30,10 @@ def test_query(results, folders, folder, name):
     expected = duck(folders[folder], SQL[name])
     assert expected.num_rows > 0 or folder == "empty"
     assert_same_table(results[folder, name].result(), expected)
+
+
+@pytest.mark.parametrize("name", ["finalize_run", "restore_from_backup", "run_history", "stream_receiving_sessions"])
+def test_query_on_generated_tables(spark, generated_dir, name):
+    expected = duck(generated_dir, SQL[name])
+    assert expected.num_rows > 0
+    assert_same_table(QUERIES[name](spark, generated_dir), expected)

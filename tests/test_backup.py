@@ -1,17 +1,43 @@
 """SQL backups. The broken statements here are made up for the tests."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 from decimal import Decimal
 from itertools import product
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from closeout.errors import CloseoutError
-from closeout.jobs.backup import EmptyBackupError, export_backup, recover_to, restore_backup
-from closeout.schema import BACKUP_DUMP, BACKUP_TIME, BIGINT, INT, ORDER_ID, ORDERS, QUANTITY, TEXT, declare
-from closeout.sources.sql_dump import definitions, dumped_rows, read_dump, to_inserts
+from closeout.jobs.audit import version_differences
+from closeout.jobs.backup import (
+    EmptyBackupError,
+    FaultyBackupError,
+    export_backup,
+    prove_backup,
+    recover_to,
+    restore_backup,
+)
+from closeout.operators.changes import cell_differences
+from closeout.schema import (
+    BACKUP_DUMP,
+    BACKUP_TIME,
+    BIGINT,
+    INT,
+    LINE_LOG,
+    LINES,
+    ORDER_ID,
+    ORDERS,
+    QUANTITY,
+    TEXT,
+    declare,
+)
+from closeout.sources.sql_dump import SortedDump, definitions, dumped_rows, read_dump, to_inserts
 from closeout.sources.store import Store, open_snapshot
-from tests.support.tables import contents, frame, mapping, tuples
+from tests.support import shop
+from tests.support.settings import settings
+from tests.support.tables import contents, frame, local, mapping, to_arrow, tuples, values, whole_contents, write_tables
 
 ORDER_INSERT = "INSERT INTO `purchaseorders` VALUES "
 
@@ -94,6 +120,65 @@ def test_a_missing_or_useless_backup_stops_the_restore(spark, store, tmp_path):
     assert store.latest_version() == 1
 
 
+def test_recovery_refuses_a_useless_backup_and_records_what_it_set_aside(spark, store):
+    logs, target = {LINES: frame(spark, LINE_LOG.schema, [(1, "I", datetime(2025, 3, 1), 77)])}, datetime(2025, 4, 1)
+    with pytest.raises(EmptyBackupError, match="1 lines"):
+        recover_to(store, dump_of(spark, "garbage", ORDER_INSERT + "(1,'a',0);"), logs, BACKUP_TIME, target)
+    assert store.latest_version() == 1
+
+    dump = dump_of(spark, "garbage", f"INSERT INTO `{LINES.name}` VALUES (5{',NULL' * 10});")
+    recovered = recover_to(store, dump, logs, BACKUP_TIME, target)
+    assert values(recovered.tables.lines, LINES.id_column) == [5, 77]
+    assert values(recovered.rejected.rows, "sqltext") == ["garbage"]
+
+
+def test_data_in_other_forms_is_set_aside_and_never_taken_for_a_definition(spark, monkeypatch):
+    monkeypatch.setattr("closeout.sources.sql_dump.MAX_DEFINITIONS_LENGTH", 30)
+    data = ["REPLACE INTO `purchaseorders` VALUES (1,'a',0);", "INSERT INTO a (id) VALUES", "(2),", "(3);", "INSE"]
+    dump = dump_of(spark, "/* note */", "CREATE TABLE a", "(id INT);", "BEGIN;", *data, "COMMIT;", "")
+    assert definitions(dump) == ["CREATE TABLE a\n(id INT)"]
+    assert values(SortedDump(dump, [ORDERS]).rejected(), "sqltext") == sorted(data)
+
+
+def test_undeclared_columns_of_any_type_survive_a_backup_and_show_in_the_audit(spark, tmp_path):
+    # The two instants are the same time on the clock of the session's zone, before and after it is set back.
+    instants = [datetime(2024, 11, 3, hour, 30, 0, 7, UTC) for hour in (5, 6)]
+    further = {
+        "Vendor.Name": ["NULL", "", None, "a'b\n", "é"],
+        "urgent": [True, False, None, True, True],
+        "scan": [b"", b"\x00\xff", None, b"(", b","],
+        "weight": [1e-300, float("inf"), None, -0.5, float("nan")],
+        "rate": [Decimal("0E-10"), Decimal("1E-10"), None, Decimal(-1), Decimal(2)],
+        "sent": [*instants, None, *instants],
+        "tags": [[{"at": instants[1], "text": '"'}], [], None, [None], []],
+    }
+    write_tables(tmp_path / "data", shop.TABLES)
+    (file,) = (tmp_path / "data" / f"{ORDERS.name}.parquet").iterdir()
+    orders = to_arrow(ORDERS.schema, shop.TABLES[ORDERS])
+    pq.write_table(pa.table({**dict(zip(orders.column_names, orders.columns)), **further}), file)
+    store = Store.scratch(spark, str(tmp_path / "data"))
+
+    backup = export_backup(store.current(), str(tmp_path / "backups"))
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
+        restored = restore_backup(store, read_dump(spark, backup))
+    assert restored.rejected.count == 0
+    assert whole_contents(store.current()) == whole_contents(store.version(1))
+
+    draft = store.draft("rename-vendor")
+    draft.put(draft.base.whole(ORDERS), draft.base.read_as_stored(ORDERS).withColumn("Vendor.Name", F.lit("é")))
+    changed = cell_differences(version_differences(draft.base, draft.publish()))
+    assert sorted(tuples(changed.select("row_id", "column_name"))) == [(order, "Vendor.Name") for order in (10, 20, 30, 40)]
+
+
+@pytest.mark.parametrize(("text", "complaint"), [("(10,'x',0);", "differs .* in purchaseorders"), ("(10,", "1 lines")])
+def test_a_damaged_backup_fails_its_proof(spark, store, tmp_path, text, complaint):
+    backup, empty = export_backup(store.current(), str(tmp_path / "backups")), Store.scratch(spark)
+    (local(backup) / "later.sql").write_text(ORDER_INSERT + text)
+    with pytest.raises(FaultyBackupError, match=complaint):
+        prove_backup(store.current(), backup, empty)
+    assert empty.latest_version() == 0
+
+
 def test_recovery_to_a_time_before_the_backup_is_refused(spark, store):
     with pytest.raises(CloseoutError, match="before the backup"):
         recover_to(store, dump_of(spark), {}, BACKUP_TIME, datetime(2025, 1, 31, 23, 59))

@@ -15,7 +15,7 @@ from closeout.jobs.runner import run
 from closeout.jobs.write_back import OVERTAKEN, WriteBackError, run_in_database
 from closeout.plans.finalization import AnyReceiptRule, FullReceiptRule, PlaceholderRule
 from closeout.plans.remediation import Remediation
-from closeout.schema import BACKUP_DUMP, CORE_TABLES, COUNTER, LINE_ID, ORDER_ID, ORDERS, SchemaError
+from closeout.schema import BACKUP_DUMP, CORE_TABLES, COUNTER, LINE_ID, ORDER_ID, ORDERS, USED_ITEM_IDS, SchemaError
 from closeout.sources.database import SETTINGS_PREFIX, Database
 from closeout.sources.locations import LIVE_DATABASE
 from closeout.sources.sql_dump import read_dump
@@ -99,8 +99,21 @@ def test_write_back_does_what_a_run_on_a_store_does_and_only_once(database, stor
         assert main([*command, LIVE_DATABASE, "--logs", str(tmp_path / "logs"), "--no-confirm"]) == 0
         assert f"Successfully processed: {processed}\n" in capsys.readouterr().out
     assert held_by(database) == contents(on_store.after)
-    with database.connect() as connection:
-        assert connection.number("SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'") == len(CORE_TABLES)
+    assert database.table_names() == sorted(table.name for table in (*CORE_TABLES, USED_ITEM_IDS))
+
+
+def test_a_deleted_id_is_never_issued_again(database, tmp_path):
+    execute(database, "INSERT INTO inventoryitems (itemid, quantity, onorder) VALUES (904, 0, 1)")
+    execute(database, "UPDATE purchaseorderitems SET onorderinventoryitemid = 904 WHERE purchaseorderitemid = 1")
+    run_in_database(database, PlaceholderRule(limit=1), str(tmp_path))
+    run_in_database(database, Remediation(), str(tmp_path))
+    assert values(database.inventory.where("itemid > 903"), "itemid") == [905]
+
+
+def test_import_takes_undeclared_columns_along(spark, database):
+    execute(database, "ALTER TABLE purchaseorders ADD COLUMN vendor VARCHAR(9) DEFAULT 'mill'")
+    imported = jobs.import_database(database, Store.scratch(spark))
+    assert values(imported.read_as_stored(ORDERS), "vendor") == ["mill"] * 5
 
 
 def test_the_database_can_be_backed_up(spark, database, store, tmp_path):

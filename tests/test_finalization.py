@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from closeout import reports
 from closeout.errors import CloseoutError
 from closeout.jobs.audit import read_audit, record_audit
+from closeout.jobs.confirmation import after_preview
 from closeout.jobs.runner import VerificationError, run
 from closeout.plans.finalization import NOT_FOUND, NOT_ON_ORDER, AnyReceiptRule, FullReceiptRule, PlaceholderRule
 from closeout.plans.remediation import Remediation
@@ -115,15 +116,24 @@ def test_forced_partial_log_has_every_warning(store):
     ]
 
 
-def test_a_brief_log_keeps_the_counts_and_all_that_needs_attention(spark, store, shop_dir):
-    rule = FullReceiptRule(include_partial=True)
-    full, brief = (log_messages(run(each, rule).log) for each in (store, Store.scratch(spark, shop_dir)))
+def test_the_preview_is_logged_and_shown_before_the_question_and_outlives_a_refusal(store):
+    preview = ["PO# 0000020 Item 4: 26.0000 remaining on order", "PO# 0000030 Item 13: 5.0000 remaining on order"]
+    preview += ["PO# 0000010: 2 items", "PO# 0000020: 2 items", "PO# 0000030: 3 items"]
+    shown = []
 
-    def remarks(messages):
-        return [message for message in messages if message.startswith(("WARNING", "Skip", "Found", "Verif", "Total"))]
+    def refuse(question):
+        logged = "".join(file.read_text() for file in local(store.root).glob("logs/**/[!.]*.txt"))
+        assert [message.strip() for message in shown] == preview and all(message in logged for message in preview)
+        return "yes"
 
-    assert remarks(brief) == remarks(full)
-    assert not [message for message in brief if message.startswith(("Step", "Processing PO Item 2 "))]
+    outcome = run(store, FullReceiptRule(), after_preview(refuse, shown.append))
+    assert store.latest_version() == 1 and "Aborted by user." in log_messages(outcome.log)
+    assert sorted(tuples(outcome.preview.rows)) == [("0000010", 2, 0, 0), ("0000020", 2, 1, 26), ("0000030", 3, 1, 5)]
+
+
+@pytest.mark.parametrize("rule", [PlaceholderRule(dry_run=True), PlaceholderRule(limit=0)], ids=["dry", "empty"])
+def test_nobody_is_asked_about_a_run_that_changes_nothing(store, rule):
+    assert not run(store, rule, after_preview(pytest.fail, pytest.fail)).published
 
 
 def test_logs_take_the_first_free_run_folder_and_stamp_every_line(store):

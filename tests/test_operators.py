@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from closeout.operators import graph
 from closeout.operators.joins import lookup, matching, require, unmatched
 from closeout.operators.ordering import carry_forward, first_rows, leaderboard, number_rows
+from closeout.operators.ranges import key_ranges
 from closeout.operators.sessions import with_session_start
 from closeout.sources.scratch import materialize
 from tests.support.settings import settings
@@ -54,9 +55,23 @@ def test_rows_are_numbered_across_ranges_even_within_a_hot_value(spark):
         assert values(number_rows(table.where("id < 3"), ["id"], "n"), "n") == [1, 2, 3]
 
 
-def test_a_leaderboard_of_unbounded_size_is_refused(spark):
-    with pytest.raises(ValueError, match="number_rows"):
-        leaderboard(spark.range(1), ["id"], 10**9)
+def test_a_leaderboard_of_any_size_has_the_same_form(spark):
+    small, large = (leaderboard(spark.range(7000), [F.desc("id")], size) for size in (3, 5000))
+    assert large.dtypes == small.dtypes
+    assert sorted(tuples(large)) == [(place, 7000 - place) for place in range(1, 5001)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "keys", "ranges"),
+    [
+        ("long", [-(2**63), 7, 9, None, 2**63 - 1], [(-(2**63), -(2**63)), (7, 9), (2**63 - 1, 2**63 - 1)]),
+        ("long", [5, 5], [(5, 5)]),
+        ("long", [None], []),
+        ("string", ["a/2025-06-01", "a/2025-06-03", "b/2025-06-02"], [("a/2025-06-01", "a/2025-06-03"), ("b/2025-06-02",) * 2]),
+    ],
+)
+def test_stragglers_get_ranges_of_their_own(spark, kind, keys, ranges):
+    assert sorted(key_ranges(frame(spark, f"key {kind}", [(key,) for key in keys]), "key")) == ranges
 
 
 @pytest.mark.parametrize("stretch", [1, 7, 1000])
@@ -143,6 +158,12 @@ def test_a_long_chain_takes_few_passes(spark, passes):
     assert len(passes) < 40
 
 
+def test_a_ladder_is_searched_without_writing_it_again_and_again(spark, passes):
+    ladder = [(node, node + step) for node in range(30) for step in (1, 2)]
+    assert reach_found(spark, ladder, [0]) == search(ladder, [0])
+    assert sum(written.count for written in passes) < 3 * len(ladder)
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations(spark):
     rows = spark.range(90_000, numPartitions=16).selectExpr("xxhash64(id) AS value", "IF(id % 3 = 0, 0, id) AS key")
     # Some keys have no entry, or `unmatched` would leave no rows and Spark would drop its plan.

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from closeout import reports
-from closeout.plans.finalization import PlaceholderRule
+from closeout.plans.finalization import FullReceiptRule, PlaceholderRule
 from closeout.sources.store import open_snapshot
 from tests.support.settings import settings
 
@@ -38,3 +38,12 @@ def test_an_order_filter_reaches_both_lines_and_orders(spark, shop_dir):
 def test_a_small_limit_needs_no_full_sort(spark, shop_dir):
     plan = physical_plan(PlaceholderRule(limit=100).plan(open_snapshot(spark, shop_dir)))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize(("name", "scans"), [("before_after_report", 5), ("state_diagnosis_report", 3)])
+def test_summaries_read_no_table_more_often_than_they_must(spark, shop_dir, name, scans):
+    assert physical_plan(getattr(reports, name)(spark, shop_dir)).count("FileScan") == scans
+
+
+def test_a_receipt_rule_joins_lines_and_orders_only_once(spark, shop_dir):
+    assert "purchaseorders.parquet" not in physical_plan(FullReceiptRule().plan(open_snapshot(spark, shop_dir)))

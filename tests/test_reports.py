@@ -3,9 +3,9 @@
 import pytest
 
 from closeout import reports
-from closeout.schema import CORE_TABLES, ITEM_ID, LINE_ID, ORDER_ID
+from closeout.schema import BIGINT, CORE_TABLES, DATABASE_TABLES, ITEM_ID, LINE_ID, ORDER_ID, TEXT, declare
 from tests.support import shop
-from tests.support.tables import deliver, mapping, tuples, values
+from tests.support.tables import deliver, mapping, tuples
 
 MATCH, MISMATCH = "COUNT MATCHES", "COUNT MISMATCH"
 
@@ -67,7 +67,27 @@ def test_single_row_summaries(spark, shop_dir):
     assert tuples(reports.one_to_one_check(spark, shop_dir)) == [(10, 111, 82, 9, 8, 2, False)]
 
 
-def test_profiles_cover_the_tables_that_there_are(spark, tmp_path):
+def test_profiles_report_the_tables_that_are_absent(spark, tmp_path, caplog):
     for table in CORE_TABLES:
         deliver(tmp_path, table, shop.TABLES[table])
-    assert values(reports.explore_tables(spark, str(tmp_path)), "row_count") == [5, 16, 16]
+    sizes = mapping(reports.explore_tables(spark, str(tmp_path)), "table_name", "row_count")
+    assert [sizes[table.name] for table in DATABASE_TABLES] == [5, 16, 16, None, None, None, None]
+    assert "has no table inventoryitemlinks" in caplog.text
+
+
+def test_unknown_tables_are_found_by_name(spark, tmp_path, caplog):
+    for table in CORE_TABLES:
+        deliver(tmp_path, table, shop.TABLES[table])
+    deliver(tmp_path, declare("WorkOrders", Id=BIGINT, CutItem=BIGINT, note=TEXT), [(1, 101), (2, 101), (3, 5), (4, None)])
+    deliver(tmp_path, declare("rework", item=BIGINT), [])
+
+    assert sorted(tuples(reports.discover_tables_by_name(spark, str(tmp_path), "WORK,korder,invoice"))) == [
+        ("rework", "item", 1, "work", 0, True, 0),
+        ("workorders", "cutitem", 2, "work,korder", 4, True, 2),
+        ("workorders", "id", 1, "work,korder", 4, False, 0),
+        ("workorders", "note", 3, "work,korder", 4, False, None),
+    ]
+    assert "No table has 'invoice'" in caplog.text
+    assert tuples(reports.discover_tables_by_name(spark, str(tmp_path), "invoice")) == []
+    found = reports.inventory_reference_discovery(spark, str(tmp_path), like="workorder")
+    assert mapping(found, "column_name", "matched_count") == {"id": 0, "cutitem": 1}

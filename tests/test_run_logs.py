@@ -48,6 +48,16 @@ def test_the_log_reports_understand_the_logs_that_runs_write(spark, tmp_path):
     assert tuples(reports.preview_versus_live(spark, store.root).drop("logfile")) == [(8, 7, 0, 1, 0)]
 
 
+def test_the_log_of_a_rehearsal_gives_back_its_whole_plan(spark, tmp_path):
+    data_dir = write_tables(tmp_path, shop.TABLES)
+    store = Store.scratch(spark, data_dir)
+    run(store, PlaceholderRule())
+    deliver(data_dir, RUN_LOG_LINES, tuples(read_run_logs(spark, f"{store.root}/logs")))
+    assert mapping(reports.run_history(spark, data_dir), "outcome", "found_count", "processed_count") == {"committed": (8, 8)}
+    deleted = mapping(reports.deleted_ids_from_logs(spark, data_dir), ITEM_ID, "deletion_count")
+    assert deleted == {**dict.fromkeys([101, 102, 103, 106, 113, 114], 1), 111: 2}
+
+
 def test_ingest_adds_each_line_once_and_a_late_line_redates_those_after_it(spark):
     def ingest(*lines):
         table = ingest_logs(store, frame(spark, RUN_LOG_LINES.schema, lines))

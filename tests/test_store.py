@@ -92,7 +92,7 @@ def test_only_the_files_with_changed_rows_are_rewritten(spark, store, tmp_path,
     for table, rows in shop.TABLES.items():
         for row in rows:
             deliver(data_dir, table, [row])
-    split = Store(spark, Store.create(spark, str(tmp_path / "split store"), str(data_dir)).root, few_files=0)
+    split = Store.create(spark, str(tmp_path / "split store"), str(data_dir))
 
     for change in (PlaceholderRule(order_id=30), Remediation()):
         assert contents(run(split, change).after) == contents(run(store, change).after)
@@ -103,9 +103,8 @@ def test_only_the_files_with_changed_rows_are_rewritten(spark, store, tmp_path,
     assert values(version_differences(first, last), "row_id") == [10, 11, 12, 30, 111, 904]
 
 
-@pytest.mark.parametrize("few_files", [0, 32])
-def test_upsert_replaces_rows_by_key(spark, tmp_path, few_files):
-    store = Store(spark, str(tmp_path), few_files)
+def test_upsert_replaces_rows_by_key(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
     for rows in ([(1, "a"), (2, "b")], [(3, "c")], [], [(2, None), (4, "d")]):
         draft = store.draft("note")
         draft.upsert(NOTES, frame(spark, NOTES.schema, rows))

@@ -1,5 +1,6 @@
 """Streams give the same result however their feed arrives, and whenever they are stopped."""
 
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import pytest
@@ -8,13 +9,23 @@ from pyspark.errors import StreamingQueryException
 from closeout import streaming
 from closeout.jobs.backup import restore_version
 from closeout.plain_sql import sql_for
+from closeout.schema import CORE_TABLES, INVENTORY_LOG, LEDGER, LINE_LOG, RUN_LOG_LINES
 from closeout.sources.store import Store
 from closeout.streaming.inventory_feed import ContinuousFinalization, OverduePlaceholders
 from closeout.streaming.ledger_feed import ReceiptStatus, ReceivingSessions
 from closeout.streaming.line_feed import OrderCounters, PrematureFinalizationAlerts
 from closeout.streaming.run_log_feed import RunActivity
-from tests.support import awkward
-from tests.support.tables import assert_same_table, deliver, duck, tuples, write_tables
+from tests.support import awkward, shop
+from tests.support.tables import (
+    assert_same_table,
+    deliver,
+    deliver_partitioned,
+    duck,
+    local,
+    to_arrow,
+    tuples,
+    write_tables,
+)
 
 JOBS = {
     ContinuousFinalization: streaming.stream_finalize_placeholders,
@@ -29,24 +40,67 @@ START = datetime(2025, 6, 2, 8)
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.name)
-def test_shuffled_batches_with_a_stop_and_a_replay_give_the_batch_result(spark, tmp_path, job):
+def test_a_partitioned_feed_in_parts_with_a_stop_and_a_replay_gives_the_batch_result(spark, tmp_path, job):
     class StopsBeforeSparkRecordsTheBatch(job):
         def commit(self, batch):
             super().commit(batch)
             raise ConnectionError("the cluster went away")
 
-    tables = awkward.tables(seed=11)
-    feed = tables[job.feed]
-    data_dir = write_tables(tmp_path / "data", {**tables, job.feed: feed[0::3]})
-    store = Store(spark, Store.create(spark, str(tmp_path / "store"), data_dir).root, few_files=4)
+    def deliver_part(number):
+        rows = to_arrow(job.feed.schema, tables[job.feed][number::3])
+        column = next((name for name in ("changetype", "transactiontype") if name in job.feed.columns), "part")
+        deliver_partitioned(data_dir, job.feed.name, rows.append_column("part", [[number] * len(rows)]), column)
+
+    tables, data_dir = awkward.tables(seed=11), str(tmp_path / "data")
+    for table in CORE_TABLES:
+        deliver(data_dir, table, tables[table])
+    store = Store.create(spark, str(tmp_path / "store"), data_dir)
+    deliver_part(0)
     job(store, data_dir).catch_up()
 
-    deliver(data_dir, job.feed, feed[1::3])
+    deliver_part(1)
     with pytest.raises(StreamingQueryException, match="went away"):
         StopsBeforeSparkRecordsTheBatch(store, data_dir).catch_up()
 
-    deliver(data_dir, job.feed, feed[2::3])
-    assert_same_table(job(store, data_dir).catch_up(), duck(data_dir, sql_for(JOBS[job])))
+    deliver_part(2)
+    assert_same_table(job(store, data_dir).catch_up(), duck(write_tables(tmp_path / "flat", tables), sql_for(JOBS[job])))
+
+
+@contextmanager
+def unreadable(files):
+    """Blank out the rows of Parquet files for a while. Only their footers, with the range of each column, remain."""
+    saved = {file: file.read_bytes() for file in files}
+    for file, data in saved.items():
+        footer = len(data) - 8 - int.from_bytes(data[-8:-4], "little")
+        file.with_name(f".{file.name}.crc").unlink()
+        file.write_bytes(data[:4] + bytes(footer - 4) + data[footer:])
+    yield
+    for file, data in saved.items():
+        file.write_bytes(data)
+
+
+def feed_row(feed, number):
+    """A made-up row whose ids and time all rise with its number."""
+    time = START + timedelta(days=number)
+    return {
+        LEDGER: (number, "RECEIVE", time, time, None, number, number, 2),
+        LINE_LOG: (number, "U", time, number, number, None, 1, 5, 2),
+        INVENTORY_LOG: (number, "U", time, number, 0 if number % 100 < 30 else 5, 1),
+        RUN_LOG_LINES: (f"ws/logs/{time:%Y-%m-%d}.txt", 1, f"[{time}] SUCCESS: Finalized PO Item {number}"),
+    }[feed]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.name)
+def test_a_small_batch_reads_none_of_the_settled_state(spark, tmp_path, job):
+    history, recent = ([feed_row(job.feed, number) for number in numbers] for numbers in (range(1, 500), (900, 950)))
+    data_dir = write_tables(tmp_path / "data", {**shop.TABLES, job.feed: history})
+    store = Store.create(spark, str(tmp_path / "store"), data_dir)
+    job(store, data_dir).catch_up()
+
+    deliver(data_dir, job.feed, recent)
+    with unreadable(local(store.root).glob("drafts/*/*/part-*.parquet")):
+        result = job(store, data_dir).catch_up()
+    assert_same_table(result, duck(data_dir, sql_for(JOBS[job])))
 
 
 def follow(spark, tmp_path, job, *deliveries):

@@ -1,5 +1,6 @@
 """Jobs of several runs, and runs that meet other writers."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -10,10 +11,11 @@ from closeout.jobs.backup import export_backup, restore_backup
 from closeout.jobs.concurrent import finalize_approved
 from closeout.jobs.runner import run
 from closeout.operators.edits import update_rows
-from closeout.plans.catch_up import POSTED_RECEIPTS, REJECTED_RECEIPTS, ChangeLogMerge, ReceiptPosting
-from closeout.plans.finalization import FullReceiptRule, PlaceholderRule
+from closeout.plans.catch_up import POSTED_RECEIPTS, REJECTED_RECEIPTS, ChangeLogMerge, ClientWrites, ReceiptPosting
+from closeout.plans.counters import with_line_counts
+from closeout.plans.finalization import AnyReceiptRule, FullReceiptRule, PlaceholderRule
 from closeout.plans.remediation import Remediation
-from closeout.schema import COUNTER, INVENTORY, ITEM_ID, LEDGER, LINE_ID, LINE_LOG, ORDER_ID
+from closeout.schema import COUNTER, INVENTORY, ITEM_ID, LEDGER, LINE_ID, LINE_LOG, ORDER_ID, ORDERS
 from closeout.sources.sql_dump import read_dump
 from closeout.sources.store import Store
 from tests.support import shop
@@ -77,9 +79,21 @@ def test_approved_lines_are_rechecked_when_another_writer_publishes_first(spark,
     assert mapping(store.current().inventory, ITEM_ID, "quantity")[102] == 4
 
 
-def test_a_line_that_the_approved_plan_skipped_stays_open(store):
-    outcome = finalize_approved(store, FullReceiptRule(dry_run=True).plan(store.current()))
-    assert mapping(outcome.plan.rows, LINE_ID, "skip_reason") == dict.fromkeys([2, 3, 11, 12])
+@pytest.mark.parametrize("rule", [AnyReceiptRule(), FullReceiptRule(), FullReceiptRule(include_partial=True)], ids=str)
+def test_with_no_other_writer_an_approved_plan_does_what_its_rule_does_live(spark, store, shop_dir, rule):
+    approved = finalize_approved(store, replace(rule, dry_run=True).plan(store.current()))
+    assert contents(approved.after) == contents(run(Store.scratch(spark, shop_dir), rule).after)
+
+
+def test_other_clients_and_an_approved_run_add_no_drift(spark, awkward_dir):
+    def drift(state):
+        counted = with_line_counts(state.orders, state.lines)
+        return mapping(counted.withColumn("drift", F.col(COUNTER) - F.col("finalized_lines")), ORDER_ID, "drift")
+
+    store = Store.scratch(spark, awkward_dir)
+    start = store.current()
+    assert contents(run(store, ClientWrites()).after)[ORDERS.name] != contents(start)[ORDERS.name]
+    assert drift(finalize_approved(store, PlaceholderRule().plan(start)).after) == drift(start)
 
 
 def test_merging_the_same_entries_again_changes_nothing(spark, awkward_dir):
