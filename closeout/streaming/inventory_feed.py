@@ -29,6 +29,7 @@ from closeout.schema import (
     TIME,
     declare,
 )
+from closeout.sources.scratch import materialize
 from closeout.sources.store import Store
 from closeout.streaming.feed_job import FeedJob
 from closeout.streaming.state import fold
@@ -52,8 +53,9 @@ class EmptiedPlaceholders(PlaceholderRule):
         ranges = key_ranges(self.emptied, ITEM_ID)
         inventory = state.inventory.where(overlaps(ranges, ITEM_ID, ITEM_ID)).join(self.emptied, ITEM_ID, "left_semi")
         open_lines = state.lines.where(line.is_open() & overlaps(ranges, LINK, LINK))
-        lines = matching(open_lines, self.emptied.withColumnRenamed(ITEM_ID, LINK), LINK)
-        return require(selection.with_order(lines, state.orders), selection.placeholders(inventory), LINK)
+        lines = materialize(matching(open_lines, self.emptied.withColumnRenamed(ITEM_ID, LINK), LINK)).rows
+        orders = state.orders.where(near(lines, ORDER_ID))
+        return require(selection.with_order(lines, orders), selection.placeholders(inventory), LINK)
 
     def edits(self, plan: DataFrame) -> list[Edit]:
         narrowed = [replace(edit, within=near(plan, edit.table.id_column)) for edit in super().edits(plan)]
