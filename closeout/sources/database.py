@@ -112,15 +112,12 @@ class Database(Source):
             return sorted(connection.table_names())
 
     def whole(self, table: Table) -> Table:
-        stored = self.read_as_stored(table)
+        stored = self._with_every_column(table)
         return table.stored_as(stored.schema, retyped=stored.columns)
 
     def read(self, table: Table) -> DataFrame:
         """`table` in its declared schema. Raises if the database lacks it or one of its columns."""
-        stored = self.read_as_stored(table)
-        if missing := [name for name in table.columns if name.lower() not in map(str.lower, stored.columns)]:
-            raise SchemaError(f"{table.name}: the database lacks the columns {', '.join(missing)}")
-        return conform(stored, table.schema)
+        return conform(self._with_every_column(table), table.schema)
 
     def read_as_stored(self, table: Table) -> DataFrame:
         """`table`, read in parallel by ranges of its id if one is declared. Filters are pushed down to the database."""
@@ -155,6 +152,12 @@ class Database(Source):
         finally:
             connection.close()
 
+    def _with_every_column(self, table: Table) -> DataFrame:
+        stored = self.read_as_stored(table)
+        if missing := [name for name in table.columns if name.lower() not in map(str.lower, stored.columns)]:
+            raise SchemaError(f"{table.name}: the database lacks the columns {', '.join(missing)}")
+        return stored
+
     def _reader(self, name: str) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options, dbtable=name)
 
