@@ -41,9 +41,9 @@ class GrayIndex:
 
     def near_pairs(self, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In batches, the index of every leaf with that of every earlier one within `max_distance` bits."""
-        everyone = np.arange(len(self.leaves))
+        queries = np.arange(1, len(self.leaves))
         # Every leaf matches the root's pattern, so each search starts there without a difference.
-        pending = [(len(self._levels), everyone[1:], np.zeros_like(everyone[1:]), np.zeros_like(everyone[1:], np.uint8))]
+        pending = [(len(self._levels), queries, np.zeros_like(queries), np.zeros_like(queries, np.uint8))]
         while pending:
             height, queries, nodes, differences = pending.pop()
             if not height:
@@ -53,7 +53,8 @@ class GrayIndex:
                 pending.extend((height, *half) for half in zip(*halves))
             else:
                 patterns, masks = (column.take(nodes, axis=0) for column in self._levels[height - 1])
-                totals = (differences[:, None] + np.bitwise_count((self.leaves[queries, None] ^ patterns) & masks)).ravel()
+                further = np.bitwise_count((self.leaves[queries, None] ^ patterns) & masks)
+                totals = (differences[:, None] + further).ravel()
                 close = np.flatnonzero(totals <= max_distance)
                 parents, places = np.divmod(close, FANOUT)
                 queries, children = queries[parents], nodes[parents] * FANOUT + places

@@ -81,7 +81,8 @@ class LanguageFilters:
             rows = np.repeat(np.arange(len(texts)) * 256, counts)
             for number, plane in enumerate(self.planes):
                 masks = np.bitwise_and.reduce([plane.take(slot) for slot in slots])
-                hits[:, number] += np.bincount(rows + masks, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
+                per_mask = np.bincount(rows + masks, minlength=256 * len(texts)).reshape(-1, 256)
+                hits[:, number] += per_mask @ _BITS_OF_BYTE
             totals += counts
         return hits.reshape(len(texts), -1)[:, : len(self.languages)], totals
 
@@ -145,7 +146,8 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         if length > 2:
             only_letters_inside &= is_letter[length - 2 :][:size]
         if length in NGRAM_LENGTHS:
-            starts = np.flatnonzero(only_letters_inside if length > 2 else is_letter[:size] | is_letter[length - 1 :][:size])
+            in_word = only_letters_inside if length > 2 else is_letter[:size] | is_letter[length - 1 :][:size]
+            starts = np.flatnonzero(in_word)
             yield hashes.take(starts), np.diff(np.searchsorted(starts, ends), prepend=0)
 
 
@@ -158,7 +160,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for rows in blocks(texts):
                 tallies = [np.unique(hashes, return_counts=True) for hashes, _ in _ngrams(texts[rows])]
                 ngrams, counts = _summed(*map(np.concatenate, zip((ngrams, counts), *tallies)))
-            yield pa.record_batch({"lang": pa.repeat(language, len(ngrams)), "ngram": ngrams.view(np.int64), "count": counts})
+            languages = pa.repeat(language, len(ngrams))
+            yield pa.record_batch({"lang": languages, "ngram": ngrams.view(np.int64), "count": counts})
 
 
 def _summed(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,9 +174,9 @@ def _set_slots(counts: DataFrame, totals: dict[str, int], profile_size: int) ->
     """The `slot` of each bit to set, and the number of its `language` among `totals`."""
     known = {name: {"number": number, "total": total} for number, (name, total) in enumerate(totals.items())}
     language = constant(known, "map<string, struct<number: int, total: long>>")[F.col("lang")]
-    shares = counts.select("ngram", language["number"].alias("language"), (F.col("count") / language["total"]).alias("share"))
+    shares = counts.withColumns({"language": language["number"], "share": F.col("count") / language["total"]})
     common = shares.where(F.col("share") >= 1 / profile_size)
-    typical = common.withColumn("highest", F.max("share").over(Window.partitionBy("ngram")))
+    compared = common.withColumn("highest", F.max("share").over(Window.partitionBy("ngram")))
+    typical = compared.where(F.col("share") * FOREIGN_RATIO > F.col("highest"))
     slots = [F.shiftrightunsigned("ngram", shift).bitwiseAND((1 << SLOT_BITS) - 1) for shift in _SLOT_SHIFTS]
-    typical = typical.where(F.col("share") * FOREIGN_RATIO > F.col("highest"))
     return typical.select("language", F.explode(F.array(*slots)).alias("slot"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -97,7 +97,8 @@ class _Lexicon:
         candidate, length = sighting.candidate, max(len(sighting.candidate), 1)
         kinds = candidate.translate(_KIND_OF_BYTE)
         transitions = Counter(pairwise(kinds))
-        cues = [[weights.get(word, 0.0) for word in place] for weights, place in zip(self.cues, sighting.surroundings())]
+        places = zip(self.cues, sighting.surroundings())
+        cues = [[weights.get(word, 0.0) for word in words] for weights, words in places]
         return [
             len(candidate),
             -sum(count / length * math.log2(count / length) for count in Counter(candidate).values()),
@@ -153,7 +154,7 @@ class SecretScanner:
 
         return F.coalesce(by_blocks(redact_block, "binary")(utf8(text), utf8(path)).cast("string"), text)
 
-    def _judge(self, texts: pa.Array, paths: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    def _judge(self, texts: pa.Array, paths: pa.Array) -> tuple[np.ndarray | pa.Array, ...]:
         """The row, start, end, kind and probability of each candidate in a block."""
         places, kinds, examples = [], [], []
         # RE2 passes quickly over the many texts without a candidate, but cannot list the matches of the others.
@@ -196,7 +197,8 @@ def scan_secrets(docs: DataFrame, scanner: SecretScanner, path: Column | str = "
     """
     found = docs.select("doc_id", scanner.findings("text", path).alias("findings"))
     secrets = F.filter("findings", lambda finding: finding["is_secret"])
-    return found.select("doc_id", F.size("findings").alias("n_candidates"), F.size(secrets).alias("n_secrets"), "findings")
+    counts = F.size("findings").alias("n_candidates"), F.size(secrets).alias("n_secrets")
+    return found.select("doc_id", *counts, "findings")
 
 
 def redact_secrets(docs: DataFrame, scanner: SecretScanner, path: Column | str = "source") -> DataFrame:

@@ -72,7 +72,7 @@ def near_duplicate_groups(
     """
     signed = materialize(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))).rows
     leaders = _group_leaders(signed.toDF("member", "fingerprint"), max_distance, bucket_limit)
-    return require(signed, leaders, "fingerprint").select("doc_id", "fingerprint", F.col("leader").alias("component_id"))
+    return require(signed, leaders, "fingerprint").selectExpr("doc_id", "fingerprint", "leader AS component_id")
 
 
 def drop_near_duplicates(
@@ -107,7 +107,9 @@ def _group_leaders(signed: DataFrame, max_distance: int, bucket_limit: int) -> D
     return materialize(led.withColumn("leader", F.coalesce("leader", "member"))).rows
 
 
-def link_fingerprints(distinct: Written, max_distance: int = MAX_DISTANCE, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
+def link_fingerprints(
+    distinct: Written, max_distance: int = MAX_DISTANCE, bucket_limit: int = BUCKET_LIMIT
+) -> DataFrame:
     """Edges (`src`, `dst`) that connect the distinct values of `fingerprint` just as all near pairs would."""
     if not 0 <= max_distance < 64:
         raise ValueError("Fingerprints can be linked at 0 to 63 differing bits")

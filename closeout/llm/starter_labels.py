@@ -24,6 +24,9 @@ _WORDS = """
     summer winter dragon monkey shadow welcome master orange
 """.split()
 
+# The onsets, vowels and codas of a random syllable.
+_SYLLABLE_PARTS = [["", "ch", "sh", "st", "th", *"bcdfghjklmnprstvwz"], list("aeiou"), ["", *"lnrst"]]
+
 # Names that credentials are assigned to, and names of values that only look like one.
 _SECRET_NAMES = """
     password passwd pwd passphrase db_password secret client_secret secret_key token access_token auth_token
@@ -125,6 +128,7 @@ def _false_alarm(random: Random) -> tuple[str, str, str]:
     identifier = random.choice(["_".join(words), "-".join(words), "".join(map(str.capitalize, words))])
     location = "/".join([*words[:2], str(random.randint(1, 2030)), "-".join(_word(random) for _ in words[1:])])
     long_word = "".join(_word(random) for _ in range(random.randint(3, 7)))
+    blob = _draw(random, _BASE64, random.randint(60, 400))
     filler = random.choice([_draw(random, string.digits, 24), random.choice("-_/+x0") * random.randint(20, 80)])
     return random.choice(
         [
@@ -133,7 +137,7 @@ def _false_alarm(random: Random) -> tuple[str, str, str]:
             *(("", value, "") for value in (checksum, unique_id, identifier, location, filler)),
             ("", random.choice([long_word, long_word.capitalize()]), ""),
             (f"{random.choice(_HARMLESS_NAMES)} ", checksum, ""),
-            (random.choice(["data:image/png;base64,", "ssh-rsa "]), _draw(random, _BASE64, random.randint(60, 400)), ""),
+            (random.choice(["data:image/png;base64,", "ssh-rsa "]), blob, ""),
             (f"mysql://{_word(random)}:", random.choice(_PLACEHOLDERS), "@localhost/example"),
         ]
     )
@@ -167,10 +171,7 @@ def _prose(random: Random) -> str:
 
 def _word(random: Random) -> str:
     """An everyday word, or one of random syllables that stands for the words of other languages."""
-    syllables = (
-        random.choice(["", "ch", "sh", "st", "th", *"bcdfghjklmnprstvwz"]) + random.choice("aeiou") + random.choice(["", *"lnrst"])
-        for _ in range(random.randint(2, 3))
-    )
+    syllables = map(random.choice, _SYLLABLE_PARTS * random.randint(2, 3))
     return random.choice([random.choice(_WORDS), "".join(syllables)])
 
 

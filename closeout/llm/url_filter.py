@@ -84,8 +84,8 @@ def _deciding_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
         return F.when(fits, F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")))
 
-    by_precedence = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)
-    return F.coalesce(*map(if_it_fits, by_precedence), F.lit(None).cast("struct<name: string, verdict: string>"))
+    weakest_first = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict))
+    return F.coalesce(*map(if_it_fits, weakest_first[::-1]), F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ def test_tokens_do_not_depend_on_where_the_stream_is_cut(encoder, library):
 
 
 def test_characters_are_cut_into_the_same_pieces(encoder, library):
-    codes = [*range(0x3000), *range(0x3000, 0xD800, 7), *range(0xE000, 0x20000, 3), *range(0x20000, sys.maxunicode, 199)]
+    codes = [*range(0x3000), *range(0x3000, 0xD800, 7), *range(0xE000, 0x20000, 3)]
+    codes += range(0x20000, sys.maxunicode, 199)
     text = "".join(f"{chr(code)}'s" for code in codes)
     assert encoder.feed(text, last=True).tolist() == ids_of(library, text)
 

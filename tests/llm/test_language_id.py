@@ -56,7 +56,8 @@ def test_languages_beyond_the_first_byte_of_the_mask(spark):
 def test_the_filter_keeps_whole_rows_of_known_languages(spark, filters):
     rows = odd_rows()
     docs = cluttered(documents(spark, rows))
-    assert bag(keep_languages(docs, filters)) == bag(cluttered(documents(spark, [rows[at] for at in (0, 1, 5, 6, 7, 10)])))
+    known = [rows[at] for at in (0, 1, 5, 6, 7, 10)]
+    assert bag(keep_languages(docs, filters)) == bag(cluttered(documents(spark, known)))
     assert values(keep_languages(docs, filters, wanted=["de"]), "doc_id") == [8]
     assert len(tuples(identify_languages(docs, filters))) == len(rows)
 

@@ -51,7 +51,8 @@ def test_signatures_match_brute_force(spark, kmer_bytes, tuple_length):
 def test_likeness_falls_with_edits(spark):
     random = Random(0)
     texts = [(prose(random, 300), prose(random, 300)) for _ in range(30)]
-    means = [mean_likeness(spark, [(one, one[:cut] + other[cut:]) for one, other in texts]) for cut in (9999, 1700, 1000, 0)]
+    edits = ([(one, one[:cut] + other[cut:]) for one, other in texts] for cut in (9999, 1700, 1000, 0))
+    means = [mean_likeness(spark, pairs) for pairs in edits]
     assert means[0] == 1 and 0.4 < means[1] < 0.8 and 0.05 < means[2] < 0.25 and means[3] < 0.01
 
 

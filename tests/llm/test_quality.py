@@ -11,12 +11,13 @@ from tests.llm.samples import cluttered, documents, odd_rows, prose
 from tests.support.tables import frame, mapping, tuples
 
 LABELS = "doc_id long, quality int"
+OBSERVATIONS = "host long, path long, observed double"
 
 
 def test_sparse_sites_are_shrunk_towards_the_level_above(spark):
     observed = {(1, 10): [1] * 6, (1, 11): [0, 0, 0, 1], (2, 20): [0] * 8, (3, 30): [1]}
     rows = [(*site, float(value)) for site, own in observed.items() for value in own]
-    found = {row[1:3]: row[3:] for row in tuples(site_priors(frame(spark, "host long, path long, observed double", rows)))}
+    found = {row[1:3]: row[3:] for row in tuples(site_priors(frame(spark, OBSERVATIONS, rows)))}
 
     overall, host_noise, path_noise = 9 / 21, 2.1 / 16, 0.75 / 15
     host_strength = max(1, host_noise / ((4.9 + 1 - 64 / 19 - 2 * host_noise) / (19 - 165 / 19)))
@@ -31,7 +32,7 @@ def test_the_strength_of_the_prior_is_recovered(spark):
     random = np.random.default_rng(0)
     outcomes = random.random((1500, 20)) < random.beta(6, 4, (1500, 1))
     rows = [(host, host, float(value)) for host, own in enumerate(outcomes) for value in own]
-    priors = site_priors(frame(spark, "host long, path long, observed double", rows)).where("host = 0")
+    priors = site_priors(frame(spark, OBSERVATIONS, rows)).where("host = 0")
     by_own_value = dict(tuples(priors.select("observed", "host_prior").distinct()))
     assert 1 / (by_own_value[0] - by_own_value[1]) - 19 == pytest.approx(6 + 4, rel=0.15)
 

@@ -53,7 +53,7 @@ def test_a_secret_at_the_end_of_a_long_text_is_located(spark, scanner):
 
 def test_held_out_accuracy(spark, scanner):
     findings = labelled_findings(spark, 1500, seed=99)
-    docs = findings.select(F.col("is_secret").alias("doc_id"), F.concat("before", "candidate", "after").alias("text"), "path")
+    docs = findings.selectExpr("is_secret AS doc_id", "concat(before, candidate, after) AS text", "path")
     rows = tuples(scan_secrets(docs, scanner, "path").select("doc_id", "n_secrets"))
     assert np.mean([count > 0 for is_secret, count in rows if is_secret]) > 0.95
     assert np.mean([count == 0 for is_secret, count in rows if not is_secret]) > 0.97
@@ -72,7 +72,8 @@ def test_own_findings_teach_which_paths_are_harmless(spark):
 def test_a_loaded_forest_scores_like_the_saved_one(spark, tmp_path):
     examples = np.random.default_rng(0).random((200, 4))
     labelled = [(row.tolist(), float(row[0] + row[1] * row[2] > 0.7)) for row in examples]
-    rows = frame(spark, "features array<double>, label double", labelled).withColumn("features", array_to_vector("features"))
+    rows = frame(spark, "features array<double>, label double", labelled)
+    rows = rows.withColumn("features", array_to_vector("features"))
     RandomForestClassifier(numTrees=5, maxDepth=3).fit(rows).save(str(tmp_path / "forest"))
     saved = RandomForestClassificationModel.load(str(tmp_path / "forest"))
     expected = [share for (share,) in tuples(saved.transform(rows).select(vector_to_array("probability")[1]))]

@@ -73,7 +73,8 @@ def test_the_files_of_a_shard_follow_each_other_by_slot(spark, tmp_path):
 def test_the_report_balances_bytes(spark, generated_dir):
     texts = {doc_id: text.encode() for doc_id, text, *_ in tuples(read_table(spark, generated_dir, "documents"))}
     rows, sizes = tuples(shard_assignment(spark, generated_dir)), Counter()
-    assert sorted(row[:4] for row in rows) == sorted((at, len(text) + 1, crc32(text), "bytes") for at, text in texts.items())
+    described = [(doc_id, len(text) + 1, crc32(text), "bytes") for doc_id, text in texts.items()]
+    assert sorted(row[:4] for row in rows) == sorted(described)
     assert_gapless([row[4:6] for row in rows])
     for _, size, _, _, shard, *_ in rows:
         sizes[shard] += size

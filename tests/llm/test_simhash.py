@@ -15,6 +15,8 @@ from closeout.sources.scratch import materialize
 from tests.llm.samples import bag, cluttered, documents, odd_rows, prose
 from tests.support.tables import frame, tuples
 
+FEW_WORDS = [(20, "ONE\x0btwo"), (21, "one two"), (22, "É\xa0b")]
+
 
 def simhash(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
@@ -76,7 +78,7 @@ def test_splitting_crowded_buckets_loses_no_link(spark):
     assert groups(900, links) == groups(900, near_pairs(codes))
 
 
-@pytest.mark.parametrize("rows", [[*odd_rows(), (20, "ONE\x0btwo"), (21, "one two"), (22, "É\xa0b")], []], ids=["odd", "empty"])
+@pytest.mark.parametrize("rows", [[*odd_rows(), *FEW_WORDS], []], ids=["odd", "empty"])
 def test_odd_tables(spark, rows):
     found = tuples(near_duplicate_groups(cluttered(documents(spark, rows))))
     assert bag([(doc_id, code % 2**64, leader) for doc_id, code, leader in found]) == bag(list(brute_force(rows)))
