@@ -202,8 +202,13 @@ def scan_secrets(docs: DataFrame, scanner: SecretScanner, path: Column | str = "
 
 
 def redact_secrets(docs: DataFrame, scanner: SecretScanner, path: Column | str = "source") -> DataFrame:
-    """All rows and columns of `docs`, with the secrets that `scan_secrets` finds blanked out of `text`."""
-    return docs.withColumn("text", scanner.redacted("text", path))
+    """All rows and columns of `docs`, with the secrets that `scan_secrets` finds blanked out of `text`.
+
+    Rows without a secret stay exactly as they are. In the others, a column `n_chars` is counted anew.
+    """
+    redacted = scanner.redacted("text", path)
+    n_chars = F.when(redacted != F.col("text"), F.length(redacted)).otherwise(F.col("n_chars"))
+    return docs.withColumns({"text": redacted} | ({"n_chars": n_chars} if "n_chars" in docs.columns else {}))
 
 
 def _words(text: bytes) -> list[bytes]:
