@@ -43,9 +43,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its credentials redacted and `n_chars` counted anew. A null text stays null."""
-    redacted = redact_secrets(docs, train_scanner(labelled_findings(spark)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every row, with its credentials redacted. Rows without any, such as null texts, stay as they are."""
+    return redact_secrets(docs, train_scanner(labelled_findings(spark)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
