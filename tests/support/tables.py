@@ -65,9 +65,8 @@ def deliver_partitioned(folder: Path | str, name: str, rows: pa.Table, column: s
 def duck(data_dir: str, sql: str) -> pa.Table:
     """Run `sql` in DuckDB on the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in ALL_TABLES:
-            path = Path(data_dir, f"{table.name}.parquet")
-            connection.execute(f"CREATE VIEW {table.name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(sql).to_arrow_table()
 
 
