@@ -26,8 +26,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     found = {field.name: field.dataType for field in rows.schema}
 
     def typed(field: StructField) -> str:
-        name = quoted(field.name)
-        return name if found.get(field.name) == field.dataType else f"CAST({name} AS {field.dataType.simpleString()}) AS {name}"
+        name, kind = quoted(field.name), field.dataType
+        return name if found.get(field.name) == kind else f"CAST({name} AS {kind.simpleString()}) AS {name}"
 
     return rows.selectExpr(*map(typed, schema))
 

@@ -26,7 +26,8 @@ def key_ranges(rows: DataFrame, key: str) -> list[tuple[Any, Any]]:
         cell = F.pmod(F.xxhash64(F.regexp_replace(key, r"(?s)\d{4}.*", "")), F.lit(MAX_RANGES))
     else:
         number = (F.unix_date(key) if kind == DATE else F.col(key)).cast("double")
-        cell = F.width_bucket(number, keys.agg(F.min(number)).scalar(), keys.agg(F.max(number)).scalar(), MAX_RANGES - 1)
+        low, high = (keys.agg(bound(number)).scalar() for bound in (F.min, F.max))
+        cell = F.width_bucket(number, low, high, MAX_RANGES - 1)
     per_cell = keys.withColumn("cell", cell).groupBy("cell").agg(F.min(key), F.max(key))
     return [(least, greatest) for _, least, greatest in per_cell.collect()]
 

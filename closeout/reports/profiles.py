@@ -105,8 +105,8 @@ def discover_tables_by_name(spark: SparkSession, data_dir: str, like: str = "pur
     columns = stack([empty_frame(spark, _DISCOVERED.schema), *(describe(*table) for table in tables.items())])
     if not any(field.dataType == BIGINT for rows in tables.values() for field in rows.schema):
         return columns
-    ids = ColumnSet(tables)
-    matched = ids.value_counts()[BIGINT].join(source.inventory.select(F.col(ITEM_ID).alias("value")), "value", "left_semi")
+    ids, item_ids = ColumnSet(tables), source.inventory.select(F.col(ITEM_ID).alias("value"))
+    matched = ids.value_counts()[BIGINT].join(item_ids, "value", "left_semi")
     found = ids.named(matched.groupBy("column_no").agg(F.sum("rows").alias("found")))
     counted = columns.join(found, list(_DISCOVERED.key), "left")
     return counted.withColumn("matched_rows", F.coalesce("found", "matched_rows")).drop("found")
@@ -255,7 +255,8 @@ def _stored(
 
 def _named_like(source: Source, like: str) -> list[Table]:
     """The stored tables whose names contain one of the patterns, in any case. Warns of a pattern that finds none."""
-    names, patterns, known = source.table_names(), like.lower().split(","), {table.name: table for table in DATABASE_TABLES}
+    names, patterns = source.table_names(), like.lower().split(",")
+    known = {table.name: table for table in DATABASE_TABLES}
     for pattern in patterns:
         if not any(_mentions(name, [pattern]) for name in names):
             logger.warning("No table has '%s' in its name", pattern)

@@ -50,7 +50,8 @@ class Connection:
     def table_names(self) -> list[str]:
         catalog, names = self._jdbc.getMetaData(), ("TABLE_NAME", "TABLE_TYPE")
         found = zip(*(_column(catalog.getTables(self._jdbc.getCatalog(), None, "%", None), name) for name in names))
-        return [name.lower() if catalog.storesUpperCaseIdentifiers() else name for name, kind in found if kind == "TABLE"]
+        tables = [name for name, kind in found if kind == "TABLE"]
+        return [name.lower() for name in tables] if catalog.storesUpperCaseIdentifiers() else tables
 
     def primary_key(self, table_name: str) -> tuple[str, ...]:
         """The columns of a table's primary key, in lower case; none if it has no such key."""

@@ -101,7 +101,8 @@ class Snapshot(Source):
 
     def table_names(self) -> list[str]:
         beside = Files(self.spark, self.data_dir).names_in(self.data_dir) if self.data_dir else []
-        return sorted({*self.locations, *(name.removesuffix(_EXTENSION) for name in beside if name.endswith(_EXTENSION))})
+        in_folder = {name.removesuffix(_EXTENSION) for name in beside if name.endswith(_EXTENSION)}
+        return sorted(in_folder.union(self.locations))
 
     def whole(self, table: Table) -> Table:
         if recorded := self.properties.get(SCHEMAS, {}).get(table.name):

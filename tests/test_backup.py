@@ -167,7 +167,7 @@ def test_undeclared_columns_of_any_type_survive_a_backup_and_show_in_the_audit(s
     draft = store.draft("rename-vendor")
     draft.put(draft.base.whole(ORDERS), draft.base.read_as_stored(ORDERS).withColumn("Vendor.Name", F.lit("é")))
     changed = cell_differences(version_differences(draft.base, draft.publish()))
-    assert sorted(tuples(changed.select("row_id", "column_name"))) == [(order, "Vendor.Name") for order in (10, 20, 30, 40)]
+    assert mapping(changed, "row_id", "column_name") == dict.fromkeys([10, 20, 30, 40], "Vendor.Name")
 
 
 @pytest.mark.parametrize(("text", "complaint"), [("(10,'x',0);", "differs .* in purchaseorders"), ("(10,", "1 lines")])

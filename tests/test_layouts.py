@@ -56,8 +56,8 @@ def run_every_change(spark, data_dir):
     store = Store.scratch(spark, data_dir)
     first = run(store, PlaceholderRule(limit=2))
     audit = sorted(tuples(record_audit(store, first)), key=repr)
-    for change in (PlaceholderRule(), Remediation(), LinkCleanup(), ReceiptPosting(), ChangeLogMerge(), CounterRepair()):
-        assert run(store, change).published
+    for change in (PlaceholderRule, Remediation, LinkCleanup, ReceiptPosting, ChangeLogMerge, CounterRepair):
+        assert run(store, change()).published
     return audit, whole_contents(first.after), whole_contents(store.current())
 
 

@@ -67,7 +67,7 @@ def test_a_leaderboard_of_any_size_has_the_same_form(spark):
         ("long", [-(2**63), 7, 9, None, 2**63 - 1], [(-(2**63), -(2**63)), (7, 9), (2**63 - 1, 2**63 - 1)]),
         ("long", [5, 5], [(5, 5)]),
         ("long", [None], []),
-        ("string", ["a/2025-06-01", "a/2025-06-03", "b/2025-06-02"], [("a/2025-06-01", "a/2025-06-03"), ("b/2025-06-02",) * 2]),
+        ("string", ["a/2025-01", "a/2025-03", "b/2025-02"], [("a/2025-01", "a/2025-03"), ("b/2025-02", "b/2025-02")]),
     ],
 )
 def test_stragglers_get_ranges_of_their_own(spark, kind, keys, ranges):

@@ -78,7 +78,8 @@ def test_profiles_report_the_tables_that_are_absent(spark, tmp_path, caplog):
 def test_unknown_tables_are_found_by_name(spark, tmp_path, caplog):
     for table in CORE_TABLES:
         deliver(tmp_path, table, shop.TABLES[table])
-    deliver(tmp_path, declare("WorkOrders", Id=BIGINT, CutItem=BIGINT, note=TEXT), [(1, 101), (2, 101), (3, 5), (4, None)])
+    work_orders = declare("WorkOrders", Id=BIGINT, CutItem=BIGINT, note=TEXT)
+    deliver(tmp_path, work_orders, [(1, 101), (2, 101), (3, 5), (4, None)])
     deliver(tmp_path, declare("rework", item=BIGINT), [])
 
     assert sorted(tuples(reports.discover_tables_by_name(spark, str(tmp_path), "WORK,korder,invoice"))) == [

@@ -53,7 +53,8 @@ def test_the_log_of_a_rehearsal_gives_back_its_whole_plan(spark, tmp_path):
     store = Store.scratch(spark, data_dir)
     run(store, PlaceholderRule())
     deliver(data_dir, RUN_LOG_LINES, tuples(read_run_logs(spark, f"{store.root}/logs")))
-    assert mapping(reports.run_history(spark, data_dir), "outcome", "found_count", "processed_count") == {"committed": (8, 8)}
+    history = reports.run_history(spark, data_dir)
+    assert mapping(history, "outcome", "found_count", "processed_count") == {"committed": (8, 8)}
     deleted = mapping(reports.deleted_ids_from_logs(spark, data_dir), ITEM_ID, "deletion_count")
     assert deleted == {**dict.fromkeys([101, 102, 103, 106, 113, 114], 1), 111: 2}
 

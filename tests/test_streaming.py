@@ -63,7 +63,8 @@ def test_a_partitioned_feed_in_parts_with_a_stop_and_a_replay_gives_the_batch_re
         StopsBeforeSparkRecordsTheBatch(store, data_dir).catch_up()
 
     deliver_part(2)
-    assert_same_table(job(store, data_dir).catch_up(), duck(write_tables(tmp_path / "flat", tables), sql_for(JOBS[job])))
+    flat_dir = write_tables(tmp_path / "flat", tables)
+    assert_same_table(job(store, data_dir).catch_up(), duck(flat_dir, sql_for(JOBS[job])))
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from itertools import product
 import pytest
 
 from closeout import rehearsals, reports, streaming
-from closeout.schema import BACKUP_DUMP, INVENTORY_LINKS, INVENTORY_LOG, LEDGER, LINE_LOG, RUN_LOG_LINES
+from closeout.schema import BACKUP_DUMP, INVENTORY_LINKS, INVENTORY_LOG, LEDGER, LINE_LOG, LINK, RUN_LOG_LINES
 from tests.support import shop
 from tests.support.background import started
 from tests.support.tables import tuples, write_tables
@@ -125,12 +125,13 @@ EXPECTED = {
     ),
     "finalized_column_contrast": (
         "column_name = 'onorderinventoryitemid'",
-        [(flag, "onorderinventoryitemid", *rest) for flag, *rest in [(None, 3, 0, 0, 3), (0, 10, 0, 0, 9), (1, 3, 2, 2 / 3, 1)]],
+        [(None, LINK, 3, 0, 0, 3), (0, LINK, 10, 0, 0, 9), (1, LINK, 3, 2, 2 / 3, 1)],
     ),
     "inventory_reference_discovery": (
         "column_name IN ('onorderinventoryitemid', 'linkeditemid', 'linkid') AND table_name NOT LIKE '%log'",
         [(LINES, "onorderinventoryitemid", 13, 12, 1, 12 / 13, True)]
-        + [("inventoryitemlinks", "linkeditemid", 2, 1, 2, 0.5, True), ("inventoryitemlinks", "linkid", 3, 0, 3, 0, False)],
+        + [("inventoryitemlinks", "linkeditemid", 2, 1, 2, 0.5, True)]
+        + [("inventoryitemlinks", "linkid", 3, 0, 3, 0, False)],
     ),
     "untracked_on_order_report": ("true", [(None, None, None, None, 48, 0, 36, 12), ("J-7", 1, 2, 3, 0, 5, 0, 5)]),
     "receipt_reconciliation": (
@@ -157,7 +158,10 @@ EXPECTED = {
         + [(LINES, 3, "unlogged_change", 4, MAY_19, "onorderinventoryitemid,quantityreceived")]
         + [(ITEMS, 110, "unlogged_delete", 2, MARCH, None)],
     ),
-    "incremental_candidates": ("purchaseorderid = 40", [(13, "kept", 40, 113), (14, "kept", 40, 114), (15, "added", 40, 115)]),
+    "incremental_candidates": (
+        "purchaseorderid = 40",
+        [(13, "kept", 40, 113), (14, "kept", 40, 114), (15, "added", 40, 115)],
+    ),
     "restore_to_point_in_time": (
         "true",
         [(LINES, 10, 30, 110, 0, 40, 35, None, "PLT 10x20")]
