@@ -1,6 +1,12 @@
-"""Models and vocabularies that several test modules share."""
+"""Models and vocabularies that several test modules share, and a check on everything sent to executors."""
+
+import re
+from io import BytesIO
+from types import FunctionType
 
 import pytest
+from pyspark import cloudpickle
+from pyspark.serializers import CloudPickleSerializer
 
 from closeout.llm.queries import default_vocabulary
 from closeout.llm.secret_scan import train_scanner
@@ -15,3 +21,22 @@ def vocabulary():
 @pytest.fixture(scope="session")
 def scanner(spark):
     return train_scanner(labelled_findings(spark))
+
+
+class SelfContained(cloudpickle.Pickler):
+    """Fails on anything that a task could only get by importing the rest of the library."""
+
+    def persistent_id(self, value):
+        module = value.__module__ if isinstance(value, (type, FunctionType)) else ""
+        assert not re.match(r"closeout\.(?!llm)", module or ""), f"Executors would have to import {module}"
+
+
+@pytest.fixture(autouse=True)
+def tasks_carry_their_own_code(monkeypatch):
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer, command):
+        SelfContained(BytesIO()).dump(command)
+        return dumps(serializer, command)
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
