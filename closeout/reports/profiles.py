@@ -86,7 +86,7 @@ def explore_tables(spark: SparkSession, data_dir: str, like: str | None = None)
 def discover_tables_by_name(spark: SparkSession, data_dir: str, like: str = "purchase,inventory,order") -> DataFrame:
     """Every column of the tables that are named `like`, and for an id column how many rows hold an inventory id."""
     source, patterns = open_source(spark, data_dir), like.lower().split(",")
-    tables = {table.name.lower(): rows for table, rows in source.read_all_as_stored(_named_like(source, like)).items()}
+    tables = source.read_all_as_stored(_named_like(source, like))
 
     def describe(name: str, rows: DataFrame) -> DataFrame:
         columns = [
@@ -102,10 +102,12 @@ def discover_tables_by_name(spark: SparkSession, data_dir: str, like: str = "pur
         ]
         return rows.groupBy().count().select(F.lit(name).alias("table_name"), F.inline(F.array(*columns)))
 
-    columns = stack([empty_frame(spark, _DISCOVERED.schema), *(describe(*table) for table in tables.items())])
-    if not any(field.dataType == BIGINT for rows in tables.values() for field in rows.schema):
+    described = (describe(table.name.lower(), rows) for table, rows in tables.items())
+    columns = stack([empty_frame(spark, _DISCOVERED.schema), *described])
+    if not (id_columns := _columns(tables, lambda field: field.dataType == BIGINT)):
         return columns
-    ids, item_ids = ColumnSet(tables), source.inventory.select(F.col(ITEM_ID).alias("value"))
+    ids = ColumnSet({name.lower(): rows for name, rows in id_columns.items()})
+    item_ids = source.inventory.select(F.col(ITEM_ID).alias("value"))
     matched = ids.value_counts()[BIGINT].join(item_ids, "value", "left_semi")
     found = ids.named(matched.groupBy("column_no").agg(F.sum("rows").alias("found")))
     counted = columns.join(found, list(_DISCOVERED.key), "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import count
@@ -32,12 +33,14 @@ class Files:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
         return (name for name in names if "=" in name or not name.startswith(("_", ".")))
 
+    def first_file(self, path: str) -> str:
+        """Any one file at or below `path`, or the folder in which the search ends if that is empty."""
+        name = next(self.names_in(path), None) if self.is_folder(path) else None
+        return path if name is None else self.first_file(f"{path}/{name}")
+
     def partition_columns(self, path: str) -> list[str]:
         """The columns that the table at `path` keeps in the names of its folders, as in `column=value`."""
-        first = next(self.names_in(path), "") if self.is_folder(path) else ""
-        if "=" not in first or not self.is_folder(f"{path}/{first}"):
-            return []
-        return [unquote(first.partition("=")[0]), *self.partition_columns(f"{path}/{first}")]
+        return [unquote(name) for name in re.findall(r"/([^/=]+)=[^/]*(?=/)", self.first_file(path).removeprefix(path))]
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

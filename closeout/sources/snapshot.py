@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 from hashlib import sha256
 from typing import Any
 from urllib.parse import unquote
@@ -88,7 +88,8 @@ class Snapshot(Source):
             return self.locations[table.name]
         if self.data_dir is None:
             raise FileNotFoundError(f"Version {self.version} has no table {table.name} and no data folder")
-        return [table_path(self.data_dir, table)]
+        usual = table_path(self.data_dir, table)
+        return [usual if table.key else self._found_beside.get(table.name, usual)]
 
     def keeps(self, table: Table) -> bool:
         return table.name in self.locations
@@ -97,12 +98,10 @@ class Snapshot(Source):
         """Whether the table can be read, from the store or from the data folder."""
         if self.keeps(table) or self.data_dir is None:
             return self.keeps(table)
-        return Files(self.spark, self.data_dir).exists(table_path(self.data_dir, table))
+        return Files(self.spark, self.data_dir).exists(self.paths(table)[0])
 
     def table_names(self) -> list[str]:
-        beside = Files(self.spark, self.data_dir).names_in(self.data_dir) if self.data_dir else []
-        in_folder = {name.removesuffix(_EXTENSION) for name in beside if name.endswith(_EXTENSION)}
-        return sorted(in_folder.union(self.locations))
+        return sorted({*self.locations, *self._found_beside})
 
     def whole(self, table: Table) -> Table:
         if recorded := self.properties.get(SCHEMAS, {}).get(table.name):
@@ -180,6 +179,19 @@ class Snapshot(Source):
             table.check(whole.schema)
         return stored
 
+    @cached_property
+    def _found_beside(self) -> dict[str, str]:
+        """The path of every Parquet table in the data folder. One that nobody declared may lack the extension."""
+        if self.data_dir is None:
+            return {}
+        files = Files(self.spark, self.data_dir)
+        paths = {name: f"{self.data_dir}/{name}" for name in files.names_in(self.data_dir)}
+        return {
+            re.sub(rf"(?i)\{_EXTENSION}\Z", "", name): path
+            for name, path in paths.items()
+            if any(file.lower().endswith(_EXTENSION) for file in (name, files.first_file(path)))
+        }
+
 
 def _first_of(paths: Collection[str], file: str) -> str:
     """`file` itself if it is among `paths`, or else the nearest of its folders that is."""

@@ -81,6 +81,8 @@ def test_unknown_tables_are_found_by_name(spark, tmp_path, caplog):
     work_orders = declare("WorkOrders", Id=BIGINT, CutItem=BIGINT, note=TEXT)
     deliver(tmp_path, work_orders, [(1, 101), (2, 101), (3, 5), (4, None)])
     deliver(tmp_path, declare("rework", item=BIGINT), [])
+    (tmp_path / "rework.parquet").rename(tmp_path / "rework")
+    (tmp_path / "work notes").mkdir()
 
     assert sorted(tuples(reports.discover_tables_by_name(spark, str(tmp_path), "WORK,korder,invoice"))) == [
         ("rework", "item", 1, "work", 0, True, 0),
