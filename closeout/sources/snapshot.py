@@ -109,8 +109,14 @@ class Snapshot(Source):
         path = self.paths(table)[0]
         with _naming_if_missing(table):
             stored = self.spark.read.parquet(path).schema
-        # The name of a folder has no type, and Spark's guess at one does not count against the declared type.
-        return table.stored_as(stored, retyped=Files(self.spark, path).partition_columns(path))
+        # Folder names give a column neither a type nor a place, so for those the declared ones count.
+        in_folders = Files(self.spark, path).partition_columns(path)
+        fields = {field.name: field for field in table.stored_as(stored, retyped=in_folders).schema}
+        moved = [name for name in table.columns if name in map(str.lower, in_folders)]
+        names = [name for name in fields if name not in moved]
+        for name in moved:
+            names.insert(table.columns.index(name), name)
+        return Table(table.name, StructType([fields[name] for name in names]), table.key)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. Its files are listed once, so all reads of one snapshot agree."""

@@ -102,9 +102,9 @@ def contents(snapshot: Snapshot) -> dict[str, Counter]:
 
 
 def whole_contents(snapshot: Snapshot) -> dict[str, Counter]:
-    """Every row of the three tables with its undeclared columns too, in no order of columns."""
+    """Every row of the three tables with its undeclared columns too, as text that shows their names and order."""
     stored = {table.name: snapshot.read_as_stored(table).toArrow().to_pylist() for table in CORE_TABLES}
-    return {name: Counter(repr(sorted(row.items())) for row in rows) for name, rows in stored.items()}
+    return {name: Counter(map(repr, rows)) for name, rows in stored.items()}
 
 
 def local(path: str) -> Path:
