@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from closeout.cli.common import Commands, Handler, add_command, add_safety_options, ask, open_store
 from closeout.errors import CloseoutError
 from closeout.jobs.audit import record_audit
-from closeout.jobs.confirmation import after_preview
+from closeout.jobs.confirmation import after_preview, show_preview
 from closeout.jobs.runner import run
 from closeout.jobs.write_back import run_in_database
 from closeout.plans.catch_up import ChangeLogMerge, ReceiptPosting
@@ -94,4 +94,6 @@ def _run(spark: SparkSession, args: Namespace, change: Change) -> None:
         record = run_in_database(Database.from_settings(spark), change, args.logs, confirm)
     else:
         raise CloseoutError("Only finalize and remediate run in the database, with --logs and without --audit")
+    if change.dry_run:
+        show_preview(record, print)
     print(*record.summary(), f"Plan: {record.plan.path}", f"Log: {record.log.path}", sep="\n")

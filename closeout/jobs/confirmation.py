@@ -17,13 +17,18 @@ def agrees(ask: Ask, statement: str) -> bool:
     return ask(f"{statement} Type YES to go on: ") == "YES"
 
 
+def show_preview(planned: RunRecord, show: Callable[[str], object]) -> None:
+    """Show what a run would do and what it would leave out."""
+    for section in planned.change.preview_sections(planned.plan, planned.before):
+        for number, (message,) in enumerate(section.take(SHOWN_LINES + 1)):
+            show(message if number < SHOWN_LINES else f"  ... and more in {planned.log.path}")
+
+
 def after_preview(ask: Ask, show: Callable[[str], object]) -> Confirm:
-    """Confirm a run by showing what it would do and leave out, and then asking."""
+    """Confirm a run by showing its preview and then asking."""
 
     def confirm(planned: RunRecord) -> bool:
-        for section in planned.change.preview_sections(planned.plan, planned.before):
-            for number, (message,) in enumerate(section.take(SHOWN_LINES + 1)):
-                show(message if number < SHOWN_LINES else f"  ... and more in {planned.log.path}")
+        show_preview(planned, show)
         return agrees(ask, f"This will {planned.change.verb} {planned.processed} items.")
 
     return confirm

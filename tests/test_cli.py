@@ -29,6 +29,7 @@ def test_a_dry_run_can_be_approved_and_then_undone(closeout, shop_dir, tmp_path)
     closeout("init", tmp_path, shop_dir)
     preview = closeout("finalize", tmp_path, "--dry-run", "--limit", 3)
     assert "Total items found: 3" in preview and "Published version: none" in preview
+    assert "PO# 0000010: 3 items" in preview
 
     assert "Verified: 3" in closeout("finalize-approved", tmp_path, "--plan", re.search("Plan: (.*)", preview)[1])
     assert re.search(r"finalized_lines *\|3 *\|6 *\|3", closeout("diff", tmp_path, 1, 2))
