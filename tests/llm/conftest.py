@@ -1,7 +1,9 @@
 """Models and vocabularies that several test modules share, and a check on everything sent to executors."""
 
+import os
 import re
 from io import BytesIO
+from pathlib import Path
 from types import FunctionType
 
 import pytest
@@ -14,8 +16,15 @@ from closeout.llm.starter_labels import labelled_findings
 
 
 @pytest.fixture(scope="session")
-def vocabulary():
-    return default_vocabulary()
+def tokenizer_dir():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the vocabularies")
+    return Path(os.environ["TOKENIZER_DIR"])
+
+
+@pytest.fixture(scope="session")
+def vocabulary(tokenizer_dir):
+    return default_vocabulary(str(tokenizer_dir))
 
 
 @pytest.fixture(scope="session")

@@ -1,10 +1,8 @@
 """The streaming encoder and decoder, against the `tokenizers` library."""
 
 import hashlib
-import os
 import sys
 from itertools import product
-from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -29,8 +27,8 @@ FRAGMENTS = [
 
 
 @pytest.fixture(scope="module")
-def library():
-    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)))
+def library(tokenizer_dir):
+    return Tokenizer.from_file(str(tokenizer_dir / VOCABULARY_FILE))
 
 
 @pytest.fixture(scope="module")
@@ -119,9 +117,9 @@ def test_broken_input_has_a_defined_result(spark, vocabulary, library):
     assert spark.range(1).select(encode(not_utf8, vocabulary)).first()[0] == ids_of(library, "a\ufffdb")
 
 
-def test_other_kinds_of_tokenizer_are_refused():
+def test_other_kinds_of_tokenizer_are_refused(tokenizer_dir):
     with pytest.raises(CloseoutError, match="byte-level"):
-        load_vocabulary(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        load_vocabulary(tokenizer_dir / "word_bpe_49k.json")
 
 
 def test_the_report_has_the_digests_of_the_library(spark, data_root, library):

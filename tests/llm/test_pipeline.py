@@ -11,6 +11,8 @@ from closeout.sources.scratch import materialize
 from tests.llm.samples import cluttered, documents, odd_rows, prose
 from tests.support.tables import frame, mapping, tuples
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 QUESTION = prose(Random(5), 25)
 
 
