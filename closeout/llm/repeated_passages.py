@@ -2,7 +2,7 @@
 
 A *window* is a string of fixed length. Its *anchor* is the substring of about half that length with
 the least hash, so equal windows have equal anchors, and neighbouring windows mostly share theirs.
-Documents are dealt into blocks of bounded size, and their text is shuffled only that once:
+Documents are dealt into blocks of bounded size, and their text is shuffled only that once, compressed:
 
 1. Blocks count their anchors. A window whose anchor occurs once in the corpus cannot repeat.
 2. Each block suffix-sorts the rest of its text. Of equal windows it sends on only the first, so a
@@ -24,11 +24,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from closeout.llm.arrays import GOLDEN, changes, covered, expand, mix, octets, runs
 from closeout.llm.corpus import LARGEST_ID, shuffle_width
 from closeout.llm.suffix_array import suffix_array
-from closeout.llm.texts import lists, pack, structs, unpack, utf8
+from closeout.llm.texts import by_blocks, lists, pack, structs, unpack, utf8
 
 WINDOW = 50
 
@@ -65,7 +66,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block_bytes:
     steps = _Steps(window, max(width, needed // 8), max(width, needed) * 5, crowded_count=block_bytes // 512)
 
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(width, needed))))
-    blocks = dealt.repartition("block").groupBy("block")
+    blocks = dealt.withColumn("text", by_blocks(_compressed, "binary")("text")).repartition("block").groupBy("block")
     counts = blocks.applyInArrow(lambda key, block: steps.count_anchors(key[0].as_py(), block), _ANCHOR_COUNTS)
     shared = counts.groupBy("shard").applyInArrow(
         lambda key, shard: steps.find_shared_anchors(key[0].as_py(), shard), _SHARED_ANCHORS
@@ -86,7 +87,8 @@ class _Block:
         docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.ids = docs["doc_id"]
         self.ranks = self.ids.fill_null(LARGEST_ID).to_numpy()
-        self.data, self.offsets = unpack(docs["text"])
+        texts = map(ZstdDecompressor().decompress, docs["text"].to_pylist())
+        self.data, self.offsets = unpack(pa.array(texts, pa.large_binary()))
 
     def owners(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, positions, "right") - 1
@@ -245,6 +247,10 @@ class _Steps:
         return (mix(routes) % np.uint64(self.piece_shards)).astype(np.int64)
 
 
+def _compressed(texts: pa.Array) -> pa.Array:
+    return pa.array(map(ZstdCompressor(level=1).compress, texts.to_pylist()), pa.binary())
+
+
 def _lost_windows(block: _Block, verdicts: pa.Table) -> np.ndarray:
     """The windows that lost in a shard, and the copies of those or of an earlier document's in the block."""
     is_loss = verdicts["source"].is_null()
