@@ -39,11 +39,14 @@ BLOCK_BYTES = 2 << 20
 # What a row adds to a block besides its text.
 _ROW_BYTES = 16
 
+_HALF = 1 << 32
+
 _ANCHOR_COUNTS = "shard long, sender long, anchors array<int>, counts array<int>"
 _SHARED_ANCHORS = "receiver long, anchors array<long>, crowded array<boolean>"
-# `count` windows from `start` in a block: a piece with its `bytes`, or copies of the block's windows from `source`.
-_PIECES = "shard long, sender long, start long, count long, source long, rank long, bytes binary"
-# The same copies, and without a `source` the windows that lost.
+# A `place` has a block's number in its high half and a position in the block in its low half. A row is a piece
+# with its `bytes` and as `detail` its document's rank, or a note of copies with their source and count as `detail`.
+_PIECES = "shard long, place long, detail long, bytes binary"
+# `count` windows from `start` in a block that are copies of those from `source`, or without a source have lost.
 _VERDICTS = "receiver long, start long, count long, source long"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -146,29 +149,28 @@ class _Steps:
         classes = self._window_classes(block.data[positions], expand(np.searchsorted(positions, starts), counts))
         windows, previous = expand(starts, counts), _previous_equal(classes)
         is_copy = previous >= 0
-        pieces = self._pieces(block, windows[~is_copy], np.repeat(anchors, counts)[~is_copy], crowded_anchors)
-        copies = self._copies(windows[is_copy], windows[previous[is_copy]], block_number)
-        rows = pa.concat_tables([pieces, copies], promote_options="default")
-        return rows.append_column("sender", pa.repeat(block_number, len(rows)))
+        anchors = np.repeat(anchors, counts)[~is_copy]
+        pieces = self._pieces(block, block_number, windows[~is_copy], anchors, crowded_anchors)
+        notes = self._notes(block_number, windows[is_copy], windows[previous[is_copy]])
+        return pa.concat_tables([pieces, notes], promote_options="default")
 
     def judge_pieces(self, rows: pa.Table) -> pa.Table:
         """The runs of windows that an earlier document holds too. Notes of copies pass through."""
-        is_piece = rows["source"].is_null()
-        pieces, copies = rows.filter(is_piece), rows.filter(pc.invert(is_piece))
+        is_note = rows["bytes"].is_null()
+        pieces, notes = rows.filter(pc.invert(is_note)), rows.filter(is_note)
         data, offsets = unpack(pieces["bytes"])
-        counts = pieces["count"].to_numpy()
+        counts = np.diff(offsets) - self.window + 1
         windows = expand(offsets[:-1], counts)
-        classes, ranks = self._window_classes(data, windows), np.repeat(pieces["rank"].to_numpy(), counts)
+        classes, ranks = self._window_classes(data, windows), np.repeat(pieces["detail"].to_numpy(), counts)
         earliest = np.full(len(windows), LARGEST_ID)
         np.minimum.at(earliest, classes, ranks)
 
         lost = windows[ranks > earliest[classes]]
         firsts, sizes = runs(lost - np.arange(len(lost)))
         piece = np.searchsorted(offsets, lost[firsts], "right") - 1
-        starts = pieces["start"].to_numpy()[piece] + lost[firsts] - offsets[piece]
-        losses = pa.table({"sender": pieces["sender"].take(piece), "start": starts, "count": sizes})
-        notes = copies.select([*losses.column_names, "source"])
-        return pa.concat_tables([losses, notes], promote_options="default").rename_columns({"sender": "receiver"})
+        losses = _verdicts(pieces["place"].to_numpy()[piece] + lost[firsts] - offsets[piece], sizes, None)
+        sources, copies = np.divmod(notes["detail"].to_numpy(), _HALF)
+        return pa.concat_tables([losses, _verdicts(notes["place"].to_numpy(), copies, sources)])
 
     def remove_losers(self, docs: pa.Table, verdicts: pa.Table) -> pa.Table:
         """Merge the block's lost windows into spans, and cut those out."""
@@ -222,7 +224,9 @@ class _Steps:
         classes[in_order] = np.cumsum(is_new) - 1
         return classes
 
-    def _pieces(self, block: _Block, windows: np.ndarray, anchors: np.ndarray, crowded: np.ndarray) -> pa.Table:
+    def _pieces(
+        self, block: _Block, block_number: int, windows: np.ndarray, anchors: np.ndarray, crowded: np.ndarray
+    ) -> pa.Table:
         routes, is_crowded = anchors.astype(np.uint64), _is_in(anchors, crowded)
         if is_crowded.any():
             routes[is_crowded] = _string_hashes(octets(block.data), self.window)[windows[is_crowded]]
@@ -231,17 +235,17 @@ class _Steps:
         return pa.table(
             {
                 "shard": self._shards(routes[firsts]),
-                "start": starts,
-                "count": counts,
-                "rank": block.ranks_at(starts),
+                "place": block_number * _HALF + starts,
+                "detail": block.ranks_at(starts),
                 "bytes": pack(block.data[expand(starts, lengths)], lengths),
             }
         )
 
-    def _copies(self, windows: np.ndarray, sources: np.ndarray, block_number: int) -> pa.Table:
-        firsts, counts = runs(windows - np.arange(len(windows)), windows - sources)
-        anywhere = self._shards((windows[firsts] + (block_number << 32)).astype(np.uint64))
-        return pa.table({"shard": anywhere, "start": windows[firsts], "count": counts, "source": sources[firsts]})
+    def _notes(self, block_number: int, copies: np.ndarray, sources: np.ndarray) -> pa.Table:
+        """Notes to the block's own last step. They travel by way of any shard, so that it need not sort again."""
+        firsts, counts = runs(copies - np.arange(len(copies)), copies - sources)
+        places, details = block_number * _HALF + copies[firsts], sources[firsts] * _HALF + counts
+        return pa.table({"shard": self._shards(places.astype(np.uint64)), "place": places, "detail": details})
 
     def _shards(self, routes: np.ndarray) -> np.ndarray:
         return (mix(routes) % np.uint64(self.piece_shards)).astype(np.int64)
@@ -251,6 +255,12 @@ def _compressed(texts: pa.Array) -> pa.Array:
     return pa.array(map(ZstdCompressor(level=1).compress, texts.to_pylist()), pa.binary())
 
 
+def _verdicts(places: np.ndarray, counts: np.ndarray, sources: np.ndarray | None) -> pa.Table:
+    receivers, starts = np.divmod(places, _HALF)
+    source = pa.nulls(len(places), pa.int64()) if sources is None else sources
+    return pa.table({"receiver": receivers, "start": starts, "count": counts, "source": source})
+
+
 def _lost_windows(block: _Block, verdicts: pa.Table) -> np.ndarray:
     """The windows that lost in a shard, and the copies of those or of an earlier document's in the block."""
     is_loss = verdicts["source"].is_null()
