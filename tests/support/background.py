@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import wraps
+from inspect import Parameter, Signature, signature
 
 import pytest
 
@@ -20,3 +22,20 @@ def started(request: pytest.FixtureRequest, test: Callable, compute: Callable) -
         yield {(case["folder"], case["name"]): pool.submit(compute, **case) for case in selected}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def cases_together(test: Callable[..., None]) -> Callable[..., None]:
+    """Run all selected cases of a parametrized test when the first is due. Its fixtures have to outlive a case."""
+    outcomes: dict[str, Future] = {}
+
+    @wraps(test)
+    def report(request: pytest.FixtureRequest, **arguments: object) -> None:
+        if not outcomes:
+            with ThreadPoolExecutor(THREADS) as pool:
+                for item in (item for item in request.session.items if item.function is report):
+                    outcomes[item.nodeid] = pool.submit(test, **{**arguments, **item.callspec.params})
+        outcomes[request.node.nodeid].result()
+
+    parameters = [*signature(test).parameters.values(), Parameter("request", Parameter.KEYWORD_ONLY)]
+    report.__signature__ = Signature(parameters)
+    return report

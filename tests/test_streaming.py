@@ -16,6 +16,7 @@ from closeout.streaming.ledger_feed import ReceiptStatus, ReceivingSessions
 from closeout.streaming.line_feed import OrderCounters, PrematureFinalizationAlerts
 from closeout.streaming.run_log_feed import RunActivity
 from tests.support import awkward, shop
+from tests.support.background import cases_together
 from tests.support.tables import (
     assert_same_table,
     deliver,
@@ -40,7 +41,8 @@ START = datetime(2025, 6, 2, 8)
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.name)
-def test_a_partitioned_feed_in_parts_with_a_stop_and_a_replay_gives_the_batch_result(spark, tmp_path, job):
+@cases_together
+def test_a_partitioned_feed_in_parts_with_a_stop_and_a_replay_gives_the_batch_result(spark, tmp_path_factory, job):
     class StopsBeforeSparkRecordsTheBatch(job):
         def commit(self, batch):
             super().commit(batch)
@@ -51,6 +53,7 @@ def test_a_partitioned_feed_in_parts_with_a_stop_and_a_replay_gives_the_batch_re
         column = next((name for name in ("changetype", "transactiontype") if name in job.feed.columns), "part")
         deliver_partitioned(data_dir, job.feed.name, rows.append_column("part", [[number] * len(rows)]), column)
 
+    tmp_path = tmp_path_factory.mktemp(job.name)
     tables, data_dir = awkward.tables(seed=11), str(tmp_path / "data")
     for table in CORE_TABLES:
         deliver(data_dir, table, tables[table])
@@ -92,7 +95,9 @@ def feed_row(feed, number):
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.name)
-def test_a_small_batch_reads_none_of_the_settled_state(spark, tmp_path, job):
+@cases_together
+def test_a_small_batch_reads_none_of_the_settled_state(spark, tmp_path_factory, job):
+    tmp_path = tmp_path_factory.mktemp(job.name)
     history, recent = ([feed_row(job.feed, number) for number in numbers] for numbers in (range(1, 500), (900, 950)))
     data_dir = write_tables(tmp_path / "data", {**shop.TABLES, job.feed: history})
     store = Store.create(spark, str(tmp_path / "store"), data_dir)
