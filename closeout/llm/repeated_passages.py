@@ -57,8 +57,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block_bytes:
     Returns `doc_id`, `n_bytes`, the maximal `removed` spans as half-open byte offsets, and the `kept`
     bytes, which may begin or end inside a character. Strings are judged on the input and never cross
     documents. Repeats within a document stay, as do those among rows of one id; a null id counts as
-    the largest. Null texts and those shorter than a window lose nothing. A text longer than
-    `block_bytes` makes its block that much larger. Further columns are ignored.
+    the largest. Null texts and those shorter than a window lose nothing. A block exceeds
+    `block_bytes` only by a longer text, or by rows equal in both id and text. Further columns are ignored.
     """
     if window < 8:
         raise ValueError("A window has at least 8 bytes")

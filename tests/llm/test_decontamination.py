@@ -11,6 +11,7 @@ from closeout.llm.decontamination import benchmark_overlap, drop_contaminated
 from closeout.llm.queries import contamination_report
 from closeout.plain_sql import sql_for
 from tests.llm.samples import bag, cluttered, documents, odd_rows
+from tests.support.background import cases_together
 from tests.support.tables import assert_same_table, frame, tuples
 
 ITEMS = "item_id long, text string"
@@ -52,6 +53,7 @@ def test_case_and_punctuation_do_not_hide_a_quote(spark):
 
 
 @pytest.mark.parametrize("options", [{}, {"shard_bytes": 500, "pass_bytes": 150}], ids=["one shard", "many passes"])
+@cases_together
 def test_repetitive_text_matches_brute_force(spark, options):
     random = Random(0)
 
@@ -66,6 +68,7 @@ def test_repetitive_text_matches_brute_force(spark, options):
 
 @pytest.mark.parametrize("rows", [odd_rows(), [], [(1, None)]], ids=["odd", "empty", "only null"])
 @pytest.mark.parametrize("items", [[(None, odd_rows()[0][1]), (1, None), (2, "?!")], []], ids=["odd items", "no items"])
+@cases_together
 def test_odd_tables(spark, rows, items):
     docs, benchmark = cluttered(documents(spark, rows)), cluttered(frame(spark, ITEMS, items))
     expected = list(brute_force(rows, items))

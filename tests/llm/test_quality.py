@@ -8,6 +8,7 @@ import pytest
 from closeout.llm.corpus import read_table, training_sample
 from closeout.llm.quality import score_quality, site_priors
 from tests.llm.samples import cluttered, documents, odd_rows, prose
+from tests.support.background import cases_together
 from tests.support.tables import frame, mapping, tuples
 
 LABELS = "doc_id long, quality int"
@@ -53,6 +54,7 @@ def test_the_site_decides_where_the_text_cannot(spark):
     [(odd_rows(), [(1, 1), (1, 0), (2, 0), (3, None), (None, 1), (5, 1), (99, 0)]), (odd_rows(), [(1, 1)]), ([], [])],
     ids=["odd", "one kind of label", "empty"],
 )
+@cases_together
 def test_odd_tables(spark, rows, labels):
     docs = cluttered(documents(spark, rows))
     scored = tuples(score_quality(docs, cluttered(frame(spark, LABELS, labels)), "source", "lang"))

@@ -12,6 +12,7 @@ from closeout.llm.queries import repeated_passage_report
 from closeout.llm.repeated_passages import remove_repeated_passages
 from closeout.llm.suffix_array import suffix_array
 from tests.llm.samples import bag, cluttered, documents, odd_rows, prose
+from tests.support.background import cases_together
 from tests.support.tables import tuples
 
 
@@ -53,6 +54,7 @@ def test_a_passage_stays_only_in_the_document_with_the_smallest_id(spark):
 
 
 @pytest.mark.parametrize(("window", "block_bytes"), [(50, 2048), (50, 1 << 20), (9, 8192), (23, 4096)])
+@cases_together
 def test_crowded_and_periodic_text_matches_brute_force_at_any_block_size(spark, window, block_bytes):
     random = Random(window)
     passages = [prose(random, random.randint(3, 25), "de") for _ in range(12)] + ["ab" * 70, "x" * 120, "é" * 40]
@@ -65,6 +67,7 @@ def test_crowded_and_periodic_text_matches_brute_force_at_any_block_size(spark,
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), [], [(1, None)]], ids=["odd", "empty", "only null"])
+@cases_together
 def test_odd_tables(spark, rows):
     assert bag(remove_repeated_passages(cluttered(documents(spark, rows)))) == bag(list(brute_force(rows)))
 

@@ -13,6 +13,7 @@ from closeout.llm.corpus import read_table
 from closeout.llm.queries import shard_assignment
 from closeout.llm.sharding import TOLERANCE, assign_shards, write_shards
 from tests.llm.samples import bag, cluttered, documents, odd_rows, prose
+from tests.support.background import cases_together
 from tests.support.tables import frame, tuples
 
 
@@ -22,6 +23,7 @@ def assert_gapless(places):
 
 
 @pytest.mark.parametrize("tolerance", [0, 0.02])
+@cases_together
 def test_boundaries_meet_the_tolerance_on_clustered_keys(spark, tolerance):
     random = Random(0)
     keys = {-(2**63), 2**63 - 1, *range(700), *(10**15 + random.randrange(9000) for _ in range(700))}
@@ -50,6 +52,7 @@ def test_only_a_group_of_copies_that_is_too_large_is_split(spark):
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), [], [(None, None)] * 3], ids=["odd", "empty", "one key"])
+@cases_together
 def test_odd_tables_keep_every_row_and_column(spark, rows):
     docs = cluttered(documents(spark, rows))
     placed = assign_shards(docs, 16)
