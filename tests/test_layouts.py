@@ -6,6 +6,7 @@ from functools import partial
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructField
 
 from closeout.jobs.audit import record_audit
 from closeout.jobs.runner import run
@@ -13,9 +14,9 @@ from closeout.plans.catch_up import ChangeLogMerge, ReceiptPosting
 from closeout.plans.finalization import PlaceholderRule
 from closeout.plans.remediation import Remediation
 from closeout.plans.repairs import CounterRepair, LinkCleanup
-from closeout.schema import COUNTER, INVENTORY, INVENTORY_LOG, LEDGER, LINE_LOG, LINES, ORDERS
+from closeout.schema import COUNTER, INVENTORY, INVENTORY_LOG, LEDGER, LINE_LOG, LINES, ORDERS, TEXT
 from closeout.session import side_by_side
-from closeout.sources.store import Store
+from closeout.sources.store import Store, open_snapshot
 from tests.support import shop
 from tests.support.tables import deliver, deliver_partitioned, to_arrow, tuples, whole_contents
 
@@ -70,3 +71,10 @@ def results(spark, tmp_path_factory):
 @pytest.mark.parametrize("layout", list(LAYOUTS)[1:])
 def test_a_series_of_runs_gives_the_rows_that_it_gives_from_one_file(results, layout):
     assert results[layout] == results["one file"]
+
+
+@pytest.mark.parametrize("layout", list(LAYOUTS)[2:])
+def test_a_partition_column_keeps_its_declared_type_and_place(spark, tmp_path, layout):
+    source = open_snapshot(spark, write_layout(tmp_path, *LAYOUTS[layout]))
+    for table in shop.TABLES:
+        assert list(source.whole(table).schema) == [*table.schema, StructField("shift", TEXT)]
