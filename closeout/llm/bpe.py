@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import Column
 
 from closeout.llm.arrays import changes
 from closeout.llm.bpe_vocabulary import Vocabulary
-from closeout.llm.texts import by_blocks, lists, pack, unpack, utf8
+from closeout.llm.texts import by_blocks, lists, pack, structs, unpack, utf8
 
 # How many characters or tokens a transducer is fed at a time.
 CHUNK = 1 << 20
@@ -51,16 +53,7 @@ def encode(text: Column | str, vocabulary: Vocabulary, chunk: int = CHUNK) -> Co
     The text of a special token becomes that token, and none is added. Bytes that are not UTF-8 are
     read as U+FFFD.
     """
-    encoder = Encoder(vocabulary)
-
-    def encode_block(texts: pa.Array) -> pa.Array:
-        stream = "".join(whole.decode(errors="replace") + TEXT_END for whole in texts.to_pylist())
-        ids = np.concatenate([encoder.feed(stream[part], last) for part, last in _chunks(len(stream), chunk)])
-        is_end = ids == vocabulary.byte_ids[0xFF]
-        return lists(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
-
-    # Unless told that it must not, Spark encodes the text again for every use of the ids.
-    return by_blocks(encode_block, "array<int>", 4 * chunk).asNondeterministic()(utf8(text))
+    return _evaluated_once(partial(_encode_block, Encoder(vocabulary), chunk), "array<int>", chunk)(utf8(text))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary, chunk: int = CHUNK) -> Column:
@@ -68,13 +61,21 @@ def decode(ids: Column | str, vocabulary: Vocabulary, chunk: int = CHUNK) -> Col
 
     Special tokens are spelled out, and bytes that form no character become U+FFFD.
     """
-    decoder = Decoder(vocabulary)
+    return by_blocks(partial(_decode_block, Decoder(vocabulary), chunk), "string")(ids)
 
-    def decode_row(row: pa.ListScalar) -> str:
-        whole = row.values.drop_null().to_numpy() if row.is_valid else ()
-        return "".join(decoder.feed(whole[part], last) for part, last in _chunks(len(whole), chunk))
 
-    return by_blocks(lambda rows: pa.array(map(decode_row, rows), pa.string()), "string")(ids)
+def round_trip(text: Column | str, vocabulary: Vocabulary, chunk: int = CHUNK) -> Column:
+    """A struct of the `ids` that `encode` gives and the `text` that `decode` makes of them.
+
+    Calling one after the other takes two Python processes per task, and this takes one.
+    """
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encode_block(encoder, chunk, texts)
+        return structs(ids=ids, text=_decode_block(decoder, chunk, ids))
+
+    return _evaluated_once(there_and_back, "ids array<int>, text string", chunk)(utf8(text))
 
 
 class Encoder:
@@ -88,6 +89,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.held_text, self.held_bytes = "", b""
+        self.text_end_id = vocabulary.byte_ids[0xFF]
         self._vocabulary, self._kinds = vocabulary, _character_kinds()
         specials = sorted((special.decode() for special in vocabulary.special_ids), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, specials)) or r"\A(?!)")
@@ -179,6 +181,26 @@ class Decoder:
         return data[:complete].decode(errors="replace")
 
 
+def _evaluated_once(compute: Callable[[pa.Array], pa.Array], result_type: str, chunk: int) -> Callable[..., Column]:
+    """Unless told that it must not, Spark encodes a text again for every use of the result."""
+    return by_blocks(compute, result_type, 4 * chunk).asNondeterministic()
+
+
+def _encode_block(encoder: Encoder, chunk: int, texts: pa.Array) -> pa.Array:
+    stream = "".join(whole.decode(errors="replace") + TEXT_END for whole in texts.to_pylist())
+    ids = np.concatenate([encoder.feed(stream[part], last) for part, last in _chunks(len(stream), chunk)])
+    is_end = ids == encoder.text_end_id
+    return lists(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
+
+
+def _decode_block(decoder: Decoder, chunk: int, rows: pa.Array) -> pa.Array:
+    def decode_row(row: pa.ListScalar) -> str:
+        whole = row.values.drop_null().to_numpy() if row.is_valid else ()
+        return "".join(decoder.feed(whole[part], last) for part, last in _chunks(len(whole), chunk))
+
+    return pa.array(map(decode_row, rows), pa.string())
+
+
 def _begun_bytes(data: bytes) -> int:
     """How many of the last bytes belong to a UTF-8 character that needs more of them."""
     seen = missing = 0
