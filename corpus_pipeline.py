@@ -49,13 +49,12 @@ def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `token_ids` and `n_tokens`, and whether they decode to its text. A null text is empty."""
-    vocabulary = default_vocabulary()
-    encoded = docs.select("doc_id", "text", bpe.encode("text", vocabulary).alias("token_ids"))
+    encoded = docs.select("doc_id", "text", bpe.round_trip("text", default_vocabulary()).alias("trip"))
     return encoded.select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (bpe.decode("token_ids", vocabulary) == F.coalesce("text", F.lit(""))).alias("decodes_to_text"),
+        F.col("trip.ids").alias("token_ids"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        (F.col("trip.text") == F.coalesce("text", F.lit(""))).alias("decodes_to_text"),
     )
 
 
