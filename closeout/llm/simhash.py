@@ -86,14 +86,14 @@ def drop_near_duplicates(
     The least id stays, and a null id only if the group has no other. Among rows of one id a hash of
     the text decides, and any one of the rows stays that are equal in both.
     """
-    identity = F.struct(id_order().alias("id"), F.xxhash64("doc_id", "text").alias("digest"))
-    signed = docs.select(identity.alias("member"), fingerprint("text", shingle_words).alias("fingerprint"))
-    leaders = _group_leaders(signed, max_distance, bucket_limit).where(F.col("member") == F.col("leader"))
-
-    name, copy = unused_name(docs, "identity"), unused_name(docs, "copy")
-    kept = docs.withColumn(name, identity).join(leaders.select(F.col("leader").alias(name)), name, "left_semi")
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(name)))
-    return numbered.where(F.col(copy) == 1).drop(name, copy)
+    identity = {unused_name(docs, "id"): id_order(), unused_name(docs, "digest"): F.xxhash64("doc_id", "text")}
+    keyed, keys, copy = docs.withColumns(identity), list(identity), unused_name(docs, "copy")
+    signed = keyed.select(F.struct(*keys).alias("member"), fingerprint("text", shingle_words).alias("fingerprint"))
+    leaders = _group_leaders(signed, max_distance, bucket_limit).where("member = leader").select("leader.*")
+
+    # Repeated rows shrink to one before they are shuffled, and the join then shares that shuffle.
+    numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)))
+    return numbered.where(F.col(copy) == 1).join(leaders, keys, "left_semi").drop(*keys, copy)
 
 
 def _group_leaders(signed: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:
