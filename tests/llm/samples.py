@@ -19,7 +19,7 @@ SYLLABLES = {
 CLASHING = """
     block shard slot key size rank count start fingerprint component_id member leader label features host path
     overlap found findings score lang_pred signature kept removed n_words quality probability prediction rule
-    _overlap0 _language0 _identity0 _COPY0 _key0 _part0 token_ids
+    _overlap0 _language0 _id0 _digest0 _COPY0 _key0 _part0 token_ids
 """.split()
 
 
