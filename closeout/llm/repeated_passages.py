@@ -2,7 +2,7 @@
 
 A *window* is a string of fixed length. Its *anchor* is the substring of about half that length with
 the least hash, so equal windows have equal anchors, and neighbouring windows mostly share theirs.
-Documents are dealt into blocks of bounded size, and their text is shuffled only that once, compressed:
+Documents are compressed and dealt into blocks of bounded size, exact and near copies mostly to the same:
 
 1. Blocks count their anchors. A window whose anchor occurs once in the corpus cannot repeat.
 2. Each block suffix-sorts the rest of its text. Of equal windows it sends on only the first, so a
@@ -30,6 +30,8 @@ from closeout.llm.arrays import GOLDEN, changes, covered, expand, mix, octets, r
 from closeout.llm.corpus import LARGEST_ID, shuffle_width
 from closeout.llm.suffix_array import suffix_array
 from closeout.llm.texts import by_blocks, lists, pack, structs, unpack, utf8
+from closeout.operators.joins import lookup
+from closeout.sources.scratch import materialize
 
 WINDOW = 50
 
@@ -39,6 +41,12 @@ BLOCK_BYTES = 2 << 20
 # What a row adds to a block besides its text.
 _ROW_BYTES = 16
 
+# Texts are of one *family* if the least hash among their strings of this length is the same.
+_FAMILY_BYTES = 16
+
+# The families of an overfull block are dealt out again, in shares of which this many fill a block.
+_SHARES_PER_BLOCK = 16
+
 _HALF = 1 << 32
 
 _ANCHOR_COUNTS = "shard long, sender long, anchors array<int>, counts array<int>"
@@ -57,19 +65,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block_bytes:
     Returns `doc_id`, `n_bytes`, the maximal `removed` spans as half-open byte offsets, and the `kept`
     bytes, which may begin or end inside a character. Strings are judged on the input and never cross
     documents. Repeats within a document stay, as do those among rows of one id; a null id counts as
-    the largest. Null texts and those shorter than a window lose nothing. A block exceeds
-    `block_bytes` only by a longer text, or by rows equal in both id and text. Further columns are ignored.
+    the largest. Null texts and those shorter than a window lose nothing. Blocks average `block_bytes`, and
+    only a longer text or rows equal in both id and text make one much larger. Further columns are ignored.
     """
     if window < 8:
         raise ValueError("A window has at least 8 bytes")
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    total = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
-    needed, width = total // block_bytes + 1, shuffle_width(docs)
+    sizes = texts.select(by_blocks(_families, "long")("text").alias("family"), F.length("text").alias("size"))
+    families = materialize(sizes.withColumn("size", F.col("size") + _ROW_BYTES), total=F.sum("size"))
+    needed, width = (families.measures["total"] or 0) // block_bytes + 1, shuffle_width(docs)
     # A block has an anchor for every 14 bytes or so, and pieces of at most about 5 times its size.
     steps = _Steps(window, max(width, needed // 8), max(width, needed) * 5, crowded_count=block_bytes // 512)
 
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(width, needed))))
-    blocks = dealt.withColumn("text", by_blocks(_compressed, "binary")("text")).repartition("block").groupBy("block")
+    blocks = _dealt(texts, families.rows, max(width, needed), block_bytes).repartition("block").groupBy("block")
     counts = blocks.applyInArrow(lambda key, block: steps.count_anchors(key[0].as_py(), block), _ANCHOR_COUNTS)
     shared = counts.groupBy("shard").applyInArrow(
         lambda key, shard: steps.find_shared_anchors(key[0].as_py(), shard), _SHARED_ANCHORS
@@ -83,6 +91,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block_bytes:
     )
 
 
+def _dealt(texts: DataFrame, families: DataFrame, blocks: int, block_bytes: int) -> DataFrame:
+    """Each row's `doc_id`, compressed `text` and `block`, given the `family` and `size` of every row.
+
+    A family shares its home block, so what its members have in common is sent on only once. Where
+    that would overfill a block by half, its rows are spread over as many blocks as their size calls for.
+    """
+    home = F.pmod(F.xxhash64("family"), F.lit(blocks)).alias("home")
+    overfull = families.groupBy(home).agg(F.sum("size").alias("size")).where(F.col("size") > 1.5 * block_bytes)
+    shares = overfull.select("home", F.ceil(F.col("size") * _SHARES_PER_BLOCK / block_bytes).alias("shares"))
+
+    packed = texts.select("doc_id", by_blocks(_packed, "family long, text binary")("text").alias("packed"))
+    homed = packed.select("doc_id", "packed.*").select("doc_id", "text", home)
+    share = F.pmod(F.xxhash64("doc_id", "text"), "shares")
+    block = F.when(F.isnull("shares"), F.col("home")).otherwise(F.pmod(F.xxhash64("home", share), F.lit(blocks)))
+    return lookup(homed, materialize(shares).rows, "home").select("doc_id", "text", block.alias("block"))
+
+
 class _Block:
     """The documents of a block laid end to end by id, so that every step sees the same positions."""
 
@@ -251,8 +276,18 @@ class _Steps:
         return (mix(routes) % np.uint64(self.piece_shards)).astype(np.int64)
 
 
-def _compressed(texts: pa.Array) -> pa.Array:
-    return pa.array(map(ZstdCompressor(level=1).compress, texts.to_pylist()), pa.binary())
+def _families(texts: pa.Array) -> pa.Array:
+    """The family of each text, which its neighbours have no part in. Texts too short for one all share the last."""
+    data, offsets = unpack(texts)
+    lengths, last = np.diff(offsets), ~np.uint64(0)
+    hashes, tails = np.append(_string_hashes(octets(data), _FAMILY_BYTES), last), np.minimum(lengths, _FAMILY_BYTES - 1)
+    hashes[expand(offsets[1:] - tails, tails)] = last
+    return pa.array(np.where(lengths > 0, np.minimum.reduceat(hashes, offsets[:-1]), last).view(np.int64))
+
+
+def _packed(texts: pa.Array) -> pa.Array:
+    compressed = pa.array(map(ZstdCompressor(level=1).compress, texts.to_pylist()), pa.binary())
+    return structs(family=_families(texts), text=compressed)
 
 
 def _verdicts(places: np.ndarray, counts: np.ndarray, sources: np.ndarray | None) -> pa.Table:

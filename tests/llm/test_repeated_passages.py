@@ -2,18 +2,20 @@
 
 import hashlib
 import re
+from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from closeout.llm.corpus import LARGEST_ID, read_table
 from closeout.llm.queries import repeated_passage_report
-from closeout.llm.repeated_passages import remove_repeated_passages
+from closeout.llm.repeated_passages import _dealt, _families, remove_repeated_passages
 from closeout.llm.suffix_array import suffix_array
 from tests.llm.samples import bag, cluttered, documents, odd_rows, prose
 from tests.support.background import cases_together
-from tests.support.tables import tuples
+from tests.support.tables import frame, tuples
 
 
 def brute_force(rows, window=50):
@@ -66,6 +68,30 @@ def test_crowded_and_periodic_text_matches_brute_force_at_any_block_size(spark,
     assert bag(cleaned) == bag(list(brute_force(rows, window)))
 
 
+def test_the_family_of_a_text_does_not_depend_on_its_neighbours():
+    texts = [(text or "").encode() for _, text, *_ in odd_rows()] + [b"x" * 15, b"x" * 16, b""]
+    alone = [_families(pa.array([text]))[0].as_py() for text in texts]
+    assert _families(pa.array(texts)).to_pylist() == alone
+    assert _families(pa.array(texts[::-1])).to_pylist() == alone[::-1]
+
+
+def test_a_few_copies_share_a_block_and_a_third_of_all_rows_do_not(spark):
+    random, block_bytes = Random(3), 16_384
+    texts = [prose(random, 30).encode() for _ in range(500)] * 2 + [prose(random, 30).encode()] * 500
+    sizes = zip(_families(pa.array(texts)).to_pylist(), map(len, texts))
+    dealt = _dealt(
+        frame(spark, "doc_id long, text binary", list(enumerate(texts))),
+        frame(spark, "family long, size long", list(sizes)),
+        sum(map(len, texts)) // block_bytes + 1,
+        block_bytes,
+    )
+    block_of, filled = dict(tuples(dealt.select("doc_id", "block"))), Counter()
+    for doc_id, text in enumerate(texts):
+        filled[block_of[doc_id]] += len(text)
+    assert sum(block_of[doc_id] == block_of[doc_id + 500] for doc_id in range(500)) > 400
+    assert max(filled.values()) < 2 * block_bytes
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), [], [(1, None)]], ids=["odd", "empty", "only null"])
 @cases_together
 def test_odd_tables(spark, rows):
