@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from closeout.llm.arrays import GOLDEN, changes, covered, expand, mix, octets, runs
+from closeout.llm.arrays import GOLDEN, changes, covered, expand, mix, octets, offsets_of, runs
 from closeout.llm.corpus import LARGEST_ID, shuffle_width
 from closeout.llm.suffix_array import suffix_array
-from closeout.llm.texts import by_blocks, lists, pack, structs, unpack, utf8
+from closeout.llm.texts import by_blocks, excerpts, lists, pack, structs, unpack, utf8
 from closeout.operators.joins import lookup
 from closeout.sources.scratch import materialize
 
@@ -170,9 +170,7 @@ class _Steps:
         may_repeat = _is_in(anchors, shared_anchors)
         starts, counts, anchors = starts[may_repeat], counts[may_repeat], anchors[may_repeat]
 
-        positions = np.flatnonzero(covered(starts, starts + counts + self.window - 1, len(block.data)))
-        classes = self._window_classes(block.data[positions], expand(np.searchsorted(positions, starts), counts))
-        windows, previous = expand(starts, counts), _previous_equal(classes)
+        windows, previous = expand(starts, counts), _previous_equal(self._run_classes(block.data, starts, counts))
         is_copy = previous >= 0
         anchors = np.repeat(anchors, counts)[~is_copy]
         pieces = self._pieces(block, block_number, windows[~is_copy], anchors, crowded_anchors)
@@ -186,7 +184,7 @@ class _Steps:
         data, offsets = unpack(pieces["bytes"])
         counts = np.diff(offsets) - self.window + 1
         windows = expand(offsets[:-1], counts)
-        classes, ranks = self._window_classes(data, windows), np.repeat(pieces["detail"].to_numpy(), counts)
+        classes, ranks = self._run_classes(data, offsets[:-1], counts), np.repeat(pieces["detail"].to_numpy(), counts)
         earliest = np.full(len(windows), LARGEST_ID)
         np.minimum.at(earliest, classes, ranks)
 
@@ -236,6 +234,15 @@ class _Steps:
         anchors = mix(least[starts[whole]]) % np.uint64(self.anchor_shards << 32)
         return starts[whole], counts[whole], anchors.astype(np.int64)
 
+    def _run_classes(self, data: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The `_window_classes` of runs of windows. Runs of identical bytes enter the suffix array only once."""
+        lengths = counts + self.window - 1
+        spellings = excerpts(data, starts, lengths).dictionary_encode().indices.to_numpy()
+        _, firsts = np.unique(spellings, return_index=True)
+        positions = np.flatnonzero(covered(starts[firsts], starts[firsts] + lengths[firsts], len(data)))
+        windows = expand(np.searchsorted(positions, starts[firsts]), counts[firsts])
+        return self._window_classes(data[positions], windows)[expand(offsets_of(counts[firsts])[spellings], counts)]
+
     def _window_classes(self, data: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """For each of the `windows` in `data`, a number that it shares with exactly those of equal bytes."""
         numbers = np.full(len(data), -1, np.int32)
@@ -254,7 +261,10 @@ class _Steps:
     ) -> pa.Table:
         routes, is_crowded = anchors.astype(np.uint64), _is_in(anchors, crowded)
         if is_crowded.any():
-            routes[is_crowded] = _string_hashes(octets(block.data), self.window)[windows[is_crowded]]
+            words, hashes = octets(block.data), np.uint64(0)
+            for offset in _octet_offsets(self.window):
+                hashes = mix(hashes ^ words[windows[is_crowded] + offset])
+            routes[is_crowded] = hashes
         firsts, counts = runs(windows - np.arange(len(windows)), routes)
         starts, lengths = windows[firsts], counts + self.window - 1
         return pa.table(
@@ -262,7 +272,7 @@ class _Steps:
                 "shard": self._shards(routes[firsts]),
                 "place": block_number * _HALF + starts,
                 "detail": block.ranks_at(starts),
-                "bytes": pack(block.data[expand(starts, lengths)], lengths),
+                "bytes": excerpts(block.data, starts, lengths),
             }
         )
 

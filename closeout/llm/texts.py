@@ -59,6 +59,11 @@ def pack(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
 
 
+def excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Binary values from the given ranges of bytes, which may overlap."""
+    return pack(pa.LargeListViewArray.from_arrays(starts, lengths, data).flatten().to_numpy(), lengths)
+
+
 def lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Cut values into lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
