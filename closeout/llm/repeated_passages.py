@@ -73,11 +73,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block_bytes:
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     sizes = texts.select(by_blocks(_families, "long")("text").alias("family"), F.length("text").alias("size"))
     families = materialize(sizes.withColumn("size", F.col("size") + _ROW_BYTES), total=F.sum("size"))
-    needed, width = (families.measures["total"] or 0) // block_bytes + 1, shuffle_width(docs)
+    total = families.measures["total"] or 0
+    needed, width = total // block_bytes + 1, shuffle_width(docs)
+    block_count = max(width, needed)
     # A block has an anchor for every 14 bytes or so, and pieces of at most about 5 times its size.
-    steps = _Steps(window, max(width, needed // 8), max(width, needed) * 5, crowded_count=block_bytes // 512)
+    steps = _Steps(window, max(width, needed // 8), block_count * 5, crowded_count=block_bytes // 512)
 
-    blocks = _dealt(texts, families.rows, max(width, needed), block_bytes).repartition("block").groupBy("block")
+    blocks = _dealt(texts, families.rows, block_count, total // block_count + 1).repartition("block").groupBy("block")
     counts = blocks.applyInArrow(lambda key, block: steps.count_anchors(key[0].as_py(), block), _ANCHOR_COUNTS)
     shared = counts.groupBy("shard").applyInArrow(
         lambda key, shard: steps.find_shared_anchors(key[0].as_py(), shard), _SHARED_ANCHORS
@@ -91,15 +93,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block_bytes:
     )
 
 
-def _dealt(texts: DataFrame, families: DataFrame, blocks: int, block_bytes: int) -> DataFrame:
+def _dealt(texts: DataFrame, families: DataFrame, blocks: int, mean_bytes: int) -> DataFrame:
     """Each row's `doc_id`, compressed `text` and `block`, given the `family` and `size` of every row.
 
     A family shares its home block, so what its members have in common is sent on only once. Where
-    that would overfill a block by half, its rows are spread over as many blocks as their size calls for.
+    a block would exceed the mean by half, its rows are spread over as many blocks as their size calls for.
     """
     home = F.pmod(F.xxhash64("family"), F.lit(blocks)).alias("home")
-    overfull = families.groupBy(home).agg(F.sum("size").alias("size")).where(F.col("size") > 1.5 * block_bytes)
-    shares = overfull.select("home", F.ceil(F.col("size") * _SHARES_PER_BLOCK / block_bytes).alias("shares"))
+    overfull = families.groupBy(home).agg(F.sum("size").alias("size")).where(F.col("size") > 1.5 * mean_bytes)
+    shares = overfull.select("home", F.ceil(F.col("size") * _SHARES_PER_BLOCK / mean_bytes).alias("shares"))
 
     packed = texts.select("doc_id", by_blocks(_packed, "family long, text binary")("text").alias("packed"))
     homed = packed.select("doc_id", "packed.*").select("doc_id", "text", home)
