@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import os
 from pathlib import Path
+from typing import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from closeout.llm.secret_scan import scan_secrets, train_scanner
 from closeout.llm.sharding import assign_shards, content_order, text_size
 from closeout.llm.simhash import near_duplicate_groups
 from closeout.llm.starter_labels import labelled_findings, labelled_urls
-from closeout.llm.texts import by_blocks, utf8
+from closeout.llm.texts import structs, utf8
 from closeout.llm.url_filter import Rule, judge_urls, train_url_model
 
 SHARDS = 16
@@ -63,14 +64,10 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
-    vocabulary = default_vocabulary(tokenizer_dir)
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        by_blocks(_id_digests, "string")("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    digest = F.arrow_udf(_digest_round_trips, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    # Spark runs directly nested functions in one Python process, so the tokens never pass through the JVM.
+    digests = digest(bpe.round_trip("text", default_vocabulary(tokenizer_dir))).alias("digests")
+    return read_table(spark, data_dir, "documents").select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def shard_assignment(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
@@ -128,6 +125,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), train_url_model(labelled_urls(spark)), URL_RULES)
 
 
-def _id_digests(rows: pa.Array) -> pa.Array:
-    """The SHA-256 of each row's ids as little-endian 32-bit integers."""
-    return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in rows])
+def _digest_round_trips(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Count each row's ids, and take the SHA-256 of them as little-endian 32-bit integers and of its text."""
+    for trips in batches:
+        ids, texts = trips.field("ids"), trips.field("text").cast(pa.binary())
+        yield structs(
+            n_tokens=ids.value_lengths().cast(pa.int64()),
+            ids_sha256=pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids]),
+            decoded_sha256=pa.array([hashlib.sha256(text).hexdigest() for text in texts.to_pylist()]),
+        )
