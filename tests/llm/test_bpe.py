@@ -122,10 +122,24 @@ def test_other_kinds_of_tokenizer_are_refused(tokenizer_dir):
         load_vocabulary(tokenizer_dir / "word_bpe_49k.json")
 
 
-def test_the_report_has_the_digests_of_the_library(spark, data_root, library):
-    folder, expected = str(data_root / "sf0.001"), []
-    for doc_id, text, *_ in tuples(read_table(spark, folder, "documents")):
+def digests_of(library, rows):
+    expected = []
+    for doc_id, text, *_ in rows:
         ids = ids_of(library, text)
-        digests = (hashlib.sha256(data).hexdigest() for data in (np.array(ids, "<u4").tobytes(), text.encode()))
+        digests = (hashlib.sha256(data).hexdigest() for data in (np.array(ids, "<u4").tobytes(), (text or "").encode()))
         expected.append((doc_id, len(ids), *digests))
+    return expected
+
+
+def test_the_report_has_the_digests_of_the_library(spark, data_root, library):
+    folder = str(data_root / "sf0.001")
+    expected = digests_of(library, tuples(read_table(spark, folder, "documents")))
     assert bag(token_round_trip(spark, folder)) == bag(expected)
+
+
+@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
+def test_the_report_takes_odd_tables_through_one_python_process(spark, tmp_path, library, rows):
+    cluttered(documents(spark, rows)).write.parquet(str(tmp_path / "documents.parquet"))
+    report = token_round_trip(spark, str(tmp_path))
+    assert report._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert bag(report) == bag(digests_of(library, rows))
