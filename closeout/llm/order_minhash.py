@@ -24,6 +24,9 @@ KMER_BYTES = 8
 TUPLE_LENGTH = 2
 SLOTS = 64
 
+# How many k-mers are hashed and ranked at a time. Beyond that, a text needs eight bytes for each of its own.
+BATCH = 1 << 16
+
 # A visit is one integer that sorts by these fields: slot, round, rank, and in the low half the k-mer's index.
 _SLOT_SHIFT, _ROUND_SHIFT = 58, 52
 _LOW_HALF = np.uint64((1 << 32) - 1)
@@ -47,7 +50,7 @@ def signature(text: Column | str, kmer_bytes: int = KMER_BYTES, tuple_length: in
         raise ValueError("A k-mer has 1 to 8 bytes, and a tuple at least one k-mer")
 
     def sign_block(texts: pa.Array) -> pa.Array:
-        signatures = [_sign(_kmers(whole, kmer_bytes), tuple_length) for whole in texts.to_pylist()]
+        signatures = [_sign(_sorted_kmers(whole, kmer_bytes), tuple_length) for whole in texts.to_pylist()]
         return lists(np.concatenate(signatures), np.full(len(texts), SLOTS))
 
     return by_blocks(sign_block, "array<int>")(utf8(text))
@@ -64,26 +67,44 @@ def as_hex(slots: Column | str) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
-def _kmers(text: bytes, kmer_bytes: int) -> np.ndarray:
-    """A hash of each k-mer, in the high half of an integer."""
+def _sorted_kmers(text: bytes, kmer_bytes: int, batch: int = BATCH) -> np.ndarray:
+    """Every k-mer as one integer, with its hash in the high half and its position in the low half, in rising order."""
     # No UTF-8 text holds the byte 0xFF, so padding with it keeps short texts apart.
     padded = text.ljust(kmer_bytes, b"\xff")
-    return mix(octets(padded)[: len(padded) - kmer_bytes + 1] << (64 - 8 * kmer_bytes)) & ~_LOW_HALF
-
-
-def _sign(kmers: np.ndarray, tuple_length: int) -> np.ndarray:
-    indices = np.arange(len(kmers), dtype=np.uint64)
-    located = np.sort(kmers | indices)
-    sorted_kmers = located & ~_LOW_HALF
-    occurrences = indices - np.maximum.accumulate(indices * changes(sorted_kmers))
+    kmers = np.arange(len(padded) - kmer_bytes + 1, dtype=np.uint64)
+    for start in range(0, len(kmers), batch):
+        some = kmers[start : start + batch]
+        spellings = octets(padded[start : start + batch + kmer_bytes])[: len(some)] << (64 - 8 * kmer_bytes)
+        some |= mix(spellings) & ~_LOW_HALF
+    kmers.sort()
+    return kmers
+
+
+def _sign(kmers: np.ndarray, tuple_length: int, batch: int = BATCH) -> np.ndarray:
+    """The signature of `_sorted_kmers`. Each batch of them competes only with those that lead some slot so far."""
+    rivals, draws = kmers[:batch], _draws(kmers, 0, batch)
+    for start in range(batch, len(kmers), batch):
+        leaders = np.unique(_first_visitors(draws, min(tuple_length, len(draws))))
+        rivals = np.concatenate([rivals[leaders], kmers[start : start + batch]])
+        draws = np.concatenate([draws[leaders], _draws(kmers, start, batch)])
+    chosen = rivals[_first_visitors(draws, min(tuple_length, len(draws)))]
 
-    chosen = _first_visitors(mix(sorted_kmers | occurrences), min(tuple_length, len(kmers)))
     hashes = np.arange(SLOTS, dtype=np.uint64)
-    for positions in np.sort(located[chosen] & _LOW_HALF, axis=1).T:
-        hashes = mix(hashes ^ kmers[positions])
+    # With their halves swapped, k-mers sort into the order of the text.
+    for swapped in np.sort(chosen << 32 | chosen >> 32, axis=1).T:
+        hashes = mix(hashes ^ (swapped << 32))
     return hashes.astype(np.int32)
 
 
+def _draws(kmers: np.ndarray, start: int, count: int) -> np.ndarray:
+    """A random number for each of `count` sorted k-mers from `start`, given by its hash and its occurrence number."""
+    hashes = kmers[start : start + count] & ~_LOW_HALF
+    indices = np.arange(start, start + len(hashes), dtype=np.uint64)
+    first_occurrences = indices * changes(hashes)
+    first_occurrences[0] = kmers.searchsorted(hashes[0])
+    return mix(hashes | (indices - np.maximum.accumulate(first_occurrences)))
+
+
 def _first_visitors(draws: np.ndarray, count: int) -> np.ndarray:
     """For each slot, the indices of the `count` numbered k-mers that it ranks first, given a random draw for each."""
     first_visits = (draws >> _SLOT_SHIFT << _SLOT_SHIFT) | (draws & _RANK_BITS) | np.arange(len(draws), dtype=np.uint64)

@@ -1,5 +1,6 @@
 """Small corpora for the tests. All of their text is made up."""
 
+import tracemalloc
 from collections import Counter
 from random import Random
 
@@ -19,7 +20,7 @@ SYLLABLES = {
 CLASHING = """
     block shard slot key size rank count start fingerprint component_id member leader label features host path
     overlap found findings score lang_pred signature kept removed n_words quality probability prediction rule
-    _overlap0 _language0 _id0 _digest0 _COPY0 _key0 _part0 token_ids
+    _overlap0 _language0 _id0 _digest0 _COPY0 _key0 _part0 token_ids segment digest
 """.split()
 
 
@@ -58,6 +59,16 @@ def cluttered(rows):
     return rows.withColumns({name: F.lit(name) for name in CLASHING if name not in rows.columns})
 
 
+def peak_bytes(work) -> int:
+    """The most memory that Python and NumPy hold at once for the call of `work`."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def bag(rows) -> Counter:
     """Rows in no order, with lists made comparable."""
     return Counter(map(repr, rows if isinstance(rows, list) else tuples(rows)))

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from closeout.llm.arrays import mix
-from closeout.llm.order_minhash import SLOTS, as_hex, fingerprint_documents, likeness, signature
-from tests.llm.samples import bag, cluttered, documents, odd_rows, prose
+from closeout.llm.order_minhash import SLOTS, _sign, _sorted_kmers, as_hex, fingerprint_documents, likeness, signature
+from tests.llm.samples import bag, cluttered, documents, odd_rows, peak_bytes, prose
 from tests.support.tables import frame, tuples
 
 
@@ -48,6 +48,19 @@ def test_signatures_match_brute_force(spark, kmer_bytes, tuple_length):
     assert bag(found) == bag([(at, list(brute_force(text, kmer_bytes, tuple_length))) for at, text in enumerate(texts)])
 
 
+@pytest.mark.parametrize("batch", [1, 7, 300])
+@pytest.mark.parametrize(("kmer_bytes", "tuple_length"), [(8, 2), (3, 5)])
+def test_repeats_are_numbered_across_batches(kmer_bytes, tuple_length, batch):
+    text = prose(Random(1), 40, "de") * 2 + "a" * 400
+    found = _sign(_sorted_kmers(text.encode(), kmer_bytes, batch), tuple_length, batch)
+    assert found.tolist() == list(brute_force(text, kmer_bytes, tuple_length))
+
+
+def test_a_very_long_text_takes_under_ten_times_its_size():
+    text = Random(2).randbytes(3 << 20) + b"a" * (3 << 20)
+    assert peak_bytes(lambda: _sign(_sorted_kmers(text, 8), 2)) < 10 * len(text)
+
+
 def test_likeness_falls_with_edits(spark):
     random = Random(0)
     texts = [(prose(random, 300), prose(random, 300)) for _ in range(30)]
