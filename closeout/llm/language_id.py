@@ -8,6 +8,7 @@ counted per language, each count is corrected for that filter's false positives,
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from closeout.errors import CloseoutError
 from closeout.llm.arrays import GOLDEN, runs
 from closeout.llm.corpus import constant, unused_name
-from closeout.llm.texts import blocks, by_blocks, structs, utf8
+from closeout.llm.texts import BLOCK_SIZE, blocks, by_blocks, structs, utf8
 from closeout.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -41,6 +42,10 @@ SLOT_BITS, MAX_LANGUAGES = 20, 512
 # Where in an n-gram's hash each of its slots is read.
 _SLOT_SHIFTS = (64 - SLOT_BITS, 64 - 2 * SLOT_BITS)
 
+# How many characters have their n-grams hashed at a time. Only a block that ends in a long text has more.
+_STRETCH = 2 * BLOCK_SIZE
+_STRETCH_OF_WORDS = re.compile(rf"(?s).{{1,{_STRETCH}}}\S*")
+
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
 
@@ -128,16 +133,29 @@ def keep_languages(
     return docs.withColumn(name, filters.predict("text")).where(accepted).drop(name)
 
 
-def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the hashes of the n-grams of all `texts` in a row, and how many each text has.
+def _ngrams(texts: pa.Array, stretch: int = _STRETCH) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In batches, the hashes of the n-grams of all `texts` in a row, and how many of the batch each text has.
 
     An n-gram lies within a lower-cased run of letters that has a blank added at either end.
     """
-    padded = [f" {whole.decode(errors='replace').lower()} " for whole in texts.to_pylist()]
+    padded = [f" {_lower_case(whole)} " for whole in texts.to_pylist()]
     ends = np.cumsum([len(whole) for whole in padded])
-    codes = np.frombuffer("".join([*padded, " " * max(NGRAM_LENGTHS)]).encode("utf-32-le"), "<u4")
+    joined = "".join([*padded, " " * max(NGRAM_LENGTHS)])
+    for offset in range(0, ends[-1], stretch):
+        for starts, hashes in _located_ngrams(joined[offset : offset + stretch + max(NGRAM_LENGTHS)]):
+            yield hashes, np.diff(np.searchsorted(starts, ends - offset), prepend=0)
+
+
+def _lower_case(text: bytes) -> str:
+    """Lower-casing takes twelve bytes of scratch for a character, so it is done a stretch of whole words at a time."""
+    return "".join(map(str.lower, _STRETCH_OF_WORDS.findall(text.decode(errors="replace"))))
+
+
+def _located_ngrams(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the starts and hashes of the n-grams. The last few characters only complete earlier ones."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
     is_letter = np.strings.isalpha(codes.view("<U1"))
-    codes, size = codes * is_letter + np.uint64(1), ends[-1]
+    codes, size = codes * is_letter + np.uint64(1), len(text) - max(NGRAM_LENGTHS)
 
     hashes, only_letters_inside = np.zeros(size, np.uint64), np.ones(size, bool)
     for length in range(1, max(NGRAM_LENGTHS) + 1):
@@ -148,7 +166,7 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         if length in NGRAM_LENGTHS:
             in_word = only_letters_inside if length > 2 else is_letter[:size] | is_letter[length - 1 :][:size]
             starts = np.flatnonzero(in_word)
-            yield hashes.take(starts), np.diff(np.searchsorted(starts, ends), prepend=0)
+            yield starts, hashes.take(starts)
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,15 +1,17 @@
 """Language identification, by its accuracy on texts that it has not learned from."""
 
+from collections import Counter
 from random import Random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from closeout.llm.corpus import read_table
-from closeout.llm.language_id import LanguageFilters, identify_languages, keep_languages, learn_languages
+from closeout.llm.language_id import LanguageFilters, _ngrams, identify_languages, keep_languages, learn_languages
 from closeout.llm.queries import language_report
-from tests.llm.samples import SYLLABLES, bag, cluttered, documents, odd_rows, prose
+from tests.llm.samples import SYLLABLES, bag, cluttered, documents, odd_rows, peak_bytes, prose
 from tests.support.tables import mapping, tuples, values
 
 
@@ -62,6 +64,21 @@ def test_the_filter_keeps_whole_rows_of_known_languages(spark, filters):
     assert len(tuples(identify_languages(docs, filters))) == len(rows)
 
 
+@pytest.mark.parametrize("stretch", [1, 4, 100])
+def test_no_ngram_is_lost_between_stretches(stretch):
+    texts = pa.array([prose(Random(3), 50, "ru").encode(), b"", "İ 😀 naïve".encode(), b"1"])
+
+    def per_text(batches):
+        return Counter(pair for hashes, counts in batches for pair in zip(np.repeat(range(4), counts), hashes))
+
+    assert per_text(_ngrams(texts, stretch)) == per_text(_ngrams(texts))
+
+
+def test_a_very_long_text_takes_under_ten_times_its_size(filters):
+    text = prose(Random(4), 2000, "de").encode() * 600
+    assert peak_bytes(lambda: filters._popcounts(pa.array([text]))) < 10 * len(text)
+
+
 def test_nothing_learned(spark):
     empty, docs = documents(spark, []), documents(spark, [(1, "word"), (2, "?")])
     nothing = learn_languages(empty)
