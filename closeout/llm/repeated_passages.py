@@ -13,6 +13,7 @@ Documents are compressed and dealt into blocks of bounded size, exact and near c
 4. Blocks cut out the windows that lost, and their copies.
 
 Hashes only decide where windows meet. Whether two are equal is always decided on their bytes.
+A text longer than a block goes through all this as overlapping *segments*, which are joined at the end.
 """
 
 from __future__ import annotations
@@ -57,6 +58,8 @@ _PIECES = "shard long, place long, detail long, bytes binary"
 # `count` windows from `start` in a block that are copies of those from `source`, or without a source have lost.
 _VERDICTS = "receiver long, start long, count long, source long"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+# Of a segment, the digest of its whole text and where in it the segment starts; null for a whole text.
+_SEGMENT = "struct<digest: string, start: long>"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -65,14 +68,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block_bytes:
     Returns `doc_id`, `n_bytes`, the maximal `removed` spans as half-open byte offsets, and the `kept`
     bytes, which may begin or end inside a character. Strings are judged on the input and never cross
     documents. Repeats within a document stay, as do those among rows of one id; a null id counts as
-    the largest. Null texts and those shorter than a window lose nothing. Blocks average `block_bytes`, and
-    only a longer text or rows equal in both id and text make one much larger. Further columns are ignored.
+    the largest. Null texts and those shorter than a window lose nothing. Blocks average `block_bytes`
+    however long a text is; only rows equal in both id and text make one much larger. Further columns are ignored.
     """
     if window < 8:
         raise ValueError("A window has at least 8 bytes")
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    sizes = texts.select(by_blocks(_families, "long")("text").alias("family"), F.length("text").alias("size"))
-    families = materialize(sizes.withColumn("size", F.col("size") + _ROW_BYTES), total=F.sum("size"))
+    texts = _segmented(docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")), window, block_bytes)
+    family, size = by_blocks(_families, "long")("text"), F.length("text") + _ROW_BYTES
+    sizes = texts.select(family.alias("family"), size.alias("size"), "segment")
+    families = materialize(sizes, total=F.sum("size"), segments=F.count("segment"))
     total = families.measures["total"] or 0
     needed, width = total // block_bytes + 1, shuffle_width(docs)
     block_count = max(width, needed)
@@ -88,13 +92,55 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block_bytes:
         lambda key, block, replies: steps.cut_pieces(key[0].as_py(), block, replies), _PIECES
     )
     verdicts = pieces.groupBy("shard").applyInArrow(lambda shard: steps.judge_pieces(shard), _VERDICTS)
-    return blocks.cogroup(verdicts.groupBy("receiver")).applyInArrow(
-        lambda block, replies: steps.remove_losers(block, replies), _RESULT
+    cleaned = blocks.cogroup(verdicts.groupBy("receiver")).applyInArrow(
+        lambda block, replies: steps.remove_losers(block, replies), f"{_RESULT}, segment {_SEGMENT}"
     )
+    # Joining segments runs the last step a second time, which is cheaper than shuffling all the kept text.
+    return _rejoined(cleaned) if families.measures["segments"] else cleaned.drop("segment")
+
+
+def _segmented(texts: DataFrame, window: int, windows_each: int) -> DataFrame:
+    """Cut texts with more than `windows_each` windows, so that every window lies whole in exactly one `segment`."""
+    last_window = F.greatest(F.length("text").cast("long") - window, F.lit(0))
+    digested = texts.withColumn("digest", F.when(last_window >= windows_each, F.sha2("text", 256)))
+    starts = digested.withColumn("start", F.explode(F.sequence(F.lit(0), last_window, F.lit(windows_each))))
+    return starts.select(
+        "doc_id",
+        F.substring("text", (F.col("start") + 1).cast("int"), windows_each + window - 1).alias("text"),
+        F.when(F.isnotnull("digest"), F.struct("digest", "start")).cast(_SEGMENT).alias("segment"),
+    )
+
+
+def _rejoined(cleaned: DataFrame) -> DataFrame:
+    """One row for each text, be it whole or in segments."""
+    whole, segments = cleaned.where(F.isnull("segment")), cleaned.where(F.isnotnull("segment"))
+    by_text = segments.select("*", "segment.*").drop("segment").groupBy("doc_id", "digest")
+    return whole.drop("segment").union(by_text.applyInArrow(lambda rows: _join_segments(rows), _RESULT))
+
+
+def _join_segments(segments: pa.Table) -> pa.Table:
+    """The result for a text from those for its segments, once for each row that held it."""
+    starts, lengths = segments["start"].to_numpy(), segments["n_bytes"].to_numpy()
+    size = int((starts + lengths).max())
+    data, is_removed = np.zeros(size, np.uint8), np.zeros(size, bool)
+    for start, length, spans, kept in zip(starts, lengths, segments["removed"], segments["kept"]):
+        is_cut = covered(*(ends.to_numpy() for ends in spans.values.flatten()), length)
+        data[start : start + length][~is_cut] = np.frombuffer(kept.as_buffer(), np.uint8)
+        is_removed[start : start + length] |= is_cut
+
+    edges = np.flatnonzero(np.diff(is_removed, prepend=False, append=False))
+    remaining = data[~is_removed]
+    joined = {
+        "doc_id": segments["doc_id"][:1],
+        "n_bytes": [size],
+        "removed": lists(structs(start=edges[::2], end=edges[1::2]), np.array([len(edges) // 2])),
+        "kept": pack(remaining, np.array([len(remaining)])),
+    }
+    return pa.concat_tables([pa.table(joined)] * np.count_nonzero(starts == 0))
 
 
 def _dealt(texts: DataFrame, families: DataFrame, blocks: int, mean_bytes: int) -> DataFrame:
-    """Each row's `doc_id`, compressed `text` and `block`, given the `family` and `size` of every row.
+    """Each row with its `text` compressed and its `block`, given the `family` and `size` of every row.
 
     A family shares its home block, so what its members have in common is sent on only once. Where
     a block would exceed the mean by half, its rows are spread over as many blocks as their size calls for.
@@ -103,11 +149,11 @@ def _dealt(texts: DataFrame, families: DataFrame, blocks: int, mean_bytes: int)
     overfull = families.groupBy(home).agg(F.sum("size").alias("size")).where(F.col("size") > 1.5 * mean_bytes)
     shares = overfull.select("home", F.ceil(F.col("size") * _SHARES_PER_BLOCK / mean_bytes).alias("shares"))
 
-    packed = texts.select("doc_id", by_blocks(_packed, "family long, text binary")("text").alias("packed"))
-    homed = packed.select("doc_id", "packed.*").select("doc_id", "text", home)
-    share = F.pmod(F.xxhash64("doc_id", "text"), "shares")
+    packed = texts.withColumn("packed", by_blocks(_packed, "family long, text binary")("text")).drop("text")
+    homed = packed.select("*", "packed.*").select(*texts.columns, home)
+    share = F.pmod(F.xxhash64(*texts.columns), "shares")
     block = F.when(F.isnull("shares"), F.col("home")).otherwise(F.pmod(F.xxhash64("home", share), F.lit(blocks)))
-    return lookup(homed, materialize(shares).rows, "home").select("doc_id", "text", block.alias("block"))
+    return lookup(homed, materialize(shares).rows, "home").select(*texts.columns, block.alias("block"))
 
 
 class _Block:
@@ -115,7 +161,7 @@ class _Block:
 
     def __init__(self, docs: pa.Table):
         docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.ids = docs["doc_id"]
+        self.ids, self.segments = docs["doc_id"], docs["segment"]
         self.ranks = self.ids.fill_null(LARGEST_ID).to_numpy()
         texts = map(ZstdDecompressor().decompress, docs["text"].to_pylist())
         self.data, self.offsets = unpack(pa.array(texts, pa.large_binary()))
@@ -214,6 +260,7 @@ class _Steps:
                 "n_bytes": lengths,
                 "removed": lists(spans, np.bincount(owners, minlength=len(docs))),
                 "kept": pack(block.data[~covered(starts, ends, len(block.data))], lengths - removed_bytes),
+                "segment": block.segments,
             }
         )
 
