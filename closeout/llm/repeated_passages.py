@@ -13,7 +13,7 @@ Documents are compressed and dealt into blocks of bounded size, exact and near c
 4. Blocks cut out the windows that lost, and their copies.
 
 Hashes only decide where windows meet. Whether two are equal is always decided on their bytes.
-A text longer than a block goes through all this as overlapping *segments*, which are joined at the end.
+A very long text goes through all this as overlapping *segments*, which are joined at the end.
 """
 
 from __future__ import annotations
@@ -48,6 +48,9 @@ _FAMILY_BYTES = 16
 # The families of an overfull block are dealt out again, in shares of which this many fill a block.
 _SHARES_PER_BLOCK = 16
 
+# Long texts are cut into segments of which this many fill a block. Larger ones would fill the blocks unevenly.
+_SEGMENTS_PER_BLOCK = 8
+
 _HALF = 1 << 32
 
 _ANCHOR_COUNTS = "shard long, sender long, anchors array<int>, counts array<int>"
@@ -73,7 +76,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block_bytes:
     """
     if window < 8:
         raise ValueError("A window has at least 8 bytes")
-    texts = _segmented(docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")), window, block_bytes)
+    whole_texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    texts = _segmented(whole_texts, window, max(window, block_bytes // _SEGMENTS_PER_BLOCK))
     family, size = by_blocks(_families, "long")("text"), F.length("text") + _ROW_BYTES
     sizes = texts.select(family.alias("family"), size.alias("size"), "segment")
     families = materialize(sizes, total=F.sum("size"), segments=F.count("segment"))

@@ -11,7 +11,7 @@ import pytest
 
 from closeout.llm.corpus import LARGEST_ID, read_table
 from closeout.llm.queries import repeated_passage_report
-from closeout.llm.repeated_passages import _dealt, _families, _segmented, remove_repeated_passages
+from closeout.llm.repeated_passages import _SEGMENTS_PER_BLOCK, _dealt, _families, _segmented, remove_repeated_passages
 from closeout.llm.suffix_array import suffix_array
 from tests.llm.samples import bag, cluttered, documents, odd_rows, prose
 from tests.support.background import cases_together
@@ -69,20 +69,20 @@ def test_crowded_and_periodic_text_matches_brute_force_at_any_block_size(spark,
 
 
 def test_texts_longer_than_a_block_match_brute_force(spark):
-    random, block_bytes = Random(5), 1024
+    random, segment = Random(5), 1024
     long, other = prose(random, 1500, "de"), prose(random, 900)
     # Quotes that end at, cross and begin at the boundary between two segments.
     quoting = [(20 + at, str(at % 10) * at + long[300:350] + "#" * 60) for at in (974, 975, 1000, 1023, 1024)]
-    just_cut = [(10 + extra, other[: block_bytes + 49 + extra]) for extra in (0, 1, 2)]
+    just_cut = [(10 + extra, other[: segment + 49 + extra]) for extra in (0, 1, 2)]
     rows = [(3, long), (5, long), (5, long), (5, other + long[2000:5000]), (None, long[::-1] + long), (None, other)]
     rows += [(1, long[1000:1100]), (7, "x" * 9000), (8, "x" * 5000 + "y"), *quoting, *just_cut]
-    cleaned = remove_repeated_passages(documents(spark, rows), block_bytes=block_bytes)
+    cleaned = remove_repeated_passages(documents(spark, rows), block_bytes=segment * _SEGMENTS_PER_BLOCK)
     assert bag(cleaned) == bag(list(brute_force(rows)))
     final_plan = cleaned._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert final_plan.count("ArrowEvalPython") == 1
 
 
-def test_no_segment_is_longer_than_a_block_and_a_window(spark):
+def test_segments_overlap_by_a_byte_less_than_a_window(spark):
     segments = _segmented(frame(spark, "doc_id long, text binary", [(1, b"x" * 2500), (2, b"")]), 50, 1000)
     found = segments.selectExpr("doc_id", "segment.start", "length(text)")
     assert bag(found) == bag([(1, 0, 1049), (1, 1000, 1049), (1, 2000, 500), (2, None, 0)])
