@@ -78,9 +78,13 @@ class _Sighting(NamedTuple):
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The dictionary, and for each of a sighting's surroundings the log odds that a word there marks a secret."""
+    """The dictionary, and for each of a sighting's surroundings the log odds that a word there marks a secret.
+
+    `beginnings` are the first letters of the dictionary's words, which rule out most places in a long random blob.
+    """
 
     dictionary: frozenset[bytes]
+    beginnings: frozenset[bytes]
     cues: Sequence[Mapping[bytes, float]]
 
     @classmethod
@@ -91,7 +95,8 @@ class _Lexicon:
             plain_words.update(set().union(*places, [] if is_secret else _words(sighting.candidate)))
         dictionary = {word for word, support in plain_words.items() if support >= _MIN_SUPPORT}
         dictionary.update(word.lower().encode() for word in known_words)
-        return cls(frozenset(dictionary), [_log_odds(place, labels) for place in zip(*surroundings)])
+        beginnings = frozenset(word[:_SHORTEST_WORD] for word in dictionary)
+        return cls(frozenset(dictionary), beginnings, [_log_odds(place, labels) for place in zip(*surroundings)])
 
     def features(self, sighting: _Sighting) -> list[float]:
         candidate, length = sighting.candidate, max(len(sighting.candidate), 1)
@@ -113,11 +118,12 @@ class _Lexicon:
 
     def _covered_bytes(self, text: bytes) -> int:
         """How much of `text` dictionary words cover, taking the longest from left to right."""
-        position = covered = 0
-        while position < len(text):
-            ends = range(min(position + _LONGEST_WORD, len(text)), position + _SHORTEST_WORD - 1, -1)
-            length = next((end - position for end in ends if text[position:end] in self.dictionary), 0)
-            covered, position = covered + length, position + max(length, 1)
+        word_end = covered = 0
+        for start in range(len(text)):
+            if start >= word_end and text[start : start + _SHORTEST_WORD] in self.beginnings:
+                ends = range(min(start + _LONGEST_WORD, len(text)), start + _SHORTEST_WORD - 1, -1)
+                word_end = next((end for end in ends if text[start:end] in self.dictionary), start)
+                covered += word_end - start
         return covered
 
 
