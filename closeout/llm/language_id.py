@@ -3,7 +3,11 @@
 Every language has a Bloom filter of the n-grams that are typical of it. The filters share their hash
 functions and are stored side by side, one bit per language in each slot. The AND of an n-gram's slots
 is therefore the mask of all languages that hold it, at the cost of one lookup. A text's masks are
-counted per language, each count is corrected for that filter's false positives, and the highest wins.
+counted per language, and each count is corrected for that filter's false positives.
+
+Typical n-grams make up nearly all text in a small alphabet, but only a fraction of it in a large one
+such as Chinese. A text's score therefore compares its count with what the language's own text reaches.
+A short text may have no typical n-gram by chance, so the filters also hold each language's letters.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +31,7 @@ from closeout.sources.scratch import materialize
 
 UNDETERMINED = "und"
 NGRAM_LENGTHS = (2, 3, 5)
+_LETTERS = (1,)
 
 # A language holds the n-grams that make up at least one in this many of its own, and so at most this many.
 PROFILE_SIZE = 200_000
@@ -33,9 +39,12 @@ PROFILE_SIZE = 200_000
 # It does not hold one that is this many times as common in another language: that is most likely a quote.
 FOREIGN_RATIO = 8
 
-# The least share of a text's n-grams that its language has to hold for the text to pass the filter.
+# The least score, the estimated share of a text that is in its language, with which the text passes the filter.
 MIN_SCORE = 0.3
 
+# A text's letters weigh as much as this many n-grams, times the share of n-grams that the language does not hold.
+LETTER_WEIGHT = 20
+
 # The filters take 128 KiB per language whatever the corpus, which bounds what is sent to the tasks.
 SLOT_BITS, MAX_LANGUAGES = 20, 512
 
@@ -51,10 +60,14 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """The `languages` by falling size, and their filters: bit `i % 8` of `planes[i // 8]` belongs to language `i`."""
+    """The `languages` by falling size, and their filters: bit `i % 8` of `planes[i // 8]` belongs to language `i`.
+
+    `coverage` is, for each language, the share of all n-grams in its training text that its filter holds.
+    """
 
     languages: Sequence[str]
     planes: np.ndarray
+    coverage: np.ndarray | float = 1.0
 
     def false_positive_rates(self) -> np.ndarray:
         """For each language, the chance that its filter claims an n-gram that was never put in."""
@@ -62,26 +75,36 @@ class LanguageFilters:
         return (np.ravel(set_bits)[: len(self.languages)] / (1 << SLOT_BITS)) ** len(_SLOT_SHIFTS)
 
     def predict(self, text: Column | str) -> Column:
-        """A struct of the `lang` of a whole text and a `score`, the share of its n-grams which that language holds.
+        """A struct of the `lang` of a whole text and a `score` from 0 to 1, how much of it is in that language.
+
+        The score is the share of the text's n-grams that the language holds, divided by its `coverage`. The
+        fewer such n-grams are to be expected, the more it leans on the share of letters that the language holds.
+        The highest wins. If several score over a half they share n-grams, and the one that holds the most wins.
 
         It is `und` with score 0 for a text that is null or has no letter, and if no language was
         learned. Ties go to the language with the most training text, and then by name.
         """
         names, rates = pa.array([*self.languages, UNDETERMINED]), self.false_positive_rates()
 
+        def held(texts: pa.Array, lengths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+            hits, totals = self._popcounts(texts, lengths)
+            return (hits / np.maximum(totals, 1)[:, None] - rates) / np.maximum(1 - rates, 1e-9), totals
+
         def predict_block(texts: pa.Array) -> pa.Array:
-            hits, totals = self._popcounts(texts)
-            shares = (hits / np.maximum(totals, 1)[:, None] - rates) / np.maximum(1 - rates, 1e-9)
+            (shares, totals), (letter_shares, _) = held(texts, NGRAM_LENGTHS), held(texts, _LETTERS)
+            sizes, weights = np.maximum(totals, 1)[:, None], LETTER_WEIGHT * (1 - self.coverage)
+            scores = (sizes * shares + weights * letter_shares) / (sizes * self.coverage + weights)
             undetermined = np.where(totals == 0, np.inf, -np.inf)
-            best = np.column_stack([shares, undetermined]).argmax(axis=1)
-            return structs(lang=names.take(best), score=shares.max(axis=1, initial=0).clip(0, 1))
+            best = np.column_stack([np.where(scores > 0.5, 1 + shares, scores), undetermined]).argmax(axis=1)
+            score = np.column_stack([scores, np.zeros(len(texts))])[np.arange(len(texts)), best]
+            return structs(lang=names.take(best), score=score.clip(0, 1))
 
         return by_blocks(predict_block, "lang string, score double")(utf8(text))
 
-    def _popcounts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _popcounts(self, texts: pa.Array, lengths: Sequence[int] = NGRAM_LENGTHS) -> tuple[np.ndarray, np.ndarray]:
         """For each text, how many of its n-grams each language's filter claims, and how many it has."""
         hits, totals = np.zeros((len(texts), len(self.planes), 8)), np.zeros(len(texts), np.int64)
-        for hashes, counts in _ngrams(texts):
+        for hashes, counts in _ngrams(texts, lengths=lengths):
             slots = [((hashes >> shift) & ((1 << SLOT_BITS) - 1)).view(np.int64) for shift in _SLOT_SHIFTS]
             rows = np.repeat(np.arange(len(texts)) * 256, counts)
             for number, plane in enumerate(self.planes):
@@ -95,20 +118,23 @@ class LanguageFilters:
 def learn_languages(docs: DataFrame, profile_size: int = PROFILE_SIZE) -> LanguageFilters:
     """Count the n-grams of every whole `text` by its `lang`. Rows whose label is null or `und` teach nothing."""
     labelled = docs.where(F.col("lang") != UNDETERMINED).select("lang", utf8("text").alias("text"))
-    partial = labelled.mapInArrow(_count_ngrams, "lang string, ngram long, count long")
-    counts = materialize(partial.groupBy("lang", "ngram").agg(F.sum("count").alias("count"))).rows
-    sizes = counts.groupBy("lang").agg(F.sum("count").alias("size")).orderBy(F.desc("size"), "lang")
-    totals = dict(sizes.take(MAX_LANGUAGES + 1))
+    partial = labelled.mapInArrow(_count_ngrams, "lang string, is_letter boolean, ngram long, count long")
+    counts = materialize(partial.groupBy("lang", "is_letter", "ngram").agg(F.sum("count").alias("count"))).rows
+    sizes = counts.where(~F.col("is_letter")).groupBy("lang").agg(F.sum("count").alias("size"))
+    totals = dict(sizes.orderBy(F.desc("size"), "lang").take(MAX_LANGUAGES + 1))
     if len(totals) > MAX_LANGUAGES:
         raise CloseoutError(f"The column lang has over {MAX_LANGUAGES} values; are they language codes?")
 
     planes = np.zeros((-(-len(totals) // 8), 1 << SLOT_BITS), np.uint8)
-    slots = _set_slots(counts, totals, profile_size)
+    profiles = materialize(_profiles(counts, totals, profile_size)).rows
+    held = dict(profiles.where(~F.col("is_letter")).groupBy("language").agg(F.sum("count")).collect())
+    coverage = np.array([held.get(number, 0) / total for number, total in enumerate(totals.values())])
+    slots = _set_slots(profiles)
     for number, plane in enumerate(planes):
         bit = F.expr("shiftleft(1, language % 8)")
         masks = slots.where(F.floor(F.col("language") / 8) == number).groupBy("slot").agg(F.bit_or(bit)).toArrow()
         plane[masks[0].to_numpy()] = masks[1].to_numpy()
-    return LanguageFilters(list(totals), planes)
+    return LanguageFilters(list(totals), planes, coverage)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -133,16 +159,18 @@ def keep_languages(
     return docs.withColumn(name, filters.predict("text")).where(accepted).drop(name)
 
 
-def _ngrams(texts: pa.Array, stretch: int = _STRETCH) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _ngrams(
+    texts: pa.Array, stretch: int = _STRETCH, lengths: Sequence[int] = NGRAM_LENGTHS
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """In batches, the hashes of the n-grams of all `texts` in a row, and how many of the batch each text has.
 
     An n-gram lies within a lower-cased run of letters that has a blank added at either end.
     """
     padded = [f" {_lower_case(whole)} " for whole in texts.to_pylist()]
     ends = np.cumsum([len(whole) for whole in padded])
-    joined = "".join([*padded, " " * max(NGRAM_LENGTHS)])
+    joined = "".join([*padded, " " * max(lengths)])
     for offset in range(0, ends[-1], stretch):
-        for starts, hashes in _located_ngrams(joined[offset : offset + stretch + max(NGRAM_LENGTHS)]):
+        for starts, hashes in _located_ngrams(joined[offset : offset + stretch + max(lengths)], lengths):
             yield hashes, np.diff(np.searchsorted(starts, ends - offset), prepend=0)
 
 
@@ -151,35 +179,35 @@ def _lower_case(text: bytes) -> str:
     return "".join(map(str.lower, _STRETCH_OF_WORDS.findall(text.decode(errors="replace"))))
 
 
-def _located_ngrams(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _located_ngrams(text: str, lengths: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the starts and hashes of the n-grams. The last few characters only complete earlier ones."""
     codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
     is_letter = np.strings.isalpha(codes.view("<U1"))
-    codes, size = codes * is_letter + np.uint64(1), len(text) - max(NGRAM_LENGTHS)
+    codes, size = codes * is_letter + np.uint64(1), len(text) - max(lengths)
 
     hashes, only_letters_inside = np.zeros(size, np.uint64), np.ones(size, bool)
-    for length in range(1, max(NGRAM_LENGTHS) + 1):
+    for length in range(1, max(lengths) + 1):
         hashes ^= codes[length - 1 :][:size]
         hashes *= GOLDEN
         if length > 2:
             only_letters_inside &= is_letter[length - 2 :][:size]
-        if length in NGRAM_LENGTHS:
+        if length in lengths:
             in_word = only_letters_inside if length > 2 else is_letter[:size] | is_letter[length - 1 :][:size]
             starts = np.flatnonzero(in_word)
             yield starts, hashes.take(starts)
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's count of every n-gram by language, so that a frequent one is shuffled as a single row."""
+    """Each batch's count of every n-gram and letter by language, so that a frequent one is shuffled as one row."""
     for batch in batches:
-        for language in batch["lang"].unique():
+        for language, lengths in product(batch["lang"].unique(), (NGRAM_LENGTHS, _LETTERS)):
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             ngrams, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
             for rows in blocks(texts):
-                tallies = [np.unique(hashes, return_counts=True) for hashes, _ in _ngrams(texts[rows])]
+                tallies = [np.unique(hashes, return_counts=True) for hashes, _ in _ngrams(texts[rows], lengths=lengths)]
                 ngrams, counts = _summed(*map(np.concatenate, zip((ngrams, counts), *tallies)))
-            languages = pa.repeat(language, len(ngrams))
-            yield pa.record_batch({"lang": languages, "ngram": ngrams.view(np.int64), "count": counts})
+            kinds = {"lang": pa.repeat(language, len(ngrams)), "is_letter": pa.repeat(lengths == _LETTERS, len(ngrams))}
+            yield pa.record_batch({**kinds, "ngram": ngrams.view(np.int64), "count": counts})
 
 
 def _summed(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,13 +216,18 @@ def _summed(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return ngrams[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
-def _set_slots(counts: DataFrame, totals: dict[str, int], profile_size: int) -> DataFrame:
-    """The `slot` of each bit to set, and the number of its `language` among `totals`."""
+def _profiles(counts: DataFrame, totals: dict[str, int], profile_size: int) -> DataFrame:
+    """The counts of the n-grams and letters typical of a language, with its number among `totals` as `language`."""
     known = {name: {"number": number, "total": total} for number, (name, total) in enumerate(totals.items())}
     language = constant(known, "map<string, struct<number: int, total: long>>")[F.col("lang")]
     shares = counts.withColumns({"language": language["number"], "share": F.col("count") / language["total"]})
-    common = shares.where(F.col("share") >= 1 / profile_size)
+    common = shares.where(F.col("is_letter") | (F.col("share") >= 1 / profile_size))
     compared = common.withColumn("highest", F.max("share").over(Window.partitionBy("ngram")))
     typical = compared.where(F.col("share") * FOREIGN_RATIO > F.col("highest"))
+    return typical.select("language", "is_letter", "ngram", "count")
+
+
+def _set_slots(profiles: DataFrame) -> DataFrame:
+    """The `slot` of each bit to set, and the number of its `language`."""
     slots = [F.shiftrightunsigned("ngram", shift).bitwiseAND((1 << SLOT_BITS) - 1) for shift in _SLOT_SHIFTS]
-    return typical.select("language", F.explode(F.array(*slots)).alias("slot"))
+    return profiles.select("language", F.explode(F.array(*slots)).alias("slot"))

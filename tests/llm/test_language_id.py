@@ -23,6 +23,15 @@ def filters(spark):
     return learn_languages(cluttered(documents(spark, [*rows, *quoting, (None, None, "fr"), (None, "123", "es")])))
 
 
+def ideographic(count, words=240, seed=0):
+    """Texts in a language made up for the test: 50,000 words of 4,000 characters, drawn by Zipf's law."""
+    random, alphabet = Random(0), [chr(0x4E00 + number) for number in range(4000)]
+    vocabulary = np.array(["".join(random.choices(alphabet, k=random.randint(1, 4))) for _ in range(50_000)], object)
+    weights = 1 / np.arange(10, len(vocabulary) + 10)
+    drawn = np.random.default_rng(seed).choice(vocabulary, (count, words), p=weights / weights.sum())
+    return ["。".join("".join(row[at : at + 12]) for at in range(0, words, 12)) for row in drawn]
+
+
 def test_short_texts_are_told_apart_in_either_case(spark, filters):
     random = Random(1)
     rows = [(at, prose(random, 3, lang), lang) for at, lang in enumerate(list(SYLLABLES) * 30)] + [(99, "НИСТ", "ru")]
@@ -64,6 +73,38 @@ def test_the_filter_keeps_whole_rows_of_known_languages(spark, filters):
     assert len(tuples(identify_languages(docs, filters))) == len(rows)
 
 
+@pytest.mark.parametrize("count", [100, 10_000])
+def test_a_large_alphabet_is_kept_however_large_the_corpus(spark, count):
+    random = Random(5)
+    clean = [(text, "zh") for text in ideographic(count)] + [(prose(random, 100), "en") for _ in range(50)]
+    clean += [(text, "zh") for words in (1, 3, 12, 40) for text in ideographic(count // 20, words, seed=words)]
+    clean.append((f"{clean[0][0]} {prose(random, 35)}", "zh"))
+    # Noise in the same alphabet, made up for the test.
+    noise = "".join(chr(0x4E00 + random.randrange(4000)) for _ in range(600))
+    rows = [*clean, (noise, None), (prose(random, 100, "ru"), None)]
+    docs = documents(spark, [(at, *row) for at, row in enumerate(rows)])
+    learned = learn_languages(docs)
+    found = identify_languages(keep_languages(docs, learned), learned)
+    assert mapping(found, "doc_id", "lang_pred") == {at: lang for at, (_, lang) in enumerate(clean)}
+
+
+def test_a_language_without_any_common_ngram_is_known_by_its_letters(spark):
+    rows = [(at, text, "zh") for at, text in enumerate(ideographic(10))]
+    docs = documents(spark, [*rows, (10, prose(Random(7), 50))])
+    learned = learn_languages(docs, profile_size=10)
+    assert learned.coverage.tolist() == [0]
+    assert sorted(values(keep_languages(docs, learned), "doc_id")) == list(range(10))
+
+
+def test_a_large_alphabet_does_not_claim_the_language_that_it_often_quotes(spark):
+    random = Random(6)
+    rows = [(f"{text} {prose(random, 25)}", "zh") for text in ideographic(400)]
+    rows += [(f"{prose(random, 100)} {at * 'q'}", "en") for at in range(50)]
+    docs = documents(spark, [(at, *row) for at, row in enumerate(rows)])
+    found = identify_languages(docs, learn_languages(docs))
+    assert mapping(found, "doc_id", "lang_pred") == {at: lang for at, (_, lang) in enumerate(rows)}
+
+
 @pytest.mark.parametrize("stretch", [1, 4, 100])
 def test_no_ngram_is_lost_between_stretches(stretch):
     texts = pa.array([prose(Random(3), 50, "ru").encode(), b"", "İ 😀 naïve".encode(), b"1"])
