@@ -34,14 +34,21 @@ MAX_FINDINGS = 50_000
 THRESHOLD = 0.5
 REDACTION = b"[SECRET]"
 
+# What leads up to an assigned value, and white space between the lines of a key, be it plain or escaped.
+_ASSIGNMENT = (
+    r"(?i:password|passwd|passphrase|pwd|secret|token|key|credentials?|auth)(?:_[A-Za-z0-9_]{1,16})?"
+    r"""["']?[ \t]*(?::=|=>|[:=])[ \t]*["']?"""
+)
+_KEY_SPACE = r"(?:[ \t\r\n]|\\[trn])"
+
 # Each alternative names its kind of candidate. RE2 and Python read this syntax alike.
 CANDIDATE = "|".join(
     [
-        r"(?P<private_key>-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:(?:[ \r\n]|\\n){0,9}[A-Za-z0-9+/]{16,}=*)+"
-        r"(?:[A-Za-z0-9+/= \r\n\\]{0,24}-----END [A-Z ]{0,20}PRIVATE KEY-----)?)",
+        rf"(?:{_ASSIGNMENT})?(?P<private_key>-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----"
+        rf"(?:{_KEY_SPACE}*[A-Za-z0-9+/]{{16,}}=*)+"
+        r"(?:[A-Za-z0-9+/= \t\r\n\\]*-----END [A-Z ]{0,20}PRIVATE KEY-----)?)",
         r"://[^\x00-\x20/:@]{0,64}:(?P<url_password>[^\x00-\x20/@]{4,256})@",
-        r"(?i:password|passwd|passphrase|pwd|secret|token|key|credentials?|auth)(?:_[A-Za-z0-9_]{1,16})?"
-        r"""["']?[ \t]{0,8}(?::=|=>|[:=])[ \t]{0,8}["']?(?P<assigned>[^\x00-\x20"',;]{6,})""",
+        _ASSIGNMENT + r"""(?P<assigned>[^\x00-\x20"',;]{6,})""",
         r"(?P<token>[A-Za-z0-9+/_-]{20,}(?:\.[A-Za-z0-9_-]{16,}){0,2}={0,2})",
     ]
 )
@@ -54,6 +61,8 @@ _MIN_SUPPORT = 5
 _SHORTEST_WORD, _LONGEST_WORD = 3, 16
 
 _CANDIDATE = re.compile(CANDIDATE.encode())
+_PADDING = re.compile(rb"[ \t]+")
+_INDENTED_BREAK = re.compile(rf"{_KEY_SPACE}{{2,}}".encode())
 _WORD = re.compile(rb"[A-Z]?[a-z]{2,}|[A-Z]{2,}(?![a-z])")
 _KIND_OF_BYTE = b"".join(
     b"a" if byte.islower() else b"A" if byte.isupper() else b"0" if byte.isdigit() else b"-"
@@ -70,6 +79,16 @@ class _Sighting(NamedTuple):
     candidate: bytes
     after: bytes
 
+    @classmethod
+    def of(cls, match: re.Match[bytes], path: bytes) -> _Sighting:
+        """A match without its layout: padding would push the name out of sight, and indents make a key look regular."""
+        whole, (start, end) = match.string, match.span(match.lastgroup)
+        before = _PADDING.sub(b" ", whole[max(0, match.start() - CONTEXT_BYTES) : start])
+        candidate = whole[start:end]
+        if match.lastgroup == "private_key":
+            candidate = _INDENTED_BREAK.sub(b"\n", candidate)
+        return cls(path, before, candidate, whole[end : end + CONTEXT_BYTES])
+
     def surroundings(self) -> tuple[list[bytes], ...]:
         """The words of the path, the two nearest before the candidate, all those before it, and those after it."""
         before = _words(self.before[-CONTEXT_BYTES:].rpartition(b"\n")[2])
@@ -167,11 +186,9 @@ class SecretScanner:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, CANDIDATE)).to_pylist():
             whole, path = texts[row].as_py(), paths[row].as_py()
             for match in _CANDIDATE.finditer(whole):
-                start, end = match.span(match.lastgroup)
-                before, after = whole[max(0, start - CONTEXT_BYTES) : start], whole[end : end + CONTEXT_BYTES]
-                places.append((row, start, end))
+                places.append((row, *match.span(match.lastgroup)))
                 kinds.append(match.lastgroup)
-                examples.append(self.lexicon.features(_Sighting(path, before, whole[start:end], after)))
+                examples.append(self.lexicon.features(_Sighting.of(match, path)))
         probabilities = self.forest.probabilities(np.array(examples)) if examples else np.zeros(0)
         return *np.array(places, np.int64).reshape(-1, 3).T, pa.array(kinds, pa.string()), probabilities
 

@@ -45,6 +45,26 @@ def test_secrets_are_redacted_and_look_alikes_are_not(spark, scanner):
     assert [counts[at][1] for at in sorted(counts)] == [1, 2, 1, 1, 1] + [0] * len(HARMLESS)
 
 
+@pytest.mark.parametrize("pad", [" " * 9, "\t" * 12, " " * 5000], ids=["blanks", "tabs", "very wide"])
+def test_aligned_assignments_are_judged_like_plain_ones(spark, scanner, pad):
+    # The password is made up for the test.
+    layouts = [f"password{pad}= %s", f"password:{pad}%s", f'db_password{pad}={pad}"%s"']
+    harmless = [layout % "${DB_PASSWORD}" for layout in layouts]
+    docs = documents(spark, list(enumerate([layout % "Walrus8841!" for layout in layouts] + harmless)))
+    expected = [layout % "[SECRET]" for layout in layouts] + harmless
+    assert mapping(redact_secrets(docs, scanner), "doc_id", "text") == dict(enumerate(expected))
+
+
+@pytest.mark.parametrize("lead", ["", "tls: |\n\t", "key = ", f"private_key ={' ' * 20}"])
+def test_indented_keys_are_redacted_whole(spark, scanner, lead):
+    # The key is made up for the test.
+    lines = ["-----BEGIN PRIVATE KEY-----", MIXED + MIXED[::-1], MIXED, "Zk3Qw9Lp0Ab=", "-----END PRIVATE KEY-----"]
+    breaks = ["\n\t", "\n" + " " * 8, "\n" + " " * 9, "\r\n" + " " * 500, r"\r\n\t"]
+    docs = documents(spark, [(at, f"{lead}{between.join(lines)}\nb") for at, between in enumerate(breaks)])
+    expected = dict.fromkeys(range(len(breaks)), f"{lead}[SECRET]\nb")
+    assert mapping(redact_secrets(docs, scanner), "doc_id", "text") == expected
+
+
 def test_a_secret_at_the_end_of_a_long_text_is_located(spark, scanner):
     text = f"{prose(Random(0), 60_000, 'ru')} {'x' * 30_000} secret={HEX}"
     findings = scan_secrets(documents(spark, [(1, text)]), scanner).first().findings
