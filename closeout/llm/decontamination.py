@@ -4,31 +4,41 @@ Every task cuts its documents into shards and builds a suffix array over the wor
 suffix of every benchmark item is then binary-searched in it, one word deeper at a time, for as long
 as it occurs. That gives the longest verbatim matches and where they are. The corpus is not shuffled,
 so neither copies nor common passages can crowd a task.
+
+Tasks also split the items into words, and write them to the shared folder in blocks of bounded size.
+Each shard is searched for block after block, so the corpus is read once however large the benchmark is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import posixpath
+from collections.abc import Iterator, Sequence
+from functools import partial
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeout.llm.arrays import changes, covered, expand, offsets_of
 from closeout.llm.corpus import unused_name
 from closeout.llm.suffix_array import suffix_array
 from closeout.llm.texts import by_blocks, lists, pack, structs, unpack, utf8
-from closeout.sources.scratch import materialize
+from closeout.sources.files import Files
+from closeout.sources.scratch import shared_folder
 
 MIN_WORDS = 10
 SHARD_BYTES = 4 << 20
 
-# The most benchmark text that is sent to the tasks at once. A larger benchmark takes several passes.
+# The most benchmark text that a task holds at once. A larger benchmark takes several passes over each shard.
 PASS_BYTES = 8 << 20
 
 _OVERLAP = "n_words long, hit_words array<long>, matches array<struct<item_id: string, start: long, length: long>>"
+_BLOCK = "ids array<string>, vocabulary array<binary>, symbols array<int>, offsets array<long>"
 
 # The symbol that ends a text, and that stands for the words which no item holds.
 _GAP = 0
@@ -71,38 +81,87 @@ def drop_contaminated(
 def _with_overlap(
     docs: DataFrame, name: str, benchmark: DataFrame, min_words: int, shard_bytes: int, pass_bytes: int
 ) -> DataFrame:
-    for number, (ids, texts) in enumerate(_item_batches(benchmark, pass_bytes)):
-        overlap = by_blocks(_Items(ids, texts, min_words).search, _OVERLAP, shard_bytes)(utf8("text"))
-        if number:
-            docs, overlap = materialize(docs).rows, _combined(F.col(name), overlap)
-        docs = docs.withColumn(name, overlap)
-    return docs
+    search = partial(_search, files=_write_blocks(benchmark, pass_bytes), min_words=min_words)
+    return docs.withColumn(name, by_blocks(search, _OVERLAP, shard_bytes)(utf8("text")))
+
+
+def _write_blocks(benchmark: DataFrame, pass_bytes: int) -> list[str]:
+    """Write the distinct items as one file per block, and return the names by which tasks find these files."""
+    items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
+    blocks = items.coalesce(_batch_count(benchmark, pass_bytes)).mapInArrow(partial(_item_blocks, pass_bytes), _BLOCK)
+    spark = benchmark.sparkSession
+    shared = shared_folder(spark)
+    path = Files(spark, shared).temporary_folder(f"{shared}/closeout/working") + "/blocks"
+    blocks.write.option("maxRecordsPerFile", 1).parquet(path)
+    return [_task_file(spark, uri) for uri in sorted(spark.read.schema(_BLOCK).parquet(path).inputFiles())]
+
+
+def _task_file(spark: SparkSession, uri: str) -> str:
+    """A name for `SparkFiles.get`. A mounted folder is read in place; from any other store the executors fetch it."""
+    parts = urlsplit(uri)
+    if parts.scheme == "file":
+        return unquote(parts.path)
+    spark.sparkContext.addFile(uri)
+    return posixpath.basename(parts.path)
+
 
+def _read_blocks(files: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    for name in files:
+        with pq.ParquetFile(SparkFiles.get(name)) as file:
+            yield from file.read(use_threads=False).to_batches(1)
 
-def _item_batches(benchmark: DataFrame, pass_bytes: int) -> Iterator[tuple[list[str | None], list[bytes]]]:
-    """The ids and texts of the distinct items, in one or more batches that only a single item can overfill."""
-    items = benchmark.select(F.col("item_id").cast("string"), utf8("text")).distinct()
+
+def _item_blocks(pass_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each batch of items: their ids, their distinct words, and their texts as `_symbols` of those."""
+    for ids, texts in _item_batches(batches, pass_bytes):
+        words, word_offsets = _words(pa.array(texts, pa.binary()))
+        vocabulary = words.unique()
+        symbols, offsets = _symbols(words, word_offsets, vocabulary)
+        columns = [pa.array(ids, pa.string()), vocabulary, symbols.view(np.int32), offsets]
+        row = [lists(column, np.array([len(column)])) for column in columns]
+        yield pa.record_batch(row, ["ids", "vocabulary", "symbols", "offsets"])
+
+
+def _item_batches(batches: Iterator[pa.RecordBatch], pass_bytes: int) -> Iterator[tuple[list[str | None], list[bytes]]]:
+    """The ids and texts of the items, in batches that only a single item can overfill."""
     ids, texts, size = [], [], 0
-    for item_id, text in items.coalesce(_batch_count(benchmark, pass_bytes)).toLocalIterator():
-        item_size = len(item_id or "") + len(text)
-        if ids and size + item_size > pass_bytes:
-            yield ids, texts
-            ids, texts, size = [], [], 0
-        ids.append(item_id)
-        texts.append(bytes(text))
-        size += item_size
-    yield ids, texts
+    for batch in batches:
+        for item_id, text in zip(batch["item_id"].to_pylist(), batch["text"].to_pylist()):
+            item_size = len(item_id or "") + len(text)
+            if ids and size + item_size > pass_bytes:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+            ids.append(item_id)
+            texts.append(text)
+            size += item_size
+    if ids:
+        yield ids, texts
 
 
 def _batch_count(benchmark: DataFrame, pass_bytes: int) -> int:
     return (benchmark.agg(F.sum(F.length(utf8("text")) + 1)).first()[0] or 0) // pass_bytes + 1
 
 
-def _combined(earlier: Column, later: Column) -> Column:
-    return F.struct(
-        earlier["n_words"].alias("n_words"),
-        F.sort_array(F.array_union(earlier["hit_words"], later["hit_words"])).alias("hit_words"),
-        F.concat(earlier["matches"], later["matches"]).alias("matches"),
+def _search(texts: pa.Array, files: Sequence[str], min_words: int) -> pa.Array:
+    """The overlap of each of `texts` with the items in all of `files`, which are read one at a time."""
+    words, word_offsets = _words(texts)
+    offsets = word_offsets + np.arange(len(word_offsets))
+    quoted = np.zeros(offsets[-1], np.int64)
+    matches: list[list[tuple[str | None, int, int]]] = [[] for _ in range(len(texts))]
+    for block in _read_blocks(files):
+        items = _Items(block, min_words)
+        shard = _Shard(words, word_offsets, items.vocabulary, depth=items.lengths.max(initial=0))
+        for (doc, item), quote in items.search(shard, quoted).items():
+            matches[doc].append((items.ids[item].as_py(), *quote))
+
+    starts = np.flatnonzero(quoted)
+    hits = np.flatnonzero(covered(starts, starts + quoted[starts], len(quoted)))
+    hit_docs = np.searchsorted(offsets, hits, "right") - 1
+    match_type = pa.struct({"item_id": pa.string(), "start": pa.int64(), "length": pa.int64()})
+    return structs(
+        n_words=np.diff(word_offsets),
+        hit_words=lists(hits - offsets[hit_docs], np.bincount(hit_docs, minlength=len(texts))),
+        matches=pa.array(matches, pa.list_(match_type)),
     )
 
 
@@ -128,8 +187,8 @@ def _symbols(words: pa.Array, offsets: np.ndarray, vocabulary: pa.Array) -> tupl
 class _Shard:
     """The suffix array of some documents. A run of words outside `vocabulary` is indexed as a single gap."""
 
-    def __init__(self, texts: pa.Array, vocabulary: pa.Array, depth: int):
-        symbols, self.offsets = _symbols(*_words(texts), vocabulary)
+    def __init__(self, words: pa.Array, word_offsets: np.ndarray, vocabulary: pa.Array, depth: int):
+        symbols, self.offsets = _symbols(words, word_offsets, vocabulary)
         self.positions = np.flatnonzero((symbols != _GAP) | changes(symbols))
         self.symbols = symbols[self.positions]
         self.order = suffix_array(self.symbols, depth)
@@ -149,39 +208,29 @@ class _Shard:
 
 
 class _Items:
-    """A batch of benchmark items, ready to be searched in shard after shard."""
+    """A block of benchmark items, ready to be searched in a shard."""
 
-    def __init__(self, ids: list[str | None], texts: list[bytes], min_words: int):
-        words, word_offsets = _words(pa.array(texts, pa.binary()))
-        self.ids, self.vocabulary = pa.array(ids, pa.string()), words.unique()
-        self.symbols, self.offsets = _symbols(words, word_offsets, self.vocabulary)
-        self.lengths = np.diff(word_offsets)
+    def __init__(self, block: pa.RecordBatch, min_words: int):
+        self.ids, self.vocabulary, symbols, offsets = (column[0].values for column in block.columns)
+        self.symbols, self.offsets = symbols.to_numpy().view(np.uint32), offsets.to_numpy()
+        self.lengths = np.diff(self.offsets) - 1
         self.shortest_quotes = np.clip(self.lengths, 1, min_words)
 
-    def search(self, texts: pa.Array) -> pa.Array:
-        """The overlap of each of `texts` with the items."""
-        shard = _Shard(texts, self.vocabulary, depth=self.lengths.max(initial=0))
-        quoted = np.zeros(shard.offsets[-1], np.int64)
-        longest: list[dict[int, tuple[int, int]]] = [{} for _ in range(len(texts))]
+    def search(self, shard: _Shard, quoted: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
+        """By document and item, the start and length of the longest quote.
+
+        Raises `quoted`, at each position of the shard, to the length of the longest quote that starts there.
+        """
+        longest = {}
         for length, items, low, high in self._quotes(shard):
             # Many suffixes may read the same, so each distinct range is listed only once.
             range_starts, firsts, range_of = np.unique(low, return_index=True, return_inverse=True)
             sizes = high[firsts] - range_starts
             starts = shard.positions[shard.order[expand(range_starts, sizes)]]
-            quoted[starts] = length
+            quoted[starts] = np.maximum(quoted[starts], length)
             for doc, item, start in _first_quotes(shard, starts, sizes, range_of, items):
-                longest[doc][item] = (start, length)
-
-        starts = np.flatnonzero(quoted)
-        hits = np.flatnonzero(covered(starts, starts + quoted[starts], len(quoted)))
-        hit_docs = shard.owners(hits)
-        rows = np.array([(item, *quote) for found in longest for item, quote in found.items()], np.int64).reshape(-1, 3)
-        matches = structs(item_id=self.ids.take(rows[:, 0]), start=rows[:, 1], length=rows[:, 2])
-        return structs(
-            n_words=np.diff(shard.offsets) - 1,
-            hit_words=lists(hits - shard.offsets[hit_docs], np.bincount(hit_docs, minlength=len(texts))),
-            matches=lists(matches, np.array([len(found) for found in longest])),
-        )
+                longest[doc, item] = (start, length)
+        return longest
 
     def _quotes(self, shard: _Shard) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """By rising length: the item and the range in the suffix array of each suffix that is quoted that far."""

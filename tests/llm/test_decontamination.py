@@ -7,10 +7,11 @@ from random import Random
 import duckdb
 import pytest
 
+from closeout.llm import decontamination
 from closeout.llm.decontamination import benchmark_overlap, drop_contaminated
 from closeout.llm.queries import contamination_report
 from closeout.plain_sql import sql_for
-from tests.llm.samples import bag, cluttered, documents, odd_rows
+from tests.llm.samples import bag, cluttered, documents, odd_rows, prose
 from tests.support.background import cases_together
 from tests.support.tables import assert_same_table, frame, tuples
 
@@ -66,6 +67,23 @@ def test_repetitive_text_matches_brute_force(spark, options):
     assert bag(found(overlap)) == bag(list(brute_force(rows, items, min_words=5)))
 
 
+@pytest.mark.parametrize("store", ["file", "viewfs"])
+def test_many_blocks_neither_collect_the_items_nor_rewrite_the_corpus(spark, tmp_path, monkeypatch, store):
+    random = Random(1)
+    items = [(at, prose(random, 15)) for at in range(30)]
+    rows = [(at, f"{text} {prose(random, 5)} {items[at - 7][1]}") for at, text in items]
+    documents(spark, rows).write.parquet(str(tmp_path / "docs"))
+    docs, benchmark = spark.read.parquet(str(tmp_path / "docs")), frame(spark, ITEMS, items)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.blocks.link./shared", tmp_path.as_uri())
+    shared = {"file": str(tmp_path / "shared 100%"), "viewfs": "viewfs://blocks/shared"}[store]
+    with monkeypatch.context() as patch:
+        patch.setattr(decontamination, "shared_folder", lambda _: shared, raising=False)
+        patch.setattr(type(benchmark), "toLocalIterator", lambda *_: pytest.fail("The items left the executors"))
+        overlap = benchmark_overlap(docs, benchmark, pass_bytes=500)
+    assert sorted(overlap.inputFiles()) == sorted(docs.inputFiles())
+    assert bag(found(overlap)) == bag(list(brute_force(rows, items)))
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), [], [(1, None)]], ids=["odd", "empty", "only null"])
 @pytest.mark.parametrize("items", [[(None, odd_rows()[0][1]), (1, None), (2, "?!")], []], ids=["odd items", "no items"])
 @cases_together
