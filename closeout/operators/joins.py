@@ -9,14 +9,14 @@ by a *route* that is derived from the key, in place of the key itself, which doe
 
 Two of them in a row on the same key would share a shuffle again, so combine their entries first.
 There is no broadcast hint. Spark broadcasts the smaller side when its size is under the session's
-threshold, and shuffles otherwise.
+threshold, and shuffles otherwise. `join` holds it to the size in memory, not that in the files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closeout.operators.frames import comparable
@@ -24,6 +24,28 @@ from closeout.schema import BIGINT
 
 Key = str | Sequence[str]
 
+# About how many times larger rows are in the hash table of a broadcast than in compressed Parquet.
+EXPANSION = 32
+
+
+def join(rows: DataFrame, others: DataFrame, on: Key | Column, how: str = "inner") -> DataFrame:
+    """An inner, full or left join that shuffles where Spark would broadcast a side that only looks small.
+
+    Spark takes some columns of a table for their share of its compressed files. That is about a byte
+    for an id, so ten million ids pass for 10 MB, and then fill the memory in which they are gathered.
+    A side that looks large is left to adaptive execution, which learns its true size.
+    """
+    if not isinstance(on, Column):
+        on = list(_names(on))
+        others = others.select(*on) if how in ("left_semi", "left_anti") else others
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    sides = {"inner": [others, rows], "full": []}.get(how, [others])
+    has_small_side = any(_estimated_bytes(side) * EXPANSION <= threshold for side in sides)
+    # Columns that nothing uses later are pruned, so a side may come to look as small as it does without any.
+    if not has_small_side and any(_estimated_bytes(side.select()) <= threshold for side in sides):
+        others = others.hint("merge")
+    return rows.join(others, on, how)
+
 
 def lookup(rows: DataFrame, entries: DataFrame, on: Key, found: str | None = None) -> DataFrame:
     """Add to every row the columns of the entry with its key, or nulls. `entries` has a key only once.
@@ -58,7 +80,11 @@ def needed(entries: DataFrame, rows: DataFrame, on: Key) -> DataFrame:
     is scanned instead of being shuffled.
     """
     names = list(_names(on))
-    return entries.join(rows.select(*names).distinct(), names, "left_semi")
+    return join(entries, rows.select(*names).distinct(), names, "left_semi")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
 
 
 def _names(on: Key) -> Sequence[str]:
@@ -77,5 +103,5 @@ def _routed_join(rows: DataFrame, entries: DataFrame, on: Key, how: str) -> Data
         same_key = " AND ".join(f"{name} = {entry_name}" for name, entry_name in entry_names.items())
     if how in ("left", "left_anti"):
         route = f"IF({has_key}, {route}, xxhash64({comparable(rows.schema[0])}))"
-    joined = rows.join(entries.withColumnsRenamed(entry_names), F.expr(f"{route} = {entry_route} AND {same_key}"), how)
+    joined = join(rows, entries.withColumnsRenamed(entry_names), F.expr(f"{route} = {entry_route} AND {same_key}"), how)
     return joined.drop(*entry_names.values())

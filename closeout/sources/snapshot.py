@@ -44,8 +44,13 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder.rstrip('/')}/{table.name}{_EXTENSION}"
 
 
-def read_paths(spark: SparkSession, table: Table, paths: Sequence[str], *further: str) -> DataFrame:
-    """The rows in `paths`, which may be none, with `further` expressions. Raises `FileNotFoundError` if one is missing.
+def read_paths(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
+    """The rows in `paths`, which may be none. Raises `FileNotFoundError` if one is missing."""
+    return _rows_of(spark, table, _scans(spark, table, paths))
+
+
+def _scans(spark: SparkSession, table: Table, paths: Sequence[str]) -> list[DataFrame]:
+    """List the files in `paths`, for as few scans as can read them.
 
     Paths within a data folder's table are read against that table's root, since the names of the
     folders between may hold columns. Those that a store wrote are flat, and are read together.
@@ -62,8 +67,11 @@ def read_paths(spark: SparkSession, table: Table, paths: Sequence[str], *further
         with _naming_if_missing(table):
             return reader.parquet(*(re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in own_paths))
 
-    columns = [*map(quoted, table.columns), *further]
-    parts = [read(root, own_paths).selectExpr(*columns) for root, own_paths in by_root.items()]
+    return [read(root, own_paths) for root, own_paths in by_root.items()]
+
+
+def _rows_of(spark: SparkSession, table: Table, scans: Sequence[DataFrame], *further: str) -> DataFrame:
+    parts = [scan.selectExpr(*map(quoted, table.columns), *further) for scan in scans]
     return stack(parts) if parts else empty_frame(spark, table.schema)
 
 
@@ -80,6 +88,7 @@ class Snapshot(Source):
     locations: Mapping[str, Sequence[str]] = field(default_factory=dict)
     properties: Mapping[str, Any] = field(default_factory=dict)
     version: int = 0
+    _listed: dict[Table, list[DataFrame]] = field(default_factory=dict, init=False, repr=False)
     _frames: dict[Table, DataFrame] = field(default_factory=dict, init=False, repr=False)
     _files: dict[str, dict[str, str]] = field(default_factory=dict, init=False, repr=False)
 
@@ -120,14 +129,17 @@ class Snapshot(Source):
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. Its files are listed once, so all reads of one snapshot agree."""
-        return self.read_located(table).drop(FILE)
-
-    def read_located(self, table: Table) -> DataFrame:
-        """The rows of a table that has files, each with the address of its own in the column `FILE`."""
         if table not in self._frames:
-            self._frames[table] = read_paths(self.spark, table, self.paths(table), f"_metadata.file_path AS {FILE}")
+            self._frames[table] = _rows_of(self.spark, table, self._scans_of(table))
         return self._frames[table]
 
+    def read_located(self, table: Table) -> DataFrame:
+        """The rows of a table that has files, each with the address of its own in the column `FILE`.
+
+        Spark takes the files' metadata for part of their size, so the stored columns look smaller than in `read`.
+        """
+        return _rows_of(self.spark, table, self._scans_of(table), f"_metadata.file_path AS {FILE}")
+
     def read_kept(self, table: Table) -> DataFrame:
         """A table that a job keeps in the store; it is empty until the job first publishes it."""
         return self.read(table) if self.keeps(table) else empty_frame(self.spark, table.schema)
@@ -185,6 +197,11 @@ class Snapshot(Source):
             table.check(whole.schema)
         return stored
 
+    def _scans_of(self, table: Table) -> list[DataFrame]:
+        if table not in self._listed:
+            self._listed[table] = _scans(self.spark, table, self.paths(table))
+        return self._listed[table]
+
     @cached_property
     def _found_beside(self) -> dict[str, str]:
         """The path of every Parquet table in the data folder. One that nobody declared may lack the extension."""

@@ -5,6 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark's default estimates, under a threshold that the ids of the test tables pass in their files but not in memory.
+# Any broadcast raises.
+NO_ROOM_TO_BROADCAST = {
+    "spark.sql.sources.fileCompressionFactor": "1",
+    "spark.sql.autoBroadcastJoinThreshold": "2k",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.maxBroadcastTableSize": "1",
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
