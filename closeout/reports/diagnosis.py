@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from closeout.functions import lines as line
 from closeout.operators.frames import stack
+from closeout.operators.joins import join
 from closeout.plans import selection
 from closeout.schema import ITEM_ID, LINE_ID, LINK, ORDER_ID
 from closeout.sources.locations import open_source
@@ -104,7 +105,7 @@ def inventory_exclusion_reasons(spark: SparkSession, data_dir: str) -> DataFrame
         .when(F.col("not_received"), "not_received")
         .otherwise("other_linked")
     )
-    rows = source.inventory.join(per_row, ITEM_ID, "left").fillna(0, ["linked_lines"])
+    rows = join(source.inventory, per_row, ITEM_ID, "left").fillna(0, ["linked_lines"])
     return rows.select(ITEM_ID, "linked_lines", reason.alias("reason"))
 
 
@@ -149,7 +150,7 @@ def _linked_to_zero(source: Source) -> DataFrame:
 
 def _orphans(source: Source) -> DataFrame:
     links = source.lines.select(F.col(LINK).alias(ITEM_ID)).distinct()
-    return selection.zero_rows(source.inventory).join(links, ITEM_ID, "left_anti")
+    return join(selection.zero_rows(source.inventory), links, ITEM_ID, "left_anti")
 
 
 def _properly_finalized(source: Source) -> DataFrame:
