@@ -11,7 +11,7 @@ from closeout.functions import feeds
 from closeout.functions import lines as line
 from closeout.operators.changes import latest_changes, logged_columns
 from closeout.operators.frames import stack
-from closeout.operators.joins import require, unmatched
+from closeout.operators.joins import join, require, unmatched
 from closeout.plans import selection
 from closeout.plans.counters import with_line_counts
 from closeout.schema import CHANGE_LOGS, COUNTER, LINE_ID, LINES, LINK, ORDER_ID, SNAPSHOT_TIME, Table
@@ -88,10 +88,10 @@ def one_to_one_check(spark: SparkSession, data_dir: str) -> DataFrame:
         source.lines.where(line.awaits_finalization())
         .groupBy(LINK)
         .agg(F.count("*").alias("lines"), *[F.sum(name).alias(name) for name in ("quantity", "quantityreceived")])
-        .join(selection.placeholders(source.inventory).withColumn("resolves", F.lit(True)), LINK, "left")
     )
+    placeholders = selection.placeholders(source.inventory).withColumn("resolves", F.lit(True))
     linked = F.when(F.col("resolves"), F.col("lines"))
-    totals = per_link.agg(
+    totals = join(per_link, placeholders, LINK, "left").agg(
         F.sum("lines").alias("line_count"),
         line.total("quantity").alias("total_quantity"),
         line.total("quantityreceived").alias("total_received"),

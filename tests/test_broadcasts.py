@@ -14,6 +14,7 @@ QUERIES = {name: getattr(package, name) for package in (reports, rehearsals) for
 JOINING_WHOLE_TABLES = [
     "dangling_links",
     "finalized_pattern_report",
+    "one_to_one_check",
 ]
 
 
