@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closeout.functions.lines import is_finalized
 from closeout.operators.edits import Edit, update_rows
+from closeout.operators.joins import join
 from closeout.schema import COUNTER, ORDER_ID, ORDERS
 
 
@@ -24,4 +25,4 @@ def with_line_counts(orders: DataFrame, lines: DataFrame, **conditions: Column)
     """Each order with its `line_count`, its `finalized_lines`, and a count of lines per further condition."""
     conditions = {"line_count": F.lit(True), "finalized_lines": is_finalized(), **conditions}
     counts = lines.groupBy(ORDER_ID).agg(*[F.count_if(test).alias(name) for name, test in conditions.items()])
-    return orders.join(counts, ORDER_ID, "left").fillna(0, list(conditions))
+    return join(orders, counts, ORDER_ID, "left").fillna(0, list(conditions))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closeout.functions import lines as line
-from closeout.operators.joins import lookup, require
+from closeout.operators.joins import join, lookup, require
 from closeout.schema import ITEM_ID, LINE_ID, LINK, ORDER_ID
 from closeout.sources.scratch import materialize
 from closeout.sources.source import Source
@@ -47,7 +47,7 @@ def narrowed(state: State, order_id: int | None, line_id: int | None = None) ->
     order = within_order(state, order_id)
     lines = order.lines if line_id is None else order.lines.where(F.col(LINE_ID) == line_id)
     links = materialize(lines.select(F.col(LINK).alias(ITEM_ID)).distinct()).rows
-    return Tables(order.orders, lines, state.inventory.join(links, ITEM_ID, "left_semi"))
+    return Tables(order.orders, lines, join(state.inventory, links, ITEM_ID, "left_semi"))
 
 
 def placeholders(inventory: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ JOINING_WHOLE_TABLES = [
     "dangling_links",
     "finalized_pattern_report",
     "one_to_one_check",
+    "verify_orders",
 ]
 
 
