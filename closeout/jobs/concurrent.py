@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from closeout.functions import lines as line
 from closeout.jobs.runner import Outcome, run
 from closeout.operators.frames import stack
-from closeout.operators.joins import lookup
+from closeout.operators.joins import join, lookup
 from closeout.plans import selection
 from closeout.plans.change import takes_effect
 from closeout.plans.finalization import NOT_FOUND, Finalization, PlaceholderRule, rule_of
@@ -35,12 +35,12 @@ class ApprovedLines(Finalization):
     success = property(lambda self: self.own_rule.success)
 
     def eligible(self, state: selection.State) -> DataFrame:
-        return self.own_rule.eligible(state).join(self._claims(), [LINE_ID, LINK], "left_semi")
+        return join(self.own_rule.eligible(state), self._claims(), [LINE_ID, LINK], "left_semi")
 
     def assess(self, selected: DataFrame, state: selection.State) -> DataFrame:
         """What the rule makes of the lines that it still selects, and the others with the placeholder they had."""
         selected = materialize(selected).rows
-        lapsed = self._claims().join(selected, LINE_ID, "left_anti")
+        lapsed = join(self._claims(), selected, LINE_ID, "left_anti")
         lapsed = lookup(lapsed, state.lines.withColumnRenamed(LINK, "present_link"), LINE_ID, found="has_line")
         lapsed = lookup(lapsed, state.orders.select(ORDER_ID, "ponumber"), ORDER_ID, found="has_order")
         by_placeholder = isinstance(self.own_rule, PlaceholderRule)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closeout.operators.frames import conform, stack
-from closeout.operators.joins import unmatched
+from closeout.operators.joins import join, unmatched
 from closeout.schema import Table
 
 
@@ -49,7 +49,7 @@ def update_rows(table: Table, changes: DataFrame, assignments: Mapping[str, Colu
         # An undeclared column may be named like one of `changes`, so it steps aside for the join.
         aside = {name: f"_stored_{place}" for place, name in enumerate(rows.columns) if name not in table.columns}
         marked = changes.withColumn("_changed", F.lit(True))
-        joined = rows.withColumnsRenamed(aside).join(marked, list(table.key), "left")
+        joined = join(rows.withColumnsRenamed(aside), marked, list(table.key), "left")
         values = {name: F.when(F.col("_changed"), value).otherwise(F.col(name)) for name, value in assignments.items()}
         return joined.withColumns(values).select(*[aside.get(name, name) for name in rows.columns]).toDF(*rows.columns)
 

@@ -13,6 +13,7 @@ from closeout.jobs.concurrent import finalize_approved
 from closeout.jobs.confirmation import after_preview
 from closeout.jobs.runner import run
 from closeout.operators.frames import stack
+from closeout.operators.joins import join
 from closeout.plans import selection
 from closeout.plans.catch_up import ClientWrites
 from closeout.plans.change import takes_effect
@@ -36,7 +37,7 @@ def finalize_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finalize every line whose placeholder is at zero, and show all lines as published."""
     outcome = run(Store.scratch(spark, data_dir), PlaceholderRule())
     taken = outcome.plan.rows.selectExpr(LINE_ID, f"{ITEM_ID} AS cleared_link")
-    lines = outcome.after.lines.join(taken, LINE_ID, "left").selectExpr(
+    lines = join(outcome.after.lines, taken, LINE_ID, "left").selectExpr(
         "*", "cleared_link IS NOT NULL AS finalized_now", f"coalesce(cleared_link, {LINK}) AS {ITEM_ID}"
     )
     return mark_present(with_counter(lines, outcome.after), outcome.after).select(
@@ -78,7 +79,7 @@ def finalize_in_batches(spark: SparkSession, data_dir: str, batches: int = 5) ->
     store = Store.scratch(spark, data_dir)
     former = selection.candidates(store.current()).select(LINE_ID)
     after = work_off_backlog(store, batches)
-    taken = former.join(after.read(BATCHED_LINES), LINE_ID, "left")
+    taken = join(former, after.read(BATCHED_LINES), LINE_ID, "left")
     return with_line_values(taken, after).selectExpr(LINE_ID, "batch_no AS round_no", "finalized", LINK, COUNTER)
 
 
@@ -146,9 +147,9 @@ def finalize_with_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
         outcome = run(store, rule, after_preview(lambda question: answer, logging.getLogger(__name__).info))
         before, after = outcome.before, store.current()
         was_open = before.read_unshared(LINES, after).where(line.is_open())
-        closed = after.read_unshared(LINES, before).where(line.is_finalized()).join(was_open, LINE_ID, "left_semi")
+        closed = join(after.read_unshared(LINES, before).where(line.is_finalized()), was_open, LINE_ID, "left_semi")
         counted = lines_per_order_number(selection.with_order(closed, after.orders)).toDF("number", "finalized_lines")
-        compared = outcome.preview.rows.join(counted, F.expr("ponumber <=> number"), "left").drop("number")
+        compared = join(outcome.preview.rows, counted, F.expr("ponumber <=> number"), "left").drop("number")
         return compared.select(F.lit(run_no).alias("run_no"), "*").fillna(0, ["finalized_lines"])
 
     return stack([answered(1, FullReceiptRule(), "yes"), answered(2, PlaceholderRule(), "YES")])

@@ -12,7 +12,7 @@ from closeout.functions import feeds
 from closeout.functions import lines as line
 from closeout.jobs.runner import run
 from closeout.operators.edits import Edit, insert_rows
-from closeout.operators.joins import lookup, matching, require
+from closeout.operators.joins import join, lookup, matching, require
 from closeout.operators.ranges import key_ranges, near, overlaps
 from closeout.plans import selection
 from closeout.plans.finalization import PlaceholderRule
@@ -51,7 +51,7 @@ class EmptiedPlaceholders(PlaceholderRule):
 
     def eligible(self, state: selection.State) -> DataFrame:
         ranges = key_ranges(self.emptied, ITEM_ID)
-        inventory = state.inventory.where(overlaps(ranges, ITEM_ID, ITEM_ID)).join(self.emptied, ITEM_ID, "left_semi")
+        inventory = join(state.inventory.where(overlaps(ranges, ITEM_ID, ITEM_ID)), self.emptied, ITEM_ID, "left_semi")
         open_lines = state.lines.where(line.is_open() & overlaps(ranges, LINK, LINK))
         lines = materialize(matching(open_lines, self.emptied.withColumnRenamed(ITEM_ID, LINK), LINK)).rows
         orders = state.orders.where(near(lines, ORDER_ID))
@@ -92,7 +92,7 @@ class ContinuousFinalization(FeedJob):
         """The lines that this stream finalized, as published, with the time their placeholder reached zero."""
         current = self.store.current()
         lines = require(current.read_kept(STREAM_FINALIZED_LINES), current.read_kept(EMPTIED_ITEMS), ITEM_ID)
-        published = lookup(lines.join(current.lines, LINE_ID), current.orders, ORDER_ID)
+        published = lookup(join(lines, current.lines, LINE_ID), current.orders, ORDER_ID)
         return published.select(LINE_ID, ITEM_ID, "zero_at", "finalized", LINK, COUNTER)
 
 

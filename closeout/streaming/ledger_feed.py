@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from closeout.functions import feeds
 from closeout.functions import lines as line
-from closeout.operators.joins import matching
+from closeout.operators.joins import join, matching
 from closeout.operators.ranges import key_ranges, near, overlaps
 from closeout.operators.sessions import slot_of, with_session_start
 from closeout.schema import BIGINT, LEDGER, LINE_ID, ORDER_ID, QUANTITY, QUANTITY_TOTAL, TEXT, TIME, declare
@@ -70,7 +70,7 @@ class ReceiptStatus(FeedJob):
         )
         totals = fold(draft, LINE_TOTALS, movements, _per_line).new.rows
         nearby = near(totals, LINE_ID)
-        lines = totals.join(self.source().lines.where(nearby), LINE_ID)
+        lines = join(totals, self.source().lines.where(nearby), LINE_ID)
         statuses = lines.withColumn("receive_status", line.receive_status("net_received"))
         draft.upsert(RECEIPT_STATUS, statuses.orderBy(LINE_ID), within=nearby)
         draft.publish()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from closeout.operators.edits import Edit
 from closeout.operators.frames import conform
+from closeout.operators.joins import join
 from closeout.operators.ranges import near
 from closeout.schema import Table
 from closeout.sources.scratch import Written
@@ -36,8 +37,8 @@ def append_unseen(draft: Draft, table: Table, rows: DataFrame) -> Written:
     arrived, key = conform(rows, table.schema).distinct(), list(table.key)
     if draft.base.keeps(table):
         arrived = draft.stage(f"{table.name}-arrived", arrived).rows
-        seen = draft.base.read(table).where(near(arrived, key[0])).join(arrived, key, "left_semi")
-        arrived = arrived.join(seen, key, "left_anti")
+        seen = join(draft.base.read(table).where(near(arrived, key[0])), arrived, key, "left_semi")
+        arrived = join(arrived, seen, key, "left_anti")
     return draft.append(table, arrived.orderBy(*key))
 
 
@@ -52,7 +53,7 @@ def fold(draft: Draft, table: Table, rows: DataFrame, combine: Transform) -> Fol
         return Folded(stored, draft.put(table, reduced(rows).orderBy(*key)))
     arrived = draft.stage(f"{table.name}-arrived", reduced(rows)).rows
     nearby = near(arrived, key[0])
-    old = draft.stage(f"{table.name}-old", stored.where(nearby).join(arrived, key, "left_semi")).rows
+    old = draft.stage(f"{table.name}-old", join(stored.where(nearby), arrived, key, "left_semi")).rows
     return Folded(old, draft.upsert(table, reduced(old.unionByName(arrived)).orderBy(*key), within=nearby))
 
 

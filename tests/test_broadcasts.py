@@ -13,6 +13,7 @@ from tests.support.tables import assert_same_table, duck
 QUERIES = {name: getattr(package, name) for package in (reports, rehearsals) for name in package.__all__}
 JOINING_WHOLE_TABLES = [
     "dangling_links",
+    "finalize_run",
     "finalized_pattern_report",
     "one_to_one_check",
     "verify_orders",
@@ -45,3 +46,16 @@ def no_room_to_broadcast(spark):
 @cases_together
 def test_tables_that_only_look_small_are_shuffled(spark, awkward_dir, name):
     assert_same_table(QUERIES[name](spark, awkward_dir), duck(awkward_dir, sql_for(QUERIES[name])))
+
+
+def test_a_logged_run_broadcasts_no_table(spark, awkward_dir):
+    with settings(spark, NO_ROOM_TO_BROADCAST):
+        logged = rehearsals.write_run_log(spark, awkward_dir)
+    # The run is over by now. Numbering the lines of its log rightly broadcasts one row per split of a file.
+    assert_same_table(logged, duck(awkward_dir, sql_for(rehearsals.write_run_log)))
+
+
+def test_table_discovery_broadcasts_no_table(spark, awkward_dir):
+    expected = reports.discover_tables_by_name(spark, awkward_dir).toArrow()
+    with settings(spark, NO_ROOM_TO_BROADCAST):
+        assert_same_table(reports.discover_tables_by_name(spark, awkward_dir), expected)
