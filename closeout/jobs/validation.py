@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from closeout.functions import lines as line
 from closeout.operators.frames import stack
-from closeout.operators.joins import lookup
+from closeout.operators.joins import join, lookup
 from closeout.plans import selection
 from closeout.schema import CORE_TABLES, COUNTER, INVENTORY, ITEM_ID, LINES, LINK, ORDERS, SchemaError, Table
 from closeout.sources.scratch import Written, write_table
@@ -58,7 +58,7 @@ def _order_findings(snapshot: Snapshot) -> DataFrame:
 
 def _line_findings(snapshot: Snapshot, lines_per_link: DataFrame) -> DataFrame:
     existing = snapshot.inventory.select(F.col(ITEM_ID).alias(LINK), F.lit(True).alias("resolves"))
-    odd_links = lines_per_link.join(existing, LINK, "left").where("linked_lines > 1 OR resolves IS NULL")
+    odd_links = join(lines_per_link, existing, LINK, "left").where("linked_lines > 1 OR resolves IS NULL")
     rules = {
         "bad_flag": F.expr("finalized NOT IN (0, 1)"),
         "no_order": ~F.col("has_order"),
@@ -77,7 +77,7 @@ def _inventory_findings(snapshot: Snapshot, lines_per_link: DataFrame) -> DataFr
         "bad_quantity": F.expr("quantity IS NULL OR quantity < 0"),
         "unlinked_placeholder": F.expr("onorder = 1 AND linked_lines IS NULL"),
     }
-    rows = snapshot.inventory.join(lines_per_link.withColumnRenamed(LINK, ITEM_ID), ITEM_ID, "left")
+    rows = join(snapshot.inventory, lines_per_link.withColumnRenamed(LINK, ITEM_ID), ITEM_ID, "left")
     return _broken(INVENTORY, rows, rules)
 
 

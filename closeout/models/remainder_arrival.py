@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from closeout.functions import feeds
 from closeout.functions import lines as line
 from closeout.operators.frames import stack
-from closeout.operators.joins import require
+from closeout.operators.joins import join, require
 from closeout.operators.ordering import first_per_key
 from closeout.operators.totals import overall
 from closeout.schema import LINE_ID, LINE_LOG
@@ -52,7 +52,7 @@ def score_open_remainders(spark: SparkSession, data_dir: str, model_dir: str) ->
     """Score, with the model saved in `model_dir`, the open lines that are still waiting for their rest."""
     source = open_source(spark, data_dir)
     waiting = source.lines.where(line.is_open() & line.is_partly_received())
-    return score(partial_receipt_cases(source.read(LINE_LOG), waiting).join(waiting, LINE_ID, "left_semi"), model_dir)
+    return score(join(partial_receipt_cases(source.read(LINE_LOG), waiting), waiting, LINE_ID, "left_semi"), model_dir)
 
 
 def partial_receipt_cases(line_log: DataFrame, lines: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def partial_receipt_cases(line_log: DataFrame, lines: DataFrame) -> DataFrame:
             "log_days_open": F.log1p(days_open),
         }
     )
-    return cases.join(lines, LINE_ID, "left").select(LINE_ID, "partial_at", "arrived", *MEASURES, *CODES)
+    return join(cases, lines, LINE_ID, "left").select(LINE_ID, "partial_at", "arrived", *MEASURES, *CODES)
 
 
 def train(cases: DataFrame, model_dir: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from closeout.functions import feeds
 from closeout.functions import lines as line
-from closeout.operators.joins import lookup
+from closeout.operators.joins import join, lookup
 from closeout.operators.ordering import number_rows
 from closeout.plans import selection
 from closeout.schema import LINE_ID, LINE_LOG, LINK, ORDER_ID, SNAPSHOT_TIME
@@ -49,7 +49,7 @@ def line_traits(source: Source, as_of: datetime) -> DataFrame:
     shared = source.lines.groupBy(LINK).count().where("count > 1").selectExpr(LINK, "true AS shares_link")
     existing = selection.placeholders(source.inventory).withColumn("has_placeholder", F.lit(True))
     lines = lookup(selection.mark_order(source.lines, source.orders), existing.join(shared, LINK, "full"), LINK)
-    lines = lines.join(_histories(source, as_of), LINE_ID, "left")
+    lines = join(lines, _histories(source, as_of), LINE_ID, "left")
     is_candidate = line.holds(line.is_open() & F.expr("has_order AND inventory_quantity = 0")).alias("is_candidate")
     return lines.select(LINE_ID, is_candidate, *[trait.alias(name) for name, trait in _traits().items()])
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closeout.functions import lines as line
 from closeout.operators.changes import row_differences
 from closeout.operators.frames import stack
-from closeout.operators.joins import require
+from closeout.operators.joins import join, require
 from closeout.operators.ordering import leaderboard
 from closeout.operators.totals import overall, with_totals
 from closeout.plans import selection
@@ -83,7 +83,7 @@ def remediate_dry_run(spark: SparkSession, data_dir: str, line_id: int | None =
     source = open_source(spark, data_dir)
     selected = Remediation(line_id=line_id).select(source)
     short = materialize(selected.select(LINE_ID, ORDER_ID, "ponumber", "remaining")).rows
-    counters = source.orders.join(counter_shifts(short, -1), ORDER_ID)
+    counters = join(source.orders, counter_shifts(short, -1), ORDER_ID)
     after = counters.select(ORDER_ID, (F.col(COUNTER) + F.col("shift")).alias("counter_after"))
     total = overall(short, line.total("remaining")).alias("total_remaining")
     return require(short, after, ORDER_ID).select(LINE_ID, ORDER_ID, "ponumber", "remaining", "counter_after", total)
@@ -120,8 +120,7 @@ def safe_to_delete_check(spark: SparkSession, data_dir: str) -> DataFrame:
     link_ends = source.read(INVENTORY_LINKS).select(F.explode(F.array(ITEM_ID, "linkeditemid")).alias(ITEM_ID))
     named = stack([link_ends, source.read(LEDGER).select(ITEM_ID)]).distinct().withColumn("named", F.lit(True))
     return (
-        per_placeholder.where("to_delete")
-        .join(named, ITEM_ID, "left")
+        join(per_placeholder.where("to_delete"), named, ITEM_ID, "left")
         .select(ITEM_ID, "is_placeholder", "single_line", "fully_received", F.isnull("named").alias("unreferenced"))
         .withColumn("is_safe", F.expr("is_placeholder AND single_line AND fully_received AND unreferenced"))
     )

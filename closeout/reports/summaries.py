@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closeout.functions import lines as line
 from closeout.operators.frames import beside, stack
+from closeout.operators.joins import join
 from closeout.operators.ordering import leaderboard
 from closeout.plans.selection import State, candidates
 from closeout.schema import COUNTER, LINK, ORDER_ID
@@ -76,7 +77,7 @@ def top_orders_affected(spark: SparkSession, data_dir: str, size: int = 10) -> D
     """The orders with the most received but open lines, beside their present counters."""
     source = open_source(spark, data_dir)
     backlog = source.lines.where(line.awaits_finalization()).groupBy(ORDER_ID).agg(F.count("*").alias("line_count"))
-    return leaderboard(source.orders.join(backlog, ORDER_ID), [F.desc("line_count"), ORDER_ID], size)
+    return leaderboard(join(source.orders, backlog, ORDER_ID), [F.desc("line_count"), ORDER_ID], size)
 
 
 def _per_metric(**counts: DataFrame) -> DataFrame:
