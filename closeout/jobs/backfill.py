@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from closeout.functions import feeds
 from closeout.functions.lines import is_finalized
 from closeout.operators.frames import conform
-from closeout.operators.joins import require
+from closeout.operators.joins import join, require
 from closeout.operators.ordering import last_per_key, number_rows
 from closeout.operators.totals import overall
 from closeout.schema import LINE_ID, LINE_LOG, LINK, ORDER_ID
@@ -43,13 +43,13 @@ def missing_entries(line_log: DataFrame, log_lines: DataFrame) -> DataFrame:
     """
     reported = logged_finalizations(log_lines).groupBy(LINE_ID).agg(F.min("stamp").alias("finalized_at")).dropna()
     logged = line_log.where(is_finalized()).select(LINE_ID).distinct()
-    unlogged = materialize(reported.join(logged, LINE_ID, "left_anti")).rows
+    unlogged = materialize(join(reported, logged, LINE_ID, "left_anti")).rows
 
     earlier = require(line_log, unlogged, LINE_ID).where("changedat <= finalized_at")
     values = earlier.select(LINE_ID, *feeds.ENTRY_ORDER, ORDER_ID, "quantity", "quantityreceived")
     last_values = last_per_key(values, [LINE_ID], feeds.ENTRY_ORDER).drop(*feeds.ENTRY_ORDER)
 
-    numbered = number_rows(unlogged.join(last_values, LINE_ID, "left"), ["finalized_at", LINE_ID], "number")
+    numbered = number_rows(join(unlogged, last_values, LINE_ID, "left"), ["finalized_at", LINE_ID], "number")
     entries = numbered.withColumns(
         {
             "logid": F.col("number") + overall(line_log, F.coalesce(F.max("logid"), F.lit(0))),
