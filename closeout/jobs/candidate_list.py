@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from closeout.functions.feeds import is_write
 from closeout.operators.changes import latest_changes, logged_columns
+from closeout.operators.joins import join
 from closeout.plans.selection import State, Tables, candidates
 from closeout.schema import CHANGE_LOGS, INVENTORY, ITEM_ID, LINE_ID, LINES, LINK, ORDER_ID, Table
 from closeout.sources.scratch import write_table
@@ -40,5 +41,5 @@ def _brought_forward(snapshot: Snapshot, table: Table, since: datetime) -> DataF
     """The logged columns of `table` with its log applied. As a union, it lets later filters reach the scan."""
     changes = latest_changes(snapshot.read(CHANGE_LOGS[table]), table, since)
     columns = [*table.key, *logged_columns(table, changes)]
-    untouched = snapshot.read(table).join(changes, table.id_column, "left_anti")
+    untouched = join(snapshot.read(table), changes, table.id_column, "left_anti")
     return untouched.select(*columns).unionByName(changes.where(is_write()).select(*columns))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from closeout.functions.feeds import ENTRY_COLUMNS, ENTRY_ORDER, is_change, is_delete, moment
 from closeout.operators.edits import Edit
 from closeout.operators.frames import comparable, quoted, stack
+from closeout.operators.joins import join
 from closeout.operators.ordering import last_per_key
 from closeout.schema import Table
 
@@ -41,7 +42,7 @@ def merge_changes(table: Table, changes: DataFrame) -> Edit:
     key = list(table.key)
 
     def apply(rows: DataFrame) -> DataFrame:
-        new = changes.where(~is_delete()).join(rows.join(changes, key, "left_semi"), key, "left_anti")
+        new = join(changes.where(~is_delete()), join(rows, changes, key, "left_semi"), key, "left_anti")
         return stack([_overlaid(rows, table, changes, "left"), new.drop(*ENTRY_COLUMNS)])
 
     return Edit(table, changes.select(*key), apply)
@@ -81,7 +82,7 @@ def _overlaid(rows: DataFrame, table: Table, changes: DataFrame, how: str) -> Da
     logged, untouched = logged_columns(table, changes), F.isnull("changetype")
     entries = changes.select(*table.key, "changetype", F.struct(*logged).alias("_entry"))
     values = {name: F.when(untouched, F.col(name)).otherwise(F.col(f"_entry.{name}")) for name in logged}
-    merged = rows.join(entries, list(table.key), how).where(untouched | ~is_delete())
+    merged = join(rows, entries, list(table.key), how).where(untouched | ~is_delete())
     return merged.withColumns(values).select(*map(quoted, rows.columns))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from closeout.jobs.candidate_list import update_candidate_list
 from closeout.jobs.runner import run
+from closeout.operators.joins import join
 from closeout.plans.catch_up import ChangeLogMerge, ReceiptPosting
 from closeout.rehearsals.published import with_placeholder_quantity
 from closeout.schema import LINE_ID, LINES, QUANTITY_TOTAL, SNAPSHOT_TIME
@@ -20,16 +21,16 @@ def merge_line_changes(spark: SparkSession, data_dir: str, since: datetime = SNA
     """Merge the change log into the lines, and show each published line as inserted, updated or kept."""
     outcome = run(Store.scratch(spark, data_dir), ChangeLogMerge(tables=(LINES,), since=since))
     merged = ChangeLogMerge.entries(outcome.plan.rows, LINES).selectExpr(LINE_ID, "true AS is_merged")
-    new = merged.join(outcome.before.lines, LINE_ID, "left_anti").toDF(LINE_ID, "is_new")
+    new = join(merged, outcome.before.lines, LINE_ID, "left_anti").toDF(LINE_ID, "is_new")
     result = F.when(F.col("is_new"), "inserted").when(F.col("is_merged"), "updated").otherwise("kept")
-    lines = outcome.after.lines.join(merged, LINE_ID, "left").join(new, LINE_ID, "left")
+    lines = join(join(outcome.after.lines, merged, LINE_ID, "left"), new, LINE_ID, "left")
     return lines.select(*LINES.columns, result.alias("merge_result"))
 
 
 def post_receipts(spark: SparkSession, data_dir: str, since: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Post the ledger's new receipts, and show the lines that got any and whether their placeholders are at zero."""
     outcome = run(Store.scratch(spark, data_dir), ReceiptPosting(since=since))
-    posted = ReceiptPosting.posted_per(outcome.plan.rows, LINE_ID).join(outcome.after.lines, LINE_ID)
+    posted = join(ReceiptPosting.posted_per(outcome.plan.rows, LINE_ID), outcome.after.lines, LINE_ID)
     return with_placeholder_quantity(posted, outcome.after).select(
         LINE_ID,
         "posted_quantity",
