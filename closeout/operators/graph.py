@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closeout.operators.frames import stack
-from closeout.operators.joins import lookup, needed, require, unmatched
+from closeout.operators.joins import join, lookup, needed, require, unmatched
 from closeout.operators.ordering import first_per_key
 from closeout.sources.scratch import materialize
 
@@ -112,8 +112,8 @@ def _relax(shortcuts: DataFrame, start: DataFrame) -> DataFrame:
     best = partial(first_per_key, key=["node"], order=["hops", "source"])
     improved, earlier, paths = start, start.limit(0), []
     while (offers := materialize(best(_follow(shortcuts, improved)))).count:
-        rivals = earlier.join(offers.rows, "node", "left_semi").selectExpr("node AS rival", "(hops, source) AS known")
-        improved = offers.rows.join(rivals, F.expr("node = rival AND known <= (hops, source)"), "left_anti")
+        rivals = join(earlier, offers.rows, "node", "left_semi").selectExpr("node AS rival", "(hops, source) AS known")
+        improved = join(offers.rows, rivals, F.expr("node = rival AND known <= (hops, source)"), "left_anti")
         paths.append(offers.path)
         earlier = start.sparkSession.read.schema(offers.rows.schema).parquet(*paths)
     return best(earlier)

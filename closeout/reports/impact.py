@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closeout.operators.frames import stack
 from closeout.operators.graph import connected_groups, nearest_sources
-from closeout.operators.joins import matching, require
+from closeout.operators.joins import join, matching, require
 from closeout.plans.selection import candidates
 from closeout.schema import INVENTORY, INVENTORY_LINKS, ITEM_ID, LEDGER, LINES, LINK, RUN_LOG_LINES, Table
 from closeout.sources.locations import open_source
@@ -74,4 +74,4 @@ def _link_edges(source: Source) -> DataFrame:
 
 def _with_inventory(nodes: DataFrame, source: Source) -> DataFrame:
     present = source.inventory.select(ITEM_ID, "quantity", F.lit(True).alias("in_inventory"))
-    return nodes.withColumnRenamed("node", ITEM_ID).join(present, ITEM_ID, "left").fillna(False, ["in_inventory"])
+    return join(nodes.withColumnRenamed("node", ITEM_ID), present, ITEM_ID, "left").fillna(False, ["in_inventory"])
