@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closeout.operators.edits import Edit, delete_rows, update_rows
-from closeout.operators.joins import lookup, matching
+from closeout.operators.joins import join, lookup, matching
 from closeout.plans import checks, selection
 from closeout.plans.change import Change, none_skipped
 from closeout.plans.counters import with_line_counts
@@ -31,7 +31,7 @@ class LinkCleanup(Change):
     def plan(self, before: Snapshot) -> DataFrame:
         cleaned = selection.half_finalized(before).select(LINE_ID, ORDER_ID, LINK)
         sharing = selection.with_zero_placeholder(before.lines, before.inventory)
-        still_needed = sharing.join(cleaned, LINE_ID, "left_anti").select(LINK).distinct()
+        still_needed = join(sharing, cleaned, LINE_ID, "left_anti").select(LINK).distinct()
         return none_skipped(lookup(cleaned, still_needed, LINK, found="still_needed")).withColumnRenamed(LINK, ITEM_ID)
 
     def edits(self, plan: DataFrame) -> list[Edit]:
@@ -41,8 +41,8 @@ class LinkCleanup(Change):
         claims = plan.select(LINE_ID, F.when(~F.col("still_needed"), F.col(ITEM_ID)).alias(ITEM_ID))
         freed = _freed(plan)
         stranded = matching(after.lines, freed.toDF(LINK), LINK)
-        lines = after.lines.join(plan, LINE_ID, "left_semi")
-        survivors = after.inventory.join(freed, ITEM_ID, "left_semi")
+        lines = join(after.lines, plan, LINE_ID, "left_semi")
+        survivors = join(after.inventory, freed, ITEM_ID, "left_semi")
         yield checks.line_failures(unfinished(claims, lines, survivors))
         yield checks.table_failures(stranded, F.format_string("PO Item %d - Lost its placeholder", LINE_ID))
         yield checks.row_count_failures(before, after, [LINES, INVENTORY], removed={INVENTORY: freed})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from closeout.jobs.maintenance import maintain
 from closeout.jobs.runner import run
 from closeout.operators.frames import beside, stack
+from closeout.operators.joins import join
 from closeout.plans.change import takes_effect
 from closeout.plans.finalization import AnyReceiptRule
 from closeout.plans.remediation import Remediation
@@ -24,7 +25,7 @@ def remediate_partial_run(spark: SparkSession, data_dir: str, line_id: int | Non
     lines = with_line_values(outcome.plan.rows.select(LINE_ID), outcome.after)
     reopened = lines.select(LINE_ID, "finalized", COUNTER, F.col(LINK).alias(ITEM_ID))
     added = outcome.after.read_unshared(INVENTORY, outcome.before)
-    return reopened.join(added, ITEM_ID).select(LINE_ID, "finalized", COUNTER, *INVENTORY.columns)
+    return join(reopened, added, ITEM_ID).select(LINE_ID, "finalized", COUNTER, *INVENTORY.columns)
 
 
 def remediate_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def repair_order_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recount the orders, and show each with its counter before and after."""
     outcome = run(Store.scratch(spark, data_dir), CounterRepair())
     former = outcome.before.orders.select(ORDER_ID, F.col(COUNTER).alias("counter_before"))
-    orders = outcome.after.orders.join(former, ORDER_ID)
+    orders = join(outcome.after.orders, former, ORDER_ID)
     return orders.withColumn("repaired", F.expr(f"NOT {COUNTER} <=> counter_before"))
 
 
