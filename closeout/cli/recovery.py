@@ -40,7 +40,7 @@ def add_commands(commands: Commands) -> None:
 def backup(spark: SparkSession, args: Namespace) -> None:
     """Write the tables as SQL text into a new backup folder."""
     source = open_source(spark, args.source)
-    folder = export_backup(source, args.to, DATABASE_TABLES if args.all else CORE_TABLES)
+    folder = export_backup(source, args.to, DATABASE_TABLES if args.all else CORE_TABLES, packed=args.all)
     if args.prove:
         prove_backup(source, folder, Store.scratch(spark))
     print(folder)

@@ -12,6 +12,15 @@ from closeout.sources.files import Files
 from closeout.sources.scratch import materialize
 
 
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The `text` of each line at or below `path`, with the `uri` of its file and the start of its `split`."""
+    if not Files(spark, path).exists(path):
+        raise FileNotFoundError(f"No such file or folder: {path}")
+    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS uri", "_metadata.file_block_start AS split", "value AS text"
+    )
+
+
 def read_lines(
     spark: SparkSession,
     path: str,
@@ -24,12 +33,7 @@ def read_lines(
     file. `prepare` may drop lines or rewrite `text`, without a shuffle, before they are numbered.
     A task reads a split from start to end, so only the sizes of the splits have to be summed.
     """
-    files = Files(spark, path)
-    if not files.exists(path):
-        raise FileNotFoundError(f"No such file or folder: {path}")
-    scanned = spark.read.text(path, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS uri", "_metadata.file_block_start AS split", "value AS text"
-    )
+    files, scanned = Files(spark, path), scan_lines(spark, path)
     prepared = scanned if prepare is None else prepare(scanned).select(*scanned.columns)
     placed = materialize(prepared.withColumn("serial", F.monotonically_increasing_id())).rows
 

@@ -1,5 +1,6 @@
 """SQL backups. The broken statements here are made up for the tests."""
 
+from collections import Counter
 from datetime import UTC, datetime
 from decimal import Decimal
 from itertools import product
@@ -20,6 +21,7 @@ from closeout.jobs.backup import (
     restore_backup,
 )
 from closeout.operators.changes import cell_differences
+from closeout.operators.copies import FILTER_WORDS, count_copies
 from closeout.schema import (
     BACKUP_DUMP,
     BACKUP_TIME,
@@ -33,7 +35,16 @@ from closeout.schema import (
     TEXT,
     declare,
 )
-from closeout.sources.sql_dump import SortedDump, definitions, dumped_rows, read_dump, to_inserts
+from closeout.sources.scratch import shared_folder
+from closeout.sources.sql_dump import (
+    STATEMENT_BYTES,
+    SortedDump,
+    definitions,
+    dumped_rows,
+    read_dump,
+    to_inserts,
+    to_packed_inserts,
+)
 from closeout.sources.store import Store, open_snapshot
 from tests.support import shop
 from tests.support.settings import settings
@@ -179,6 +190,44 @@ def test_a_damaged_backup_fails_its_proof(spark, store, tmp_path, text, complain
     assert empty.latest_version() == 0
 
 
+def test_a_packed_backup_is_proven_without_a_copy_of_its_text(spark, tmp_path):
+    orders = [(number, f"é'),({number}", number) for number in range(20_000)] + [(-1, "x" * 3 * STATEMENT_BYTES, None)]
+    source = open_snapshot(spark, write_tables(tmp_path / "data", {ORDERS: orders}))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        backup = export_backup(source, str(tmp_path / "backups"), [ORDERS], packed=True)
+        working = local(shared_folder(spark)) / "closeout" / "working"
+        earlier = set(working.rglob("*.parquet"))
+        restored = prove_backup(source, backup, Store.scratch(spark))
+
+    assert sorted(tuples(restored.orders)) == sorted(orders)
+    statements = [line for file in local(backup).rglob("part-*") for line in file.read_bytes().splitlines()]
+    assert len(statements) < 100 and sum(len(line) > STATEMENT_BYTES + 100 for line in statements) == 1
+    written = [file for file in set(working.rglob("*.parquet")) - earlier if file.stat().st_size]
+    assert sum(pq.read_metadata(file).num_rows for file in written) < 10
+
+
+def test_packed_decimals_lose_their_padding_but_no_digit(spark):
+    table, texts = declare("t", id=BIGINT, value=QUANTITY), ["0", "100", "-10.5", "0.0001", "20.01"]
+    rows = [*enumerate(map(Decimal, texts)), (5, None)]
+    inserts = to_packed_inserts(table, frame(spark, table.schema, rows).coalesce(1))
+    written = "(0,0),(1,100),(2,-10.5),(3,0.0001),(4,20.01),(5,NULL)"
+    assert values(inserts, "sqltext") == [f"INSERT INTO `t` VALUES {written};"]
+    assert sorted(tuples(dumped_rows(dump_of(spark, *values(inserts, "sqltext")), table))) == rows
+
+
+def test_the_proof_keeps_the_last_row_of_a_repeated_key_as_a_restore_does(spark, store, tmp_path):
+    backup = export_backup(store.current(), str(tmp_path / "back ups+%"), packed=True)
+    (local(backup) / "earlier.sql").write_text(ORDER_INSERT + "(10,'x',0);")
+    assert contents(prove_backup(store.current(), backup, Store.scratch(spark))) == contents(store.current())
+
+
+@pytest.mark.parametrize("filter_words", [1, FILTER_WORDS])
+def test_copies_are_counted_exactly_however_crowded_the_filter_is(spark, filter_words):
+    rows = [(number % 300, "a") for number in range(340)] + [(7, "b"), (8, None), (8, None), (None, "a"), (None, "a")]
+    counted = tuples(count_copies(frame(spark, "id bigint, text string", rows), "id", filter_words))
+    assert Counter(counted) == Counter((*row, copies) for row, copies in Counter(rows).items())
+
+
 def test_recovery_to_a_time_before_the_backup_is_refused(spark, store):
     with pytest.raises(CloseoutError, match="before the backup"):
         recover_to(store, dump_of(spark), {}, BACKUP_TIME, datetime(2025, 1, 31, 23, 59))
