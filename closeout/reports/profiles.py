@@ -17,6 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from closeout.errors import CloseoutError
 from closeout.operators.frames import beside, empty_frame, quoted, stack
+from closeout.operators.joins import join
 from closeout.operators.ordering import leaderboard
 from closeout.operators.profiling import ColumnSet
 from closeout.schema import (
@@ -108,9 +109,9 @@ def discover_tables_by_name(spark: SparkSession, data_dir: str, like: str = "pur
         return columns
     ids = ColumnSet({name.lower(): rows for name, rows in id_columns.items()})
     item_ids = source.inventory.select(F.col(ITEM_ID).alias("value"))
-    matched = ids.value_counts()[BIGINT].join(item_ids, "value", "left_semi")
+    matched = join(ids.value_counts()[BIGINT], item_ids, "value", "left_semi")
     found = ids.named(matched.groupBy("column_no").agg(F.sum("rows").alias("found")))
-    counted = columns.join(found, list(_DISCOVERED.key), "left")
+    counted = join(columns, found, list(_DISCOVERED.key), "left")
     return counted.withColumn("matched_rows", F.coalesce("found", "matched_rows")).drop("found")
 
 
