@@ -185,9 +185,7 @@ def inventory_reference_discovery(spark: SparkSession, data_dir: str, like: str
     item_ids = open_source(spark, data_dir).inventory.selectExpr(f"{ITEM_ID} AS value", "true AS matched")
     columns = ColumnSet(_columns(tables, lambda field: field.dataType == BIGINT))
     per_column = (
-        columns.value_counts()[BIGINT]
-        .where("value IS NOT NULL")
-        .join(item_ids, "value", "left")
+        join(columns.value_counts()[BIGINT].where("value IS NOT NULL"), item_ids, "value", "left")
         .groupBy("column_no")
         .agg(
             F.count("*").alias("distinct_count"),
