@@ -3,6 +3,7 @@
 import pytest
 
 from closeout import rehearsals, reports
+from closeout.jobs.audit import version_differences
 from closeout.operators.joins import join
 from closeout.plain_sql import sql_for
 from closeout.sources.scratch import materialize
@@ -71,3 +72,14 @@ def test_table_discovery_broadcasts_no_table(spark, awkward_dir):
     expected = reports.discover_tables_by_name(spark, awkward_dir).toArrow()
     with settings(spark, NO_ROOM_TO_BROADCAST):
         assert_same_table(reports.discover_tables_by_name(spark, awkward_dir), expected)
+
+
+def test_versions_that_share_all_files_are_compared_without_a_join(store):
+    differences = version_differences(store.current(), store.current())
+    assert "Join" not in differences._jdf.queryExecution().executedPlan().toString()
+    assert differences.count() == 0
+
+
+def test_undoing_a_run_sums_up_each_stage_before_they_are_put_together(spark, shop_dir):
+    stages = rehearsals.restore_previous_version(spark, shop_dir)
+    assert stages._jdf.queryExecution().executedPlan().toString().count("FileScan") == stages.count() == 3
